@@ -1,0 +1,49 @@
+"""Folder listings through the session's Hadoop settings, so that any Spark location works."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A local, HDFS or object store folder. Only names pass through here, never rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(path)
+        self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._system.makeQualified(given)
+
+    @property
+    def uri(self) -> str:
+        """The full location, which means the same on every machine."""
+        return self._path.toString()
+
+    @property
+    def depth(self) -> int:
+        return self._path.depth()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def children_holding(self, file_name: str) -> list[str]:
+        """The names of the subfolders that hold a file of this name, sorted."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
+        found = self._system.globStatus(self._new_path(f"{literal}/*/{file_name}")) or []
+        return sorted(status.getPath().getParent().getName() for status in found)
+
+    def move_to(self, path: str) -> None:
+        if not self._system.rename(self._path, self._new_path(path)):
+            raise OSError(f"cannot move {self.uri} to {path}")
+
+    def create_temporary_child(self, name: str) -> str:
+        """Make a subfolder that did not exist before and is removed when the application ends."""
+        child = self._new_path(self._path, name)
+        if self._system.exists(child):
+            raise FileExistsError(child.toString())
+        self._system.mkdirs(child)
+        self._system.deleteOnExit(child)
+        return child.toString()

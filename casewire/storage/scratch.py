@@ -1,0 +1,52 @@
+"""Scratch space in the shared folder that `spark.checkpoint.dir` names.
+
+Intermediate results live there as Parquet, so they outlast any executor. Each application makes
+one subfolder of its own, and only that is removed when it ends.
+"""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from casewire.storage.folders import Folder
+
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The location of a new, not yet created folder that all executors can reach."""
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        own = Folder(spark, shared).create_temporary_child(f"casewire-{uuid4().hex}")
+        _application_folders[owner] = own
+    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, and continue from the stored copy.
+
+    Besides cutting the lineage, this tells Spark the true size: a stored side of a join is
+    broadcast if it is below the session's threshold and shuffled if it is not.
+    """
+    path = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, also counting the rows that meet `condition`, or all of them."""
+    stored = materialize(rows)
+    return stored, (stored if condition is None else stored.where(condition)).count()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='casewire-')}")
+    return context.getCheckpointDir()
