@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewire.analytics import countries
-from casewire.errors import MissingDayError
 from casewire.functions.dates import report_dates, report_days, report_label
 from casewire.functions.text import (
     REPORT_COLUMNS,
@@ -16,12 +15,11 @@ from casewire.functions.text import (
     report_message,
 )
 from casewire.operators.compare import (
-    days_in,
     join_snapshots,
     metric_deltas,
     ratio_change,
     rename_select,
-    select_report_days,
+    require_days,
 )
 from casewire.operators.ranking import add_position, assemble_table_text, growth_order, top_k
 from casewire.schemas import COUNTS
@@ -71,9 +69,7 @@ def daily_report(snapshots: DataFrame, run_date: date, k: int = 10) -> DataFrame
     Fails at once if either day has no rows: filtering alone would yield an empty, plausible report.
     """
     days = report_days(run_date)
-    missing = sorted(set(days).difference(days_in(select_report_days(snapshots, run_date))))
-    if missing:
-        raise MissingDayError(f"no snapshot rows for {' and '.join(map(str, missing))}")
+    require_days(snapshots, days)
     table = assemble_table_text(ranking_lines(leaders(snapshots, run_date, k)), HEADER)
     return table.withColumn("report_date", F.lit(days[0])).select("report_date", _text(k))
 

@@ -75,10 +75,11 @@ def _number_waves(series: DataFrame, min_ratio: float) -> DataFrame:
         )
 
     outset = state(F.array().cast("array<date>"), F.lit(True), F.col("days")[0])
+    days = F.sort_array(F.collect_list(F.struct("report_date", "level", "new_cases")))
     begun = F.filter("starts", lambda start: start <= F.col("report_date"))
     return (
         series.groupBy(*COUNTRY_AREA)
-        .agg(F.sort_array(F.collect_list(F.struct("report_date", "level", "new_cases"))).alias("days"))
+        .agg(days.alias("days"))
         .withColumn("starts", F.aggregate("days", outset, step).starts)
         .select(*COUNTRY_AREA, "starts", F.inline("days"))
         .withColumn("wave_no", F.size(begun).cast("bigint") + 1)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewire.errors import MissingColumnError
+from casewire.errors import MissingColumnError, MissingDayError
 from casewire.functions.dates import report_days
 from casewire.functions.numbers import percent, total
 
@@ -21,6 +21,13 @@ def select_days(rows: DataFrame, days: Iterable[date], day: str = "report_date")
     return rows.where(F.col(day).isin(sorted(days)))
 
 
+def require_days(rows: DataFrame, days: Sequence[date]) -> None:
+    """Fail unless each of these days has a row."""
+    missing = sorted(set(days).difference(days_in(select_days(rows, days))))
+    if missing:
+        raise MissingDayError(f"no snapshot rows for {' and '.join(map(str, missing))}")
+
+
 def select_report_days(rows: DataFrame, run_date: date) -> DataFrame:
     """Keep the two days that a run compares."""
     return select_days(rows, report_days(run_date))

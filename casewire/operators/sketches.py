@@ -19,7 +19,7 @@ def quantiles(
 
     Every estimate is one of the group's values, and its rank is off by `rank_error` at most.
     """
-    estimates = F.percentile_approx(value, list(wanted.values()), math.ceil(1 / rank_error))
+    estimates = F.percentile_approx(value, list(wanted.values()), math.ceil(2 / rank_error))
     return (
         rows.groupBy(*by)
         .agg(F.count(value).alias(count_name), estimates.alias("estimates"))

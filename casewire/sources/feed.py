@@ -119,12 +119,18 @@ def _as_responses(files: DataFrame) -> DataFrame:
 
 
 def _parse_body(fields: str) -> Column:
-    """The body as `object`, and `complete`, which is true only if nothing follows it.
+    """The body as a struct of these fields; null unless it is one JSON object and nothing else.
 
-    Spark's parser stops after the first value. Wrapping the body makes trailing text an error.
+    Spark's parser stops after the first value and ignores what follows. So the body is put into an
+    array before a seal, its own hash, which has to turn up as the second element.
     """
-    wrapped = F.concat(F.lit('{"object":'), "body", F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"object struct<{fields}>, complete boolean", _STRICT_JSON)
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit("["), "body", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", _STRICT_JSON)
+    # Passing through a lambda lets the result be used twice without parsing twice.
+    return F.transform(
+        F.array(parsed), lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0))
+    )[0]
 
 
 def _evaluate_once(struct: Column) -> Column:
@@ -134,17 +140,15 @@ def _evaluate_once(struct: Column) -> Column:
 
 def _split(responses: DataFrame) -> DataFrame:
     """A row per `entry`, still as JSON text. A response without any keeps one row, `pos` null."""
-    skimmed = _parse_body("_ string")
     verdict = (
         F.when(F.size("result") > 0, "ok")
         .when(F.col("result").isNotNull(), "empty")
         .when(F.col("body").isNull() | F.col("body").rlike(r"(?U)\A\s*\z"), "no_body")
-        .when(skimmed["complete"] & skimmed["object"].isNotNull(), "no_result")
+        .when(_parse_body("ok boolean").isNotNull(), "no_result")
         .otherwise("not_json")
     )
     return (
         responses.select("*", _evaluate_once(_parse_body("result array<string>")))
-        .withColumn("result", F.when(F.col("complete"), F.col("object.result")))
         .withColumn("verdict", verdict)
         .withColumn("unread_body", F.when(F.col("result").isNull(), F.col("body")))
         .select(

@@ -16,6 +16,7 @@ from casewire.errors import MissingColumnError, MissingDayError
 from casewire.functions.dates import file_date
 from casewire.functions.numbers import MISSING_TOKENS, parse_count, parse_double
 from casewire.functions.text import csv_cells, csv_value
+from casewire.operators.compare import require_days
 from casewire.schemas import COUNTS
 from casewire.storage.folders import Folder
 from casewire.storage.scratch import materialize
@@ -122,22 +123,22 @@ def parse_files(files: LandedFiles, required_days: Sequence[date] = ()) -> Parse
     """Type the lines of the accepted files, parsing each once for both rows and rejects.
 
     A rejected file is set aside like a bad line, unless it belongs to one of `required_days`: a
-    total without it would look like a fall in cases, so that fails, as does a day with no file.
+    total without it would look like a fall in cases, so that fails, as does a day with no rows.
     """
     checked = materialize(_check_headers(files.headers))
     if required_days:
-        _require_days(checked, required_days)
+        _require_files(checked, required_days)
     parsed = materialize(_parse_lines(files.lines, checked.where("accepted")))
+    rows = parsed.where("reason IS NULL").drop("reason", "line_text")
+    if required_days:
+        require_days(rows, required_days)
 
     fault = F.when(F.col("report_date").isNull(), "bad_file_name").otherwise(
         F.concat(F.lit("missing_columns:"), "missing_columns")
     )
     bad_files = checked.where("NOT accepted").select("file_path", fault, "header")
     bad_lines = parsed.where("reason IS NOT NULL").select("file_path", "reason", "line_text")
-    return ParsedSnapshots(
-        parsed.where("reason IS NULL").drop("reason", "line_text"),
-        bad_files.union(bad_lines).toDF("source", "reason", "payload"),
-    )
+    return ParsedSnapshots(rows, bad_files.union(bad_lines).toDF("source", "reason", "payload"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def _check_headers(headers: DataFrame) -> DataFrame:
     )
 
 
-def _require_days(checked: DataFrame, days: Sequence[date]) -> None:
+def _require_files(checked: DataFrame, days: Sequence[date]) -> None:
     fault = F.when(~F.col("accepted"), F.concat_ws(" lacks ", "file_path", "missing_columns"))
     per_day = checked.where(F.col("report_date").isin(*days)).groupBy("report_date")
     faults = dict(per_day.agg(F.min(fault)).collect())

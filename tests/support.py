@@ -89,3 +89,25 @@ def session_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def evaluate(spark, expression, values, kind="string"):
+    """Apply a column function to each value, keeping their order."""
+    inputs = frame(spark, f"n int, value {kind}", list(enumerate(values)))
+    return [result for _, result in rows(inputs.select("n", expression(inputs.value)))]
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+def stop_at(monkeypatch, owner, name, after=False):
+    """Make a function stop the job, either instead of running or right after it has."""
+    original = getattr(owner, name)
+
+    def stopping(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Stop(name)
+
+    monkeypatch.setattr(owner, name, stopping)
