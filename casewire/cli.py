@@ -26,6 +26,7 @@ _OPTIONS = {
     "--store": {"required": True, "help": "folder in which the tables are kept"},
     "--snapshots": {"required": True, "help": "folder below which the CSV files land"},
     "--feed": {"required": True, "help": "folder below which the JSON responses land"},
+    "--bundled": {"action": "store_true", "help": "feed files hold one poll per line"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "as YYYY-MM-DD"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "default": [], "help": "default: all"},
     "--registry-table": {"help": "keep the registry in this table at $CASEWIRE_JDBC_URL"},
@@ -34,6 +35,7 @@ _OPTIONS = {
     "--per-second": {"type": float, "default": 30, "help": "messages of all tasks together"},
     "--every": {"help": "such as '1 minute'; default: work off what has landed, then stop"},
 }
+_FEED = ("--feed", "--bundled", "--store", "--registry-table")
 _SENDING = ("--record-to", "--senders", "--per-second")
 
 
@@ -63,6 +65,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
         _sender(spark, args),
         _registry(spark, args),
         args.senders,
+        args.bundled,
     )
 
 
@@ -82,7 +85,7 @@ def _load_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge landed JSON responses into the update log and register new chats."""
-    store, responses = Store(spark, args.store), scan_updates(spark, args.feed)
+    store, responses = Store(spark, args.store), scan_updates(spark, args.feed, args.bundled)
     subscribers.merge_update_log(responses, store)
     subscribers.sync_subscribers(responses, store, _registry(spark, args))
 
@@ -109,7 +112,8 @@ def _watch_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register new chats as JSON responses land."""
     stream = SubscriberStream(Store(spark, args.store), _registry(spark, args))
-    stream.start(stream_updates(spark, args.feed), every=args.every).awaitTermination()
+    responses = stream_updates(spark, args.feed, args.bundled)
+    stream.start(responses, every=args.every).awaitTermination()
 
 
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,15 +156,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
-    registry = ("--store", "--registry-table")
-    add("daily", _daily, "--run-date", "--snapshots", "--feed", *registry, *_SENDING)
+    add("daily", _daily, "--run-date", "--snapshots", *_FEED, *_SENDING)
     add("deliver", _deliver, "--store", "--days", *_SENDING)
     add("load-snapshots", _load_snapshots, "--snapshots", "--store", "--days")
-    add("load-feed", _load_feed, "--feed", *registry)
+    add("load-feed", _load_feed, *_FEED)
     add("prune", _prune, "--store")
     add("backfill", _backfill, "--store")
     add("watch-snapshots", _watch_snapshots, "--snapshots", "--store", "--every")
-    add("watch-feed", _watch_feed, "--feed", *registry, "--every")
+    add("watch-feed", _watch_feed, *_FEED, "--every")
     add("plans", _list_plans)
     plan = add("plan", _run_plan)
     plan.add_argument("name", choices=all_plans(), metavar="name", help="see `casewire plans`")

@@ -34,6 +34,7 @@ def run_daily(
     sender_factory: SenderFactory,
     registry: Registry | None = None,
     senders: int | None = None,
+    bundled_feed: bool = False,
 ) -> None:
     """Build the report, register new chats, queue the report for everybody and deliver it.
 
@@ -43,7 +44,7 @@ def run_daily(
     """
     registry = registry or store.registry
     report = materialize(report_from_files(snapshot_root, run_date, store))
-    sync_subscribers(scan_updates(store.spark, feed_folder), store, registry)
+    sync_subscribers(scan_updates(store.spark, feed_folder, bundled_feed), store, registry)
     queue_report(report, registry.read(), store)
     day, _ = report_days(run_date)
     deliver(select_days(store.outbox.read(), [day]), sender_factory, store, senders)

@@ -2,37 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casewire.analytics.areas import AREA, counts
 
 
-def clean_incidence(snapshots: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
-    """Per area and calendar day, a never-falling `total` and `new_cases`, null on the first day.
+def without_typos(area_counts: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
+    """Add `total`: `confirmed` with one-day typing errors removed.
 
     Each count is replaced by the median of itself and its two neighbours, which leaves a rising
-    series alone and removes one-day typing errors. The last count has no successor to vouch for it
-    and is left out if it has more than tripled. Downward revisions are carried back in time, and
-    the rise across a gap is spread evenly over its days.
+    series alone. The last has no successor to vouch for it, and is null if it more than tripled.
     """
-    backwards = Window.partitionBy(*keys).orderBy(F.desc("report_date"))
-    count = F.col("confirmed").cast("double")
-    earlier, later = F.col("earlier"), F.col("later")
+    count, earlier, later = F.col("confirmed").cast("double"), F.col("earlier"), F.col("later")
     median = F.greatest(F.least(earlier, count), F.least(F.greatest(earlier, count), later))
     plausible = (
         F.when(earlier.isNull(), count)
         .when(later.isNotNull(), median)
         .when(count <= 3 * earlier + 100, F.greatest(earlier, count))
     )
+    backwards = _backwards(keys)
+    neighbours = {"earlier": F.lead(count).over(backwards), "later": F.lag(count).over(backwards)}
+    return area_counts.withColumns(neighbours).withColumn("total", plausible).drop(*neighbours)
+
+
+def clean_incidence(snapshots: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
+    """Per area and calendar day, a never-falling `total` and `new_cases`, null on the first day.
+
+    Typing errors are removed, downward revisions are carried back in time, and the rise across a
+    gap is spread evenly over its days.
+    """
+    backwards = _backwards(keys)
     from_here_on = backwards.rowsBetween(Window.unboundedPreceding, 0)
     gap = F.datediff("report_date", F.lead("report_date").over(backwards))
     return (
-        counts(snapshots.where("confirmed >= 0"), keys)
-        .withColumns(
-            {"earlier": F.lead(count).over(backwards), "later": F.lag(count).over(backwards)}
-        )
-        .withColumn("total", plausible)
+        without_typos(counts(snapshots.where("confirmed >= 0"), keys), keys)
         .where("total IS NOT NULL")
         .withColumn("total", F.min("total").over(from_here_on))
         .select(
@@ -50,3 +54,7 @@ def clean_incidence(snapshots: DataFrame, keys: Sequence[str] = AREA) -> DataFra
             "new_cases",
         )
     )
+
+
+def _backwards(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.desc("report_date"))

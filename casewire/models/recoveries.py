@@ -8,13 +8,13 @@ An area that never reported recoveries borrows the mean share of its country, or
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewire.analytics.areas import AREA, largest_figures
 from casewire.functions.numbers import if_positive
 from casewire.models.evaluation import absolute_errors
-from casewire.models.incidence import clean_incidence
+from casewire.models.incidence import without_typos
 from casewire.operators.series import timeline
 from casewire.storage.scratch import materialize
 
@@ -27,14 +27,9 @@ def estimate_recovered(
     Only recoveries reported up to `cutoff` are learned from.
     """
     figures = largest_figures(snapshots, ["confirmed", "recovered", "country_region"])
-    figures = materialize(figures.where("confirmed >= 0"))
-    # The cleaned series has no gaps, so rows and calendar days coincide.
-    earlier_totals = clean_incidence(figures).select(
-        *AREA,
-        "report_date",
-        *(F.lag("total", d).over(timeline(AREA)).alias(f"total_{d}") for d in {0, *delays}),
-    )
-    rows = materialize(figures.join(earlier_totals, [*AREA, "report_date"], "left"))
+    up_to = {d: timeline(AREA).rangeBetween(Window.unboundedPreceding, -d) for d in (0, *delays)}
+    earlier = {f"total_{d}": F.last("total", True).over(window) for d, window in up_to.items()}
+    rows = materialize(without_typos(figures.where("confirmed >= 0")).withColumns(earlier))
     reported = F.when(F.col("report_date") <= cutoff, F.col("recovered"))
     delayed = f"total_{_steadiest_delay(rows, reported, delays)}"
 

@@ -93,6 +93,16 @@ def ratio_change(rows: DataFrame, ratio: str = "case_fatality_ratio") -> DataFra
     return rows.withColumn(f"{ratio}_change", F.col(f"{ratio}_x") - F.col(f"{ratio}_y"))
 
 
+def not_yet_stored(arrived: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The arrived rows whose key a much larger table lacks.
+
+    A bare anti join would shuffle all of `stored`, since only its right side can be broadcast.
+    Narrowing `stored` to the arrived keys first lets Spark broadcast those whenever they are few.
+    """
+    known = stored.select(*keys).join(arrived.select(*keys), list(keys), "left_semi").distinct()
+    return arrived.join(known, list(keys), "left_anti")
+
+
 def differences(
     new: DataFrame,
     old: DataFrame,

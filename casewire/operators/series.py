@@ -6,6 +6,8 @@ no more rows than the calendar has days, which is what makes a window per key sa
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -54,27 +56,31 @@ def holt_smooth(
     trend_weight: float,
     day: str = "report_date",
 ) -> DataFrame:
-    """Holt's linear smoothing: `smoothed` and `trend` beside each value, ignoring gaps.
+    """Holt's linear smoothing: `smoothed` and `trend` beside each non-null value, ignoring gaps.
 
-    Every step needs the result of the one before, which no window can give, so each key's series
-    is folded as an array.
+    Every step needs the result of the one before, which no window can give. Each key's series
+    becomes an array, and NumPy advances all the series of an Arrow batch one step at a time.
     """
 
-    def step(states: Column, point: Column) -> Column:
-        observed, last = point[value].cast("double"), F.try_element_at(states, F.lit(-1))
-        level = level_weight * observed + (1 - level_weight) * (last.smoothed + last.trend)
-        trend = trend_weight * (level - last.smoothed) + (1 - trend_weight) * last.trend
-        state = F.struct(
-            F.coalesce(level, observed).alias("smoothed"),
-            F.coalesce(trend, F.lit(0.0)).alias("trend"),
-        )
-        return F.concat(states, F.array(state))
-
-    no_states = F.array().cast("array<struct<smoothed double, trend double>>")
+    @F.arrow_udf("array<struct<smoothed double, trend double>>")
+    def smooth(series: pa.Array) -> pa.Array:
+        level = series.flatten().to_numpy().astype(float)
+        trend = np.zeros_like(level)
+        lengths = series.value_lengths().to_numpy()
+        bounds = np.concatenate([[0], lengths.cumsum()])
+        for step in range(1, lengths.max(initial=0)):
+            now = bounds[:-1][lengths > step] + step
+            expected = level[now - 1] + trend[now - 1]
+            level[now] = level_weight * level[now] + (1 - level_weight) * expected
+            rise = level[now] - level[now - 1]
+            trend[now] = trend_weight * rise + (1 - trend_weight) * trend[now - 1]
+        states = pa.StructArray.from_arrays([level, trend], ["smoothed", "trend"])
+        return pa.ListArray.from_arrays(bounds, states)
+
     return (
         rows.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(day, value))).alias("point"))
-        .withColumn("state", F.aggregate("point", no_states, step))
+        .withColumn("state", smooth(F.col("point")[value]))
         .select(*keys, F.inline(F.arrays_zip("point", "state")))
         .select(*keys, "point.*", "state.*")
     )

@@ -20,10 +20,10 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_D
     store = Store.scratch(spark)
     store.registry.replace(subscribers)
     [snapshot_root] = restore_snapshot_files(read_table(spark, data_dir, "snapshot_lines"))
-    feed_folder = restore_responses(read_table(spark, data_dir, "poll_responses"))
+    [feed_folder] = restore_responses(read_table(spark, data_dir, "poll_responses"))
     sender = RecordingSender(spark, store.path("recorded"))
 
-    daily.run_daily(run_date, snapshot_root, feed_folder, store, sender)
+    daily.run_daily(run_date, snapshot_root, feed_folder, store, sender, bundled_feed=True)
     sent = sender.recorded(spark).select("report_date", "chat_id", "text").distinct()
     return mark_new(sent, subscribers).select("report_date", "chat_id", "is_new", "text")
 

@@ -1 +1 @@
-SELECT * EXCLUDE (polled_at) FROM $update_feed_ingest
+SELECT poll_id, polled_at, body FROM poll_responses

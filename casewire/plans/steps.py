@@ -133,9 +133,9 @@ def report_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chat messages in the poll responses, read from one JSON file per response."""
-    folder = replay.restore_responses(read_table(spark, data_dir, "poll_responses"))
-    return feed.extract_chat_ids(feed.scan_updates(spark, folder)).drop("polled_at")
+    """The poll responses, as read from landed JSON files."""
+    [folder] = replay.restore_responses(read_table(spark, data_dir, "poll_responses"))
+    return feed.scan_updates(spark, folder, bundled=True)
 
 
 def extract_chat_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ entry of an unexpected shape cannot spoil its neighbours.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from casewire.functions.dates import from_epoch_seconds
 from casewire.functions.numbers import parse_id
+from casewire.schemas import POLL_RESPONSES
 from casewire.storage.scratch import materialize
 
 # The kinds of update, in the order in which they are looked for in an entry.
@@ -33,19 +35,19 @@ class ParsedFeed(NamedTuple):
     rejects: DataFrame  # schemas.REJECTS
 
 
-def scan_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses landed below `folder`, one per `.json` file, as `poll_id`, `polled_at`, `body`.
+def scan_updates(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
+    """The responses landed below `folder`, as `poll_id`, `polled_at` and `body`.
 
-    A file called `<number>.json` has that number as its id, any other a hash of its path.
+    Each `.json` file is one response, polled when the file was written. One called `<number>.json`
+    has that number as its id, any other a hash of its path. A busy feed should land `bundled`
+    instead, to avoid millions of tiny files: a line `{"poll_id", "polled_at", "body"}` per poll.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    return _as_responses(reader.text(folder, wholetext=True))
+    return _responses(spark.read, folder, bundled)
 
 
-def stream_updates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_updates(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
     """`scan_updates` as a stream."""
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    return _as_responses(reader.text(folder, wholetext=True))
+    return _responses(spark.readStream, folder, bundled)
 
 
 def extract_chat_ids(responses: DataFrame) -> DataFrame:
@@ -109,7 +111,18 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _as_responses(files: DataFrame) -> DataFrame:
+def _responses(reader: DataFrameReader | DataStreamReader, folder: str, bundled: bool) -> DataFrame:
+    reader = reader.option("recursiveFileLookup", True)
+    if bundled:
+        # A damaged line stands in for its body, and so reaches the quarantine.
+        records = reader.schema(f"{POLL_RESPONSES}, damaged string").json(
+            folder, columnNameOfCorruptRecord="damaged"
+        )
+        body = F.coalesce("body", "damaged").alias("body")
+        poll_id = F.coalesce("poll_id", F.xxhash64(body)).alias("poll_id")
+        return records.select(poll_id, "polled_at", body)
+
+    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json")
     number = parse_id(F.regexp_replace("_metadata.file_name", r"\.json\z", ""))
     return files.select(
         F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("poll_id"),

@@ -4,12 +4,11 @@ Rows are neither changed nor left out; they only regain the form of files and ba
 """
 
 from collections.abc import Iterator
-from itertools import groupby
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from casewire.functions.text import form_encode
 from casewire.sources.snapshot_files import LandedFiles, read_files
 from casewire.storage.folders import Folder
 from casewire.storage.scratch import scratch_folder
@@ -17,41 +16,39 @@ from casewire.storage.task_files import TaskFolder
 
 
 def restore_snapshot_files(
-    snapshot_lines: DataFrame, batches: int = 1, lines_per_piece: int = 500_000
+    snapshot_lines: DataFrame, batches: int = 1, lines_per_piece: int = 50_000
 ) -> list[str]:
     """Write archived lines out as CSV files, spread over `batches` folders, and return those.
 
-    One task writes one file, so a very long file is restored as pieces of the same name, each with
-    the header, in folders of their own. Together they form the day's snapshot as before.
+    One task writes one file, so a long file is restored as pieces of the same name, each with the
+    header, in folders of their own. Together they form the day's snapshot as before.
     """
-    spark = snapshot_lines.sparkSession
-    root = scratch_folder(spark, "snapshot-files")
-    folders = [f"{root}/{number}" for number in range(batches)]
-    for folder in folders:
-        Folder(spark, folder).create()
-
+    root = scratch_folder(snapshot_lines.sparkSession, "snapshot-files")
     lines = snapshot_lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     headers = (
         lines.select("file_path", "piece")
         .distinct()
         .join(snapshot_lines.where("line_no = 0").drop("line_no"), "file_path", "left")
     )
+    # Headers have lost their line number, and nulls sort first.
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    batch = F.pmod(F.xxhash64("file_path"), F.lit(batches))
+    name = F.format_string("%d/%d-%s", batch, "piece", _escaped(F.col("file_path")))
 
-    def write(rows: Iterator[Row]) -> None:
+    def write(pieces: Iterator[Row]) -> None:
         target = TaskFolder(root)
-        for (batch, piece, path), file_rows in groupby(rows, key=lambda row: row[:3]):
-            with target.create(f"{batch}/{piece}-{_harmless(path)}") as out:
-                for row in file_rows:
-                    out.write(f"{row[3] or ''}\n".encode())
+        for piece_name, content in pieces:
+            with target.create(piece_name) as out:
+                out.write(f"{content}\n".encode())
 
     (
         headers.unionByName(lines.where("line_no <> 0"), allowMissingColumns=True)
-        .repartition("file_path", "piece")
-        .sortWithinPartitions("file_path", "piece", F.asc_nulls_first("line_no"))
-        .select(F.pmod(F.xxhash64("file_path"), F.lit(batches)), "piece", "file_path", "line_text")
+        .groupBy("file_path", "piece")
+        .agg(F.array_join(in_order, "\n", null_replacement="").alias("content"))
+        .select(name, "content")
         .foreachPartition(write)
     )
-    return folders
+    return _batch_folders(snapshot_lines.sparkSession, f"{root}/", batches)
 
 
 def replay_snapshot_files(snapshot_lines: DataFrame) -> LandedFiles:
@@ -62,43 +59,32 @@ def replay_snapshot_files(snapshot_lines: DataFrame) -> LandedFiles:
     return files._replace(headers=files.headers.withColumn("file_path", archived_path))
 
 
-def restore_responses(poll_responses: DataFrame) -> str:
-    """Write each archived response to `<poll_id>.json` in a new folder, and return that."""
-    spark = poll_responses.sparkSession
-    folder = scratch_folder(spark, "responses")
-    Folder(spark, folder).create()
+def restore_responses(poll_responses: DataFrame, batches: int = 1) -> list[str]:
+    """Write archived responses out as JSON bundles in `batches` folders, and return those."""
+    precise = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return deal_into_batches(poll_responses, batches, format="json", timestampNTZFormat=precise)
 
-    def write(rows: Iterator[Row]) -> None:
-        target = TaskFolder(folder)
-        for poll_id, body in rows:
-            with target.create(f"{poll_id}.json") as out:
-                out.write(f"{body or ''}\n".encode())
 
-    poll_responses.select("poll_id", "body").foreachPartition(write)
-    return folder
-
-
-def deal_into_batches(rows: DataFrame, batches: int = 2) -> list[str]:
-    """Deal all rows at random into Parquet folders, and return those.
+def deal_into_batches(rows: DataFrame, batches: int = 2, **options: str) -> list[str]:
+    """Deal all rows at random into folders, of Parquet unless `options` say otherwise.
 
     Late rows and copies that arrive far apart, the hard cases for an incremental job, then abound.
     """
-    spark = rows.sparkSession
-    root = scratch_folder(spark, "batches")
+    root = scratch_folder(rows.sparkSession, "batches")
     dealt = rows.withColumn("batch", F.floor(F.rand(seed=0) * batches))
-    dealt.write.partitionBy("batch").parquet(root)
-    folders = [f"{root}/batch={number}" for number in range(batches)]
+    dealt.write.save(root, partitionBy="batch", **{"format": "parquet", **options})
+    return _batch_folders(rows.sparkSession, f"{root}/batch=", batches)
+
+
+def _batch_folders(spark: SparkSession, prefix: str, batches: int) -> list[str]:
+    """The folders of all batches; one that got no rows is created empty."""
+    folders = [f"{prefix}{number}" for number in range(batches)]
     for folder in folders:
         Folder(spark, folder).create()
     return folders
 
 
-def _harmless(path: str) -> str:
-    """Escape an archived path to one folder and a name, which can neither climb out nor hide."""
-    folder, slash, name = path.rpartition("/")
-    if not name:
-        folder, slash, name = "", "", path or "/"
-    name = quote(name, safe="")
-    if name.startswith((".", "_")):
-        name = f"%{ord(name[0]):02X}{name[1:]}"
-    return f"{quote(folder + slash, safe='')}/{name}"
+def _escaped(path: Column) -> Column:
+    """An archived path as one folder and one name, which can neither climb out nor be hidden."""
+    split = F.regexp_replace(form_encode(path), r"\A((?:.*%2F)?)(.+)\z", "$1/$2")
+    return F.replace(F.replace(split, F.lit("/."), F.lit("/%2E")), F.lit("/_"), F.lit("/%5F"))

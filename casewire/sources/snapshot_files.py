@@ -7,6 +7,8 @@ however many there are, and each line is bound to the header of its own file.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,31 +187,25 @@ def _require_files(checked: DataFrame, days: Sequence[date]) -> None:
 
 def _parse_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
     """Typed columns for every data line; a bad one also keeps its text and gets a `reason`."""
-    cells = {
-        name: F.expr(f"get(cells, positions[{index}])") for index, name in enumerate(_COLUMNS)
-    }
-    unreadable = [
-        ~F.col(name).isin(*MISSING_TOKENS) & F.col(f"{name}_value").isNull() for name in COUNTS
-    ]
+    # Unquoting in one `transform` rather than once per column keeps the generated code below the
+    # size at which the JVM stops compiling it.
+    values = F.transform("positions", lambda position: csv_value(F.get("cells", position)))
+    text = {name: F.col("values")[index] for index, name in enumerate(_COLUMNS)}
+    counts = {name: parse_count(text[name]) for name in COUNTS}
+    doubles = {name: parse_double(text[name]) for name in _DOUBLES}
+    unreadable = (F.col(name).isNull() & ~text[name].isin(*MISSING_TOKENS) for name in COUNTS)
     reason = (
         F.when(F.col("cells").isNull(), "unclosed_quote")
         .when(F.size("cells") > F.col("width"), "surplus_cells")
-        .when(F.greatest(*unreadable), "bad_count")
+        .when(reduce(or_, unreadable), "bad_count")
     )
     return (
         lines.join(accepted, "source")
         .where("line_text <> header")
         .withColumn("cells", csv_cells(F.col("line_text")))
-        .withColumns(cells)
-        .withColumns({name: csv_value(F.col(name)) for name in _COLUMNS})
-        .withColumns({f"{name}_value": parse_count(F.col(name)) for name in COUNTS})
+        .withColumn("values", values)
+        .withColumns(text | counts | doubles)
         .withColumn("reason", reason)
-        .withColumns(
-            {
-                **{name: F.col(f"{name}_value") for name in COUNTS},
-                **{name: parse_double(F.col(name)) for name in _DOUBLES},
-                "line_text": F.when(F.col("reason").isNotNull(), F.col("line_text")),
-            }
-        )
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
         .select("file_path", "report_date", *_COLUMNS, "reason", "line_text")
     )

@@ -4,7 +4,7 @@ Plain Parquet cannot be updated in place. Here every batch is written to a numbe
 own and counts only once Spark has marked it complete. Earlier folders are never touched.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,27 +12,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewire.storage.folders import Folder
+from casewire.storage.tables import conform, read_parquet
 
 
-class _Entry(NamedTuple):
-    """A folder holding the rows that a batch added or, if `is_full`, all rows as of that batch."""
+class _Span(NamedTuple):
+    """A folder that stands for the batches `first` to `last`."""
 
-    batch: int
-    is_full: bool
-
-    @property
-    def name(self) -> str:
-        return f"{self.batch:010d}-{'full' if self.is_full else 'added'}"
+    first: int
+    last: int
 
 
 class Journal:
-    """A table to which batches are added, or whose content is replaced, all or nothing."""
+    """A table to which batches are added, or whose content is replaced, all or nothing.
+
+    Every `fan_in` batches are rewritten through `merge` into one folder, every `fan_in` of those
+    into one again, and so on. Reads therefore open few folders, and a row is rewritten rarely.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fan_in: int = 16,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._folder = Folder(spark, path)
+        self._merge = merge
+        self._fan_in = fan_in
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows now, or as they were before a batch; none if nothing was written yet."""
@@ -41,81 +50,83 @@ class Journal:
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add the next batch, or redo the latest, and return its rows as stored."""
         upcoming = self.next_batch()
-        if batch is not None and batch < upcoming - 1:
+        batch = upcoming if batch is None else batch
+        if batch < upcoming - 1:
             raise ValueError(f"{self.path} is past batch {batch}; was its checkpoint replaced?")
-        entry = _Entry(upcoming if batch is None else batch, is_full=False)
-        self._write(rows, entry)
-        return self._load([entry])
+        self._write(rows, _Span(batch, batch))
+        self._compact(before=batch)
+        return self._load([_Span(batch, batch)])
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be computed from the present one."""
-        self._write(rows, _Entry(self.next_batch() if batch is None else batch, is_full=True))
+        self._write(rows, _Span(0, self.next_batch()))
 
     def next_batch(self) -> int:
-        return max((entry.batch + 1 for entry in self._entries()), default=0)
-
-    def depth(self, before: int | None = None) -> int:
-        """How many folders a read has to open."""
-        return len(self._live(before))
+        return max((span.last + 1 for span in self._spans()), default=0)
 
     def superseded(self) -> list[str]:
         """Folders that are no longer read. Expiring them is left to whoever owns the storage."""
-        entries = self._entries()
-        return [f"{self.path}/{entry.name}" for entry in entries[: _last_full(entries)]]
-
-    def _entries(self) -> list[_Entry]:
-        names = (name.partition("-") for name in self._folder.children_holding("_SUCCESS"))
-        return sorted(_Entry(int(no), kind == "full") for no, _, kind in names if no.isdigit())
-
-    def _live(self, before: int | None) -> list[_Entry]:
-        entries = [entry for entry in self._entries() if before is None or entry.batch < before]
-        return entries[_last_full(entries) :]
-
-    def _load(self, entries: Sequence[_Entry]) -> DataFrame:
-        paths = (f"{self.path}/{entry.name}" for entry in entries)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, entry: _Entry) -> None:
-        writer = rows.select(*self.schema.names).to(self.schema).write.mode("overwrite")
+        return sorted(map(self._location, set(self._spans()).difference(self._live())))
+
+    def _compact(self, before: int) -> None:
+        """The newest batch stays apart, as it may yet be redone against the state before it."""
+        width = 1
+        while before and before % (width * self._fan_in) == 0:
+            width *= self._fan_in
+        due = [span for span in self._live(before) if span.first >= before - width]
+        if len(due) > 1:
+            self._write(self._merge(self._load(due)), _Span(due[0].first, due[-1].last))
+
+    def _spans(self) -> list[_Span]:
+        complete = Folder(self.spark, self.path).children_holding("_SUCCESS")
+        return [_Span(*map(int, name.split("-"))) for name in complete]
+
+    def _live(self, before: int | None = None) -> list[_Span]:
+        """The spans that no wider one covers, in order."""
+        live: list[_Span] = []
+        for span in sorted(self._spans(), key=lambda span: (span.first, -span.last)):
+            if (before is None or span.last < before) and (not live or span.first > live[-1].last):
+                live.append(span)
+        return live
+
+    def _location(self, span: _Span) -> str:
+        return f"{self.path}/{span.first:010}-{span.last:010}"
+
+    def _load(self, spans: Sequence[_Span]) -> DataFrame:
+        return read_parquet(self.spark, self.schema, [self._location(span) for span in spans])
+
+    def _write(self, rows: DataFrame, span: _Span) -> None:
+        writer = conform(rows, self.schema).write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{entry.name}")
-
-
-def _last_full(entries: Sequence[_Entry]) -> int:
-    return max((index for index, entry in enumerate(entries) if entry.is_full), default=0)
+        writer.parquet(self._location(span))
 
 
 class UpsertTable:
     """A keyed table. A batch stores only the rows it changes; a read gives each key's newest.
 
-    Once `compact_after` batches have piled up they are folded into one, which keeps reads short.
-    Filters on key columns reach the files.
+    Merged batches are laid out in key order. With a date as the first key, a read of recent days
+    therefore skips the files of the others.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 32,
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 16
     ):
-        self.journal = Journal(spark, path, f"{schema}, _batch bigint, _deleted boolean")
+        versioned = f"{schema}, _batch bigint, _deleted boolean"
+        self.journal = Journal(spark, path, versioned, self._merge, fan_in)
         self.columns = self.journal.schema.names[:-2]
         self.keys = list(keys)
-        self.compact_after = compact_after
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+    ) -> DataFrame:
         """The rows now, or as they were before a batch.
 
-        `matching` holds distinct values of some key columns, and narrows the read to those.
+        `narrow` filters the stored versions before they are shuffled. If it keeps a version of a
+        key, it must keep all later ones, as any filter on key columns does.
         """
-        versions = self.journal.read(before)
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
-        values = [name for name in (*self.columns, "_deleted") if name not in self.keys]
-        newest = versions.groupBy(*self.keys).agg(*(F.max_by(v, "_batch").alias(v) for v in values))
-        return newest.where("NOT _deleted").select(*self.columns)
+        return self._visible(self._newest(narrow(self.journal.read(before))))
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, delete: Column | None = None
@@ -126,13 +137,20 @@ class UpsertTable:
         the place of its first attempt.
         """
         batch = self.journal.next_batch() if batch is None else batch
-        stored = self.journal.append(_versioned(rows, batch, delete), batch)
-        # The newest batch stays apart: it may still be replayed against the state before it.
-        if self.journal.depth(before=batch) > self.compact_after:
-            self.journal.replace(_versioned(self.read(before=batch), batch - 1), batch - 1)
-        return stored.where("NOT _deleted").select(*self.columns)
+        marks = {"_batch": F.lit(batch), "_deleted": F.lit(False) if delete is None else delete}
+        return self._visible(self.journal.append(rows.withColumns(marks), batch))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = (name for name in versions.columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*(F.max_by(v, "_batch").alias(v) for v in values))
+
+    def _visible(self, versions: DataFrame) -> DataFrame:
+        return versions.where("NOT _deleted").select(*self.columns)
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return in_key_order(self._newest(versions), self.keys)
 
 
-def _versioned(rows: DataFrame, batch: int, delete: Column | None = None) -> DataFrame:
-    deleted = F.lit(False) if delete is None else delete
-    return rows.withColumns({"_batch": F.lit(batch), "_deleted": deleted})
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each file covers a narrow range of keys, by which scans can skip it."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)

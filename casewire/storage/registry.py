@@ -11,9 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from casewire import schemas
-from casewire.operators.ids import new_subscribers
+from casewire.operators.compare import not_yet_stored
+from casewire.operators.ids import distinct_ids
 from casewire.storage.journal import Journal
-from casewire.storage.scratch import materialize_counting
+from casewire.storage.scratch import materialize, materialize_counting
 
 # SQLSTATE codes for "no such table": PostgreSQL, Derby, Derby without the schema, MySQL and H2.
 _NO_SUCH_TABLE = {"42P01", "42X05", "42Y07", "42S02"}
@@ -34,7 +35,8 @@ def register(registry: Registry, seen: DataFrame) -> int:
 
     Nothing is written if there are none, so a rerun leaves no trace.
     """
-    unseen, count = materialize_counting(new_subscribers(seen, registry.read()))
+    chats = materialize(distinct_ids(seen))
+    unseen, count = materialize_counting(not_yet_stored(chats, registry.read(), ["chat_id"]))
     if count:
         registry.append(unseen)
     return count

@@ -4,13 +4,25 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casewire import schemas
-from casewire.operators.compare import days_in
+from casewire.operators.compare import days_in, not_yet_stored
 from casewire.storage.folders import Folder
 
 
+def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Without paths this is a table that Spark knows to be empty, so joins with it cost nothing."""
+    rows = spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    return rows if paths else rows.limit(0)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of the schema, in its order and of its types."""
+    return rows.select(*schema.names).to(schema)
+
+
 class ParquetTable:
     """A folder of Parquet files with a declared schema."""
 
@@ -22,7 +34,7 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The rows stored now; none if the table does not exist yet."""
         paths = [self.path] if Folder(self.spark, self.path).exists() else []
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        return read_parquet(self.spark, self.schema, paths)
 
     def append(self, rows: DataFrame, keep_finished_tasks: bool = False) -> None:
         """Add rows. With `keep_finished_tasks`, a task's rows stay even if the job then stops."""
@@ -32,11 +44,17 @@ class ParquetTable:
         writer.parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet. A rerun completes a stopped one."""
-        self.append(rows.join(self.read(), list(keys), "left_anti"))
+        """Add the rows whose key is not stored yet. A rerun completes a stopped one.
+
+        `rows` is read more than once. If the first key rises over time, as ids from the feed do,
+        its range spares the comparison nearly all stored files.
+        """
+        low, high = rows.select(F.min(keys[0]), F.max(keys[0])).first()
+        in_range = self.read().where(F.col(keys[0]).between(low, high))
+        self.append(not_yet_stored(rows, in_range, keys))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names).to(self.schema).write
+        return conform(rows, self.schema).write
 
 
 class DatedTable(ParquetTable):
@@ -56,7 +74,7 @@ class DatedTable(ParquetTable):
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make `rows`, even none, the content of one day. They are written without a shuffle."""
-        content = rows.select(*self.schema.names).to(self.schema).drop("report_date")
+        content = conform(rows, self.schema).drop("report_date")
         content.write.mode("overwrite").parquet(f"{self.path}/report_date={day.isoformat()}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from casewire.jobs.store import Store
-from casewire.operators.compare import days_in, select_days
-from casewire.storage.journal import Journal, UpsertTable
+from casewire.operators.compare import days_in, not_yet_stored, select_days
+from casewire.storage.journal import Journal, UpsertTable, in_key_order
 from casewire.storage.scratch import materialize
 
 _STATE_ON_DISK = {
@@ -18,6 +18,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -82,6 +84,16 @@ class UpsertStream(Stream):
     def read(self) -> DataFrame:
         return self.result.read()
 
+    def stored_for(self, news: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that earlier batches stored under the keys of `news`, a stored table."""
+
+        def narrow(versions: DataFrame) -> DataFrame:
+            if "report_date" in self.keys:
+                versions = select_days(versions, days_in(news))
+            return versions.join(news.select(*self.keys), list(self.keys), "left_semi")
+
+        return self.result.read(batch_id, narrow)
+
 
 class SeenRows:
     """The distinct rows that a stream has met, by which redelivered ones are recognised.
@@ -91,7 +103,7 @@ class SeenRows:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, day: str):
-        self._journal = Journal(spark, path, schema)
+        self._journal = Journal(spark, path, schema, lambda rows: in_key_order(rows, [day, key]))
         self._key = key
         self._day = day
 
@@ -99,8 +111,8 @@ class SeenRows:
         """Record and return the rows that no earlier batch had, and the days the batch touches."""
         arrived = materialize(batch.select(*self._journal.schema.names).distinct())
         days = days_in(arrived, self._day)
-        unseen = arrived.join(self.before(batch_id, days), self._key, "left_anti")
-        return self._journal.append(unseen.sortWithinPartitions(self._day), batch_id), days
+        unseen = not_yet_stored(arrived, self.before(batch_id, days), [self._key])
+        return self._journal.append(unseen, batch_id), days
 
     def before(self, batch_id: int, days: Sequence[date]) -> DataFrame:
         """The rows of these days that earlier batches brought."""

@@ -37,7 +37,7 @@ class CountryTotalsStream(UpsertStream):
         measures = ["row_count", *COUNTS]
         rows = load_files(files_from_text(batch, self.snapshot_root), self.store)
         added = materialize(countries.totals(rows.withColumn("row_count", F.lit(1)), measures))
-        stored = self.result.read(before=batch_id, matching=added.select(*self.keys))
+        stored = self.stored_for(added, batch_id)
         self.result.upsert(sum_by_key(stored.unionByName(added), self.keys, measures), batch_id)
 
 
@@ -75,7 +75,7 @@ class AreaGrowthStream(UpsertStream):
 
     name = "area_growth"
     schema = "combined_key string, report_date date, confirmed bigint, growth bigint"
-    keys = ("combined_key", "report_date")
+    keys = ("report_date", "combined_key")
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
         count, count_before = (
@@ -107,16 +107,16 @@ class IncidenceAlertStream(UpsertStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The greatest of these is the earliest day, and on that day the largest count.
         precedence = F.struct((-F.unix_date("first_date")).alias("earliness"), "confirmed")
-        crossings = (
+        crossings = materialize(
             counts(batch)
             .withColumnRenamed("report_date", "first_date")
             .join(self.populations, AREA)
-            .withColumn("threshold", F.explode(F.lit(self.thresholds)))
+            .withColumn("threshold", F.explode(F.lit(self.thresholds).cast("array<bigint>")))
             .where(reaches_per_100k(F.col("confirmed"), F.col("population"), F.col("threshold")))
             .groupBy(*self.keys)
             .agg(F.min("first_date").alias("first_date"), F.max(precedence).alias("best"))
         )
-        stored = self.result.read(before=batch_id).select(*self.keys, precedence.alias("stored"))
+        stored = self.stored_for(crossings, batch_id).select(*self.keys, precedence.alias("stored"))
         self.result.upsert(
             crossings.join(stored, list(self.keys), "left")
             .where("stored IS NULL OR best > stored")

@@ -11,7 +11,7 @@ from casewire.functions.dates import floor_minutes
 from casewire.functions.numbers import total
 from casewire.jobs.store import Store
 from casewire.jobs.subscribers import sync_subscribers
-from casewire.operators.compare import days_in, differences, select_days
+from casewire.operators.compare import differences
 from casewire.storage.registry import Registry
 from casewire.storage.scratch import materialize
 from casewire.streaming.base import SeenRows, Stream, UpsertStream
@@ -78,11 +78,12 @@ class SessionStream(UpsertStream):
 
     name = "sessions"
     schema = "chat_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, messages bigint"
-    keys = ("chat_id", "started_at")
+    keys = ("started_at", "chat_id")
 
     def __init__(self, store: Store, gap_minutes: int = 30):
         super().__init__(store)
         self.gap_minutes = gap_minutes
+        self._gap = F.lit(timedelta(minutes=gap_minutes))
         columns = "update_id bigint, day date, chat_id bigint, sent_at timestamp_ntz"
         self.seen = SeenRows(self.spark, f"{self.folder}/seen", columns, "update_id", "day")
 
@@ -90,7 +91,7 @@ class SessionStream(UpsertStream):
         return chat_messages(update_log).withColumn("day", F.col("sent_at").cast("date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen, _ = self.seen.admit(batch, batch_id)
+        unseen, days = self.seen.admit(batch, batch_id)
         # Messages in one slot of the gap's length always share a session. Merging them first
         # leaves even the busiest chat with a few rows a day.
         bursts = (
@@ -102,20 +103,23 @@ class SessionStream(UpsertStream):
             )
             .select(*self.result.columns)
         )
-        stored = self.result.read(before=batch_id, matching=unseen.select("chat_id").distinct())
-        changes = differences(self._merge(stored.unionByName(bursts)), stored, self.keys)
-        self.result.upsert(
-            changes.withColumnsRenamed({"ended_at_x": "ended_at", "messages_x": "messages"}),
+        # A session only ever grows, so none that ended well before the batch can be affected.
+        earliest = F.lit(min(days, default=None)).cast("timestamp_ntz") - self._gap
+        chats = unseen.select("chat_id").distinct()
+        stored = self.result.read(
             batch_id,
-            delete=F.col("change_type") == "delete",
+            lambda rows: rows.where(rows.ended_at >= earliest).join(chats, "chat_id", "left_semi"),
         )
+        changes = differences(self._merge(stored.unionByName(bursts)), stored, self.keys)
+        latest = {name: F.coalesce(f"{name}_x", f"{name}_y") for name in ("ended_at", "messages")}
+        absorbed = F.col("change_type") == "delete"
+        self.result.upsert(changes.withColumns(latest), batch_id, delete=absorbed)
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("chat_id").orderBy("started_at", "ended_at")
         quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        gap = F.lit(timedelta(minutes=self.gap_minutes))
         return (
-            spans.withColumn("after_silence", F.col("started_at") > quiet_since + gap)
+            spans.withColumn("after_silence", F.col("started_at") > quiet_since + self._gap)
             .withColumn("session", F.count_if("after_silence").over(in_order))
             .groupBy("chat_id", "session")
             .agg(
@@ -158,8 +162,7 @@ class DeliveryStatusStream(UpsertStream):
         unseen, _ = self.seen.admit(batch.where("attempt_id IS NOT NULL"), batch_id)
         queued = batch.where("attempt_id IS NULL").select(*MESSAGE, F.lit(True).alias("queued"))
         news = materialize(_tally(attempt_totals(unseen), queued))
-        stored = self.result.read(before=batch_id, matching=news.select(*MESSAGE))
-        self.result.upsert(_tally(select_days(stored, days_in(news)), news), batch_id)
+        self.result.upsert(_tally(self.stored_for(news, batch_id), news), batch_id)
 
     def read(self) -> DataFrame:
         return self.result.read().where("queued").drop("refusals", "queued")

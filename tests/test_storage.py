@@ -30,7 +30,7 @@ def test_files_of_an_unfinished_batch_are_ignored_and_written_over(spark, tmp_pa
     journal.append(frame(spark, PAIRS, [(1, "a")]))
     unmarked = frame(spark, PAIRS, [(9, "half")]).write
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "0000000001-added"))
+    unmarked.parquet(str(tmp_path / "0000000001-0000000001"))
     assert rows(journal.read()) == [(1, "a")]
     journal.append(frame(spark, PAIRS, [(2, "b")]))
     assert rows(journal.read()) == [(1, "a"), (2, "b")]
@@ -46,7 +46,7 @@ def test_replacing_supersedes_earlier_batches_without_deleting_them(spark, tmp_p
 
 
 def test_upserts_deletes_and_replays_survive_compaction(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
     expected = {}
     batches = [{1: "a", 2: "b"}, {1: None}, {2: "gone", 3: "c"}, {}, {2: "back"}, {3: "gone"}]
     for number, changes in enumerate(batches):
@@ -56,7 +56,8 @@ def test_upserts_deletes_and_replays_survive_compaction(spark, tmp_path):
             assert dict(rows(table.read(before=number))) == expected
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert dict(rows(table.read())) == expected
-    assert table.journal.depth() <= 3
+    folders = {Path(file).parent.name for file in table.journal.read().inputFiles()}
+    assert {tuple(map(int, name.split("-"))) for name in folders} == {(0, 3), (4, 4), (5, 5)}
 
 
 def test_a_stream_that_lost_its_checkpoint_cannot_overwrite_old_batches(spark, tmp_path):

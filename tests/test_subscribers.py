@@ -1,5 +1,6 @@
 """The feed and the registry. All responses, chats and logins here are made up for the tests."""
 
+import json
 from datetime import date, datetime
 from uuid import uuid4
 
@@ -88,6 +89,14 @@ def test_responses_are_read_one_per_file(spark, tmp_path):
     assert verdicts.keys() == {"empty", "not_json"} and verdicts["empty"] == 12
 
 
+def test_a_damaged_line_of_a_bundle_is_quarantined(spark, tmp_path, store):
+    sound = json.dumps({"poll_id": 1, "polled_at": NOON.isoformat(), "body": golden.RESPONSES[2]})
+    land(tmp_path, "feed/bundle.json", f"{sound}\n{sound[:70]}")
+    jobs.sync_subscribers(scan_updates(spark, str(tmp_path / "feed"), bundled=True), store)
+    assert rows(store.registry.read()) == [(404,), (505,)]
+    assert rows(store.quarantine("feed").read(), "reason", "payload") == [("not_json", sound[:70])]
+
+
 def test_only_strict_json_counts(spark):
     lenient = ['{"result":[NaN]}', '{"result":[1,]}', '{"result":[01]}', '{"a":"\t","result":[]}']
     lenient += ['{"result":[]},"more":1', '{"result":[]},"complete":true}', '{"result":[]}}']
