@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewire.analytics import countries
-from casewire.functions.dates import report_dates, report_days, report_label
+from casewire.functions.dates import report_dates, report_days, report_label, with_adjacent
 from casewire.functions.text import (
     REPORT_COLUMNS,
     REPORT_TITLE,
@@ -15,11 +15,14 @@ from casewire.functions.text import (
     report_message,
 )
 from casewire.operators.compare import (
+    days_in,
+    differences,
     join_snapshots,
     metric_deltas,
     ratio_change,
     rename_select,
     require_days,
+    select_days,
 )
 from casewire.operators.ranking import add_position, assemble_table_text, growth_order, top_k
 from casewire.schemas import COUNTS
@@ -87,6 +90,21 @@ def all_reports(snapshots: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def corrections(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """The reports that read differently once the landed days take the place of the stored ones.
+
+    `old_text` is null for a report that could not be built before. Only the landed days and their
+    neighbours are read.
+    """
+    days = days_in(landed)
+    nearby = with_adjacent(with_adjacent(days, 1), -1)
+    merged = select_days(stored, nearby.difference(days)).unionByName(landed.select(stored.columns))
+    changed = differences(
+        all_reports(merged), all_reports(select_days(stored, nearby)), ["report_date"]
+    )
+    return changed.selectExpr("report_date", "text_y AS old_text", "text_x AS new_text")
+
+
 def run_calendar(snapshots: DataFrame) -> DataFrame:
     """Per run date that the history spans: its files, its label and whether it can be built."""
     sizes = snapshots.groupBy("report_date").count()

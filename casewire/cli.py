@@ -13,7 +13,6 @@ from casewire.errors import InputError
 from casewire.jobs import daily, delivery, publishing, snapshots, subscribers
 from casewire.jobs.senders import HttpSender, RecordingSender, SenderFactory
 from casewire.jobs.store import Store
-from casewire.operators.compare import select_days
 from casewire.plans.catalog import all_plans
 from casewire.session import build_session
 from casewire.sources.feed import scan_updates, stream_updates
@@ -72,7 +71,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the messages in the outbox that are still open."""
     store = Store(spark, args.store)
-    outbox = select_days(store.outbox.read(), args.days) if args.days else store.outbox.read()
+    outbox = store.outbox.read_days(args.days) if args.days else store.outbox.read()
     delivery.deliver(outbox, _sender(spark, args), store, args.senders)
 
 
@@ -91,8 +90,9 @@ def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _prune(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Remove nulls, repeats and chats that block the bot from the store's registry."""
+    """Follow moved chats in the store's registry, and remove those that block the bot."""
     store = Store(spark, args.store)
+    subscribers.readdress_registry(store.update_log.read(), store)
     subscribers.prune_registry(store.send_attempts.read(), store)
 
 

@@ -12,7 +12,6 @@ from casewire.jobs.senders import SenderFactory
 from casewire.jobs.snapshots import load_files
 from casewire.jobs.store import Store
 from casewire.jobs.subscribers import sync_subscribers
-from casewire.operators.compare import select_days
 from casewire.sources.feed import scan_updates
 from casewire.sources.snapshot_files import read_files
 from casewire.storage.registry import Registry
@@ -47,4 +46,4 @@ def run_daily(
     sync_subscribers(scan_updates(store.spark, feed_folder, bundled_feed), store, registry)
     queue_report(report, registry.read(), store)
     day, _ = report_days(run_date)
-    deliver(select_days(store.outbox.read(), [day]), sender_factory, store, senders)
+    deliver(store.outbox.read_days([day]), sender_factory, store, senders)

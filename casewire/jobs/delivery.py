@@ -13,7 +13,7 @@ from casewire.analytics.delivery import MESSAGE, open_messages
 from casewire.functions.text import encode_query
 from casewire.jobs.senders import Message, Sender, SenderFactory
 from casewire.jobs.store import Store
-from casewire.operators.compare import days_in, select_days
+from casewire.operators.compare import days_in
 
 _OUTCOME_COLUMNS = """
     report_date date, chat_id bigint, sent_at timestamp_ntz, http_status int, latency_ms int,
@@ -46,7 +46,7 @@ def deliver(
     least once: a task logs its outcomes when it finishes, so one that is lost sends its share
     again. `senders` tasks work side by side, and a chat gets its reports from one, oldest first.
     """
-    attempts = select_days(store.send_attempts.read(), days_in(outbox))
+    attempts = store.send_attempts.read_days(days_in(outbox))
     outcomes = (
         open_messages(outbox, attempts)
         .repartition(senders or store.spark.sparkContext.defaultParallelism, "chat_id")

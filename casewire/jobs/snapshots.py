@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewire.analytics import countries, quality
-from casewire.analytics.areas import AREA
+from casewire.analytics.areas import AREA, counts
 from casewire.functions.dates import with_adjacent
 from casewire.jobs.store import Store
 from casewire.operators.compare import days_in, differences, select_days, where_present
@@ -55,7 +55,7 @@ def refresh_country_growth(history: DataFrame, changed: Iterable[date], store: S
     affected = with_adjacent(changed, 1)
     fresh = countries.growth(select_days(history, with_adjacent(affected, -1)))
     fresh = materialize(select_days(fresh, affected))
-    stored = select_days(store.country_growth.read(), affected)
+    stored = store.country_growth.read_days(affected)
     changes = materialize(
         differences(fresh, stored, countries.COUNTRY_DAY).selectExpr(
             *countries.COUNTRY_DAY,
@@ -80,6 +80,22 @@ def write_clean_history(snapshots: DataFrame, store: Store) -> None:
     store.clean_history.replace_days(quality.latest_versions(snapshots))
 
 
+def write_area_series(snapshots: DataFrame, table: str, buckets: int, store: Store) -> DataFrame:
+    """Store each area's daily counts as a catalog table bucketed by area, and return it.
+
+    The per-area functions of `analytics.areas` take it in place of the snapshots and find every
+    area in one task already, so any number of them share the shuffles that were paid here.
+    """
+    (
+        counts(snapshots)
+        .repartition(buckets, *AREA)
+        .write.bucketBy(buckets, *AREA)
+        .sortBy(*AREA, "report_date")
+        .saveAsTable(table, "parquet", "overwrite", path=store.path("area_series"))
+    )
+    return store.spark.table(table)
+
+
 def upsert_area_latest(batch: DataFrame, store: Store) -> None:
     """Fold a batch of snapshot rows into `area_latest`, writing only the areas that it changes.
 

@@ -6,6 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The sketches of all tasks are merged in this many lanes first, so that no task gets them all.
+_MERGE_LANES = 256
+
 
 def quantiles(
     rows: DataFrame,
@@ -58,11 +61,19 @@ def frequent_values(rows: DataFrame, value: str, share: float, count_name: str)
     tracked, most_reported = math.ceil(14 / share), math.ceil(2 / share)
     return (
         rows.where(F.col(value).isNotNull())
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("lane")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr(f"approx_top_k_accumulate(`{value}`, {tracked})").alias("sketch"),
+        )
+        # With a grouping key, no rows give no group; Spark fails on combining no sketches at all.
+        .groupBy(F.lit(True))
         .agg(
-            F.count("*").alias("all_rows"),
-            F.expr(f"approx_top_k(`{value}`, {most_reported}, {tracked})").alias("top"),
+            F.sum("size").alias("all_rows"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
-        .select("all_rows", F.inline("top"))
+        .selectExpr("all_rows", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
         .where(F.col("count") >= 0.75 * share * F.col("all_rows"))
         .select(F.col("item").alias(value), F.col("count").alias(count_name))
     )

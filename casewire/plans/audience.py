@@ -68,6 +68,14 @@ def prune_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.prune_registry(read_table(spark, data_dir, "send_attempts"), store)
 
 
+def readdress_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the registry so that chats which have moved get the report at their new id."""
+    store = Store.scratch(spark)
+    store.registry.replace(read_table(spark, data_dir, "subscribers"))
+    jobs.readdress_registry(read_table(spark, data_dir, "update_log"), store)
+    return store.registry.read()
+
+
 def chats_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chats in the feed in order of first appearance, with the unregistered ones marked."""
     responses, subscribers = read_tables(spark, data_dir, "poll_responses", "subscribers")

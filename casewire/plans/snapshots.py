@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewire.analytics import quality
+from casewire.analytics import quality, report
 from casewire.jobs import snapshots as jobs
 from casewire.jobs.store import Store
 from casewire.operators.compare import days_in
+from casewire.schemas import COUNTS
 from casewire.sources.replay import deal_into_batches, replay_snapshot_files
 from casewire.sources.snapshot_files import (
     LandedFiles,
@@ -55,10 +56,16 @@ def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.restatements(read_table(spark, data_dir, "case_snapshots"), landed)
 
 
+def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily messages that the landed files change or make possible, before and after."""
+    landed = parse_files(_landed(spark, data_dir)).rows
+    return report.corrections(read_table(spark, data_dir, "case_snapshots"), landed)
+
+
 def upsert_area_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each area's latest figures while the history arrives in unordered batches."""
     store = Store.scratch(spark)
-    history = read_table(spark, data_dir, "case_snapshots")
+    history = read_table(spark, data_dir, "case_snapshots").select(*quality.AREA_DAY, *COUNTS)
     for folder in deal_into_batches(history):
         jobs.upsert_area_latest(spark.read.schema(history.schema).parquet(folder), store)
     return store.area_latest.read()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from casewire.functions.dates import from_epoch_seconds
 from casewire.functions.numbers import parse_id
 from casewire.schemas import POLL_RESPONSES
+from casewire.sources.tables import landing_reader
 from casewire.storage.scratch import materialize
 
 # The kinds of update, in the order in which they are looked for in an entry.
@@ -42,12 +43,12 @@ def scan_updates(spark: SparkSession, folder: str, bundled: bool = False) -> Dat
     has that number as its id, any other a hash of its path. A busy feed should land `bundled`
     instead, to avoid millions of tiny files: a line `{"poll_id", "polled_at", "body"}` per poll.
     """
-    return _responses(spark.read, folder, bundled)
+    return _responses(spark.read.option("recursiveFileLookup", True), folder, bundled)
 
 
 def stream_updates(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
     """`scan_updates` as a stream."""
-    return _responses(spark.readStream, folder, bundled)
+    return _responses(landing_reader(spark), folder, bundled)
 
 
 def extract_chat_ids(responses: DataFrame) -> DataFrame:
@@ -112,7 +113,6 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 
 
 def _responses(reader: DataFrameReader | DataStreamReader, folder: str, bundled: bool) -> DataFrame:
-    reader = reader.option("recursiveFileLookup", True)
     if bundled:
         # A damaged line stands in for its body, and so reaches the quarantine.
         records = reader.schema(f"{POLL_RESPONSES}, damaged string").json(

@@ -20,6 +20,7 @@ from casewire.functions.numbers import MISSING_TOKENS, parse_count, parse_double
 from casewire.functions.text import csv_cells, csv_value
 from casewire.operators.compare import require_days
 from casewire.schemas import COUNTS
+from casewire.sources.tables import landing_reader
 from casewire.storage.folders import Folder
 from casewire.storage.scratch import materialize
 
@@ -74,8 +75,7 @@ def read_files(spark: SparkSession, root: str, days: Sequence[date] = ()) -> Lan
 
 def stream_text(spark: SparkSession, root: str) -> DataFrame:
     """The lines of files as they land below `root`. Give each micro-batch to `files_from_text`."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return _with_origin(reader.text(root, lineSep="\n"))
+    return _with_origin(landing_reader(spark).text(root, lineSep="\n"))
 
 
 def files_from_text(text: DataFrame, root: str) -> LandedFiles:

@@ -1,6 +1,7 @@
 """The tables of a data folder, each a Parquet file or folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from casewire import schemas
 
@@ -29,5 +30,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The rows of one of `TABLES`, as its Parquet files land anywhere below `folder`."""
-    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
-    return reader.parquet(folder)
+    return landing_reader(spark).schema(TABLES[name]).parquet(folder)
+
+
+def landing_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for files that land in any subfolder, however long ago they were written.
+
+    Left to itself, Spark would silently skip a file that is a week older than the newest.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

@@ -1,6 +1,7 @@
 """Folder listings through the session's Hadoop settings, so that any Spark location works."""
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -39,11 +40,15 @@ class Folder:
         if not self._system.rename(self._path, self._new_path(path)):
             raise OSError(f"cannot move {self.uri} to {path}")
 
-    def create_temporary_child(self, name: str) -> str:
-        """Make a subfolder that did not exist before and is removed when the application ends."""
-        child = self._new_path(self._path, name)
-        if self._system.exists(child):
-            raise FileExistsError(child.toString())
-        self._system.mkdirs(child)
-        self._system.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below `parent`, gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/casewire-{uuid4().hex}")
+        self.create()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -2,11 +2,12 @@
 
 import os
 import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from typing import Any, Protocol
+from collections.abc import Mapping
+from contextlib import closing
+from typing import Protocol
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,33 +121,28 @@ class DatabaseRegistry:
             self._execute(f"DROP TABLE {staging}")
 
     def _exists(self) -> bool:
+        """Asked through Spark, which also loads a JDBC library that came with `--jars`."""
         try:
-            self._execute(f"SELECT chat_id FROM {self.table} WHERE 1 = 0")
+            self.spark.read.jdbc(self._url, self.table, properties=self._properties)
         except Py4JJavaError as error:
-            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+            if self._sql_state(error) in _NO_SUCH_TABLE:
                 return False
             raise
         return True
 
+    def _sql_state(self, error: Py4JJavaError) -> str | None:
+        cause, gateway = error.java_exception, self.spark.sparkContext._gateway
+        while cause and not is_instance_of(gateway, cause, "java.sql.SQLException"):
+            cause = cause.getCause()
+        return cause and cause.getSQLState()
+
     def _execute(self, sql: str) -> None:
         """Run one statement as a transaction of its own."""
-        with self._connection() as connection:
-            statement = connection.createStatement()
-            statement.execute(sql)
-            statement.close()
-
-    @contextmanager
-    def _connection(self) -> Iterator[Any]:
-        """A connection opened as Spark's JDBC source opens it, which also finds `--jars`."""
-        sql = self.spark._jvm.org.apache.spark.sql
-        properties = self.spark._jvm.PythonUtils.toScalaMap(self._properties)
-        options = sql.execution.datasources.jdbc.JDBCOptions(self._url, self.table, properties)
-        connect = sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options)
-        connection = connect.apply(-1)
-        try:
-            yield connection
-        finally:
-            connection.close()
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._properties)
+        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+            connection.createStatement().executeUpdate(sql)
 
 
 def embedded_database(spark: SparkSession) -> str:

@@ -1,27 +1,41 @@
 """Scratch space in the shared folder that `spark.checkpoint.dir` names.
 
-Intermediate results live there as Parquet, so they outlast any executor. Each application makes
-one subfolder of its own, and only that is removed when it ends.
+Intermediate results live there as Parquet, so they outlast any executor. They go into subfolders
+that this module makes itself, and nothing but those is ever removed.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from casewire.storage.folders import Folder
+from casewire.storage.folders import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The location of a new, not yet created folder that all executors can reach."""
-    shared = _shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _application_folders:
-        own = Folder(spark, shared).create_temporary_child(f"casewire-{uuid4().hex}")
-        _application_folders[owner] = own
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
+    """The location of a new, not yet created folder that all executors can reach.
+
+    It lasts until the end of the enclosing `scratch_scope`, or else of the application.
+    """
+    return f"{_scoped_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used inside the block, so that a long-lived application stays lean."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _scoped_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,6 +55,14 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return stored, (stored if condition is None else stored.where(condition)).count()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(spark, shared).uri
+    return _application_folders[owner]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

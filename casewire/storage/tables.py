@@ -12,10 +12,14 @@ from casewire.operators.compare import days_in, not_yet_stored
 from casewire.storage.folders import Folder
 
 
-def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str
+) -> DataFrame:
     """Without paths this is a table that Spark knows to be empty, so joins with it cost nothing."""
-    rows = spark.read.schema(schema).parquet(*paths).select(*schema.names)
-    return rows if paths else rows.limit(0)
+    reader = spark.read.schema(schema)
+    if not paths:
+        return reader.parquet().limit(0)
+    return reader.options(**options).parquet(*paths).select(*schema.names)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -60,6 +64,11 @@ class ParquetTable:
 class DatedTable(ParquetTable):
     """A table partitioned by `report_date`, in which whole days are replaced."""
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of these days. The files of other days are not even listed."""
+        paths = [path for path in map(self._folder, set(days)) if Folder(self.spark, path).exists()]
+        return read_parquet(self.spark, self.schema, paths, basePath=self.path)
+
     def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Replace every day that occurs in `rows`. Other days are not touched.
 
@@ -75,7 +84,10 @@ class DatedTable(ParquetTable):
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make `rows`, even none, the content of one day. They are written without a shuffle."""
         content = conform(rows, self.schema).drop("report_date")
-        content.write.mode("overwrite").parquet(f"{self.path}/report_date={day.isoformat()}")
+        content.write.mode("overwrite").parquet(self._folder(day))
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/report_date={day.isoformat()}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return super()._writer(rows).partitionBy("report_date")
@@ -89,4 +101,5 @@ class Quarantine(ParquetTable):
 
     def add(self, rejects: DataFrame) -> None:
         """Hold each reject once, however often it is met."""
-        self.append(rejects.select(*self.schema.names).distinct().subtract(self.read()))
+        if not rejects.isEmpty():
+            self.append(conform(rejects, self.schema).distinct().subtract(self.read()))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casewire.jobs.store import Store
 from casewire.operators.compare import days_in, not_yet_stored, select_days
 from casewire.storage.journal import Journal, UpsertTable, in_key_order
-from casewire.storage.scratch import materialize
+from casewire.storage.scratch import materialize, scratch_scope
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,7 +43,7 @@ class Stream(ABC):
             self.prepare(*sources)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
         )
         # State partitions are fixed at the first start and never coalesced, so follow the cores.
@@ -63,6 +63,10 @@ class Stream(ABC):
     def read(self) -> DataFrame:
         """The result as stored now."""
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)
+
 
 class UpsertStream(Stream):
     """A stream whose result is a keyed table.

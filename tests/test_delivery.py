@@ -1,6 +1,8 @@
 """The outbox, the senders and the whole daily job. Chats and endpoints are made up."""
 
+import os
 import sys
+import time
 from contextlib import contextmanager, nullcontext
 from datetime import date
 from pathlib import Path
@@ -9,7 +11,7 @@ from urllib.error import HTTPError
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from casewire import schemas
 from casewire.errors import MissingColumnError, MissingDayError
@@ -54,6 +56,41 @@ def test_faults_stop_nothing_and_only_open_messages_are_sent_again(spark, store,
     assert store.send_attempts.read().select("attempt_id").distinct().count() == 9
 
 
+def test_a_worker_lost_while_sending_costs_no_message(spark, store, recorder):
+    @contextmanager
+    def dying_sender():
+        with recorder() as send:
+            yield send
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    outbox = frame(spark, schemas.OUTBOX, [(REPORT_DATE, chat, "hi") for chat in range(20)])
+    deliver(outbox, dying_sender, store, senders=2)
+    assert rows(recorder.recorded(spark).groupBy("chat_id").count()) == [(n, 2) for n in range(20)]
+    assert rows(store.send_attempts.read(), "chat_id") == [(n,) for n in range(20)]
+
+
+def test_a_stopped_delivery_keeps_the_outcomes_of_finished_tasks(spark, store, recorder):
+    log = Path(store.send_attempts.path)
+
+    @contextmanager
+    def stopping_sender():
+        if TaskContext.get().partitionId() == 1:
+            deadline = time.monotonic() + 30
+            while not any(log.glob("report_date=*/*.parquet")) and time.monotonic() < deadline:
+                time.sleep(0.05)
+            raise ConnectionError("stopped")
+        with recorder() as send:
+            yield send
+
+    outbox = frame(spark, schemas.OUTBOX, [(REPORT_DATE, chat, "hi") for chat in range(20)])
+    with pytest.raises(Exception, match="stopped"):
+        deliver(outbox, stopping_sender, store, senders=2)
+    assert 0 < store.send_attempts.read().count() < 20
+    deliver(outbox, recorder, store)
+    assert rows(recorder.recorded(spark), "chat_id") == [(n,) for n in range(20)]
+
+
 def test_http_sender_posts_the_request_with_its_key(monkeypatch):
     posts = []
 

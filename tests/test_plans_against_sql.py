@@ -1,12 +1,20 @@
 """Every plan that SQL can state gives the same table as its statement does in DuckDB."""
 
+import re
+
 import pytest
 
 from casewire.errors import MissingDayError
 from casewire.plans.catalog import all_plans
 from casewire.plans.sql import statements
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_table, run_sql, session_settings, write_data_folder
+from tests.support import (
+    assert_same_table,
+    physical_plan,
+    run_sql,
+    session_settings,
+    write_data_folder,
+)
 
 PLANS = all_plans()
 STATEMENTS = statements()
@@ -34,7 +42,9 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_sample_data(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
-    assert_same_table(PLANS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+    result = PLANS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_table(result, run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

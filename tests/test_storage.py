@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from casewire.storage.journal import Journal, UpsertTable
-from casewire.storage.scratch import materialize, scratch_folder
+from casewire.storage.scratch import materialize, scratch_folder, scratch_scope
 from casewire.storage.task_files import TaskFolder
 from tests.support import Stop, frame, rows
 
@@ -75,6 +76,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = materialize(outside).inputFiles()
+    assert files and not any(Path(urlsplit(file).path).exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -1,5 +1,6 @@
 """Streams under stops, replays and late rows."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -135,6 +136,16 @@ def test_a_full_replay_of_the_feed_adds_nothing(spark, tmp_path, store):
     assert rows(store.quarantine("feed").read()) == [("poll/4", "not_json", "<html>")]
 
 
+def test_a_file_written_long_ago_is_still_picked_up(spark, tmp_path, store):
+    stream, feed = chats.SubscriberStream(store), tmp_path / "feed"
+    land(feed, "2.json", golden.RESPONSES[1])
+    stream.start(stream_updates(spark, str(feed))).awaitTermination()
+    land(feed, "1.json", golden.RESPONSES[2])
+    os.utime(feed / "1.json", (1e9, 1e9))
+    stream.start(stream_updates(spark, str(feed))).awaitTermination()
+    assert rows(stream.read()) == [(404,), (505,)]
+
+
 def test_a_running_stream_picks_up_files_and_passes_over_bad_ones(spark, tmp_path, store):
     root = str(tmp_path / "in")
     land(root, "a/03-04-2021.csv", f"{golden.HEADER}\nA,1\nA,many")

@@ -13,7 +13,7 @@ from casewire.jobs import subscribers as jobs
 from casewire.sources.feed import audit_responses, scan_updates
 from casewire.storage.registry import DatabaseRegistry, embedded_database
 from tests import golden
-from tests.support import files_below, frame, land, rows
+from tests.support import files_below, frame, land, physical_plan, rows
 
 NOON = datetime(2021, 3, 5, 12)
 
@@ -78,7 +78,7 @@ def test_connection_settings_come_from_the_environment(spark, database, monkeypa
     monkeypatch.setenv("CASEWIRE_JDBC_PASSWORD", "made-up")
     stored = DatabaseRegistry.from_environment(spark, database.table).read()
     assert rows(stored) == [(7,)]
-    assert "made-up" not in stored._jdf.queryExecution().toString()
+    assert "made-up" not in physical_plan(stored)
 
 
 def test_responses_are_read_one_per_file(spark, tmp_path):
