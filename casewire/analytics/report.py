@@ -98,7 +98,8 @@ def corrections(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """
     days = days_in(landed)
     nearby = with_adjacent(with_adjacent(days, 1), -1)
-    merged = select_days(stored, nearby.difference(days)).unionByName(landed.select(stored.columns))
+    kept = select_days(stored, nearby.difference(days))
+    merged = kept.unionByName(landed, allowMissingColumns=True)
     changed = differences(
         all_reports(merged), all_reports(select_days(stored, nearby)), ["report_date"]
     )

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from casewire.analytics.countries import COUNTRY
 from casewire.analytics.report import daily_report
 from casewire.functions.dates import report_days
 from casewire.jobs.delivery import deliver
@@ -21,7 +22,7 @@ from casewire.storage.scratch import materialize
 def report_from_files(snapshot_root: str, run_date: date, store: Store) -> DataFrame:
     """The run's report, from the files of its two days. A missing day or column fails it."""
     days = report_days(run_date)
-    rows = load_files(read_files(store.spark, snapshot_root, days), store, required_days=days)
+    rows = load_files(read_files(store.spark, snapshot_root, days), store, days, COUNTRY)
     return daily_report(rows, run_date)
 
 

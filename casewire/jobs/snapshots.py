@@ -12,13 +12,18 @@ from casewire.functions.dates import with_adjacent
 from casewire.jobs.store import Store
 from casewire.operators.compare import days_in, differences, select_days, where_present
 from casewire.schemas import COUNTS
-from casewire.sources.snapshot_files import LandedFiles, parse_files
+from casewire.sources.snapshot_files import ALL_COLUMNS, LandedFiles, parse_files
 from casewire.storage.scratch import materialize
 
 
-def load_files(files: LandedFiles, store: Store, required_days: Sequence[date] = ()) -> DataFrame:
+def load_files(
+    files: LandedFiles,
+    store: Store,
+    required_days: Sequence[date] = (),
+    columns: Sequence[str] = ALL_COLUMNS,
+) -> DataFrame:
     """The sound rows of landed files. Bad files and lines go to the `snapshot_files` quarantine."""
-    parsed = parse_files(files, required_days)
+    parsed = parse_files(files, required_days, columns)
     store.quarantine("snapshot_files").add(parsed.rejects)
     return parsed.rows
 

@@ -80,7 +80,7 @@ def _shares(rows: DataFrame, reported: Column, totals: dict[str, str]) -> DataFr
     )
     own = materialize(rows.groupBy(*AREA).agg(F.max("country_region").alias("country"), *medians))
     national = own.groupBy("country").agg(*(F.avg(n).alias(f"national_{n}") for n in totals))
-    return own.join(national, "country", "left").select(
+    return own.join(materialize(national), "country", "left").select(
         *AREA,
         *(F.coalesce(n, f"national_{n}", own.select(F.avg(n)).scalar()).alias(n) for n in totals),
     )

@@ -1,11 +1,19 @@
 """Epidemic waves of areas and countries, each with its onset, peak and end."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewire.analytics.areas import COUNTRY_AREA
+from casewire.analytics.countries import COUNTRY_DAY
 from casewire.models.incidence import clean_incidence
-from casewire.operators.series import timeline
+from casewire.operators.compare import sum_by_key
 
 # A wave begins and ends where it has this much of its height above the low on that side.
 _FOOT = 0.1
@@ -13,6 +21,18 @@ _FOOT = 0.1
 # three standard deviations of the difference of two.
 _NOISE = 0.8
 
+_WAVE_COLUMNS = "onset int, peak int, end int, ongoing boolean, height double, cases double"
+_WAVE_TYPE = pa.struct(
+    {
+        "onset": pa.int32(),
+        "peak": pa.int32(),
+        "end": pa.int32(),
+        "ongoing": pa.bool_(),
+        "height": pa.float64(),
+        "cases": pa.float64(),
+    }
+)
+
 
 def detect_waves(snapshots: DataFrame, min_ratio: float = 1.6) -> DataFrame:
     """A row per wave of each area (`grain` 'area') and country (`combined_key` empty).
@@ -20,104 +40,82 @@ def detect_waves(snapshots: DataFrame, min_ratio: float = 1.6) -> DataFrame:
     New cases are smoothed over the weekly rhythm. A wave is a rise or fall by at least `min_ratio`
     that chance cannot explain, and a trough that deep on both sides parts two waves. A flat series
     has none. `ongoing` marks a wave that has not yet fallen that far from its peak.
-    """
-    areas = clean_incidence(snapshots, COUNTRY_AREA).where("new_cases IS NOT NULL").drop("total")
-    countries = areas.groupBy("country_region", "report_date", F.lit("").alias("combined_key")).agg(
-        F.sum("new_cases").alias("new_cases")
-    )
-    area_waves, country_waves = (
-        _describe(_number_waves(_smoothed(series), min_ratio), min_ratio).select(
-            F.lit(grain).alias("grain"), "*"
-        )
-        for grain, series in (("area", areas), ("country", countries))
-    )
-    return area_waves.unionByName(country_waves)
-
-
-def _smoothed(series: DataFrame) -> DataFrame:
-    """Add `level`, the centred weekly mean of the centred weekly mean.
 
-    A day counts for no more than twice the third largest of the three weeks about it, so that a
-    backlog published at once does not pass for a wave.
+    Finding the turns means walking a series in order, which is done on one array per place with an
+    element per calendar day.
     """
-    nearby = F.collect_list("new_cases").over(timeline(COUNTRY_AREA).rowsBetween(-10, 10))
-    week = timeline(COUNTRY_AREA).rowsBetween(-3, 3)
+
+    @F.arrow_udf(f"array<struct<{_WAVE_COLUMNS}>>")
+    def find(series: pa.Array) -> pa.Array:
+        found = [list(_waves(cases.values.to_numpy(), min_ratio)) for cases in series]
+        return pa.array(found, pa.list_(_WAVE_TYPE))
+
+    areas = clean_incidence(snapshots, COUNTRY_AREA).where("new_cases IS NOT NULL")
+    countries = sum_by_key(areas, COUNTRY_DAY, ["new_cases"]).withColumn("combined_key", F.lit(""))
+    days = F.sort_array(F.collect_list(F.struct("report_date", "new_cases"))).alias("days")
+    area_series, country_series = (
+        rows.groupBy(*COUNTRY_AREA).agg(days).withColumn("grain", F.lit(grain))
+        for grain, rows in (("area", areas), ("country", countries))
+    )
     return (
-        series.withColumn("level", F.least("new_cases", 2 * F.get(F.sort_array(nearby, False), 2)))
-        .withColumn("level", F.avg("level").over(week))
-        .withColumn("level", F.avg("level").over(week))
+        area_series.unionByName(country_series)
+        .select("*", F.posexplode(find("days.new_cases")).alias("index", "wave"))
+        .selectExpr(
+            "grain",
+            *COUNTRY_AREA,
+            "bigint(index + 1) AS wave_no",
+            *(f"days[wave.{mark}].report_date AS {mark}_date" for mark in ("onset", "peak", "end")),
+            "wave.ongoing",
+            "wave.height AS peak_daily_cases",
+            "wave.cases",
+        )
     )
 
 
-def _towers_over(high: Column, low: Column, min_ratio: float) -> Column:
-    return (high >= min_ratio * low) & (F.sqrt(high) - F.sqrt(low) >= _NOISE)
+def _waves(new_cases: np.ndarray, min_ratio: float) -> Iterator[tuple]:
+    """The waves of one series, with days given as indexes into it."""
+    level = _smoothed(new_cases)
+    for start, stop in pairwise([0, *_troughs(level.tolist(), min_ratio), len(level)]):
+        peak = start + level[start:stop].argmax()
+        rise, fall = level[start : peak + 1][::-1], level[peak:stop]
+        risen, fallen = (_towers_over(level[peak], side.min(), min_ratio) for side in (rise, fall))
+        if risen or fallen:
+            onset = peak - _days_to_foot(rise)
+            end = peak + _days_to_foot(fall) if fallen else stop - 1
+            yield onset, peak, end, not fallen, level[peak], new_cases[onset : end + 1].sum()
 
 
-def _number_waves(series: DataFrame, min_ratio: float) -> DataFrame:
-    """Add `wave_no` by walking each place's days, one row per calendar day, in order.
+def _smoothed(new_cases: np.ndarray) -> np.ndarray:
+    """The centred weekly mean of the centred weekly mean.
 
-    The walk tracks the highest level while rising and the lowest while falling, and turns once the
-    level has moved far enough from that extreme. Every turn upwards starts a wave at the low.
+    A day counts for no more than twice the third largest of the three weeks about it, so that a
+    backlog published at once does not pass for a wave.
     """
-
-    def state(starts: Column, rising: Column, extreme: Column) -> Column:
-        return F.struct(starts.alias("starts"), rising.alias("rising"), extreme.alias("extreme"))
-
-    def step(now: Column, day: Column) -> Column:
-        turns_down = now.rising & _towers_over(now.extreme.level, day.level, min_ratio)
-        turns_up = ~now.rising & _towers_over(day.level, now.extreme.level, min_ratio)
-        with_start = F.array_append(now.starts, now.extreme.report_date)
-        return (
-            F.when(turns_down, state(now.starts, F.lit(False), day))
-            .when(turns_up, state(with_start, F.lit(True), day))
-            .when(now.rising == (day.level > now.extreme.level), state(now.starts, now.rising, day))
-            .otherwise(now)
-        )
-
-    outset = state(F.array().cast("array<date>"), F.lit(True), F.col("days")[0])
-    days = F.sort_array(F.collect_list(F.struct("report_date", "level", "new_cases")))
-    begun = F.filter("starts", lambda start: start <= F.col("report_date"))
-    return (
-        series.groupBy(*COUNTRY_AREA)
-        .agg(days.alias("days"))
-        .withColumn("starts", F.aggregate("days", outset, step).starts)
-        .select(*COUNTRY_AREA, "starts", F.inline("days"))
-        .withColumn("wave_no", F.size(begun).cast("bigint") + 1)
-        .drop("starts")
-    )
-
-
-def _describe(days: DataFrame, min_ratio: float) -> DataFrame:
-    keys = [*COUNTRY_AREA, "wave_no"]
-    wave = Window.partitionBy(*keys)
-    day, level, peak = F.col("report_date"), F.col("level"), F.col("peak_daily_cases")
-    up_to_peak, from_peak = day <= F.col("peak_date"), day >= F.col("peak_date")
-
-    def at_foot(low: str) -> Column:
-        return level <= F.col(low) + _FOOT * (peak - F.col(low))
-
-    has_risen, has_fallen = (
-        _towers_over(peak, F.col(low), min_ratio) for low in ("low_before", "low_after")
-    )
-    subsided = F.min(F.when(from_peak & at_foot("low_after"), day)).over(wave)
-    return (
-        days.withColumn("peak_daily_cases", F.max(level).over(wave))
-        .withColumn("peak_date", F.min(F.when(level == peak, day)).over(wave))
-        .withColumns(
-            {
-                "low_before": F.min(F.when(up_to_peak, level)).over(wave),
-                "low_after": F.min(F.when(from_peak, level)).over(wave),
-            }
-        )
-        .where(has_risen | has_fallen)
-        .withColumns(
-            {
-                "onset_date": F.max(F.when(up_to_peak & at_foot("low_before"), day)).over(wave),
-                "end_date": F.when(has_fallen, subsided).otherwise(F.max(day).over(wave)),
-                "ongoing": ~has_fallen,
-            }
-        )
-        .where(day.between(F.col("onset_date"), F.col("end_date")))
-        .groupBy(*keys, "onset_date", "peak_date", "end_date", "ongoing", "peak_daily_cases")
-        .agg(F.sum("new_cases").alias("cases"))
-    )
+    third_largest = np.sort(sliding_window_view(np.pad(new_cases, 10), 21))[:, -3]
+    level, week = np.minimum(new_cases, 2 * third_largest), np.ones(7)
+    days_in_reach = np.convolve(np.ones_like(level), week)[3:-3]
+    for _ in range(2):
+        level = np.convolve(level, week)[3:-3] / days_in_reach
+    return level
+
+
+def _troughs(levels: list[float], min_ratio: float) -> Iterator[int]:
+    """Follow the high while rising and the low while falling, and turn once it is left behind."""
+    rising, extreme = True, 0
+    for day, level in enumerate(levels):
+        high, low = (levels[extreme], level) if rising else (level, levels[extreme])
+        if high < low:
+            extreme = day
+        elif _towers_over(high, low, min_ratio):
+            if not rising:
+                yield extreme
+            rising, extreme = not rising, day
+
+
+def _towers_over(high: float, low: float, min_ratio: float) -> bool:
+    return high >= min_ratio * low and math.sqrt(high) - math.sqrt(low) >= _NOISE
+
+
+def _days_to_foot(slope: np.ndarray) -> int:
+    """How far it is from a peak, the first element, down to the foot of its wave."""
+    return int(np.argmax(slope <= slope.min() + _FOOT * (slope[0] - slope.min())))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewire.operators.compare import where_present
+from casewire.storage.scratch import materialize
 
 
 def flatten_ids(rows: DataFrame, columns: Sequence[str], key: str = "chat_id") -> DataFrame:
@@ -30,12 +31,15 @@ def new_subscribers(seen: DataFrame, registry: DataFrame, key: str = "chat_id")
 
 
 def mark_new(rows: DataFrame, known: DataFrame, key: str = "chat_id") -> DataFrame:
-    """Add `is_new`: the row has an id, and `known` lacks it."""
+    """Add `is_new`: `known` lacks the row's id. For rows in which no id is very frequent."""
     known = distinct_ids(known, key).withColumn("is_new", F.lit(False))
-    marked = rows.join(known, key, "left")
-    return marked.select(
-        *rows.columns, F.coalesce("is_new", F.col(key).isNotNull()).alias("is_new")
-    )
+    return rows.join(known, key, "left").select(*rows.columns, "is_new").fillna({"is_new": True})
+
+
+def mark_added(after: DataFrame, before: DataFrame, key: str = "chat_id") -> DataFrame:
+    """`mark_new` for the rows of a registry, among which nulls or one id may be very frequent."""
+    added = materialize(new_subscribers(after, before, key)).withColumn("is_new", F.lit(True))
+    return after.join(added, key, "left").fillna({"is_new": False})
 
 
 def all_recipients(registry: DataFrame, new_ids: DataFrame, key: str = "chat_id") -> DataFrame:

@@ -38,14 +38,11 @@ def nearest_strings(
         is_crowded = F.least("probes", "segments") > crowded_bucket
         buckets, crowded = materialize_counting(sizes, is_crowded)
         small, large = buckets.where(~is_crowded), buckets.where(is_crowded)
-        compared.append(
-            probes.join(small, "bucket", "left_semi")
-            .join(segments, "bucket")
-            .select("text", "candidate")
-        )
+        settled = materialize(probes.select("bucket", "text").join(small, "bucket", "left_semi"))
+        compared.append(settled.join(segments, "bucket").select("text", "candidate"))
         if not crowded:
             break
-        wanted = materialize(probes.join(large, "bucket", "left_semi").distinct())
+        wanted = materialize(probes.join(large, "bucket", "left_semi")).distinct()
         known = materialize(segments.join(large, "bucket", "left_semi"))
 
     distance = F.levenshtein("text", "candidate.text", max_distance).cast("bigint")

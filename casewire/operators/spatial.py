@@ -49,7 +49,7 @@ def sum_within_radius(
     points = _locate(places, [key, *measures], reach)
     shares = []
     for level in _descend(points, reach, sums, direct_comparisons):
-        per_cube = (
+        per_cube = materialize(
             level.pairs.where("verdict = 'within'")
             .select("a.cube", *(f"b.{name}" for name in measures))
             .groupBy("cube")
@@ -153,7 +153,7 @@ def _descend(
         )
         parents = pairs.select(F.explode(F.array("parent_a", "parent_b")).alias("cube")).distinct()
         points = materialize(
-            points.join(parents, "cube", "left_semi").withColumns(
+            points.join(materialize(parents), "cube", "left_semi").withColumns(
                 {"parent": F.col("cube"), "cube": _cube(side)}
             )
         )
@@ -217,7 +217,7 @@ def _close_points(level: _Level, reach: float) -> DataFrame:
         level.pairs.where("verdict = 'sparse'")
         .select("root_a", "root_b", F.col("a.cube").alias("a"), F.col("b.cube").alias("b"))
         .join(members.toDF("a", "p"), "a")
-        .repartition(cores, "b")
+        .repartition(cores, "a", "b")
         .join(members.toDF("b", "q"), "b")
         .where(_length([F.col(f"p.xyz.{ax}") - F.col(f"q.xyz.{ax}") for ax in _AXES]) <= reach)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casewire.analytics import audience
 from casewire.jobs import subscribers as jobs
 from casewire.jobs.store import Store
-from casewire.operators.ids import mark_new
+from casewire.operators.ids import mark_added, mark_new
 from casewire.sources.feed import audit_responses, extract_chat_ids
 from casewire.sources.tables import read_table, read_tables
 from casewire.storage.registry import DatabaseRegistry, embedded_database
@@ -32,7 +32,7 @@ def sync_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     store.registry.replace(subscribers)
     jobs.sync_subscribers(responses, store)
-    return mark_new(store.registry.read(), subscribers)
+    return mark_added(store.registry.read(), subscribers)
 
 
 def sync_subscribers_database(

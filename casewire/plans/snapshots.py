@@ -44,21 +44,22 @@ def refresh_country_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     history = read_table(spark, data_dir, "case_snapshots")
     jobs.rebuild_country_growth(history, store)
-    landed = jobs.load_files(_landed(spark, data_dir), store).drop("file_path")
+    landed = jobs.load_files(_landed(spark, data_dir), store, columns=["country_region"])
     days = days_in(landed)
-    merged = history.where(~F.col("report_date").isin(days)).unionByName(landed)
+    kept = history.where(~F.col("report_date").isin(days))
+    merged = kept.unionByName(landed, allowMissingColumns=True)
     return jobs.refresh_country_growth(merged, days, store)
 
 
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas whose figures differ between a reissued file and the stored day."""
-    landed = parse_files(_landed(spark, data_dir)).rows
+    landed = parse_files(_landed(spark, data_dir), columns=["combined_key"]).rows
     return quality.restatements(read_table(spark, data_dir, "case_snapshots"), landed)
 
 
 def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily messages that the landed files change or make possible, before and after."""
-    landed = parse_files(_landed(spark, data_dir)).rows
+    landed = parse_files(_landed(spark, data_dir), columns=["country_region"]).rows
     return report.corrections(read_table(spark, data_dir, "case_snapshots"), landed)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewire.analytics.delivery import MESSAGE
 from casewire.jobs.store import Store
-from casewire.operators.ids import mark_new
+from casewire.operators.ids import mark_added
 from casewire.schemas import COUNTS
 from casewire.sources.feed import stream_updates
 from casewire.sources.replay import deal_into_batches, restore_responses, restore_snapshot_files
@@ -30,7 +30,7 @@ def stream_sync_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = restore_responses(read_table(spark, data_dir, "poll_responses"), batches=2)
     responses = stream_updates(spark, landing, bundled=True)
     registered = _land_and_run(chats.SubscriberStream(store), [responses], {landing: batches})
-    return mark_new(registered, subscribers)
+    return mark_added(registered, subscribers)
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

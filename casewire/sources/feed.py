@@ -76,8 +76,7 @@ def extract_updates(responses: DataFrame) -> DataFrame:
     """Every entry that has an integer id, of any kind, in the columns of the update log."""
     kind = F.coalesce(*(F.when(F.col(k).isNotNull(), k) for k in KINDS), F.lit("other"))
     return (
-        _split(responses)
-        .select("*", _parse_entry(_ANY_ENTRY))
+        _split(responses, _ANY_ENTRY)
         .where("update_id IS NOT NULL")
         .withColumn("content", F.coalesce(*KINDS))
         .select(
@@ -100,14 +99,21 @@ def extract_updates(responses: DataFrame) -> DataFrame:
 
 def audit_responses(responses: DataFrame) -> DataFrame:
     """Per response: its verdict, and how many entries can and cannot give a subscriber."""
+    messages = F.transform(
+        F.coalesce("result", F.array()), lambda e: _parse_entry(e, _MESSAGE_ENTRY)["message"]
+    )
+    chat_ids = F.transform("messages", lambda message: parse_id(message["chat"]["id"]))
     return (
-        _entries(responses)
-        .groupBy("poll_id", "verdict")
-        .agg(
-            F.count("pos").alias("entries"),
-            F.count_if(F.col("pos").isNotNull() & ~F.col("has_message")).alias("no_message"),
-            F.count_if(F.col("has_message") & F.col("chat_id").isNull()).alias("bad_chat_id"),
-            F.count_distinct("chat_id").alias("chats"),
+        _classify(responses)
+        .withColumn("messages", F.array_compact(messages))
+        .withColumn("chat_ids", F.array_compact(chat_ids))
+        .selectExpr(
+            "poll_id",
+            "verdict",
+            "bigint(coalesce(array_size(result), 0)) AS entries",
+            "entries - size(messages) AS no_message",
+            "bigint(size(messages) - size(chat_ids)) AS bad_chat_id",
+            "bigint(size(array_distinct(chat_ids))) AS chats",
         )
     )
 
@@ -151,8 +157,8 @@ def _evaluate_once(struct: Column) -> Column:
     return F.inline_outer(F.array(struct))
 
 
-def _split(responses: DataFrame) -> DataFrame:
-    """A row per `entry`, still as JSON text. A response without any keeps one row, `pos` null."""
+def _classify(responses: DataFrame) -> DataFrame:
+    """Add each response's `verdict` and its `result`, with the entries still as JSON text."""
     verdict = (
         F.when(F.size("result") > 0, "ok")
         .when(F.col("result").isNotNull(), "empty")
@@ -160,9 +166,14 @@ def _split(responses: DataFrame) -> DataFrame:
         .when(_parse_body("ok boolean").isNotNull(), "no_result")
         .otherwise("not_json")
     )
+    opened = responses.select("*", _evaluate_once(_parse_body("result array<string>")))
+    return opened.withColumn("verdict", verdict)
+
+
+def _split(responses: DataFrame, entry_schema: str) -> DataFrame:
+    """A row per `entry` with its fields. A response without any keeps one row, with `pos` null."""
     return (
-        responses.select("*", _evaluate_once(_parse_body("result array<string>")))
-        .withColumn("verdict", verdict)
+        _classify(responses)
         .withColumn("unread_body", F.when(F.col("result").isNull(), F.col("body")))
         .select(
             "poll_id",
@@ -172,11 +183,12 @@ def _split(responses: DataFrame) -> DataFrame:
             F.posexplode_outer("result").alias("pos", "entry"),
         )
         .withColumn("pos", F.col("pos").cast("bigint"))
+        .select("*", _evaluate_once(_parse_entry(F.col("entry"), entry_schema)))
     )
 
 
-def _parse_entry(schema: str) -> Column:
-    return _evaluate_once(F.from_json("entry", schema, _STRICT_JSON))
+def _parse_entry(entry: Column, schema: str) -> Column:
+    return F.from_json(entry, schema, _STRICT_JSON)
 
 
 def _entries(responses: DataFrame) -> DataFrame:
@@ -185,8 +197,7 @@ def _entries(responses: DataFrame) -> DataFrame:
         "chat_id": parse_id(F.col("message.chat.id")),
         "text": F.col("message.text"),
     }
-    parsed = _split(responses).select("*", _parse_entry(_MESSAGE_ENTRY))
-    return parsed.withColumns(fields).drop("message")
+    return _split(responses, _MESSAGE_ENTRY).withColumns(fields).drop("message")
 
 
 def _chat_messages(entries: DataFrame) -> DataFrame:

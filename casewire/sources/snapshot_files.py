@@ -41,7 +41,7 @@ REQUIRED_HEADERS = (
     "Incident_Rate",
     "Case_Fatality_Ratio",
 )
-_COLUMNS = tuple(name.lower() for name in REQUIRED_HEADERS)
+ALL_COLUMNS = tuple(name.lower() for name in REQUIRED_HEADERS)
 _DOUBLES = ("lat", "long_", "incident_rate", "case_fatality_ratio")
 
 
@@ -121,16 +121,19 @@ def audit_files(files: LandedFiles) -> DataFrame:
     )
 
 
-def parse_files(files: LandedFiles, required_days: Sequence[date] = ()) -> ParsedSnapshots:
+def parse_files(
+    files: LandedFiles, required_days: Sequence[date] = (), columns: Sequence[str] = ALL_COLUMNS
+) -> ParsedSnapshots:
     """Type the lines of the accepted files, parsing each once for both rows and rejects.
 
     A rejected file is set aside like a bad line, unless it belongs to one of `required_days`: a
     total without it would look like a fall in cases, so that fails, as does a day with no rows.
+    Asking for fewer `columns` saves work. The counts are always read, as they decide about a line.
     """
     checked = materialize(_check_headers(files.headers))
     if required_days:
         _require_files(checked, required_days)
-    parsed = materialize(_parse_lines(files.lines, checked.where("accepted")))
+    parsed = materialize(_parse_lines(files.lines, checked.where("accepted"), columns))
     rows = parsed.where("reason IS NULL").drop("reason", "line_text")
     if required_days:
         require_days(rows, required_days)
@@ -185,14 +188,16 @@ def _require_files(checked: DataFrame, days: Sequence[date]) -> None:
             raise MissingColumnError(faults[day])
 
 
-def _parse_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+def _parse_lines(lines: DataFrame, accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Typed columns for every data line; a bad one also keeps its text and gets a `reason`."""
+    wanted = [name for name in ALL_COLUMNS if name in columns or name in COUNTS]
+    positions = F.array(*(F.col("positions")[ALL_COLUMNS.index(name)] for name in wanted))
     # Unquoting in one `transform` rather than once per column keeps the generated code below the
     # size at which the JVM stops compiling it.
-    values = F.transform("positions", lambda position: csv_value(F.get("cells", position)))
-    text = {name: F.col("values")[index] for index, name in enumerate(_COLUMNS)}
+    values = F.transform(positions, lambda position: csv_value(F.get("cells", position)))
+    text = {name: F.col("values")[index] for index, name in enumerate(wanted)}
     counts = {name: parse_count(text[name]) for name in COUNTS}
-    doubles = {name: parse_double(text[name]) for name in _DOUBLES}
+    doubles = {name: parse_double(text[name]) for name in _DOUBLES if name in wanted}
     unreadable = (F.col(name).isNull() & ~text[name].isin(*MISSING_TOKENS) for name in COUNTS)
     reason = (
         F.when(F.col("cells").isNull(), "unclosed_quote")
@@ -207,5 +212,5 @@ def _parse_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
         .withColumns(text | counts | doubles)
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-        .select("file_path", "report_date", *_COLUMNS, "reason", "line_text")
+        .select("file_path", "report_date", *wanted, "reason", "line_text")
     )

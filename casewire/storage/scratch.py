@@ -41,8 +41,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now, once, and continue from the stored copy.
 
-    Besides cutting the lineage, this tells Spark the true size: a stored side of a join is
-    broadcast if it is below the session's threshold and shuffled if it is not.
+    Besides cutting the lineage, this makes the other side's hot keys harmless in a join. Spark sees
+    the true size of a stored side and broadcasts it if that is below the session's threshold. If it
+    is not, Spark splits the hot partitions, which it cannot do next to an unstored aggregate.
     """
     path = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casewire.analytics import countries
 from casewire.analytics.areas import AREA, counts
-from casewire.analytics.countries import COUNTRY_DAY
+from casewire.analytics.countries import COUNTRY, COUNTRY_DAY
 from casewire.functions.dates import with_adjacent
 from casewire.functions.numbers import reaches_per_100k
 from casewire.jobs.snapshots import load_files
@@ -35,7 +35,7 @@ class CountryTotalsStream(UpsertStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         measures = ["row_count", *COUNTS]
-        rows = load_files(files_from_text(batch, self.snapshot_root), self.store)
+        rows = load_files(files_from_text(batch, self.snapshot_root), self.store, columns=COUNTRY)
         added = materialize(countries.totals(rows.withColumn("row_count", F.lit(1)), measures))
         stored = self.stored_for(added, batch_id)
         self.result.upsert(sum_by_key(stored.unionByName(added), self.keys, measures), batch_id)

@@ -58,7 +58,7 @@ class TrafficStream(UpsertStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unseen, days = self.seen.admit(batch, batch_id)
-        touched = unseen.select(*self.keys).distinct()
+        touched = materialize(unseen.select(*self.keys).distinct())
         self.result.upsert(
             self.seen.before(batch_id, days)
             .join(touched, list(self.keys), "left_semi")

@@ -38,6 +38,7 @@ def test_the_leaderboard_reads_two_days_and_five_columns_and_sorts_nothing(snaps
     ("name", "shuffles"),
     [
         ("extract_chat_ids", 0),
+        ("poll_response_audit", 0),
         ("encode_query", 0),
         ("country_daily_rollup", 1),
         ("country_progress", 2),
