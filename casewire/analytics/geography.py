@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casewire.analytics.areas import AREA, count_on
 from casewire.functions.numbers import per_100k, reaches_per_100k
 from casewire.operators.spatial import cluster_within_radius, sum_within_radius
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 # Unknown positions are published as 0, 0.
 _ON_THE_MAP = "lat BETWEEN -90 AND 90 AND long_ BETWEEN -180 AND 180 AND (lat <> 0 OR long_ <> 0)"

@@ -13,7 +13,7 @@ from casewire.operators.compare import days_in, differences, select_days, where_
 from casewire.operators.series import previous
 from casewire.operators.similarity import nearest_strings
 from casewire.schemas import COUNTS
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 AREA_DAY = ["report_date", "combined_key"]
 

@@ -26,6 +26,7 @@ from casewire.operators.compare import (
 )
 from casewire.operators.ranking import add_position, assemble_table_text, growth_order, top_k
 from casewire.schemas import COUNTS
+from casewire.workspace.scratch import materialize
 
 HEADER = SEPARATOR.join(REPORT_COLUMNS)
 
@@ -79,9 +80,13 @@ def daily_report(snapshots: DataFrame, run_date: date, k: int = 10) -> DataFrame
 
 def all_reports(snapshots: DataFrame, k: int = 10) -> DataFrame:
     """The report of every day whose previous day is stored, in one pass over the history."""
-    days = snapshots.select("report_date").distinct()
+    # Rows without a country stay for now, since they too show that their day is there.
+    sums = materialize(
+        snapshots.groupBy(*countries.COUNTRY_DAY).agg(*(F.sum(name).alias(name) for name in COUNTS))
+    )
+    days = sums.select("report_date").distinct()
     followers = days.select(F.date_add("report_date", 1).alias("report_date"))
-    lines = ranking_lines(countries.daily_leaders(countries.totals(snapshots), k))
+    lines = ranking_lines(countries.daily_leaders(countries.totals(sums), k))
     return (
         days.join(followers, "report_date", "left_semi")
         .join(assemble_table_text(lines, HEADER, ["report_date"]), "report_date", "left")
@@ -108,7 +113,7 @@ def corrections(stored: DataFrame, landed: DataFrame) -> DataFrame:
 
 def run_calendar(snapshots: DataFrame) -> DataFrame:
     """Per run date that the history spans: its files, its label and whether it can be built."""
-    sizes = snapshots.groupBy("report_date").count()
+    sizes = materialize(snapshots.groupBy("report_date").count())
     run_dates = sizes.agg(
         F.sequence(F.min("report_date") + 1, F.max("report_date") + 1).alias("run_date")
     ).select(F.explode("run_date").alias("run_date"))

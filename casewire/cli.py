@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from casewire.errors import InputError
@@ -17,9 +18,9 @@ from casewire.plans.catalog import all_plans
 from casewire.session import build_session
 from casewire.sources.feed import scan_updates, stream_updates
 from casewire.sources.snapshot_files import read_files, stream_text
+from casewire.sources.tables import read_table, stream_table
 from casewire.storage.registry import DatabaseRegistry, Registry
-from casewire.streaming.cases import CountryTotalsStream
-from casewire.streaming.chats import SubscriberStream
+from casewire.streaming import cases, chats
 
 _OPTIONS = {
     "--store": {"required": True, "help": "folder in which the tables are kept"},
@@ -36,6 +37,17 @@ _OPTIONS = {
 }
 _FEED = ("--feed", "--bundled", "--store", "--registry-table")
 _SENDING = ("--record-to", "--senders", "--per-second")
+_TABLE_STREAMS = {
+    stream.name: stream
+    for stream in (
+        cases.LeaderboardStream,
+        cases.AreaGrowthStream,
+        cases.IncidenceAlertStream,
+        chats.TrafficStream,
+        chats.SessionStream,
+        chats.DeliveryStatusStream,
+    )
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -48,7 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("casewire").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"casewire: {error}", file=sys.stderr)
         return 1
     return 0
@@ -105,17 +119,29 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the country totals current as CSV files land."""
-    stream = CountryTotalsStream(Store(spark, args.store), args.snapshots)
+    stream = cases.CountryTotalsStream(Store(spark, args.store), args.snapshots)
     stream.start(stream_text(spark, args.snapshots), every=args.every).awaitTermination()
 
 
 def _watch_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register new chats as JSON responses land."""
-    stream = SubscriberStream(Store(spark, args.store), _registry(spark, args))
+    stream = chats.SubscriberStream(Store(spark, args.store), _registry(spark, args))
     responses = stream_updates(spark, args.feed, args.bundled)
     stream.start(responses, every=args.every).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current as Parquet files land in a subfolder per input table."""
+    store, kind = Store(spark, args.store), _TABLE_STREAMS[args.name]
+    if kind is cases.IncidenceAlertStream:
+        stream = kind(store, read_table(spark, args.landing, "areas"))
+    else:
+        stream = kind(store)
+    sources = (stream_table(spark, f"{args.landing}/{table}", table) for table in stream.inputs)
+    stream.start(*sources, every=args.every).awaitTermination()
+    stream.read().show(truncate=False)
+
+
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a plan over a data folder, and show its first rows or store them all."""
     plan = all_plans()[args.name]
@@ -149,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casewire", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: object, *options: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *options: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
@@ -164,6 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, "--store")
     add("watch-snapshots", _watch_snapshots, "--snapshots", "--store", "--every")
     add("watch-feed", _watch_feed, *_FEED, "--every")
+    watch = add("watch", _watch, "--store", "--every")
+    watch.add_argument("name", choices=_TABLE_STREAMS)
+    watch.add_argument("--landing", required=True, help="for alerts, also holds areas.parquet")
     add("plans", _list_plans)
     plan = add("plan", _run_plan)
     plan.add_argument("name", choices=all_plans(), metavar="name", help="see `casewire plans`")

@@ -16,7 +16,7 @@ from casewire.jobs.subscribers import sync_subscribers
 from casewire.sources.feed import scan_updates
 from casewire.sources.snapshot_files import read_files
 from casewire.storage.registry import Registry
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 
 def report_from_files(snapshot_root: str, run_date: date, store: Store) -> DataFrame:
@@ -43,8 +43,9 @@ def run_daily(
     stop, just run it again. The date is an argument and never read from the clock for that reason.
     """
     registry = registry or store.registry
+    responses = scan_updates(store.spark, feed_folder, bundled_feed)
     report = materialize(report_from_files(snapshot_root, run_date, store))
-    sync_subscribers(scan_updates(store.spark, feed_folder, bundled_feed), store, registry)
+    sync_subscribers(responses, store, registry)
     queue_report(report, registry.read(), store)
     day, _ = report_days(run_date)
     deliver(store.outbox.read_days([day]), sender_factory, store, senders)

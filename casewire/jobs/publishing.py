@@ -10,7 +10,7 @@ from casewire.functions.dates import report_days
 from casewire.functions.text import delimited_records
 from casewire.jobs.store import Store
 from casewire.operators.ids import distinct_ids, fan_out
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 
 def publish_report(

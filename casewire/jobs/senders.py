@@ -19,9 +19,9 @@ from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from casewire import schemas
-from casewire.storage.folders import Folder
 from casewire.storage.tables import ParquetTable
-from casewire.storage.task_files import TaskFolder
+from casewire.workspace.folders import Folder
+from casewire.workspace.task_files import TaskFolder
 
 
 class Message(NamedTuple):
@@ -59,7 +59,9 @@ class HttpSender:
 
     @contextmanager
     def __call__(self) -> Iterator[Sender]:
-        url = os.environ[self.url_variable]
+        url = os.environ.get(self.url_variable)
+        if not url:
+            raise RuntimeError(f"set {self.url_variable} on the executors to the URL for sending")
         next_slot = time.monotonic()
 
         def send(message: Message) -> int:

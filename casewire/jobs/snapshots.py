@@ -13,7 +13,7 @@ from casewire.jobs.store import Store
 from casewire.operators.compare import days_in, differences, select_days, where_present
 from casewire.schemas import COUNTS
 from casewire.sources.snapshot_files import ALL_COLUMNS, LandedFiles, parse_files
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 
 def load_files(

@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 from casewire import schemas
 from casewire.storage.journal import UpsertTable
 from casewire.storage.registry import FileRegistry
-from casewire.storage.scratch import scratch_folder
 from casewire.storage.tables import DatedTable, ParquetTable, Quarantine
+from casewire.workspace.scratch import scratch_folder
 
 
 class Store:

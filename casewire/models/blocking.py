@@ -17,13 +17,14 @@ from casewire.analytics.delivery import BLOCKED, DELIVERED, has_status
 from casewire.functions.dates import seconds_between
 from casewire.functions.text import bot_command
 from casewire.models.evaluation import area_under_roc
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 # `age` is always the number of days by which something precedes the cut-off.
 _FEATURES = (
     "log1p(messages)",
     "stops / (messages + 1)",
     "log1p(last_message_age - days_back)",
+    "exp((days_back - last_stop_age) / 10)",
     "last_stop_age = last_message_age",
     "removed_age < coalesce(added_age, removed_age + 1)",
     "in_private",

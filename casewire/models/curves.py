@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casewire.analytics.areas import AREA, growth
 from casewire.functions.dates import week_start
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 
 class CurveClusters(NamedTuple):

@@ -17,7 +17,7 @@ from casewire.models.evaluation import absolute_errors
 from casewire.models.incidence import clean_incidence
 from casewire.operators.compare import where_present
 from casewire.operators.series import timeline
-from casewire.storage.scratch import materialize, materialize_counting
+from casewire.workspace.scratch import materialize, materialize_counting
 
 WEEK = timedelta(days=7)
 

@@ -16,7 +16,7 @@ from casewire.functions.numbers import if_positive
 from casewire.models.evaluation import absolute_errors
 from casewire.models.incidence import without_typos
 from casewire.operators.series import timeline
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 
 def estimate_recovered(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewire.storage.scratch import materialize, materialize_counting
+from casewire.workspace.scratch import materialize, materialize_counting
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

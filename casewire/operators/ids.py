@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewire.operators.compare import where_present
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 
 def flatten_ids(rows: DataFrame, columns: Sequence[str], key: str = "chat_id") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 _SLICE, _ROW = "_slice", "_row"
 

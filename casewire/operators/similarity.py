@@ -13,7 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewire.storage.scratch import materialize, materialize_counting
+from casewire.workspace.scratch import materialize, materialize_counting
 
 # A bucket with more members than this on both sides is split further instead of being compared.
 CROWDED_BUCKET = 64

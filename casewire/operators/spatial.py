@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewire.operators.graph import connected_components
-from casewire.storage.scratch import materialize, materialize_counting
+from casewire.workspace.scratch import materialize, materialize_counting
 
 EARTH_RADIUS_KM = 6371.0
 # Two cubes are checked point by point only if that takes no more comparisons than this.

@@ -9,7 +9,7 @@ from casewire.jobs.store import Store
 from casewire.models import blocking, curves, forecast, recoveries, reproduction, waves
 from casewire.plans import DEFAULT_RUN_DATE
 from casewire.sources.tables import read_table, read_tables
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 # The last report day and the first sending day that leave a week of the history for testing.
 CASES_CUTOFF = DEFAULT_RUN_DATE - timedelta(days=8)

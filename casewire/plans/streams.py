@@ -4,21 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewire.analytics.delivery import MESSAGE
 from casewire.jobs.store import Store
 from casewire.operators.ids import mark_added
-from casewire.schemas import COUNTS
 from casewire.sources.feed import stream_updates
 from casewire.sources.replay import deal_into_batches, restore_responses, restore_snapshot_files
 from casewire.sources.snapshot_files import stream_text
 from casewire.sources.tables import read_table, stream_table
-from casewire.storage.folders import Folder
 from casewire.streaming import cases, chats
 from casewire.streaming.base import Stream
-
-_AREA_COLUMNS = ("report_date", "combined_key", "confirmed")
-_UPDATE_COLUMNS = ("update_id", "kind", "chat_id", "sent_at")
-_ATTEMPT_COLUMNS = ("attempt_id", *MESSAGE, "sent_at", "http_status")
+from casewire.workspace.folders import Folder
 
 
 def stream_sync_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,42 +38,39 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every day's top ten current, revising it when late rows arrive."""
-    stream = cases.LeaderboardStream(Store.scratch(spark))
-    return _replay(stream, data_dir, case_snapshots=("report_date", "country_region", *COUNTS))
+    return _replay(cases.LeaderboardStream(Store.scratch(spark)), data_dir)
 
 
 def stream_area_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each area's daily growth as soon as both days have arrived, in either order."""
-    stream = cases.AreaGrowthStream(Store.scratch(spark))
-    return _replay(stream, data_dir, case_snapshots=_AREA_COLUMNS)
+    return _replay(cases.AreaGrowthStream(Store.scratch(spark)), data_dir)
 
 
 def stream_incidence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert when an area's cases per 100,000 inhabitants first reach each threshold."""
     stream = cases.IncidenceAlertStream(Store.scratch(spark), read_table(spark, data_dir, "areas"))
-    return _replay(stream, data_dir, case_snapshots=_AREA_COLUMNS)
+    return _replay(stream, data_dir)
 
 
 def stream_update_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incoming updates per hour and kind, ignoring redelivered ones."""
-    return _replay(chats.TrafficStream(Store.scratch(spark)), data_dir, update_log=_UPDATE_COLUMNS)
+    return _replay(chats.TrafficStream(Store.scratch(spark)), data_dir)
 
 
 def stream_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each chat's messages into conversations parted by half an hour of silence."""
-    return _replay(chats.SessionStream(Store.scratch(spark)), data_dir, update_log=_UPDATE_COLUMNS)
+    return _replay(chats.SessionStream(Store.scratch(spark)), data_dir)
 
 
 def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match queued messages with send attempts, keeping each message's status current."""
-    stream = chats.DeliveryStatusStream(Store.scratch(spark))
-    return _replay(stream, data_dir, outbox=MESSAGE, send_attempts=_ATTEMPT_COLUMNS)
+    return _replay(chats.DeliveryStatusStream(Store.scratch(spark)), data_dir)
 
 
-def _replay(stream: Stream, data_dir: str, **tables: Sequence[str]) -> DataFrame:
-    """Stream all rows of the named tables, copying just the columns that the stream reads."""
+def _replay(stream: Stream, data_dir: str) -> DataFrame:
+    """Stream all rows of the stream's tables, copying just the columns that it reads."""
     sources, arrivals = [], {}
-    for table, columns in tables.items():
+    for table, columns in stream.inputs.items():
         landing = _landing_folder(stream.store, table)
         sources.append(stream_table(stream.spark, landing, table).select(*columns))
         archived = read_table(stream.spark, data_dir, table).select(*columns)

@@ -14,7 +14,7 @@ from casewire.functions.dates import from_epoch_seconds
 from casewire.functions.numbers import parse_id
 from casewire.schemas import POLL_RESPONSES
 from casewire.sources.tables import landing_reader
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 
 # The kinds of update, in the order in which they are looked for in an entry.
 KINDS = ("message", "edited_message", "channel_post", "my_chat_member", "inline_query")

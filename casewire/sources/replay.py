@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from casewire.functions.text import form_encode
 from casewire.sources.snapshot_files import LandedFiles, read_files
-from casewire.storage.folders import Folder
-from casewire.storage.scratch import scratch_folder
-from casewire.storage.task_files import TaskFolder
+from casewire.workspace.folders import Folder
+from casewire.workspace.scratch import scratch_folder
+from casewire.workspace.task_files import TaskFolder
 
 
 def restore_snapshot_files(

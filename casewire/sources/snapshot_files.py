@@ -21,8 +21,8 @@ from casewire.functions.text import csv_cells, csv_value
 from casewire.operators.compare import require_days
 from casewire.schemas import COUNTS
 from casewire.sources.tables import landing_reader
-from casewire.storage.folders import Folder
-from casewire.storage.scratch import materialize
+from casewire.workspace.folders import Folder
+from casewire.workspace.scratch import materialize
 
 # The header names that every snapshot file must have, in their usual order.
 REQUIRED_HEADERS = (

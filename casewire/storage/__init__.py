@@ -1 +1 @@
-"""Where the jobs keep their results: Parquet tables, the subscriber registry and scratch space."""
+"""Where the jobs keep their results: Parquet tables and the subscriber registry."""

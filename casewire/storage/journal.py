@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casewire.storage.folders import Folder
 from casewire.storage.tables import conform, read_parquet
+from casewire.workspace.folders import Folder
 
 
 class _Span(NamedTuple):

@@ -15,7 +15,7 @@ from casewire import schemas
 from casewire.operators.compare import not_yet_stored
 from casewire.operators.ids import distinct_ids
 from casewire.storage.journal import Journal
-from casewire.storage.scratch import materialize, materialize_counting
+from casewire.workspace.scratch import materialize, materialize_counting
 
 # SQLSTATE codes for "no such table": PostgreSQL, Derby, Derby without the schema, MySQL and H2.
 _NO_SUCH_TABLE = {"42P01", "42X05", "42Y07", "42S02"}

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from casewire import schemas
 from casewire.operators.compare import days_in, not_yet_stored
-from casewire.storage.folders import Folder
+from casewire.workspace.folders import Folder
 
 
 def read_parquet(

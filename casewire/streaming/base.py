@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casewire.jobs.store import Store
 from casewire.operators.compare import days_in, not_yet_stored, select_days
 from casewire.storage.journal import Journal, UpsertTable, in_key_order
-from casewire.storage.scratch import materialize, scratch_scope
+from casewire.workspace.scratch import materialize, scratch_scope
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,9 +25,14 @@ _STATE_ON_DISK = {
 
 
 class Stream(ABC):
-    """A streaming job whose checkpoint and tables lie in `streams/<name>` of a store."""
+    """A streaming job whose checkpoint and tables lie in `streams/<name>` of a store.
+
+    One that reads tables names them in `inputs`, in the order in which `start` takes their streams,
+    each with the columns it needs.
+    """
 
     name: str
+    inputs: Mapping[str, Sequence[str]]
 
     def __init__(self, store: Store):
         self.store = store
@@ -106,8 +112,9 @@ class SeenRows:
     state. Here copies are merged before the shuffle, and a batch looks up only the days it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, day: str):
-        self._journal = Journal(spark, path, schema, lambda rows: in_key_order(rows, [day, key]))
+    def __init__(self, stream: Stream, schema: str, key: str, day: str):
+        merge = partial(in_key_order, keys=[day, key])
+        self._journal = Journal(stream.spark, f"{stream.folder}/seen", schema, merge)
         self._key = key
         self._day = day
 

@@ -16,8 +16,8 @@ from casewire.operators.compare import days_in, select_days, sum_by_key, where_p
 from casewire.schemas import COUNTS
 from casewire.sources.snapshot_files import files_from_text
 from casewire.storage.journal import UpsertTable
-from casewire.storage.scratch import materialize
 from casewire.streaming.base import UpsertStream
+from casewire.workspace.scratch import materialize
 
 _SUMS = "confirmed bigint, deaths bigint, recovered bigint, active bigint"
 
@@ -45,6 +45,7 @@ class LeaderboardStream(UpsertStream):
     """Every day's top `k`, from snapshot rows. The state is one sum per day and country."""
 
     name = "leaderboard"
+    inputs = {"case_snapshots": (*COUNTRY_DAY, *COUNTS)}
     schema = "report_date date, position bigint, country string, growth bigint"
     keys = ("report_date", "position")
 
@@ -74,6 +75,7 @@ class AreaGrowthStream(UpsertStream):
     """
 
     name = "area_growth"
+    inputs = {"case_snapshots": ("report_date", "combined_key", "confirmed")}
     schema = "combined_key string, report_date date, confirmed bigint, growth bigint"
     keys = ("report_date", "combined_key")
 
@@ -94,6 +96,7 @@ class IncidenceAlertStream(UpsertStream):
     """One alert per area and threshold of total cases per 100,000, dated when it was first met."""
 
     name = "incidence_alerts"
+    inputs = {"case_snapshots": ("report_date", "combined_key", "confirmed")}
     schema = "combined_key string, threshold bigint, first_date date, confirmed bigint"
     keys = ("combined_key", "threshold")
 

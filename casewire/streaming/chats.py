@@ -13,8 +13,8 @@ from casewire.jobs.store import Store
 from casewire.jobs.subscribers import sync_subscribers
 from casewire.operators.compare import differences
 from casewire.storage.registry import Registry
-from casewire.storage.scratch import materialize
 from casewire.streaming.base import SeenRows, Stream, UpsertStream
+from casewire.workspace.scratch import materialize
 
 
 class SubscriberStream(Stream):
@@ -41,6 +41,7 @@ class TrafficStream(UpsertStream):
     """Updates and distinct chats per hour and kind, from the update log."""
 
     name = "traffic"
+    inputs = {"update_log": ("update_id", "kind", "chat_id", "sent_at")}
     schema = "hour_start timestamp_ntz, kind string, updates bigint, chats bigint"
     keys = ("hour_start", "kind")
 
@@ -49,7 +50,7 @@ class TrafficStream(UpsertStream):
         columns = """
             update_id bigint, day date, hour_start timestamp_ntz, kind string, chat_id bigint
         """
-        self.seen = SeenRows(self.spark, f"{self.folder}/seen", columns, "update_id", "day")
+        self.seen = SeenRows(self, columns, key="update_id", day="day")
 
     def prepare(self, update_log: DataFrame) -> DataFrame:
         sent_at = F.col("sent_at")
@@ -77,6 +78,7 @@ class SessionStream(UpsertStream):
     """
 
     name = "sessions"
+    inputs = {"update_log": ("update_id", "kind", "chat_id", "sent_at")}
     schema = "chat_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, messages bigint"
     keys = ("started_at", "chat_id")
 
@@ -85,7 +87,7 @@ class SessionStream(UpsertStream):
         self.gap_minutes = gap_minutes
         self._gap = F.lit(timedelta(minutes=gap_minutes))
         columns = "update_id bigint, day date, chat_id bigint, sent_at timestamp_ntz"
-        self.seen = SeenRows(self.spark, f"{self.folder}/seen", columns, "update_id", "day")
+        self.seen = SeenRows(self, columns, key="update_id", day="day")
 
     def prepare(self, update_log: DataFrame) -> DataFrame:
         return chat_messages(update_log).withColumn("day", F.col("sent_at").cast("date"))
@@ -138,6 +140,10 @@ class DeliveryStatusStream(UpsertStream):
     """
 
     name = "delivery_status"
+    inputs = {
+        "outbox": MESSAGE,
+        "send_attempts": ("attempt_id", *MESSAGE, "sent_at", "http_status"),
+    }
     schema = """
         report_date date, chat_id bigint, outcome string, attempts bigint,
         delivered_at timestamp_ntz, refusals bigint, queued boolean
@@ -150,12 +156,10 @@ class DeliveryStatusStream(UpsertStream):
             attempt_id bigint, report_date date, chat_id bigint, sent_at timestamp_ntz,
             http_status int
         """
-        self.seen = SeenRows(
-            self.spark, f"{self.folder}/seen", columns, "attempt_id", "report_date"
-        )
+        self.seen = SeenRows(self, columns, key="attempt_id", day="report_date")
 
     def prepare(self, outbox: DataFrame, attempts: DataFrame) -> DataFrame:
-        tried = attempts.select("attempt_id", *MESSAGE, "sent_at", "http_status")
+        tried = attempts.select(*self.inputs["send_attempts"])
         return tried.unionByName(outbox.select(*MESSAGE), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from casewire.storage.folders import TemporaryFolder
+from casewire.workspace.folders import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)

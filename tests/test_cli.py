@@ -3,7 +3,7 @@ import pytest
 from casewire.cli import main
 from casewire.jobs.senders import RecordingSender
 from casewire.plans.catalog import all_plans
-from casewire.schemas import SUBSCRIBERS
+from casewire.schemas import AREAS, CASE_SNAPSHOTS, SUBSCRIBERS
 from casewire.streaming.cases import CountryTotalsStream
 from tests import golden
 from tests.support import frame, rows
@@ -34,6 +34,12 @@ def test_a_missing_day_is_reported_without_a_traceback(options, capsys):
     assert "no snapshot file for 2021-03-05" in capsys.readouterr().err
 
 
+def test_a_mistyped_folder_stops_the_run_before_it_writes(tmp_path, options, capsys):
+    locations = [f"--feed={tmp_path / 'typo'}", *options("snapshots", "store", "record-to")]
+    assert main(["daily", "--run-date=2021-03-05", *locations]) == 1
+    assert "typo" in capsys.readouterr().err and not (tmp_path / "store").exists()
+
+
 def test_load_and_backfill(store, options):
     assert main(["load-snapshots", *options("snapshots", "store")]) == 0
     assert main(["load-feed", *options("feed", "store")]) == 0
@@ -50,6 +56,16 @@ def test_watching(store, options):
     assert CountryTotalsStream(store, "").read().count() == 24
 
 
+def test_watching_a_table(spark, tmp_path, options, capsys):
+    landing = tmp_path / "landing"
+    area = {"combined_key": "Hotspot", "population": 1000}
+    frame(spark, AREAS, [area]).write.parquet(str(landing / "areas.parquet"))
+    row = {"combined_key": "Hotspot", "report_date": golden.REPORT_DATE, "confirmed": 25}
+    frame(spark, CASE_SNAPSHOTS, [row]).write.parquet(str(landing / "case_snapshots"))
+    assert main(["watch", "incidence_alerts", f"--landing={landing}", *options("store")]) == 0
+    assert capsys.readouterr().out.count("Hotspot") == 2
+
+
 def test_plans_are_listed_and_run(spark, data_root, tmp_path, capsys):
     assert main(["plans"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())

@@ -10,7 +10,7 @@ from casewire.operators.compare import not_yet_stored
 from casewire.plans import DEFAULT_RUN_DATE
 from casewire.plans.catalog import all_plans
 from casewire.sources.tables import read_table
-from casewire.storage.scratch import materialize
+from casewire.workspace.scratch import materialize
 from tests.support import assert_same_table, physical_plan
 
 

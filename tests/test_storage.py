@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewire.storage.journal import Journal, UpsertTable
-from casewire.storage.scratch import materialize, scratch_folder, scratch_scope
-from casewire.storage.task_files import TaskFolder
+from casewire.workspace.scratch import materialize, scratch_folder, scratch_scope
+from casewire.workspace.task_files import TaskFolder
 from tests.support import Stop, frame, rows
 
 PAIRS = "key int, value string"
