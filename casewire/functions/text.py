@@ -1,4 +1,4 @@
-"""Building report text and requests, and taking CSV lines and bot commands apart."""
+"""Building report text and requests, and reading bot commands."""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,9 +11,6 @@ REPORT_TEMPLATE = " %s \n\nReport for: %s\n\n%s"
 REPORT_COLUMNS = ("Country", "Growth")
 SEPARATOR = "➨"
 
-# Possessive quantifiers keep matching linear and free of recursion however long a cell is.
-_CSV_CELL = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
-
 
 def delimited_line(fields: Sequence[Column], sep: str = SEPARATOR) -> Column:
     """Join fields, quoting only those that hold the separator, a quote or a line break."""
@@ -51,22 +48,6 @@ def encode_query(params: Mapping[str, Column]) -> Column:
     return F.concat_ws("&", *pairs)
 
 
-def csv_cells(line: Column) -> Column:
-    """The cells of a CSV line, still in their quotes; null if a quoted cell is not closed cleanly.
-
-    `from_csv` cannot do this: it needs the number of cells beforehand and accepts cut-off lines.
-    """
-    terminated = F.concat(line, F.lit(","))
-    cells = F.regexp_extract_all(terminated, F.lit(f"({_CSV_CELL}),"))
-    return F.when(terminated.rlike(rf"\A(?:(?:{_CSV_CELL}),)*+\z"), cells)
-
-
-def csv_value(cell: Column) -> Column:
-    """The text of one element of `csv_cells`; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
-
-
 def bot_command(text: Column) -> Column:
     """The command that a message starts with, in lower case: `/TOP@bot 5` gives `top`."""
     return F.nullif(F.lower(F.regexp_extract(text, r"\A/(\w+)", 1)), F.lit(""))

@@ -209,15 +209,15 @@ def _verdict(reach: float, direct_comparisons: int) -> Column:
 def _close_points(level: _Level, reach: float) -> DataFrame:
     """The points `p` and `q` of the sparse cube pairs that are within reach of each other.
 
-    The last join multiplies its rows, which Spark cannot foresee, so it is spread over all cores.
+    The joins multiply their rows, which Spark cannot foresee, so the pairs are spread out first.
     """
     members = level.points.select("cube", F.struct("*"))
     cores = members.sparkSession.sparkContext.defaultParallelism
     return (
         level.pairs.where("verdict = 'sparse'")
         .select("root_a", "root_b", F.col("a.cube").alias("a"), F.col("b.cube").alias("b"))
-        .join(members.toDF("a", "p"), "a")
         .repartition(cores, "a", "b")
+        .join(members.toDF("a", "p"), "a")
         .join(members.toDF("b", "q"), "b")
         .where(_length([F.col(f"p.xyz.{ax}") - F.col(f"q.xyz.{ax}") for ax in _AXES]) <= reach)
     )

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from casewire.errors import MissingColumnError, MissingDayError
 from casewire.functions.dates import file_date
 from casewire.functions.numbers import MISSING_TOKENS, parse_count, parse_double
-from casewire.functions.text import csv_cells, csv_value
 from casewire.operators.compare import require_days
 from casewire.schemas import COUNTS
+from casewire.sources.csv_lines import csv_cells, with_cells
 from casewire.sources.tables import landing_reader
 from casewire.workspace.folders import Folder
 from casewire.workspace.scratch import materialize
@@ -150,15 +150,15 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS source",
         "_metadata.file_block_start AS block_start",
-        r"trim(TRAILING '\r' FROM value) AS line_text",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
 def _check_headers(headers: DataFrame) -> DataFrame:
     """Check each file by name and header, and find the `positions` of the required columns."""
     required = F.lit(list(REQUIRED_HEADERS))
-    cells = csv_cells(F.regexp_replace("header", r"\A\uFEFF", ""))
-    names = F.when(cells != F.array(F.lit("")), F.transform(cells, csv_value)).otherwise(F.array())
+    header = F.regexp_replace("header", r"\A\uFEFF", "")
+    names = F.coalesce(F.when(header != "", csv_cells(header)), F.array())
     listed = F.filter("names", lambda name: F.array_contains(required, name))
     return (
         headers.withColumns({"report_date": file_date(F.col("file_path")), "names": names})
@@ -191,11 +191,7 @@ def _require_files(checked: DataFrame, days: Sequence[date]) -> None:
 def _parse_lines(lines: DataFrame, accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Typed columns for every data line; a bad one also keeps its text and gets a `reason`."""
     wanted = [name for name in ALL_COLUMNS if name in columns or name in COUNTS]
-    positions = F.array(*(F.col("positions")[ALL_COLUMNS.index(name)] for name in wanted))
-    # Unquoting in one `transform` rather than once per column keeps the generated code below the
-    # size at which the JVM stops compiling it.
-    values = F.transform(positions, lambda position: csv_value(F.get("cells", position)))
-    text = {name: F.col("values")[index] for index, name in enumerate(wanted)}
+    text = {name: F.expr(f"get(cells, positions[{ALL_COLUMNS.index(name)}])") for name in wanted}
     counts = {name: parse_count(text[name]) for name in COUNTS}
     doubles = {name: parse_double(text[name]) for name in _DOUBLES if name in wanted}
     unreadable = (F.col(name).isNull() & ~text[name].isin(*MISSING_TOKENS) for name in COUNTS)
@@ -207,8 +203,7 @@ def _parse_lines(lines: DataFrame, accepted: DataFrame, columns: Sequence[str])
     return (
         lines.join(accepted, "source")
         .where("line_text <> header")
-        .withColumn("cells", csv_cells(F.col("line_text")))
-        .withColumn("values", values)
+        .transform(with_cells, "line_text")
         .withColumns(text | counts | doubles)
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))

@@ -4,7 +4,6 @@ import statistics
 from datetime import date, datetime
 from urllib.parse import urlencode
 
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -88,26 +87,3 @@ def test_lines_are_quoted_as_the_csv_module_does_and_split_again(spark, names):
 def test_requests_are_encoded_as_urllib_does(spark, texts):
     encoded = evaluate(spark, lambda t: text.encode_query({"chat_id": F.lit(-7), "text": t}), texts)
     assert encoded == [urlencode({"chat_id": -7, "text": value}) for value in texts]
-
-
-@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-@few_examples
-@given(st.lists(st.lists(tricky_text, min_size=1), min_size=10))
-def test_csv_lines_give_back_their_cells(spark, quoting, records):
-    def written(cells):
-        out = io.StringIO()
-        csv.writer(out, quoting=quoting).writerow(cells)
-        return out.getvalue().removesuffix("\r\n")
-
-    read = evaluate(spark, values_of, map(written, records))
-    assert read == [[cell or None for cell in cells] for cells in records]
-
-
-def test_malformed_and_very_long_csv_lines(spark):
-    cases = {'a,"cut': None, 'a,"b"c': None, '"a""': None, '5" nail,b': ['5" nail', "b"]}
-    cases['"' + 'x""' * 200_000 + '"' + ",y" * 50_000] = ['x"' * 200_000] + ["y"] * 50_000
-    check(spark, values_of, cases)
-
-
-def values_of(line):
-    return F.transform(text.csv_cells(line), text.csv_value)

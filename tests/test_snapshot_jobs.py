@@ -25,7 +25,7 @@ def snapshot_rows(spark, *records):
 
 def test_cells_are_bound_by_each_files_own_header(spark, tmp_path):
     backwards = ",".join(["Notes", *reversed(HEADER.split(",")), "Confirmed"])
-    land(tmp_path, "a/03-04-2021.csv", f"﻿{HEADER}\r\nNA,1,2,3,4\r\n")
+    land(tmp_path, "a/03-04-2021.csv", f"\ufeff{HEADER}\r\nNA,1,2,3,4\r\n")
     land(tmp_path, "b é+/03-04-2021.csv", f'{backwards}\nx,,,,,,,,,,8,7,6,5," B ",99')
     parsed = scan_snapshots(spark, str(tmp_path), [march(4)])
     assert rows(parsed.rows, "file_path", "country_region", *schemas.COUNTS) == [
