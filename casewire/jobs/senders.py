@@ -83,7 +83,7 @@ class RecordingSender:
     """Accepts every message and writes it to a shared folder instead of sending it: a dry run."""
 
     SCHEMA = f"{schemas.OUTBOX}, request string, earlier_attempts bigint"
-    MESSAGES_PER_FILE = 100_000
+    MESSAGES_PER_FILE = 20_000
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = Folder(spark, folder).uri

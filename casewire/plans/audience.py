@@ -1,7 +1,5 @@
 """The update feed, the subscriber registry and the chats in them."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from casewire.operators.ids import mark_added, mark_new
 from casewire.sources.feed import audit_responses, extract_chat_ids
 from casewire.sources.tables import read_table, read_tables
 from casewire.storage.registry import DatabaseRegistry, embedded_database
+from casewire.workspace.scratch import materialize
 
 
 def update_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +39,15 @@ def sync_subscribers_database(
 ) -> DataFrame:
     """Register the chats in a database table, and count the rows that each id has afterwards.
 
-    A new table is made in the database at `url`. The default is a database inside the Spark
+    A temporary table is made in the database at `url`. The default is a database inside the Spark
     process, which only a local session can use.
     """
     responses, subscribers = read_tables(spark, data_dir, "poll_responses", "subscribers")
-    registry = DatabaseRegistry(spark, url or embedded_database(spark), f"chats_{uuid4().hex}")
-    registry.append(subscribers)
-    jobs.sync_subscribers(responses, Store.scratch(spark), registry)
-    per_id = registry.read().where("chat_id IS NOT NULL").groupBy("chat_id")
-    return mark_new(per_id.agg(F.count("*").alias("copies")), subscribers)
+    with DatabaseRegistry.temporary(spark, url or embedded_database(spark)) as registry:
+        registry.append(subscribers)
+        jobs.sync_subscribers(responses, Store.scratch(spark), registry)
+        per_id = registry.read().where("chat_id IS NOT NULL").groupBy("chat_id")
+        return materialize(mark_new(per_id.agg(F.count("*").alias("copies")), subscribers))
 
 
 def merge_update_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import os
 import re
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from typing import Protocol
 from uuid import uuid4
 
@@ -78,6 +78,17 @@ class DatabaseRegistry:
         login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
         return cls(spark, os.environ["CASEWIRE_JDBC_URL"], table, login)
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, url: str) -> Iterator["DatabaseRegistry"]:
+        """An empty registry in a new table that is dropped after the block, for a rehearsal."""
+        registry = cls(spark, url, f"chats_{uuid4().hex}")
+        registry._create()
+        try:
+            yield registry
+        finally:
+            registry._execute(f"DROP TABLE {registry.table}")
+
     def read(self) -> DataFrame:
         """Every stored row, in one share per connection.
 
@@ -107,7 +118,7 @@ class DatabaseRegistry:
         if not count:
             return
         if not self._exists():
-            self._execute(f"CREATE TABLE {self.table} (chat_id BIGINT)")
+            self._create()
         staging = f"{self.table}_{uuid4().hex[:12]}"
         self._execute(f"CREATE TABLE {staging} (row_no BIGINT, chat_id BIGINT)")
         try:
@@ -120,6 +131,9 @@ class DatabaseRegistry:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _create(self) -> None:
+        self._execute(f"CREATE TABLE {self.table} (chat_id BIGINT)")
+
     def _exists(self) -> bool:
         """Asked through Spark, which also loads a JDBC library that came with `--jars`."""
         try:

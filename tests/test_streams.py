@@ -1,6 +1,7 @@
 """Streams under stops, replays and late rows."""
 
 import os
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -115,6 +116,19 @@ def test_a_late_message_merges_two_sessions(store, arrive):
     assert merged == [(1, at(0), at(60), 3), (1, at(91), at(91), 1)]
 
 
+def test_sessions_stay_right_over_enough_batches_to_be_compacted(spark, tmp_path, store, arrive):
+    rng = random.Random(4)
+    updates = [update for update in awkward_tables(seed=4)["update_log"] if update["sent_at"]]
+    updates.sort(key=lambda update: update["sent_at"] + timedelta(hours=rng.expovariate(1 / 20)))
+    stream, size = chats.SessionStream(store), len(updates) // 18
+    for start in range(0, len(updates), size):
+        arrive(stream, update_log=updates[start : start + size])
+
+    assert stream.result.journal.superseded()
+    data_dir = write_data_folder(tmp_path, {"update_log": updates})
+    assert_same_table(stream.read(), run_sql(data_dir, statement("stream_chat_sessions")))
+
+
 def test_an_attempt_waits_for_its_message(store, arrive):
     stream, sent_at = chats.DeliveryStatusStream(store), datetime(2021, 3, 5, 6)
     failed, delivered = ((n, march(4), 7, sent_at, status) for n, status in enumerate((500, 200)))
