@@ -46,10 +46,10 @@ def asof_join(
     """
     payload = F.struct(*(column for column in right.columns if column not in by)).alias(name)
     offers = right.select(*by, time, F.col(tiebreak).alias("_tie"), payload)
-    merged = left.withColumn("_is_left", F.lit(True)).unionByName(
-        offers.withColumn("_is_left", F.lit(False)), allowMissingColumns=True
-    )
-    carried = _with_preceding(_slice(merged, by, [time, "_is_left", "_tie"]), by, name)
+    # The hash lets a cut fall between left rows of one and the same time.
+    asking = left.withColumns({"_is_left": F.lit(True), "_hash": F.xxhash64(*left.columns)})
+    merged = asking.unionByName(offers, allowMissingColumns=True).fillna({"_is_left": False})
+    carried = _with_preceding(_slice(merged, by, [time, "_is_left", "_tie", "_hash"]), by, name)
     return carried.where("_is_left").select(*left.columns, F.col("_preceding").alias(name))
 
 
