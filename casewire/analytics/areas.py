@@ -17,6 +17,7 @@ from casewire.functions.numbers import array_median, if_positive, per_100k, perc
 from casewire.operators.compare import where_present
 from casewire.operators.ranking import top_k_per_group
 from casewire.operators.series import (
+    daily_series,
     fill_gaps,
     holt_smooth,
     previous,
@@ -32,8 +33,7 @@ COUNTRY_AREA = ["country_region", "combined_key"]
 
 def counts(snapshots: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
     """`confirmed` per area and day, on the days that have a figure."""
-    reported = where_present(snapshots, *keys, "confirmed")
-    return reported.groupBy(*keys, "report_date").agg(F.max("confirmed").alias("confirmed"))
+    return largest_figures(snapshots, ["confirmed"], keys)
 
 
 def count_on(day: date) -> Column:
@@ -44,9 +44,20 @@ def count_on(day: date) -> Column:
 def largest_figures(
     snapshots: DataFrame, measures: Sequence[str], keys: Sequence[str] = AREA
 ) -> DataFrame:
-    """Per area and day, the largest value of each measure on its own; null if it has none."""
-    per_day = where_present(snapshots, *keys).groupBy(*keys, "report_date")
-    return per_day.agg(*(F.max(name).alias(name) for name in measures))
+    """Per area and day with any of the measures, the largest value of each on its own."""
+    return daily_series(where_present(snapshots, *keys), keys, dict.fromkeys(measures, F.max))
+
+
+def home_countries(snapshots: DataFrame) -> DataFrame:
+    """The `country_region` under which each area reports most often; empty if it names none."""
+    usual = F.max(F.struct("count", "country_region"))["country_region"]
+    return (
+        where_present(snapshots, *AREA)
+        .groupBy(*COUNTRY_AREA)
+        .count()
+        .groupBy(*AREA)
+        .agg(F.coalesce(usual, F.lit("")).alias("country_region"))
+    )
 
 
 def growth(snapshots: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewire.analytics.areas import AREA, COUNTRY_AREA, largest_figures
+from casewire.analytics.areas import AREA, COUNTRY_AREA
 from casewire.analytics.countries import COUNTRY, COUNTRY_DAY
 from casewire.functions.dates import parse_last_update
 from casewire.functions.numbers import total
 from casewire.operators.compare import days_in, differences, select_days, where_present
-from casewire.operators.series import previous
+from casewire.operators.series import daily_series, previous
 from casewire.operators.similarity import nearest_strings
 from casewire.schemas import COUNTS
 from casewire.workspace.scratch import materialize
@@ -72,7 +72,9 @@ def restatements(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """The areas that a reissued day adds, removes or gives other figures than the stored one."""
     reissued = days_in(select_days(stored, days_in(landed)))
     new, old = (
-        largest_figures(select_days(side, reissued), ["confirmed", "deaths"])
+        where_present(select_days(side, reissued), *AREA)
+        .groupBy(*AREA_DAY)
+        .agg(*(F.max(name).alias(name) for name in ("confirmed", "deaths")))
         for side in (landed, stored)
     )
     return differences(new, old, AREA_DAY, ("added", "removed", "changed")).selectExpr(
@@ -94,9 +96,9 @@ def growth_attribution(snapshots: DataFrame) -> DataFrame:
     count, count_before = F.col("count"), F.col("count_before")
     per_country = (
         where_present(snapshots, *COUNTRY)
-        .groupBy("report_date", *COUNTRY_AREA)
-        .agg(F.sum("confirmed").alias("reported"), F.max("confirmed").alias("count"))
-        .withColumn("count", F.when(F.col("combined_key").isNotNull(), count))
+        .withColumn("reported", F.coalesce("confirmed", F.lit(0)))
+        .withColumn("count", F.when(F.col("combined_key").isNotNull(), F.col("confirmed")))
+        .transform(daily_series, COUNTRY_AREA, {"reported": F.sum, "count": F.max})
         .withColumn("count_before", previous("count", COUNTRY_AREA))
         .groupBy(*COUNTRY_DAY)
         .agg(

@@ -24,8 +24,8 @@ def delimited_line(fields: Sequence[Column], sep: str = SEPARATOR) -> Column:
 
 
 def delimited_records(text: Column) -> Column:
-    """Split text made of `delimited_line` values at the line feeds that lie outside quotes."""
-    return F.regexp_extract_all(text, F.lit(r'((?:"[^"]*+"|[^"\n]++)*+)\n'))
+    """The records of a text that ends in a line feed. One inside quotes ends no record."""
+    return F.regexp_extract_all(text, F.lit(r'((?:"[^"]*+"|[^"\n]++|")*+)\n'))
 
 
 def report_message(title: Column, label: Column, body: Column) -> Column:

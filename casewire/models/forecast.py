@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewire.analytics.areas import AREA, count_on
+from casewire.analytics.areas import AREA, count_on, home_countries
 from casewire.models.evaluation import absolute_errors
 from casewire.models.incidence import clean_incidence
 from casewire.operators.compare import where_present
@@ -63,7 +63,6 @@ def _weekly_features(known: DataFrame, cutoff: date) -> DataFrame:
     days_left = F.datediff(F.lit(cutoff), "report_date") % 7
     weekly = timeline(AREA)
     level, recent = F.col("log_cases"), F.col("log_recent")
-    countries = known.groupBy(*AREA, "country_region").count().groupBy(*AREA)
     return (
         clean_incidence(known)
         .where("new_cases IS NOT NULL")
@@ -85,14 +84,10 @@ def _weekly_features(known: DataFrame, cutoff: date) -> DataFrame:
                 "next_trend": F.lead("week_trend").over(weekly),
             }
         )
-        .join(countries.agg(_usual_country().alias("country_region")), AREA)
+        .join(home_countries(known), AREA)
     )
 
 
-def _usual_country() -> Column:
-    return F.coalesce(F.max(F.struct("count", "country_region"))["country_region"], F.lit(""))
-
-
 def _with_country_trends(weeks: DataFrame) -> DataFrame:
     """Add each trend's mean over the country, drawn towards 0 where it has few areas."""
     keys = ["country_region", "report_date"]

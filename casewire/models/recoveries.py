@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casewire.analytics.areas import AREA, largest_figures
+from casewire.analytics.areas import AREA, home_countries, largest_figures
 from casewire.functions.numbers import if_positive
 from casewire.models.evaluation import absolute_errors
 from casewire.models.incidence import without_typos
@@ -26,7 +26,7 @@ def estimate_recovered(
 
     Only recoveries reported up to `cutoff` are learned from.
     """
-    figures = largest_figures(snapshots, ["confirmed", "recovered", "country_region"])
+    figures = largest_figures(snapshots, ["confirmed", "recovered"])
     up_to = {d: timeline(AREA).rangeBetween(Window.unboundedPreceding, -d) for d in (0, *delays)}
     earlier = {f"total_{d}": F.last("total", True).over(window) for d, window in up_to.items()}
     rows = materialize(without_typos(figures.where("confirmed >= 0")).withColumns(earlier))
@@ -34,7 +34,8 @@ def estimate_recovered(
     delayed = f"total_{_steadiest_delay(rows, reported, delays)}"
 
     # An area's first days have no earlier total, and go by the share of the day's own.
-    shares = _shares(rows, reported, {"delayed_share": delayed, "same_day_share": "total_0"})
+    totals = {"delayed_share": delayed, "same_day_share": "total_0"}
+    shares = _shares(rows, home_countries(snapshots), reported, totals)
     estimate = F.coalesce(
         F.col("delayed_share") * F.col(delayed), F.col("same_day_share") * F.col("confirmed")
     )
@@ -73,14 +74,16 @@ def _steadiest_delay(rows: DataFrame, reported: Column, delays: Sequence[int]) -
     return min(measured)[1] if measured else 0
 
 
-def _shares(rows: DataFrame, reported: Column, totals: dict[str, str]) -> DataFrame:
+def _shares(
+    rows: DataFrame, countries: DataFrame, reported: Column, totals: dict[str, str]
+) -> DataFrame:
     """Per area, the median share of each total that was reported as recovered."""
     medians = (
         F.median(reported / if_positive(F.col(total))).alias(name) for name, total in totals.items()
     )
-    own = materialize(rows.groupBy(*AREA).agg(F.max("country_region").alias("country"), *medians))
-    national = own.groupBy("country").agg(*(F.avg(n).alias(f"national_{n}") for n in totals))
-    return own.join(materialize(national), "country", "left").select(
+    own = materialize(rows.groupBy(*AREA).agg(*medians).join(countries, AREA))
+    national = own.groupBy("country_region").agg(*(F.avg(n).alias(f"national_{n}") for n in totals))
+    return own.join(materialize(national), "country_region", "left").select(
         *AREA,
         *(F.coalesce(n, f"national_{n}", own.select(F.avg(n)).scalar()).alias(n) for n in totals),
     )

@@ -1,16 +1,51 @@
 """Calendar-aware operations on daily series.
 
-Each expects one row per key and day. Having been reduced to that grain, even the busiest key holds
-no more rows than the calendar has days, which is what makes a window per key safe.
+`daily_series` reduces rows to one per key and day, and the others expect that grain. Even the
+busiest key then holds no more rows than the calendar has days, which makes a window per key safe.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Days times measures in one block of `daily_series`. Wider blocks cost more than they save.
+_BLOCK_SLOTS = 16
+
+
+def daily_series(
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Callable[[Column], Column]],
+    day: str = "report_date",
+) -> DataFrame:
+    """Aggregate each measure per key and day, leaving out days on which all are null.
+
+    The result is partitioned by key, so windows over it need no further shuffle. The first shuffle
+    spreads a hot key's rows and the second gathers its days. For both, a block of days is packed
+    into one row, which sends a long key across the network once per block rather than once per day.
+    """
+    block_days = max(1, _BLOCK_SLOTS // len(measures))
+    in_slot = [F.col("_slot") == slot for slot in range(block_days)]
+    packed = (
+        F.array(*(aggregate(F.when(here, F.col(name))) for here in in_slot)).alias(name)
+        for name, aggregate in measures.items()
+    )
+    values = F.arrays_zip(*measures)
+    return (
+        rows.withColumn("_slot", F.pmod(F.unix_date(day), F.lit(block_days)))
+        .groupBy(*keys, F.date_sub(day, "_slot").alias("_start"))
+        .agg(*packed)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("_start", *measures)).alias("_blocks"))
+        .select(*keys, F.inline("_blocks"))
+        .select(*keys, "_start", F.posexplode(values).alias("_slot", "_values"))
+        .select(*keys, F.date_add("_start", "_slot").alias(day), "_values.*")
+        .dropna(how="all", subset=list(measures))
+    )
+
 
 def timeline(keys: Sequence[str], day: str = "report_date") -> WindowSpec:
     """A key's rows by day. `rangeBetween` on it counts calendar days, not rows."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casewire.errors import MissingColumnError, MissingDayError
 from casewire.functions.dates import file_date
 from casewire.functions.numbers import MISSING_TOKENS, parse_count, parse_double
+from casewire.functions.text import delimited_records
 from casewire.operators.compare import require_days
 from casewire.schemas import COUNTS
 from casewire.sources.csv_lines import csv_cells, with_cells
@@ -59,18 +60,30 @@ class ParsedSnapshots(NamedTuple):
     rejects: DataFrame  # schemas.REJECTS
 
 
-def scan_snapshots(spark: SparkSession, root: str, days: Sequence[date]) -> ParsedSnapshots:
+def scan_snapshots(
+    spark: SparkSession, root: str, days: Sequence[date], multi_line: bool = False
+) -> ParsedSnapshots:
     """Read just these days from anywhere below `root`, failing unless all their files are sound."""
-    return parse_files(read_files(spark, root, days), required_days=days)
+    return parse_files(read_files(spark, root, days, multi_line), required_days=days)
+
 
+def read_files(
+    spark: SparkSession, root: str, days: Sequence[date] = (), multi_line: bool = False
+) -> LandedFiles:
+    """All files below `root`, or only those named for `days`; the others are then not opened.
 
-def read_files(spark: SparkSession, root: str, days: Sequence[date] = ()) -> LandedFiles:
-    """All files below `root`, or only those named for `days`; the others are then not opened."""
+    `multi_line` allows line breaks inside quotes. It is off unless asked for, since each file must
+    then fit into one task, and one unclosed quote spoils the lines after it.
+    """
     reader = spark.read.option("recursiveFileLookup", True)
     if days:
         names = ",".join(f"{day:%m-%d-%Y}.csv" for day in days)
         reader = reader.option("pathGlobFilter", f"{{{names}}}")
-    return files_from_text(_with_origin(reader.text(root, lineSep="\n")), root)
+    text = reader.text(root, wholetext=multi_line, lineSep="\n")
+    if multi_line:
+        records = delimited_records(F.concat("value", F.lit("\n")))
+        text = text.select("_metadata", F.explode(records).alias("value"))
+    return files_from_text(_with_origin(text), root)
 
 
 def stream_text(spark: SparkSession, root: str) -> DataFrame:

@@ -70,8 +70,9 @@ class LeaderboardStream(UpsertStream):
 class AreaGrowthStream(UpsertStream):
     """Each area's growth, published as soon as both days are in and corrected when one is amended.
 
-    A row is filed under its own day and, as the count before, under the next. Pairing the days is
-    then a plain aggregation, in which the order of arrival plays no part.
+    The state holds an area's week in one row, with the Sunday before it in slot 0, so a Sunday is
+    filed under two weeks. Pairing the days is then a plain aggregation, in which the order of
+    arrival plays no part.
     """
 
     name = "area_growth"
@@ -80,14 +81,21 @@ class AreaGrowthStream(UpsertStream):
     keys = ("report_date", "combined_key")
 
     def prepare(self, snapshots: DataFrame) -> DataFrame:
-        count, count_before = (
-            F.max(F.when(F.col("days_ahead") == days, F.col("confirmed"))) for days in (0, 1)
-        )
+        own_slot = F.weekday("report_date") + 1
+        slots = F.when(own_slot == 7, F.lit([7, 0])).otherwise(F.array(own_slot))
+        week = (F.max(F.when(F.col("slot") == slot, F.col("confirmed"))) for slot in range(8))
         return (
             where_present(snapshots, *AREA, "confirmed")
-            .withColumn("days_ahead", F.explode(F.lit([0, 1])))
-            .groupBy(*AREA, F.date_add("report_date", "days_ahead").alias("report_date"))
-            .agg(count.alias("confirmed"), (count - count_before).alias("growth"))
+            .withColumn("slot", F.explode(slots))
+            .groupBy(*AREA, F.date_sub("report_date", "slot").alias("sunday_before"))
+            .agg(F.array(*week).alias("week"))
+            .withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(7))))
+            .selectExpr(
+                *AREA,
+                "date_add(sunday_before, slot) AS report_date",
+                "week[slot] AS confirmed",
+                "week[slot] - week[slot - 1] AS growth",
+            )
             .where("growth IS NOT NULL")
         )
 

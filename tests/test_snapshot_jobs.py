@@ -34,6 +34,13 @@ def test_cells_are_bound_by_each_files_own_header(spark, tmp_path):
     ]
 
 
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    land(tmp_path, "03-04-2021.csv", f'{HEADER}\n"Two\nLines",1\nB,2\n"cut,3')
+    parsed = scan_snapshots(spark, str(tmp_path), [march(4)], multi_line=True)
+    assert rows(parsed.rows, "confirmed", "country_region") == [(1, "Two\nLines"), (2, "B")]
+    assert rows(parsed.rejects, "payload") == [('"cut,3',)]
+
+
 def test_a_file_split_over_many_tasks_keeps_its_header(spark, tmp_path):
     land(tmp_path, "03-04-2021.csv", "\n".join([HEADER, *(f"A,{n}" for n in range(3000))]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
