@@ -56,7 +56,7 @@ def deliver(
         .mapInArrow(partial(_send_share, sender_factory), _OUTCOME_COLUMNS)
         .withColumn("attempt_id", F.xxhash64(*MESSAGE, "sent_at"))
     )
-    store.send_attempts.append(outcomes, keep_finished_tasks=True)
+    store.send_attempts.append(outcomes)
 
 
 def _send_share(

@@ -42,8 +42,7 @@ def queue_digests(
         day,
         audience.requested_countries(update_log)
         .join(distinct_ids(recipients), "chat_id", "left_semi")
-        .join(materialize(figures), "country", "left")
-        .withColumn("report_date", F.lit(day)),
+        .join(materialize(figures), "country", "left"),
     )
 
 

@@ -35,7 +35,7 @@ def estimate_recovered(
 
     # An area's first days have no earlier total, and go by the share of the day's own.
     totals = {"delayed_share": delayed, "same_day_share": "total_0"}
-    shares = _shares(rows, home_countries(snapshots), reported, totals)
+    shares = materialize(_shares(rows, home_countries(snapshots), reported, totals))
     estimate = F.coalesce(
         F.col("delayed_share") * F.col(delayed), F.col("same_day_share") * F.col("confirmed")
     )

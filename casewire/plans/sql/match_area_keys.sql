@@ -8,7 +8,8 @@ WITH unlisted AS (
     FROM (SELECT combined_key FROM unlisted UNION SELECT combined_key FROM areas)
 ), alphabet AS (
     -- DuckDB counts edits in bytes, so each of up to 127 characters is given a one-byte stand-in.
-    SELECT string_agg(letter, '' ORDER BY n) AS letters, string_agg(chr(n::INT), '' ORDER BY n) AS bytes
+    SELECT string_agg(letter, '' ORDER BY n) AS letters,
+        string_agg(chr(n::INT), '' ORDER BY n) AS bytes
     FROM (
         SELECT letter, row_number() OVER () AS n
         FROM (SELECT DISTINCT unnest(regexp_extract_all(text, '(?s).')) AS letter FROM folded)

@@ -40,12 +40,13 @@ class ParquetTable:
         paths = [self.path] if Folder(self.spark, self.path).exists() else []
         return read_parquet(self.spark, self.schema, paths)
 
-    def append(self, rows: DataFrame, keep_finished_tasks: bool = False) -> None:
-        """Add rows. With `keep_finished_tasks`, a task's rows stay even if the job then stops."""
-        writer = self._writer(rows).mode("append")
-        if keep_finished_tasks:
-            writer = writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        writer.parquet(self.path)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Those of a finished task are visible at once and stay if the job then stops.
+
+        Spark's default would hold them back, and publish them unnoticed along with the next append.
+        """
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        writer.mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. A rerun completes a stopped one.
@@ -75,16 +76,26 @@ class DatedTable(ParquetTable):
         A day listed in `days` is replaced even if it has no rows, and so ends up empty.
         """
         # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        writer = self._writer(rows.hint("rebalance", "report_date")).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._swap_in(rows.hint("rebalance", "report_date"))
         if days:
             for day in set(days).difference(days_in(rows)):
-                self.replace_day(day, rows.limit(0))
+                self._write_empty(day)
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make `rows`, even none, the content of one day. They are written without a shuffle."""
-        content = conform(rows, self.schema).drop("report_date")
-        content.write.mode("overwrite").parquet(self._folder(day))
+        if rows.isEmpty():
+            self._write_empty(day)
+        else:
+            self._swap_in(rows.withColumn("report_date", F.lit(day)))
+
+    def _swap_in(self, rows: DataFrame) -> None:
+        """The old days give way only once all new rows have been written."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+
+    def _write_empty(self, day: date) -> None:
+        no_rows = self.read_days([]).drop("report_date")
+        no_rows.write.mode("overwrite").parquet(self._folder(day))
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/report_date={day.isoformat()}"

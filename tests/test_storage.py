@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewire.storage.journal import Journal, UpsertTable
+from casewire.storage.tables import DatedTable, ParquetTable
 from casewire.workspace.scratch import materialize, scratch_folder, scratch_scope
 from casewire.workspace.task_files import TaskFolder
 from tests.support import Stop, frame, rows
@@ -26,6 +28,24 @@ def test_a_failed_write_leaves_the_journal_as_it_was(spark, tmp_path, change):
     assert rows(journal.read()) == [(1, "a"), (2, "b")]
 
 
+def test_a_failed_replacement_leaves_the_stored_day(spark, tmp_path):
+    day = date(2021, 3, 4)
+    table = DatedTable(spark, str(tmp_path), f"{PAIRS}, report_date date")
+    records = materialize(frame(spark, f"{PAIRS}, report_date date", [(2, "b", day)]))
+    table.replace_day(day, records)
+    with pytest.raises(Exception, match="stopped"):
+        table.replace_day(day, failing(records))
+    assert rows(table.read()) == [(2, "b", day)]
+
+
+def test_task_output_left_by_a_killed_application_does_not_double_rows(spark, tmp_path):
+    pairs = frame(spark, PAIRS, [(1, "a")])
+    pairs.write.parquet(str(tmp_path / "_temporary/0/task_202103050555_0001_m_000000"))
+    table = ParquetTable(spark, str(tmp_path), PAIRS)
+    table.append_missing(pairs, ["key"])
+    assert rows(table.read()) == [(1, "a")]
+
+
 def test_files_of_an_unfinished_batch_are_ignored_and_written_over(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), PAIRS)
     journal.append(frame(spark, PAIRS, [(1, "a")]))
