@@ -5,7 +5,8 @@ WITH notices AS (
         AND member_status IN ('member', 'kicked', 'left')
 ), changes AS (
     FROM notices
-    QUALIFY blocked IS DISTINCT FROM lag(blocked) OVER (PARTITION BY chat_id ORDER BY sent_at, update_id)
+    QUALIFY blocked
+        IS DISTINCT FROM lag(blocked) OVER (PARTITION BY chat_id ORDER BY sent_at, update_id)
 )
 SELECT chat_id, row_number() OVER in_order AS period_no, blocked, sent_at AS valid_from,
     lead(sent_at) OVER in_order AS valid_to

@@ -14,7 +14,7 @@ SELECT x.country_region, y.report_date - x.report_date AS lag_days, count(*) AS
     if(count(DISTINCT x.cases) > 1 AND count(DISTINCT y.deaths) > 1, corr(x.cases, y.deaths), NULL)
         AS correlation
 FROM daily x
-JOIN daily y ON x.country_region = y.country_region AND y.report_date - x.report_date BETWEEN 0
-    AND 28
+JOIN daily y ON x.country_region = y.country_region
+    AND y.report_date - x.report_date BETWEEN 0 AND 28
 GROUP BY 1, 2
 HAVING pairs >= 14

@@ -1,7 +1,8 @@
 WITH counts AS $area_counts,
 calendar AS (
     SELECT combined_key,
-        unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE AS report_date
+        unnest(generate_series(min(report_date), max(report_date), INTERVAL 1 DAY))::DATE
+            AS report_date
     FROM counts
     GROUP BY combined_key
 )

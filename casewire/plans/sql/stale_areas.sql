@@ -2,8 +2,7 @@ WITH counts AS $area_counts,
 stretches AS (
     SELECT x.*,
         count(*) FILTER (y.confirmed IS NULL)
-            OVER (PARTITION BY x.combined_key ORDER BY x.report_date)
-            AS stretch
+            OVER (PARTITION BY x.combined_key ORDER BY x.report_date) AS stretch
     FROM counts x
     LEFT JOIN counts y ON x.combined_key = y.combined_key
         AND x.report_date = y.report_date + 1 AND x.confirmed = y.confirmed

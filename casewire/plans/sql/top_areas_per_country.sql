@@ -9,9 +9,9 @@ WITH counts AS (
         AND x.combined_key = y.combined_key AND x.report_date = y.report_date + 1
 )
 SELECT report_date, country_region,
-    row_number() OVER (PARTITION BY report_date, country_region ORDER BY growth DESC,
-        combined_key) - 1
-        AS position,
+    row_number() OVER (
+        PARTITION BY report_date, country_region ORDER BY growth DESC, combined_key
+    ) - 1 AS position,
     combined_key, growth, if(whole > 0, growth / whole * 100, NULL) AS share_percent
 FROM rises
 QUALIFY position < 3
