@@ -27,6 +27,7 @@ _CONTENT = """struct<
 >"""
 _ANY_ENTRY = ", ".join(["update_id bigint", *(f"{kind} {_CONTENT}" for kind in KINDS)])
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_QUOTED_BRACE = r'"(?: |\\[nrt])*+(?:\{|\\u00[027])'
 
 
 class ParsedFeed(NamedTuple):
@@ -167,7 +168,18 @@ def _classify(responses: DataFrame) -> DataFrame:
         .otherwise("not_json")
     )
     opened = responses.select("*", _evaluate_once(_parse_body("result array<string>")))
-    return opened.withColumn("verdict", verdict)
+    return opened.withColumns({"verdict": verdict, "result": _without_quoted_objects()})
+
+
+def _without_quoted_objects() -> Column:
+    """`result` with nulls for strings that hold JSON, which as text would pass for objects.
+
+    Telling them apart takes a second parse, so only bodies with a quoted brace get one.
+    """
+    quoted_brace = F.col("body").contains("\\") & F.col("body").rlike(_QUOTED_BRACE)
+    shapes = F.try_variant_get(F.try_parse_json("body"), "$.result", "array<map<string, variant>>")
+    objects = F.zip_with("result", shapes, lambda entry, shape: F.when(shape.isNotNull(), entry))
+    return F.coalesce(F.when(quoted_brace, objects), "result")
 
 
 def _split(responses: DataFrame, entry_schema: str) -> DataFrame:

@@ -4,6 +4,7 @@ Plain Parquet cannot be updated in place. Here every batch is written to a numbe
 own and counts only once Spark has marked it complete. Earlier folders are never touched.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -21,6 +22,10 @@ class _Span(NamedTuple):
     first: int
     last: int
 
+    @property
+    def name(self) -> str:
+        return f"{self.first:010}-{self.last:010}"
+
 
 class Journal:
     """A table to which batches are added, or whose content is replaced, all or nothing.
@@ -40,6 +45,7 @@ class Journal:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._folder = Folder(spark, path)
         self._merge = merge
         self._fan_in = fan_in
 
@@ -62,11 +68,16 @@ class Journal:
         self._write(rows, _Span(0, self.next_batch()))
 
     def next_batch(self) -> int:
-        return max((span.last + 1 for span in self._spans()), default=0)
+        return max((span.last + 1 for span in self._live()), default=0)
 
     def superseded(self) -> list[str]:
         """Folders that are no longer read. Expiring them is left to whoever owns the storage."""
-        return sorted(map(self._location, set(self._spans()).difference(self._live())))
+        live = self._live()
+        return sorted(
+            self._location(span)
+            for span in set(self._spans()).difference(live)
+            if any(wider.first <= span.first and span.last <= wider.last for wider in live)
+        )
 
     def _compact(self, before: int) -> None:
         """The newest batch stays apart, as it may yet be redone against the state before it."""
@@ -78,19 +89,21 @@ class Journal:
             self._write(self._merge(self._load(due)), _Span(due[0].first, due[-1].last))
 
     def _spans(self) -> list[_Span]:
-        complete = Folder(self.spark, self.path).children_holding("_SUCCESS")
-        return [_Span(*map(int, name.split("-"))) for name in complete]
+        names = (re.fullmatch(r"(\d+)-(\d+)", name) for name in self._folder.child_names())
+        return [_Span(int(name[1]), int(name[2])) for name in names if name]
 
     def _live(self, before: int | None = None) -> list[_Span]:
-        """The spans that no wider one covers, in order."""
+        """The complete spans that no wider one covers, in order. Only those are looked into."""
         live: list[_Span] = []
         for span in sorted(self._spans(), key=lambda span: (span.first, -span.last)):
-            if (before is None or span.last < before) and (not live or span.first > live[-1].last):
+            too_late = before is not None and span.last >= before
+            covered = live and span.first <= live[-1].last
+            if not too_late and not covered and self._folder.holds(f"{span.name}/_SUCCESS"):
                 live.append(span)
         return live
 
     def _location(self, span: _Span) -> str:
-        return f"{self.path}/{span.first:010}-{span.last:010}"
+        return f"{self.path}/{span.name}"
 
     def _load(self, spans: Sequence[_Span]) -> DataFrame:
         return read_parquet(self.spark, self.schema, [self._location(span) for span in spans])

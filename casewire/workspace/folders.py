@@ -1,6 +1,5 @@
 """Folder listings through the session's Hadoop settings, so that any Spark location works."""
 
-import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,7 +9,8 @@ class Folder:
     """A local, HDFS or object store folder. Only names pass through here, never rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(path)
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(given)
@@ -30,11 +30,13 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
-    def children_holding(self, file_name: str) -> list[str]:
-        """The names of the subfolders that hold a file of this name, sorted."""
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
-        found = self._system.globStatus(self._new_path(f"{literal}/*/{file_name}")) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+    def holds(self, relative_path: str) -> bool:
+        return self._system.exists(self._new_path(self._path, relative_path))
+
+    def child_names(self) -> list[str]:
+        """The names of what lies directly in the folder; none if it does not exist."""
+        children = self._system.listStatus(self._path) if self.exists() else []
+        return [child.getPath().getName() for child in children]
 
     def move_to(self, path: str) -> None:
         if not self._system.rename(self._path, self._new_path(path)):

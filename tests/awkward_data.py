@@ -143,7 +143,7 @@ def _entry(rng):
     entry = {"update_id": rng.choice([rng.randrange(480, 560)] * 8 + ["9001", 9002.5, None, 2**64])}
     for kind in rng.choices(["message"] * 6 + [*KINDS, "poll"], k=rng.choice([1, 1, 2])):
         entry[kind] = rng.choice([content] * 9 + [{}, None, "text", [content]])
-    return rng.choice([entry] * 20 + [None, 5, "junk", []])
+    return rng.choice([entry] * 20 + [None, 5, "junk", [], json.dumps(entry)])
 
 
 def _responses(rng):

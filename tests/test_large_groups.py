@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casewire.operators import ordered as ordered_ops
 from casewire.operators.graph import connected_components, follow_chains
+from casewire.operators.series import daily_series
 from casewire.operators.similarity import nearest_strings
 from casewire.operators.spatial import cluster_within_radius, sum_within_radius
 from tests.support import frame, ordered, rows
@@ -46,6 +47,18 @@ def test_a_hot_group_is_cut_into_even_slices(spark, many_partitions):
     assert sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < 4000 / 5
 
 
+def test_packing_days_into_blocks_changes_no_figure(spark, many_partitions):
+    table = frame(spark, EVENTS, events(7, 900)).selectExpr(
+        "nullif(chat, 0) AS chat",
+        "date_from_unix_date(time - 30) AS report_date",
+        "if(state, id, NULL) AS some",
+        "if(id % 3 = 0, -id, NULL) AS other",
+    )
+    plain = table.groupBy("chat", "report_date").agg(F.max("some"), F.sum("other"))
+    packed = daily_series(table, ["chat"], {"some": F.max, "other": F.sum})
+    assert rows(packed) == [row for row in rows(plain) if row[2:] != (None, None)]
+
+
 def test_numbering(spark, many_partitions):
     records = events(1, 500)
     table = frame(spark, EVENTS, records)

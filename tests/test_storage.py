@@ -52,7 +52,7 @@ def test_files_of_an_unfinished_batch_are_ignored_and_written_over(spark, tmp_pa
     unmarked = frame(spark, PAIRS, [(9, "half")]).write
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(str(tmp_path / "0000000001-0000000001"))
-    assert rows(journal.read()) == [(1, "a")]
+    assert rows(journal.read()) == [(1, "a")] and journal.superseded() == []
     journal.append(frame(spark, PAIRS, [(2, "b")]))
     assert rows(journal.read()) == [(1, "a"), (2, "b")]
 
