@@ -3,8 +3,9 @@
 Cut a known string into `d + 1` segments: `d` edits leave one of them intact, near its old place
 (Li, Deng, Wang and Feng, "Pass-Join", 2011). So only strings that share a segment need comparing.
 Place names share long endings, though, and one segment can gather a third of them. Such a crowded
-bucket is not compared. Its common segment is cut out of every member and the same argument is
-applied to what remains, until every bucket is small on one side. No candidate is ever dropped.
+bucket is not compared. Its common segment is cut out of every member, as is any beginning or ending
+that its known strings share, and the same argument is applied to what remains until every bucket is
+small on one side. No candidate is ever dropped.
 """
 
 from functools import reduce
@@ -42,8 +43,10 @@ def nearest_strings(
         compared.append(settled.join(segments, "bucket").select("text", "candidate"))
         if not crowded:
             break
-        wanted = materialize(probes.join(large, "bucket", "left_semi")).distinct()
-        known = materialize(segments.join(large, "bucket", "left_semi"))
+        members = materialize(segments.join(large, "bucket", "left_semi"))
+        ends = materialize(_shared_ends(members, margin=max_distance))
+        known = materialize(_trimmed(members, ends))
+        wanted = materialize(_trimmed(probes, ends)).distinct()
 
     distance = F.levenshtein("text", "candidate.text", max_distance).cast("bigint")
     return (
@@ -60,6 +63,28 @@ def _sizes(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("bucket").agg(F.count("*").alias(name))
 
 
+def _shared_ends(known: DataFrame, margin: int) -> DataFrame:
+    """Per bucket, the length of the `head` and `tail` that all its rests share, less a margin.
+
+    The margin keeps every character that edits can have shifted towards an end.
+    """
+
+    def shared(text: Column) -> Column:
+        first, last = F.min(text), F.max(text)
+        lengths = F.sequence(F.lit(0), F.length(first))
+        agreeing = F.filter(lengths, lambda n: F.left(first, n) == F.left(last, n))
+        return F.greatest(F.array_max(agreeing) - margin, F.lit(0))
+
+    head, tail = shared(F.col("rest")), shared(F.reverse("rest"))
+    return known.groupBy("bucket").agg(head.alias("head"), tail.alias("tail"))
+
+
+def _trimmed(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Taking equally many characters off an end of two strings never moves them further apart."""
+    middle = F.expr("substring(rest, head + 1, greatest(length(rest) - head - tail, 0))")
+    return rows.join(ends, "bucket").withColumn("rest", middle).drop("head", "tail")
+
+
 def _segments(known: DataFrame, max_distance: int) -> DataFrame:
     """File each known string under every segment of its rest.
 

@@ -3,11 +3,13 @@
 import math
 import random
 from itertools import groupby, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from casewire.operators import ordered as ordered_ops
+from casewire.operators import similarity
 from casewire.operators.graph import connected_components, follow_chains
 from casewire.operators.series import daily_series
 from casewire.operators.similarity import nearest_strings
@@ -173,3 +175,30 @@ def test_nearest_strings_are_exact_however_far_buckets_are_split(
     assert rows(found) == sorted(
         (w, label, d) for w, (d, label) in best.items() if d <= max_distance
     )
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_long_shared_ends_are_cut_off_at_once_without_losing_a_match(spark, monkeypatch, seed):
+    rng = random.Random(seed)
+    head, tail = ("".join(rng.choices("abcdefgh", k=length)) for length in (12, 60))
+
+    def name():
+        return head + "".join(rng.choices("abcx", k=rng.randrange(1, 4))) + tail
+
+    def misspelt(text):
+        at = rng.choice([rng.randrange(len(text)), rng.randrange(9, 18)])
+        return text[:at] + rng.choice(["", "x"]) + text[at + rng.choice([0, 1, 1]) :]
+
+    wanted = {misspelt(misspelt(name())) for _ in range(60)}
+    known = [(name(), f"{rng.random():.6f}") for _ in range(30)]
+    best = {w: min((edit_distance(w, text), label) for text, label in known) for w in wanted}
+    passes = Mock(wraps=similarity._segments)
+    monkeypatch.setattr(similarity, "_segments", passes)
+    found = nearest_strings(
+        frame(spark, "text string", [(text,) for text in wanted]),
+        frame(spark, "text string, label string", known),
+        max_distance=2,
+        crowded_bucket=1,
+    )
+    assert rows(found) == sorted((w, label, d) for w, (d, label) in best.items() if d <= 2)
+    assert passes.call_count <= 7
