@@ -63,15 +63,16 @@ def _weekly_features(known: DataFrame, cutoff: date) -> DataFrame:
     days_left = F.datediff(F.lit(cutoff), "report_date") % 7
     weekly = timeline(AREA)
     level, recent = F.col("log_cases"), F.col("log_recent")
+    other_days = F.col("week.cases") - F.col("week.peak")
     return (
         clean_incidence(known)
         .where("new_cases IS NOT NULL")
-        .withColumn("is_recent", days_left < 3)
+        .withColumn("recent_cases", F.when(days_left < 3, F.col("new_cases")))
         .groupBy(*AREA, F.date_add("report_date", days_left).alias("report_date"))
-        .agg(
-            F.log1p(7 * F.avg("new_cases")).alias("log_cases"),
-            F.log1p(3 * F.avg(F.when(F.col("is_recent"), F.col("new_cases")))).alias("log_recent"),
-        )
+        .agg(_summary("new_cases").alias("week"), _summary("recent_cases").alias("recent"))
+        .withColumn("ceiling", 10 + F.greatest(3 * F.lag("week.peak").over(weekly), other_days))
+        .withColumns({"log_cases": _log_cases("week", 7), "log_recent": _log_cases("recent", 3)})
+        .drop("week", "recent", "ceiling")
         .withColumns(
             {
                 "week_trend": _limited(level - F.lag(level).over(weekly)),
@@ -88,6 +89,17 @@ def _weekly_features(known: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _summary(cases: str) -> Column:
+    return F.expr(f"struct(sum({cases}) AS cases, max({cases}) AS peak, count({cases}) AS days)")
+
+
+def _log_cases(summary: str, days: int) -> Column:
+    """The cases of so many days. What the peak day has above the `ceiling` counts as backlog."""
+    period = F.col(summary)
+    cases = period.cases - period.peak + F.least(period.peak, "ceiling")
+    return F.log1p(days * F.try_divide(cases, period.days))
+
+
 def _with_country_trends(weeks: DataFrame) -> DataFrame:
     """Add each trend's mean over the country, drawn towards 0 where it has few areas."""
     keys = ["country_region", "report_date"]

@@ -86,6 +86,14 @@ def test_forecast_ignores_the_future(spark, small):
     assert_same_table(seeing, blind.toArrow())
 
 
+def test_a_backlog_is_not_forecast_to_repeat(spark):
+    new_cases = [10] * 29
+    new_cases[24] = 5000
+    result = forecast.forecast_growth(totals(spark, town=running(new_cases)), START + timedelta(28))
+    [(last_week, predicted)] = rows(result, "last_week", "forecast")
+    assert last_week == 5060 and 70 <= predicted <= 140
+
+
 def test_recovery_estimates_beat_one_worldwide_share(spark, large, store):
     result = models.impute_recovered(spark, large, store=store).toPandas()
     [expected] = run_sql(
