@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
     with the smallest hash, and the shrunken graph is hashed afresh until no edge is left. The
     graph shrinks by a constant factor per pass whatever its shape, and a component is never held
-    in one place. It is named after one of its nodes.
+    in one place. It is named after one of its nodes. Every other pass takes the smallest node
+    itself, which collapses a star around its smallest node at once.
     """
     merges: list[DataFrame] = []
     edges, remaining = materialize_counting(_simple(edges))
@@ -78,8 +79,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of it and its neighbours has the smallest hash."""
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    """For each node, the smallest of it and its neighbours: by hash if `seed` is odd."""
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) if seed % 2 else F.col(end) for end in "ab")
     return (
         edges.select(
             F.explode(F.array("a", "b")).alias("node"),

@@ -2,7 +2,8 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -54,3 +55,10 @@ class TemporaryFolder(Folder):
     def discard(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """`file` (its path below `path`) and `bytes` of the non-empty files whose name matches."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    below_root = F.substr("path", F.lit(len(Folder(spark, path).uri.rstrip("/")) + 2))
+    return files.select(below_root.alias("file"), F.col("length").alias("bytes"))

@@ -1,4 +1,4 @@
-"""Writing a file with a name of one's own choosing from inside a task."""
+"""Reading and writing single files, by name, from inside a task."""
 
 import posixpath
 from collections.abc import Iterator
@@ -19,6 +19,10 @@ class TaskFolder:
         else:
             self._system, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A file for reading at any position."""
+        return self._system.open_input_file(posixpath.join(self._root, name))
+
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write under a hidden name and publish on success, so a lost task leaves no half file."""
