@@ -52,6 +52,7 @@ def write_token_files(
     folder = Folder(docs.sparkSession, path)
     if folder.child_names():
         raise FileExistsError(f"{folder.uri} is not empty")
+    folder.create()
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ _TOKENS_PER_SLICE = 1 << 19
 
 
 def toxicity(text: Column, lexicon: Lexicon = ENGLISH) -> Column:
-    """A struct of the `score` from 0 to 1 and `n_clauses` matched; both 0 for null or empty text."""
+    """A struct of the `score` from 0 to 1 and `n_clauses` matched; 0 for a null or empty text."""
     scorer = _ClauseScorer(lexicon)
 
     @F.arrow_udf("struct<score: double, n_clauses: bigint>")
@@ -39,7 +39,7 @@ def toxicity(text: Column, lexicon: Lexicon = ENGLISH) -> Column:
 def score_toxicity(
     docs: DataFrame, lexicon: Lexicon = ENGLISH, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Add `score`, `predicted` (1 from `threshold` upwards, else 0) and `n_clauses` to every row."""
+    """Add `score`, `predicted` (1 from `threshold` upwards, else 0) and `n_clauses` to each row."""
     result = toxicity(F.col("text"), lexicon)
     predicted = (result.score >= threshold).cast("int")
     return docs.withColumns(
