@@ -1,7 +1,8 @@
 """Segmenting words into SentencePiece ids with joins, grouping and higher-order functions.
 
 Every substring up to the longest piece is joined to the piece table. The matches of a word are the
-edges of its lattice, and a Viterbi fold finds the best path through them.
+edges of its lattice, and a Viterbi fold finds the best path through them. Single characters are
+always edges, so they are left implicit.
 
 For a unigram model the best path has the highest sum of scores. A BPE model's scores are only the
 order of its merges, and their sum would give other ids than the model was trained with. There the
@@ -9,6 +10,8 @@ fold instead forbids two pieces to meet if BPE would have merged across their se
 has no such seam (Berglund and van der Merwe, 2023), and it is the one that BPE finds.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,108 +20,153 @@ from casewire.llm.corpus import let
 from casewire.llm.piece_model import PieceModel
 from casewire.workspace.scratch import materialize
 
+# While edges are grouped, each is one number that holds its stop, start and id in fields this wide.
+_FIELD_BITS = 21
+
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """`word` and its `ids`, for distinct, normalized, non-empty words.
+def segment_words(words: DataFrame, model: PieceModel, longest_word: int = 256) -> DataFrame:
+    """`word` and its `ids`, for the distinct, normalized words of 1 to `longest_word` characters.
 
-    The work for a word grows with the square of its length. If `words` is partitioned by `word`,
-    nothing is shuffled. The piece table is broadcast; the model fixes its size.
+    A fold copies its state at every step, so its cost grows with the square of a word's length.
+    If `words` is partitioned by `word`, nothing is shuffled. The piece table goes to every task;
+    the model fixes its size.
     """
     pieces = materialize(words.sparkSession.createDataFrame(model.piece_table()))
+    best_arrivals = _allowed_arrivals if model.is_bpe else _likeliest_arrivals
+
+    def best_path(edges: Column) -> Column:
+        return let(best_arrivals(edges), lambda last: _walk_back(last, edges, F.col("word"), model))
+
+    edges = F.transform("edges", lambda packed, place: _unpack(packed, place, F.col("pieces")))
+    by_id = pieces.agg(F.sort_array(F.collect_list(F.struct("id", "gain", "seams")))).scalar()
+    # A subquery may not be written inside a lambda, but Spark moves it there when it is used once.
+    lattices = _lattices(words, pieces, model.longest, longest_word).withColumn("pieces", by_id)
+    return lattices.select("word", let(edges, best_path).alias("ids"))
+
+
+def _lattices(words: DataFrame, pieces: DataFrame, longest: int, longest_word: int) -> DataFrame:
+    """Each `word` with its packed `edges` of two or more characters, by stop and longest first."""
     length, start, size = F.length("word"), F.col("start"), F.col("size")
-    sizes = F.sequence(F.lit(1), F.least(length - start, F.lit(model.longest)))
-    edge = F.struct(
-        start,
-        (start + size).alias("stop"),
-        F.coalesce("id", F.lit(model.unknown_id)).alias("id"),
-        F.coalesce("score", F.lit(model.unknown_score)).alias("score"),
-        "seams",
-    )
-    lattices = (
-        words.select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("start"))
+    starts = F.when(length.between(1, longest_word), F.sequence(F.lit(0), length - 1))
+    sizes = F.sequence(F.lit(1), F.least(length - start, F.lit(longest)))
+    span = F.shiftleft((start + size).cast("bigint"), _FIELD_BITS) + start
+    edge = F.shiftleft(span, _FIELD_BITS) + F.col("id")
+    return (
+        words.select("word", F.explode(starts).alias("start"))
         .withColumn("size", F.explode(sizes))
         .withColumn("piece", F.substring("word", start + 1, size))
-        .join(F.broadcast(pieces), "piece", "left")
-        # A character that is no piece still needs an edge.
-        .where(F.col("id").isNotNull() | (size == 1))
+        .join(F.broadcast(pieces.where("length(piece) > 1")), "piece", "left")
+        # The row of its first character keeps a word that has no edge.
+        .where("id IS NOT NULL OR start + size = 1")
+        .select("word", edge.alias("edge"))
         .groupBy("word")
-        .agg(F.collect_list(edge).alias("edges"))
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    best = _best_arrivals(F.col("edges"), length, model)
-    ids = let(best, lambda arrivals: _walk_back(arrivals, F.col("word"), model))
-    return lattices.select("word", ids.alias("ids"))
 
 
-def _best_arrivals(edges: Column, length: Column, model: PieceModel) -> Column:
-    """For each position from 0, the `total` score of the best path to it and its last `edge`."""
+def _unpack(packed: Column, place: Column, pieces: Column) -> Column:
+    mask = 2**_FIELD_BITS - 1
+    return F.struct(
+        F.shiftright(packed, 2 * _FIELD_BITS).cast("int").alias("stop"),
+        F.shiftright(packed, _FIELD_BITS).bitwiseAND(mask).cast("int").alias("start"),
+        pieces[packed.bitwiseAND(mask)].alias("piece"),
+        place.alias("place"),
+    )
+
 
-    def arrival(total: Column, edge: Column) -> Column:
-        # Of equal totals the longest edge wins.
-        size = edge.stop - edge.start
-        return F.struct(total.alias("total"), size.alias("size"), edge.alias("edge"))
+def _likeliest_arrivals(edges: Column) -> Column:
+    """For each character, the place of the edge with which the best path up to it ends.
+
+    Null stands for the character on its own. An edge counts with its `gain` over single characters,
+    so the best total up to a position is the largest so far. Of equal totals the longest edge wins.
+    """
 
-    def fold(merges: Column) -> Column:
-        def extend(best: Column, position: Column) -> Column:
-            def may_follow(edge: Column) -> Column:
-                crossed = F.exists(merges, lambda m: _crosses(m, best[edge.start].edge, edge))
-                # One edge always fits, so a lone character needs no test: it wins only by default.
-                return (edge.start == 0) | (edge.start == position - 1) | ~crossed
+    def state(totals: Column, last: Column) -> Column:
+        return F.struct(totals.alias("totals"), last.alias("last"))
 
-            arriving = F.filter(edges, lambda edge: edge.stop == position)
-            if model.is_bpe:
-                arriving = F.filter(arriving, may_follow)
-            offers = F.transform(arriving, lambda e: arrival(best[e.start].total + e.score, e))
-            return F.concat(best, F.array(F.array_max(offers)))
+    def relax(best: Column, edge: Column) -> Column:
+        def up_to(position: Column) -> Column:
+            return F.coalesce(F.array_max(F.slice(best.totals, 1, position)), F.lit(0.0))
 
-        origin = F.array(arrival(F.lit(0.0), edges[0]))
-        return F.aggregate(F.sequence(F.lit(1), length), origin, extend)
+        def ending_in(values: Column, value: Column) -> Column:
+            return F.array_insert(F.slice(values, 1, edge.stop - 1), edge.stop, value)
 
-    return let(F.filter(edges, lambda edge: edge.stop - edge.start > 1), fold)
+        total, rival = up_to(edge.start) + edge.piece.gain, up_to(edge.stop)
+        wins = F.when(F.size(best.last) == edge.stop, total > rival).otherwise(total >= rival)
+        improved = state(ending_in(best.totals, total), ending_in(best.last, edge.place))
+        return F.when(wins, improved).otherwise(best)
+
+    nothing = state(F.array().cast("array<double>"), F.array().cast("array<int>"))
+    return F.aggregate(edges, nothing, relax).last
+
+
+def _allowed_arrivals(edges: Column) -> Column:
+    """`_likeliest_arrivals` for BPE, where the best path is the one without a forbidden seam."""
+
+    def fold(stops: Column) -> Column:
+        def relax(last: Column, edge: Column) -> Column:
+            first = F.greatest(F.array_position(stops, edge.start + 1).cast("int"), F.lit(1))
+            ending_inside = F.slice(edges, first, edge.place - first + 1)
+            left = F.get(edges, F.get(last, edge.start - 1))
+            forbidden = F.exists(ending_inside, lambda merge: _crosses(merge, left, edge))
+            passed_over = (F.size(last) == edge.stop) | ((edge.start > 0) & forbidden)
+            return F.when(passed_over, last).otherwise(F.array_insert(last, edge.stop, edge.place))
+
+        return F.aggregate(edges, F.array().cast("array<int>"), relax)
+
+    return let(edges.stop, fold)
 
 
 def _crosses(merge: Column, left: Column, right: Column) -> Column:
     """Whether BPE would form `merge` from a tail of `left` and a head of `right`.
 
     It does if the two parts exist at the same time, and the merge outranks some step that each side
-    takes meanwhile. Equal ranks are merged from the left.
+    takes meanwhile. Equal ranks are merged from the left. A null `left` is a single character.
     """
 
     def figure(edge: Column, part_length: Column, place: int) -> Column:
-        known = F.coalesce(edge.seams, F.lit(piece_model.CHARACTER_SEAMS))
-        return known[4 * (part_length - 1) + place]
+        return edge.piece.seams[4 * part_length + (place - 4)]
 
-    seam, rank = right.start, F.element_at(merge.seams, -1)
+    seam, rank = right.start, F.element_at(merge.piece.seams, -1)
     tail, head = seam - merge.start, merge.stop - seam
     tail_formed = figure(left, tail, piece_model.TAIL_FORMED)
     tail_lasts = figure(left, tail, piece_model.TAIL_LASTS)
     head_formed = figure(right, head, piece_model.HEAD_FORMED)
     head_lasts = figure(right, head, piece_model.HEAD_LASTS)
-    spans = (merge.start < seam) & (merge.stop > seam)
-    inside = (merge.stop <= right.stop) & (merge.start >= left.start)
-    outranks = (rank < tail_lasts) & (rank <= head_lasts)
-    coexist = (tail_formed <= F.greatest(head_formed, head_lasts)) & (
-        head_formed < F.greatest(tail_formed, tail_lasts)
+    tail_in_time = tail_formed <= F.greatest(head_formed, head_lasts)
+    head_in_time = head_formed < F.greatest(tail_formed, tail_lasts)
+    tail_is_free = (
+        F.when(left.isNull(), tail == 1)
+        .when(merge.start >= left.start, (rank < tail_lasts) & tail_in_time & head_in_time)
+        .otherwise(False)
     )
-    return F.when(spans & inside, outranks & coexist).otherwise(False)
+    spans = (merge.start < seam) & (merge.stop > seam)
+    return F.when(spans, (rank <= head_lasts) & tail_is_free).otherwise(False)
+
+
+def _walk_back(last: Column, edges: Column, word: Column, model: PieceModel) -> Column:
+    """The ids on the best path to the end of the word."""
 
+    def arrival(position: Column) -> Column:
+        return F.get(edges, F.get(last, position - 1))
 
-def _walk_back(best: Column, word: Column, model: PieceModel) -> Column:
-    """The ids on the best path to the end of the word, with unknown characters as their bytes."""
+    def step(stops: Column, position: Column) -> Column:
+        before = F.coalesce(arrival(position).start, position - 1)
+        return F.when(position == stops[0], F.array_insert(stops, 1, before)).otherwise(stops)
 
-    def ids_of(edge: Column) -> Column:
-        if model.first_byte_id is None:
-            return F.array(edge.id)
-        pairs = F.regexp_extract_all(F.hex(F.substring(word, edge.stop, 1)), F.lit(".."), 0)
-        as_bytes = F.transform(pairs, lambda p: F.conv(p, 16, 10).cast("int") + model.first_byte_id)
-        return F.when(edge.id == model.unknown_id, as_bytes).otherwise(F.array(edge.id))
+    def ids_up_to(stop: Column) -> Column:
+        piece_id, alone = arrival(stop).piece.id, _character_ids(F.substring(word, stop, 1), model)
+        return F.when(piece_id.isNotNull(), F.array(piece_id)).otherwise(alone)
 
-    def trail(position: Column, ids: Column) -> Column:
-        return F.struct(position.alias("position"), ids.alias("ids"))
+    stops = F.aggregate(F.sequence(F.length(word), F.lit(1)), F.array(F.length(word)), step)
+    return F.flatten(F.transform(F.array_remove(stops, 0), ids_up_to))
 
-    def step(walked: Column, position: Column) -> Column:
-        edge = best[position].edge
-        longer = trail(edge.start, F.concat(ids_of(edge), walked.ids))
-        return F.when(position == walked.position, longer).otherwise(walked)
 
-    end = trail(F.length(word), F.array().cast("array<int>"))
-    return F.aggregate(F.sequence(F.length(word), F.lit(1)), end, step).ids
+def _character_ids(character: Column, model: PieceModel) -> Column:
+    """A character's own id, or else those of its bytes, or else the id of the unknown."""
+    own = F.from_json(F.lit(json.dumps(model.character_ids())), "map<string, int>")[character]
+    substitute = F.lit([model.unknown_id])
+    if (first := model.first_byte_id) is not None:
+        pairs = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+        substitute = F.transform(pairs, lambda pair: first + F.conv(pair, 16, 10).cast("int"))
+    return F.when(own.isNotNull(), F.array(own)).otherwise(substitute)

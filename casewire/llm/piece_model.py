@@ -12,8 +12,10 @@ SPACE = "▁"
 NEVER = 2**31 - 1
 # The places of a part's figures among the four that `seams` holds for each length.
 HEAD_FORMED, HEAD_LASTS, TAIL_FORMED, TAIL_LASTS = range(4)
-CHARACTER_SEAMS = [-1, NEVER, -1, NEVER]
 
+_PIECE_TABLE = pa.schema(
+    {"id": pa.int32(), "gain": pa.float64(), "seams": pa.list_(pa.int32()), "piece": pa.string()}
+)
 _Kind = ModelProto.SentencePiece
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
@@ -36,27 +38,33 @@ class PieceModel:
         self._ids = {entry.piece: at for at, entry in numbered if entry.type == _Kind.NORMAL}
         self._scores = {piece: proto.pieces[at].score for piece, at in self._ids.items()}
         self.longest = max(map(len, self._ids))
-        self.unknown_score = 0.0 if self.is_bpe else min(self._scores.values()) - _UNKNOWN_PENALTY
         # The pieces of the 256 bytes lie in a row, if the model falls back on bytes at all.
         self.first_byte_id = next((at for at, entry in numbered if entry.type == _Kind.BYTE), None)
 
     def piece_table(self) -> pa.Table:
-        """`piece`, `id`, `score` and, for BPE, `seams` of every piece that encoding can give."""
-        if self.is_bpe:
-            order = {score: at for at, score in enumerate(sorted({*self._scores.values()})[::-1])}
-            ranks = {piece: order[score] for piece, score in self._scores.items()}
-            rows = [(p, 0.0, history) for p in self._ids if (history := seams(p, ranks))]
-        else:
-            rows = [(piece, score, None) for piece, score in self._scores.items()]
-        pieces, scores, histories = zip(*rows)
-        return pa.table(
-            {
-                "piece": pa.array(pieces),
-                "id": pa.array([self._ids[piece] for piece in pieces], pa.int32()),
-                "score": pa.array(scores),
-                "seams": pa.array(histories, pa.list_(pa.int32())),
-            }
-        )
+        """Every `id` with its `seams`, and its `piece` if encoding can arrive at that.
+
+        `gain` is by how much the piece's score exceeds the sum of those of its characters.
+        """
+        order = {score: at for at, score in enumerate(sorted({*self._scores.values()})[::-1])}
+        ranks = {piece: order[score] for piece, score in self._scores.items()}
+        unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+
+        def row(number: int, piece: str) -> dict:
+            if self._ids.get(piece) != number:
+                return {"id": number}
+            if self.is_bpe:
+                history = seams(piece, ranks)
+                return {"id": number, "piece": history and piece, "seams": history}
+            apart = sum(self._scores.get(character, unknown_score) for character in piece)
+            return {"id": number, "piece": piece, "gain": self._scores[piece] - apart}
+
+        rows = [row(number, entry.piece) for number, entry in enumerate(self._proto.pieces)]
+        return pa.Table.from_pylist(rows, _PIECE_TABLE)
+
+    def character_ids(self) -> dict[str, int]:
+        """The pieces of one character."""
+        return {piece: number for piece, number in self._ids.items() if len(piece) == 1}
 
     def word_borders(self) -> np.ndarray:
         """For each two bytes, whether a character starts between them and no piece spans them."""
