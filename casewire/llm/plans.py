@@ -15,7 +15,7 @@ from casewire.llm.packing import pack_documents
 from casewire.llm.piece_model import PieceModel
 from casewire.llm.pii import pseudonymize
 from casewire.llm.quality import judge_quality
-from casewire.llm.sentence_pieces import decode_pieces, encode_pieces
+from casewire.llm.sentence_pieces import encode_pieces
 from casewire.llm.sharding import SlotMaps, shard_manifest
 from casewire.llm.simhash import near_duplicate_groups
 from casewire.llm.token_store import write_token_store
@@ -101,8 +101,9 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel(tokenizer_file("piece_bpe_32k.model"))
     digest = F.sha2(whole_text(), 256).alias("text_sha256")
-    encoded = encode_pieces(read_documents(spark, data_dir).select("doc_id", "text", digest), model)
-    restored = F.sha2(decode_pieces(F.col("ids"), model), 256) == F.col("text_sha256")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", digest)
+    encoded = encode_pieces(docs, model, decoded_as="decoded")
+    restored = F.sha2("decoded", 256) == F.col("text_sha256")
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "ids", n_tokens, restored.alias("round_trip"))
 

@@ -8,7 +8,9 @@ under a few hot words. Documents are therefore taken in *blocks*. A block is set
 space as numbers into its own list of words, and only those lists go through the join.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from uuid import uuid4
 
 import numpy as np
@@ -31,28 +33,35 @@ from casewire.llm.arrays import (
 )
 from casewire.llm.corpus import whole_text
 from casewire.llm.lattice import segment_words
-from casewire.llm.piece_model import PieceModel
+from casewire.llm.piece_model import SPACE, PieceModel
 from casewire.workspace.scratch import materialize, scratch_folder
 from casewire.workspace.task_files import TaskFolder
 
-_SLICE_BYTES = 2 << 20
-_WORDS_PER_SLICE = 1 << 19
-_WORDS_PER_TASK = 150_000
+_IDS = StructField("ids", ArrayType(IntegerType()))
+_SLICE_BYTES = 1 << 20
+_IDS_PER_SLICE = 1 << 19
+_WORDS_PER_TASK = 100_000
 
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, block_bytes: int = 32 << 20, longest_word: int = 256
+    docs: DataFrame,
+    model: PieceModel,
+    decoded_as: str | None = None,
+    block_bytes: int = 32 << 20,
+    longest_word: int = 256,
 ) -> DataFrame:
     """Replace `text` by its `ids`, which are those of the `sentencepiece` library.
 
-    Null and empty texts have no ids. The lattice of a word costs the square of its length, so the
-    rare one above `longest_word` characters is handed to the library. Neither that nor
-    `block_bytes` affects the result. Under a unigram model, paths whose scores differ only by
-    rounding may be decided differently from the library.
+    Null and empty texts have no ids. `decoded_as` names a further column for `decode_pieces` of the
+    ids, which costs little here, as they need not cross into Python a second time.
+
+    The lattice of a word costs the square of its length, so the rare one above `longest_word`
+    characters is handed to the library. Neither that nor `block_bytes` affects the result. Under a
+    unigram model, paths whose scores differ only by rounding may be decided differently.
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "blocks")
-    texts = docs.drop("ids").withColumn("text", whole_text())
+    texts = docs.withColumn("text", whole_text()).drop("ids", *{decoded_as} - {None, "text"})
     word_lists = materialize(_set_blocks_aside(texts, model, folder, block_bytes))
     n_uses = word_lists.agg(F.sum(F.size("words"))).first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, n_uses // _WORDS_PER_TASK)
@@ -61,13 +70,11 @@ def encode_pieces(
     uses = uses.where(F.col("word").isNotNull()).repartition(n_tasks, "word")
     # Taking each word's first use, in place of `distinct`, lets both sides share one shuffle.
     nth_use = F.row_number().over(Window.partitionBy("word").orderBy("block", "number"))
-    is_due = (nth_use == 1) & (F.length("word") <= longest_word)
-    segmented = segment_words(uses.withColumn("is_due", is_due).where("is_due"), model)
+    segmented = segment_words(uses.withColumn("nth", nth_use).where("nth = 1"), model, longest_word)
     resolved = uses.join(segmented.hint("shuffle_hash"), "word", "left").withColumn(
         "word", F.when(F.col("ids").isNull(), F.col("word"))
     )
-    schema = StructType([*texts.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
-    return _spell_out_blocks(resolved, model, folder, schema)
+    return _spell_out_blocks(resolved, model, folder, texts.drop("text").schema, decoded_as)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -76,16 +83,19 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     Decoding restores the normalized text, in which the model's space mark `▁` has become a space.
     Control ids give nothing, and bytes that form no character give U+FFFD.
     """
-    surfaces, opens_with_space = model.surfaces(), model.opens_with_space()
+    return _as_text(F.arrow_udf(_decoder(model), "binary")(ids))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    surfaces = model.surfaces()
     has_surface = np.array([bool(surface) for surface in surfaces])
     # The second half spells a piece that stands at the start of a text.
-    openings = (s[1:] if spaced else s for s, spaced in zip(surfaces, opens_with_space))
+    openings = (s[1:] if spaced else s for s, spaced in zip(surfaces, model.opens_with_space()))
     spellings = pa.array([*surfaces, *openings], pa.large_binary())
 
-    @F.arrow_udf("binary")
-    def spell(lists: pa.Array) -> pa.Array:
+    def decode(lists: pa.Array) -> pa.Array:
         texts = [pa.array([], pa.binary())]
-        for rows in bounded_slices(lists, _WORDS_PER_SLICE):
+        for rows in bounded_slices(lists, _IDS_PER_SLICE):
             flat, offsets = flat_lists(lists[rows])
             numbers = flat.to_numpy().astype(np.int64)
             visible = np.append(np.flatnonzero(has_surface[numbers]), len(numbers))
@@ -95,7 +105,11 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
             texts.append(binary_array(data, piece_offsets[offsets]))
         return pa.concat_arrays(texts)
 
-    return F.make_valid_utf8(spell(ids).cast("string"))
+    return decode
+
+
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))
 
 
 def _set_blocks_aside(texts: DataFrame, model: PieceModel, folder: str, size: int) -> DataFrame:
@@ -109,85 +123,100 @@ def _set_blocks_aside(texts: DataFrame, model: PieceModel, folder: str, size: in
     def starts_word(data: np.ndarray) -> np.ndarray:
         return borders[np.roll(data, 1).astype(np.uint16) << 8 | data]
 
-    def set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def store(block: Iterable[pa.RecordBatch], name: int) -> pa.Array:
         normalize = SentencePieceProcessor(model_proto=shared.value).normalize
+        others, words, offsets = [], [], []
+        for rows in block:
+            normalized = pa.array(normalize(rows["text"].to_pylist()), pa.string())
+            found, first_words = cut_words(normalized, starts_word)
+            others.append(pa.concat_batches([rows.drop_columns("text")]))
+            words.append(found.dictionary_encode())
+            offsets.append(first_words)
+        vocabulary, numbers = _number_by_frequency(words)
+        table = pa.Table.from_batches(
+            pa.record_batch([*rows.columns, lists], [*rows.column_names, "ids"])
+            for rows, lists in zip(others, map(list_array, numbers, offsets))
+        )
+        with TaskFolder(folder).create(f"{name}.parquet") as out:
+            # Stored byte by byte, the mostly small numbers shrink to about twelve bits.
+            planes = {"ids.list.element": "BYTE_STREAM_SPLIT"}
+            parquet.write_table(
+                table, out, compression="zstd", use_dictionary=False, column_encoding=planes
+            )
+        return vocabulary
+
+    def set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, size):
-            words, counts = [], []
-            for rows in block:
-                normalized = pa.array(normalize(rows["text"].to_pylist()), pa.string())
-                found, offsets = cut_words(normalized, starts_word)
-                words.append(found)
-                counts.append(np.diff(offsets))
-            vocabulary, numbers = _number_by_frequency(pa.chunked_array(words))
-            numbered = list_array(numbers, offsets_of(np.concatenate(counts)))
-            table = pa.Table.from_batches(block).drop_columns("text").append_column("ids", numbered)
             name = uuid4().int % 2**62
-            with TaskFolder(folder).create(f"{name}.parquet") as out:
-                # Stored byte by byte, the mostly small numbers shrink to about twelve bits.
-                planes = {"ids.list.element": "BYTE_STREAM_SPLIT"}
-                parquet.write_table(
-                    table, out, compression="zstd", use_dictionary=False, column_encoding=planes
-                )
-            listed = list_array(vocabulary, [0, len(vocabulary)])
-            yield pa.record_batch({"block": [name], "words": listed})
+            words = store(block, name)
+            yield pa.record_batch({"block": [name], "words": list_array(words, [0, len(words)])})
 
     return texts.mapInArrow(set_aside, "block bigint, words array<string>")
 
 
 def _spell_out_blocks(
-    resolved: DataFrame, model: PieceModel, folder: str, schema: StructType
+    resolved: DataFrame, model: PieceModel, folder: str, others: StructType, decoded_as: str | None
 ) -> DataFrame:
     """Read each block back and replace its word numbers by the ids of the words."""
     shared = resolved.sparkSession.sparkContext.broadcast(model.without_normalizer())
     unknown_id, has_bytes = model.unknown_id, model.first_byte_id is not None
+    decode = _decoder(model) if decoded_as else None
+
+    def spellings_of(words: pa.Table) -> pa.ListArray:
+        short, long = (words.filter(test(words["ids"])) for test in (pc.is_valid, pc.is_null))
+        library = SentencePieceProcessor(model_proto=shared.value)
+        long_ids = pa.array(map(library.encode, long["word"].to_pylist()), words["ids"].type)
+        numbers = np.concatenate([short["number"].to_numpy(), long["number"].to_numpy()])
+        return pa.concat_arrays([*short["ids"].chunks, long_ids]).take(np.argsort(numbers))
 
     def spell_out(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pa.Table.from_batches(parts)
-        long_words = words.filter(pc.is_null(words["ids"]))
-        if len(long_words):
-            library = SentencePieceProcessor(model_proto=shared.value)
-            ids = library.encode(long_words["word"].to_pylist(), num_threads=1)
-            long_ids = pa.array(ids, words["ids"].type)
-            at = words.schema.get_field_index("ids")
-            long_words = long_words.set_column(at, words.field("ids"), long_ids)
-            words = pa.concat_tables([words.filter(pc.is_valid(words["ids"])), long_words])
-        spellings = words.sort_by("number")["ids"].combine_chunks()
-
+        spellings = spellings_of(words)
         with TaskFolder(folder).open(f"{words['block'][0]}.parquet") as stored:
-            for batch in parquet.ParquetFile(stored).iter_batches(1024, use_threads=False):
+            for batch in parquet.ParquetFile(stored).iter_batches(512, use_threads=False):
                 numbers, first_words = flat_lists(batch["ids"])
                 ids, first_ids = flat_lists(spellings.take(numbers))
                 lists = list_array(ids, first_ids[first_words])
                 lists = lists if has_bytes else _merge_runs(lists, unknown_id)
-                yield batch.drop_columns("ids").append_column("ids", lists)
+                batch = batch.set_column(batch.num_columns - 1, "ids", lists)
+                yield batch.append_column(decoded_as, decode(lists)) if decoded_as else batch
+
+    blocks, schema = resolved.groupBy("block"), StructType([*others, _IDS])
+    if not decoded_as:
+        return blocks.applyInArrow(spell_out, schema)
+    spelled = blocks.applyInArrow(spell_out, schema.add(decoded_as, "binary"))
+    return spelled.withColumn(decoded_as, _as_text(F.col(decoded_as)))
+
 
-    return resolved.groupBy("block").applyInArrow(spell_out, schema)
+def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Small runs of rows, grouped into blocks of about `size` bytes without holding any."""
 
+    def placed() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in batches:
+            for rows in bounded_slices(batch["text"], min(size, _SLICE_BYTES)):
+                yield passed // size, batch[rows]
+                passed += batch[rows].nbytes
 
-def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
-    block, held = [], 0
-    for batch in batches:
-        for rows in bounded_slices(batch["text"], min(size, _SLICE_BYTES)):
-            block.append(batch[rows])
-            held += block[-1].nbytes
-            if held >= size:
-                yield block
-                block, held = [], 0
-    if block:
-        yield block
+    return ((rows for _, rows in block) for _, block in groupby(placed(), itemgetter(0)))
 
 
-def _number_by_frequency(words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words, most frequent first, and each word's place among them.
+def _number_by_frequency(runs: list[pa.DictionaryArray]) -> tuple[pa.Array, Iterator[np.ndarray]]:
+    """The distinct words of some runs, most frequent first, and each run as places among them.
 
     The list always holds the space mark, so that a block of empty texts also survives the join.
     """
-    coded = pa.chunked_array([pa.array(["▁"]), *words.chunks]).dictionary_encode()
-    vocabulary = coded.chunks[-1].dictionary
-    chunks = [chunk.indices.to_numpy() for chunk in coded.chunks]
-    order = np.argsort(-sum(np.bincount(chunk, minlength=len(vocabulary)) for chunk in chunks))
-    places = np.argsort(order).astype(np.int32)
-    return vocabulary.take(order), np.concatenate([places[chunk] for chunk in chunks])[1:]
+    united = pa.chunked_array([*(run.dictionary for run in runs), [SPACE]]).combine_chunks()
+    coded = united.dictionary_encode()
+    uses = [np.bincount(run.indices.to_numpy(), minlength=len(run.dictionary)) for run in runs]
+    counts = np.bincount(coded.indices.to_numpy(), np.concatenate([*uses, [0]]))
+    # Equally frequent words go in alphabetical order, in which they compress well.
+    listed = pa.table({"rarity": -counts, "word": coded.dictionary})
+    order = pc.sort_indices(listed, [("rarity", "ascending"), ("word", "ascending")]).to_numpy()
+    places = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
+    firsts = offsets_of([len(run.dictionary) for run in runs])
+    numbers = (places[first:][run.indices.to_numpy()] for first, run in zip(firsts, runs))
+    return coded.dictionary.take(order), numbers
 
 
 def _merge_runs(lists: pa.ListArray, repeated_id: int) -> pa.ListArray:
