@@ -13,10 +13,13 @@ def salted_join(
 ) -> DataFrame:
     """`rows.join(lookup, key, how)` for an inner or any left join, whatever the session's settings.
 
-    The rows of a hot key are hashed into lanes of an ordinary size, and its lookup rows are
-    repeated for each lane. Finding those keys reads the `key` column of `rows` again, so `rows`
-    should be stored. Null counts as a key, which matches nothing.
+    A lookup within the session's broadcast threshold is broadcast; store it, so that its size is
+    known. Otherwise the rows of a hot key are hashed into lanes of an ordinary size, and its lookup
+    rows are repeated for each lane. Finding those keys reads the `key` column of `rows` again.
+    Null counts as a key, which matches nothing.
     """
+    if _fits_broadcast(lookup):
+        return rows.join(lookup, key, how)
     lane_rows = max(rows.count() // _PARTS + 1, min_lane_rows)
     counts = rows.groupBy(key).agg(F.ceil(F.count("*") / lane_rows).alias(_LANES))
     hot_keys = counts.where(F.col(_LANES) > 1).toDF("_hot_key", _LANES).toArrow()
@@ -28,8 +31,14 @@ def salted_join(
         marked = side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return marked.fillna({_LANES: 1}).drop("_hot_key")
 
-    own_lane = F.pmod(F.xxhash64(*rows.columns), F.col(_LANES))
+    own_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col(_LANES))
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(_LANES) - 1))
     salted = with_lanes(rows).withColumn(_SALT, own_lane).drop(_LANES)
     repeated = with_lanes(lookup).withColumn(_SALT, every_lane).drop(_LANES)
     return salted.join(repeated, [key, _SALT], how).drop(_SALT)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate lets it broadcast these rows."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

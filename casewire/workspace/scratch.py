@@ -38,7 +38,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` now, once, and continue from the stored copy.
 
     Besides cutting the lineage, this makes the other side's hot keys harmless in a join. Spark sees
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     is not, Spark splits the hot partitions, which it cannot do next to an unstored aggregate.
     """
     path = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
