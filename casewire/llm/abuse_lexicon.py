@@ -24,16 +24,19 @@ class Entry(NamedTuple):
 
 Lexicon = dict[str, Entry]
 
+_MILD_INSULT = Entry(Symbol.INSULT, 0.2)
+_SLIGHT = Entry(Symbol.SLIGHT, 0.2)
+
 # English cue words and punctuation by class. Slights are everyday words unless aimed at somebody.
 _BUILT_IN = {
     Entry(Symbol.INSULT, 0.5): """asshole* bastard bastards bitch bitches cretin* dickhead* dimwit*
         dumbass* halfwit* idiot idiots imbecile* jackass* loser losers lowlife* moron morons
         motherfuck* nitwit* scum scumbag* shithead* slut sluts wanker* whore whores""",
-    Entry(Symbol.INSULT, 0.2): """brainless despicable disgusting dumb fuck idiotic moronic pathetic
+    _MILD_INSULT: """brainless despicable disgusting dumb fuck idiotic moronic pathetic
         repulsive stupid vile worthless""",
-    Entry(Symbol.SLIGHT, 0.2): """clown clowns cockroach* coward cowards creep disgrace filth fool
-        fools freak freaks garbage ignorant jerk liar liars parasite parasites pig pigs rat rats
-        shit trash ugly useless vermin""",
+    _SLIGHT: """clown clowns cockroach* coward cowards creep disgrace filth fool fools freak freaks
+        garbage ignorant jerk liar liars parasite parasites pig pigs rat rats shit trash ugly
+        useless vermin""",
     Entry(Symbol.VIOLENCE, 0.6): """behead choke die exterminate hang hurt kill lynch murder punch
         rape shoot slaughter stab strangle torture""",
     Entry(Symbol.INTENT): """deserve deserves go going gonna hope i'll let's must shall should wanna
@@ -85,8 +88,8 @@ def learn_lexicon(
     exceeds the number of terms tested. Each toxic text then votes for its three surest candidates,
     which keeps the incidental words of a much-copied text out. Those with two votes become insults.
     A slight or insult of `base` is already under suspicion: it is tested only among its kind, and
-    needs no votes. An insult of `base` that proves mostly harmless, perhaps being a word of another
-    language, becomes a slight. Other cue words never change.
+    needs no votes. A word that passes for an insult but is often harmless, because it shares
+    a stem or belongs to another language, is toned down. Other cue words never change.
 
     At most `max_examples` labels are used, chosen by a hash of `doc_id`, and at most `max_terms`
     candidates. Both are broadcast, so no text is shuffled. Null labels are ignored; without both
@@ -119,26 +122,35 @@ def learn_lexicon(
     )
 
     lexicon = dict(base)
-    mostly_harmless = F.col("all") - 2 * F.col("toxic") >= _MIN_VOTES
-    for row in word_counts.where(F.col("word").isin(suspects) & mostly_harmless).collect():
-        if base[row.word].symbol is Symbol.INSULT:
-            lexicon[row.word] = base[row.word]._replace(symbol=Symbol.SLIGHT)
     chosen = _elected(uses.where("toxic"), candidates).unionByName(candidates.where(is_suspect))
     for term, share in chosen.collect():
         if term not in base or term in suspects:
             lexicon[term] = Entry(Symbol.INSULT, min(-math.log1p(-share), _MAX_STRENGTH))
-    return lexicon
+    return lexicon | _false_alarms(lexicon, word_counts, max_terms)
 
 
-def _terms(word: Column) -> Column:
+def _terms(word: Column, shortest_ending: int = 1) -> Column:
     """The word and its stems."""
+    longest, star = F.length(word) - shortest_ending, F.lit("*")
     stems = (
-        F.when(F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit("*")))
+        F.when(longest >= length, F.concat(F.left(word, F.lit(length)), star))
         for length in _STEM_LENGTHS
     )
     return F.array_compact(F.array(word, *stems))
 
 
+def _false_alarms(lexicon: Lexicon, word_counts: DataFrame, limit: int) -> Lexicon:
+    """Milder entries for the most frequent words that pass for insults but are often harmless."""
+    insults = [term for term, entry in lexicon.items() if entry.symbol is Symbol.INSULT]
+    is_insult = F.exists(_terms(F.col("word"), shortest_ending=0), lambda term: term.isin(insults))
+    alarms = word_counts.where(F.col("toxic") < _MIN_TOXIC_SHARE * F.col("all")).where(is_insult)
+    return {
+        word: _MILD_INSULT if 2 * toxic >= everywhere else _SLIGHT
+        for word, toxic, everywhere in alarms.orderBy(F.desc("all"), "word").take(limit)
+        if word not in lexicon or lexicon[word].strength
+    }
+
+
 def _log_likelihood_ratio(chance: float) -> Column:
     """Of a term's own toxic share against `chance`, from its counts `toxic` and `all`."""
 
