@@ -1,8 +1,10 @@
 """How well a model did on the days it was not allowed to see."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewire.operators.ordered import number_rows
+
 
 def absolute_errors(held_out: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:
     """One row: the summed absolute error of a model beside that of its baseline."""
@@ -17,20 +19,23 @@ def absolute_errors(held_out: DataFrame, actual: str, predicted: str, baseline:
     )
 
 
-def area_under_roc(scored: DataFrame, score: str, outcome: str, decimals: int = 5) -> DataFrame:
-    """One row: the chance that a positive outscores a negative, ties counting half.
+def area_under_roc(scored: DataFrame, score: str, outcome: str) -> DataFrame:
+    """One row: the exact chance that a positive outscores a negative, ties counting half.
 
-    Scores lie between 0 and 1 and are compared to `decimals` places, which bounds the rows that
-    the running count has to order.
+    This is the rank sum of Mann and Whitney. Rows with equal scores share their mean rank.
     """
     positive, negative = F.col("positives"), F.col("negatives")
-    beaten = F.sum(negative).over(Window.orderBy("level")) - negative / 2
+    wins = F.col("ranks") - positive * ((positive - 1) / 2)
     return (
-        scored.groupBy(F.floor(F.col(score) * 10**decimals).alias("level"))
-        .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
-        .withColumn("wins", positive * beaten)
-        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
+        number_rows(scored.select(score, outcome, F.xxhash64("*").alias("tie")), [score, "tie"])
+        .groupBy(score)
+        .agg(
+            F.count_if(outcome).alias("positives"),
+            F.count_if(~F.col(outcome)).alias("negatives"),
+            (F.count_if(outcome) * F.avg("position")).alias("ranks"),
+        )
+        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "ranks")))
         .select(
-            positive, negative, F.try_divide(F.try_divide("wins", positive), negative).alias("auc")
+            positive, negative, F.try_divide(F.try_divide(wins, positive), negative).alias("auc")
         )
     )

@@ -23,23 +23,25 @@ WEEK = timedelta(days=7)
 
 _TRENDS = ("week_trend", "earlier_trend", "recent_trend")
 _FEATURES = ["log_cases", *_TRENDS, *(f"country_{name}" for name in _TRENDS)]
-# Backlogs and frozen feeds give wild ratios; none may count for more than about 4.5 times.
-_MAX_LOG_RATIO = 1.5
+# Huber's loss: errors in the log ratio count with their square up to here, and linearly beyond.
+_HUBER_KNEE = 0.2
+_REFITS = 3
 
 
 def forecast_growth(snapshots: DataFrame, cutoff: date) -> DataFrame:
     """Per area: `last_week` up to `cutoff`, the `forecast` for the next, and its `actual` growth.
 
-    Rows after the cut-off serve for `actual` alone.
+    Rows after the cut-off serve for `actual` alone. The model is fitted to however many examples
+    there are; a history too short to hold any repeats its last week.
     """
     weeks, examples = materialize_counting(
         _weekly_features(snapshots.where(F.col("report_date") <= cutoff), cutoff),
         F.col("next_trend").isNotNull(),
     )
-    weeks = _with_country_trends(weeks)
-    trend = _fit(weeks) if examples >= 10 * len(_FEATURES) else F.lit(0.0)
+    weeks = materialize(_with_country_trends(weeks))
+    trend = _fit(weeks, examples) if examples else F.lit(0.0)
     predicted = weeks.where(F.col("report_date") == cutoff).select(
-        *AREA, F.expm1(F.col("log_cases") + _limited(trend)).alias("forecast")
+        *AREA, F.expm1(F.col("log_cases") + trend).alias("forecast")
     )
     before, now, after = (count_on(cutoff + weeks_on * WEEK) for weeks_on in (-1, 0, 1))
     return (
@@ -63,20 +65,20 @@ def _weekly_features(known: DataFrame, cutoff: date) -> DataFrame:
     days_left = F.datediff(F.lit(cutoff), "report_date") % 7
     weekly = timeline(AREA)
     level, recent = F.col("log_cases"), F.col("log_recent")
-    other_days = F.col("week.cases") - F.col("week.peak")
+    cases = F.col("regular_cases")
     return (
         clean_incidence(known)
-        .where("new_cases IS NOT NULL")
-        .withColumn("recent_cases", F.when(days_left < 3, F.col("new_cases")))
-        .groupBy(*AREA, F.date_add("report_date", days_left).alias("report_date"))
-        .agg(_summary("new_cases").alias("week"), _summary("recent_cases").alias("recent"))
-        .withColumn("ceiling", 10 + F.greatest(3 * F.lag("week.peak").over(weekly), other_days))
-        .withColumns({"log_cases": _log_cases("week", 7), "log_recent": _log_cases("recent", 3)})
-        .drop("week", "recent", "ceiling")
+        .where(cases.isNotNull())
+        .groupBy(*AREA, F.date_add("report_date", days_left).alias("week_end"))
+        .agg(
+            F.log1p(7 * F.avg(cases)).alias("log_cases"),
+            F.log1p(3 * F.avg(F.when(days_left < 3, cases))).alias("log_recent"),
+        )
+        .withColumnRenamed("week_end", "report_date")
         .withColumns(
             {
-                "week_trend": _limited(level - F.lag(level).over(weekly)),
-                "recent_trend": _limited(recent - F.lag(recent).over(weekly)),
+                "week_trend": level - F.lag(level).over(weekly),
+                "recent_trend": recent - F.lag(recent).over(weekly),
             }
         )
         .withColumns(
@@ -89,17 +91,6 @@ def _weekly_features(known: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _summary(cases: str) -> Column:
-    return F.expr(f"struct(sum({cases}) AS cases, max({cases}) AS peak, count({cases}) AS days)")
-
-
-def _log_cases(summary: str, days: int) -> Column:
-    """The cases of so many days. What the peak day has above the `ceiling` counts as backlog."""
-    period = F.col(summary)
-    cases = period.cases - period.peak + F.least(period.peak, "ceiling")
-    return F.log1p(days * F.try_divide(cases, period.days))
-
-
 def _with_country_trends(weeks: DataFrame) -> DataFrame:
     """Add each trend's mean over the country, drawn towards 0 where it has few areas."""
     keys = ["country_region", "report_date"]
@@ -109,20 +100,20 @@ def _with_country_trends(weeks: DataFrame) -> DataFrame:
     return weeks.join(materialize(means), keys).fillna(0.0, _FEATURES)
 
 
-def _fit(weeks: DataFrame) -> Column:
-    """Learn `next_trend` in one pass, giving larger and so less noisy areas more weight."""
-    examples = weeks.where("next_trend IS NOT NULL").withColumn(
-        "weight", F.exp(F.col("log_cases") / 2)
-    )
+def _fit(weeks: DataFrame, n_examples: int) -> Column:
+    """Learn `next_trend` under Huber's loss, by least squares with weights from the fit before.
+
+    Larger and so less noisy areas weigh more, and the ridge penalty fades as examples accumulate.
+    """
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    examples = assembler.transform(weeks.where("next_trend IS NOT NULL"))
     regression = LinearRegression(
-        labelCol="next_trend", weightCol="weight", regParam=1e-3, solver="normal"
-    )
-    model = regression.fit(
-        VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
+        labelCol="next_trend", weightCol="weight", regParam=1e-3 + 1 / n_examples, solver="normal"
     )
-    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, _FEATURES))
-    return sum(terms, F.lit(model.intercept))
-
-
-def _limited(log_ratio: Column) -> Column:
-    return F.signum(log_ratio) * F.least(F.abs(log_ratio), F.lit(_MAX_LOG_RATIO))
+    trust = F.lit(1.0)
+    for _ in range(1 + _REFITS):
+        model = regression.fit(examples.withColumn("weight", trust * F.exp(F.col("log_cases") / 2)))
+        terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, _FEATURES))
+        trend = sum(terms, F.lit(model.intercept))
+        trust = _HUBER_KNEE / F.greatest(F.abs(F.col("next_trend") - trend), F.lit(_HUBER_KNEE))
+    return trend

@@ -1,60 +1,96 @@
-"""A daily series of new cases that is clean enough to learn from."""
+"""A daily series of new cases that is clean enough to learn from, and loses none of them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewire.analytics.areas import AREA, counts
+from casewire.functions.numbers import array_median
+from casewire.operators.series import timeline
 
+# A report is judged by this many on either side of it.
+_NEIGHBOURS = 3
+# A backlog brings more cases a day than this multiple of its fastest neighbour, plus some noise.
+_BACKLOG_RATIO, _BACKLOG_NOISE = 4, 20
 
-def without_typos(area_counts: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
-    """Add `total`: `confirmed` with one-day typing errors removed.
 
-    Each count is replaced by the median of itself and its two neighbours, which leaves a rising
-    series alone. The last has no successor to vouch for it, and is null if it more than tripled.
+def sound_reports(area_counts: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
+    """The days on which an area's count changed in earnest, and its `newest_date` with any count.
+
+    A count that departs from its neighbours and comes back, such as a typing error or some days of
+    zeros, counts as missing. The newest count has nothing to contradict it and always stays.
     """
-    count, earlier, later = F.col("confirmed").cast("double"), F.col("earlier"), F.col("later")
-    median = F.greatest(F.least(earlier, count), F.least(F.greatest(earlier, count), later))
-    plausible = (
-        F.when(earlier.isNull(), count)
-        .when(later.isNotNull(), median)
-        .when(count <= 3 * earlier + 100, F.greatest(earlier, count))
+    days, count = timeline(keys), F.col("confirmed")
+    earlier, later = F.lag(count).over(days), F.lead(count).over(days)
+    is_glitch = ((earlier <= later) & ~count.between(earlier, later)) | (
+        (count == 0) & (earlier > 0) & (later > 0)
+    )
+    return (
+        area_counts.withColumns(
+            {
+                "newest_date": F.max("report_date").over(Window.partitionBy(*keys)),
+                "is_news": ~count.eqNullSafe(earlier),
+            }
+        )
+        .where("is_news")
+        .withColumn("is_news", ~F.coalesce(is_glitch, F.lit(False)))
+        .where("is_news")
+        .drop("is_news")
     )
-    backwards = _backwards(keys)
-    neighbours = {"earlier": F.lead(count).over(backwards), "later": F.lag(count).over(backwards)}
-    return area_counts.withColumns(neighbours).withColumn("total", plausible).drop(*neighbours)
 
 
 def clean_incidence(snapshots: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
-    """Per area and calendar day, a never-falling `total` and `new_cases`, null on the first day.
+    """Per area and calendar day: `regular_cases`, `new_cases`, `total` and `irregular`.
+
+    Each rise is spread evenly over the unchanged or missing days before it. A backlog or a downward
+    revision belongs to no known day: it is flagged `irregular`, and `regular_cases` has the pace of
+    its neighbours there. `new_cases` is that course, scaled so that the never-falling `total` runs
+    from the first count to the newest, and so keeps the sum of cases.
 
-    Typing errors are removed, downward revisions are carried back in time, and the rise across a
-    gap is spread evenly over its days.
+    Both are null on the first day. After the last change nothing is known yet: `new_cases` is null,
+    and `regular_cases` keeps the last pace only until the next report is due.
     """
-    backwards = _backwards(keys)
-    from_here_on = backwards.rowsBetween(Window.unboundedPreceding, 0)
-    gap = F.datediff("report_date", F.lead("report_date").over(backwards))
+    days, series = timeline(keys), Window.partitionBy(*keys)
+    count, rate, span = F.col("confirmed").cast("double"), F.col("rate"), F.col("span")
+    gap = F.datediff("report_date", F.lag("report_date").over(days))
+
+    rising = F.when(rate > 0, rate)
+    steps = (step for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if step)
+    nearby = F.array_compact(F.array(*(F.lag(rising, step).over(days) for step in steps)))
+    is_enclosed = F.lag(rate).over(days).isNotNull() & F.lead(rate).over(days).isNotNull()
+    # Over a longer span, an epidemic can rise that much by itself.
+    is_brief = span <= F.when(F.col("is_enclosed"), 7).otherwise(3)
+    is_backlog = is_brief & (rate > _BACKLOG_RATIO * F.array_max("nearby") + _BACKLOG_NOISE)
+    usual = F.coalesce(array_median(F.col("nearby")), F.lit(0.0))
+
+    newest, first = (pick(count, "report_date").over(series) for pick in (F.max_by, F.min_by))
+    cases = F.col("regular") * span
+    scale = F.try_divide(F.greatest(newest - first, F.lit(0.0)), F.sum(cases).over(series))
+    still_to_come = F.sum(cases).over(series) - F.zeroifnull(F.sum(cases).over(days))
+    is_last = F.lead("report_date").over(days).isNull()
+
+    back = F.col("back")
     return (
-        without_typos(counts(snapshots.where("confirmed >= 0"), keys), keys)
-        .where("total IS NOT NULL")
-        .withColumn("total", F.min("total").over(from_here_on))
-        .select(
-            *keys,
-            "report_date",
-            "total",
-            ((F.col("total") - F.lead("total").over(backwards)) / gap).alias("new_cases"),
-            F.coalesce(gap, F.lit(1)).alias("days"),
+        sound_reports(counts(snapshots.where("confirmed >= 0"), keys), keys)
+        .withColumns({"span": gap, "rate": (count - F.lag(count).over(days)) / gap})
+        .withColumns({"nearby": nearby, "is_enclosed": is_enclosed})
+        .withColumn("irregular", F.coalesce((rate < 0) | is_backlog, F.lit(False)))
+        .withColumn("regular", F.when(F.col("irregular"), usual).otherwise(rate))
+        .withColumns(
+            {
+                "daily": F.col("regular") * F.zeroifnull(scale),
+                "total": newest - F.zeroifnull(scale * still_to_come),
+                "pending": F.when(is_last, F.datediff("newest_date", "report_date")).otherwise(0),
+            }
         )
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+        .withColumn("back", F.explode(F.sequence(-F.col("pending"), F.zeroifnull(span - 1))))
         .select(
             *keys,
-            F.date_sub("report_date", "back").alias("report_date"),
-            F.expr("total - back * coalesce(new_cases, 0) AS total"),
-            "new_cases",
+            F.date_sub("report_date", back).alias("report_date"),
+            (F.col("total") - F.when(back > 0, back * F.col("daily")).otherwise(0)).alias("total"),
+            F.when(back >= 0, F.col("daily")).alias("new_cases"),
+            F.when(back > -span, F.col("regular")).alias("regular_cases"),
+            (F.col("irregular") & (back >= 0)).alias("irregular"),
         )
     )
-
-
-def _backwards(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(F.desc("report_date"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from casewire.analytics.areas import AREA, home_countries, largest_figures
 from casewire.functions.numbers import if_positive
 from casewire.models.evaluation import absolute_errors
-from casewire.models.incidence import without_typos
 from casewire.operators.series import timeline
 from casewire.workspace.scratch import materialize
 
@@ -29,7 +28,7 @@ def estimate_recovered(
     figures = largest_figures(snapshots, ["confirmed", "recovered"])
     up_to = {d: timeline(AREA).rangeBetween(Window.unboundedPreceding, -d) for d in (0, *delays)}
     earlier = {f"total_{d}": F.last("total", True).over(window) for d, window in up_to.items()}
-    rows = materialize(without_typos(figures.where("confirmed >= 0")).withColumns(earlier))
+    rows = materialize(_without_typos(figures.where("confirmed >= 0")).withColumns(earlier))
     reported = F.when(F.col("report_date") <= cutoff, F.col("recovered"))
     delayed = f"total_{_steadiest_delay(rows, reported, delays)}"
 
@@ -61,6 +60,14 @@ def estimate_errors(estimates: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _without_typos(figures: DataFrame) -> DataFrame:
+    """Add `total`: the median of a count and its two neighbours, or at either end the count."""
+    count = F.col("confirmed").cast("double")
+    earlier, later = (F.coalesce(F.lag(count, n).over(timeline(AREA)), count) for n in (1, -1))
+    median = F.greatest(F.least(earlier, count), F.least(F.greatest(earlier, count), later))
+    return figures.withColumn("total", median)
+
+
 def _steadiest_delay(rows: DataFrame, reported: Column, delays: Sequence[int]) -> int:
     """The delay at which the typical area's share varies least from day to day."""
     shares = {str(d): reported / if_positive(F.col(f"total_{d}")) for d in delays}

@@ -28,24 +28,34 @@ def reproduction_number(
     Nishiura, Linton and Akhmetzhanov (2020). The prior is exponential with mean 1, so an area with
     few cases stays near 1 with a wide interval. Days with too short a history, or without earlier
     cases to descend from, give no row.
+
+    The estimate rests on the regular cases of `clean_incidence`, and `irregular` marks a window in
+    which a backlog or revision had to be bridged. Where the days of a window scatter more than
+    chance allows, they count as that much less evidence, which widens the interval.
     """
     weights = serial_interval(interval_mean, interval_sd)
-    days = timeline(AREA)
+    days, cases = timeline(AREA), F.col("regular_cases")
     window = days.rowsBetween(1 - window_days, 0)
-    pressure = sum(w * F.lag("new_cases", lag).over(days) for lag, w in enumerate(weights, start=1))
-    shape, rate = 1 + F.col("window_cases"), 1 + F.col("window_pressure")
+    pressure = sum(w * F.lag(cases, lag).over(days) for lag, w in enumerate(weights, start=1))
+    seen, expected = F.col("window_cases"), F.col("window_pressure")
+    chi_square = F.try_divide(F.col("squares") * expected, seen) - seen
+    dispersion = F.greatest(F.try_divide(chi_square, F.lit(window_days - 1)), F.lit(1.0))
+    shape, rate = 1 + seen / dispersion, 1 + expected / dispersion
     tail = (1 - coverage) / 2
     return (
         clean_incidence(snapshots)
+        .where("new_cases IS NOT NULL")
         .withColumn("pressure", pressure)
         .withColumns(
             {
-                "window_cases": F.sum("new_cases").over(window),
+                "window_cases": F.sum(cases).over(window),
                 "window_pressure": F.sum("pressure").over(window),
+                "squares": F.sum(F.try_divide(cases * cases, "pressure")).over(window),
                 "days_known": F.count("pressure").over(window),
+                "irregular": F.bool_or("irregular").over(window),
             }
         )
-        .where((F.col("days_known") == window_days) & (F.col("window_pressure") > 0))
+        .where((F.col("days_known") == window_days) & (expected > 0))
         .select(
             *AREA,
             "report_date",
@@ -53,6 +63,7 @@ def reproduction_number(
             (shape / rate).alias("r_mean"),
             (_gamma_quantile(shape, tail) / rate).alias("r_low"),
             (_gamma_quantile(shape, 1 - tail) / rate).alias("r_high"),
+            "irregular",
         )
     )
 

@@ -1,12 +1,9 @@
 """Epidemic waves of areas and countries, each with its onset, peak and end."""
 
-import math
-from collections.abc import Iterator
-from itertools import pairwise
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,101 +18,111 @@ _FOOT = 0.1
 # three standard deviations of the difference of two.
 _NOISE = 0.8
 
-_WAVE_COLUMNS = "onset int, peak int, end int, ongoing boolean, height double, cases double"
-_WAVE_TYPE = pa.struct(
-    {
-        "onset": pa.int32(),
-        "peak": pa.int32(),
-        "end": pa.int32(),
-        "ongoing": pa.bool_(),
-        "height": pa.float64(),
-        "cases": pa.float64(),
-    }
-)
+_MARKS = ("onset", "peak", "end")
+_WAVE_COLUMNS = """
+    onset_date date, peak_date date, end_date date, ongoing boolean, peak_daily_cases double,
+    cases double
+"""
 
 
 def detect_waves(snapshots: DataFrame, min_ratio: float = 1.6) -> DataFrame:
     """A row per wave of each area (`grain` 'area') and country (`combined_key` empty).
 
-    New cases are smoothed over the weekly rhythm. A wave is a rise or fall by at least `min_ratio`
-    that chance cannot explain, and a trough that deep on both sides parts two waves. A flat series
-    has none. `ongoing` marks a wave that has not yet fallen that far from its peak.
+    The regular cases of `clean_incidence` are smoothed over the weekly rhythm. A wave is a rise or
+    fall by at least `min_ratio` that chance cannot explain, and a trough that deep on both sides
+    parts two waves. A flat series has none, however seldom it is reported. `ongoing` marks a wave
+    that has not yet fallen that far from its peak. `cases` includes a wave's share of backlogs.
 
-    Finding the turns means walking a series in order, which is done on one array per place with an
-    element per calendar day.
+    Finding the turns means walking a series in order. Each place becomes an array with an element
+    per calendar day, and all the arrays of an Arrow batch are advanced together.
     """
 
     @F.arrow_udf(f"array<struct<{_WAVE_COLUMNS}>>")
-    def find(series: pa.Array) -> pa.Array:
-        found = [list(_waves(cases.values.to_numpy(), min_ratio)) for cases in series]
-        return pa.array(found, pa.list_(_WAVE_TYPE))
-
-    areas = clean_incidence(snapshots, COUNTRY_AREA).where("new_cases IS NOT NULL")
-    countries = sum_by_key(areas, COUNTRY_DAY, ["new_cases"]).withColumn("combined_key", F.lit(""))
-    days = F.sort_array(F.collect_list(F.struct("report_date", "new_cases"))).alias("days")
+    def find(dates: pa.Array, regular: pa.Array, reported: pa.Array) -> pa.Array:
+        bounds = np.concatenate([[0], regular.value_lengths().to_numpy().cumsum()])
+        level = _weekly_mean(_weekly_mean(regular.flatten().to_numpy(), bounds), bounds)
+        starts = np.union1d(bounds[:-1], _troughs(level, bounds, min_ratio))
+        waves = _waves(level, reported.flatten().to_numpy(), starts, min_ratio)
+        dated = {f"{day}_date": dates.flatten().take(waves[day]) for day in _MARKS}
+        fields = dated | {name: values for name, values in waves.items() if name not in _MARKS}
+        structs = pa.StructArray.from_arrays(fields.values(), fields.keys())
+        return pa.ListArray.from_arrays(np.searchsorted(waves["peak"], bounds), structs)
+
+    figures = ["regular_cases", "new_cases"]
+    known = clean_incidence(snapshots, COUNTRY_AREA).where("regular_cases IS NOT NULL")
+    areas = known.where("new_cases IS NOT NULL")
+    # A country also counts the pace of the areas whose next report is not due yet.
+    countries = sum_by_key(known, COUNTRY_DAY, figures).withColumn("combined_key", F.lit(""))
+    days = F.sort_array(F.collect_list(F.struct("report_date", *figures))).alias("days")
+    found = find("days.report_date", "days.regular_cases", "days.new_cases")
     area_series, country_series = (
         rows.groupBy(*COUNTRY_AREA).agg(days).withColumn("grain", F.lit(grain))
         for grain, rows in (("area", areas), ("country", countries))
     )
     return (
         area_series.unionByName(country_series)
-        .select("*", F.posexplode(find("days.new_cases")).alias("index", "wave"))
-        .selectExpr(
-            "grain",
-            *COUNTRY_AREA,
-            "bigint(index + 1) AS wave_no",
-            *(f"days[wave.{mark}].report_date AS {mark}_date" for mark in ("onset", "peak", "end")),
-            "wave.ongoing",
-            "wave.height AS peak_daily_cases",
-            "wave.cases",
-        )
+        .select("grain", *COUNTRY_AREA, F.posexplode(found).alias("index", "wave"))
+        .selectExpr("grain", *COUNTRY_AREA, "bigint(index + 1) AS wave_no", "wave.*")
     )
 
 
-def _waves(new_cases: np.ndarray, min_ratio: float) -> Iterator[tuple]:
-    """The waves of one series, with days given as indexes into it."""
-    level = _smoothed(new_cases)
-    for start, stop in pairwise([0, *_troughs(level.tolist(), min_ratio), len(level)]):
-        peak = start + level[start:stop].argmax()
-        rise, fall = level[start : peak + 1][::-1], level[peak:stop]
-        risen, fallen = (_towers_over(level[peak], side.min(), min_ratio) for side in (rise, fall))
-        if risen or fallen:
-            onset = peak - _days_to_foot(rise)
-            end = peak + _days_to_foot(fall) if fallen else stop - 1
-            yield onset, peak, end, not fallen, level[peak], new_cases[onset : end + 1].sum()
-
+def _weekly_mean(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The mean of each day and the three on either side of it that its series has."""
+    series = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    sums, counted = values.copy(), np.ones(len(values))
+    for step in range(1, 4):
+        together = series[step:] == series[:-step]
+        for here, there in permutations([slice(step, None), slice(None, -step)]):
+            sums[here] += together * values[there]
+            counted[here] += together
+    return sums / counted
 
-def _smoothed(new_cases: np.ndarray) -> np.ndarray:
-    """The centred weekly mean of the centred weekly mean.
-
-    A day counts for no more than twice the third largest of the three weeks about it, so that a
-    backlog published at once does not pass for a wave.
-    """
-    third_largest = np.sort(sliding_window_view(np.pad(new_cases, 10), 21))[:, -3]
-    level, week = np.minimum(new_cases, 2 * third_largest), np.ones(7)
-    days_in_reach = np.convolve(np.ones_like(level), week)[3:-3]
-    for _ in range(2):
-        level = np.convolve(level, week)[3:-3] / days_in_reach
-    return level
 
-
-def _troughs(levels: list[float], min_ratio: float) -> Iterator[int]:
+def _troughs(level: np.ndarray, bounds: np.ndarray, min_ratio: float) -> np.ndarray:
     """Follow the high while rising and the low while falling, and turn once it is left behind."""
-    rising, extreme = True, 0
-    for day, level in enumerate(levels):
-        high, low = (levels[extreme], level) if rising else (level, levels[extreme])
-        if high < low:
-            extreme = day
-        elif _towers_over(high, low, min_ratio):
-            if not rising:
-                yield extreme
-            rising, extreme = not rising, day
-
-
-def _towers_over(high: float, low: float, min_ratio: float) -> bool:
-    return high >= min_ratio * low and math.sqrt(high) - math.sqrt(low) >= _NOISE
+    firsts, lengths = bounds[:-1], np.diff(bounds)
+    rising, extreme = np.ones(len(firsts), bool), firsts.copy()
+    is_trough = np.zeros(len(level), bool)
+    for step in range(1, lengths.max(initial=0)):
+        live = np.flatnonzero(lengths > step)
+        today, mark, up = firsts[live] + step, extreme[live], rising[live]
+        high, low = level[np.where(up, mark, today)], level[np.where(up, today, mark)]
+        turns = _towers_over(high, low, min_ratio)
+        is_trough[mark[turns & ~up]] = True
+        rising[live] = up ^ turns
+        extreme[live] = np.where(turns | (high < low), today, mark)
+    return np.flatnonzero(is_trough)
+
+
+def _waves(
+    level: np.ndarray, cases: np.ndarray, starts: np.ndarray, min_ratio: float
+) -> dict[str, np.ndarray]:
+    """The wave, if any, of each stretch between two `starts`, with days as indexes into `level`."""
+    day, stops = np.arange(len(level)), np.append(starts[1:], len(level))
+    own = np.repeat(np.arange(len(starts)), stops - starts)
+
+    def least(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(np.where(among, values, np.inf), starts)
+
+    def at_foot(low: np.ndarray) -> np.ndarray:
+        return level <= (low + _FOOT * (height - low))[own]
+
+    height = np.maximum.reduceat(level, starts)
+    peak = least(day, level == height[own])
+    before, after = day <= peak[own], day >= peak[own]
+    low_before, low_after = least(level, before), least(level, after)
+    risen, fallen = (_towers_over(height, low, min_ratio) for low in (low_before, low_after))
+    onset = -least(-day, before & at_foot(low_before))
+    end = np.where(fallen, least(day, after & at_foot(low_after)), stops - 1)
+    inside = (day >= onset[own]) & (day <= end[own])
+    fields = {
+        **{name: days.astype(int) for name, days in zip(_MARKS, (onset, peak, end))},
+        "ongoing": ~fallen,
+        "peak_daily_cases": height,
+        "cases": np.add.reduceat(inside * cases, starts),
+    }
+    return {name: values[risen | fallen] for name, values in fields.items()}
 
 
-def _days_to_foot(slope: np.ndarray) -> int:
-    """How far it is from a peak, the first element, down to the foot of its wave."""
-    return int(np.argmax(slope <= slope.min() + _FOOT * (slope[0] - slope.min())))
+def _towers_over(high: np.ndarray, low: np.ndarray, min_ratio: float) -> np.ndarray:
+    return (high >= min_ratio * low) & (np.sqrt(high) - np.sqrt(low) >= _NOISE)

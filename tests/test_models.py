@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casewire import schemas
 from casewire.models import blocking, curves, forecast, recoveries
+from casewire.models.evaluation import area_under_roc
 from casewire.models.incidence import clean_incidence
 from casewire.models.reproduction import reproduction_number, serial_interval
 from casewire.models.waves import detect_waves
@@ -94,6 +95,24 @@ def test_a_backlog_is_not_forecast_to_repeat(spark):
     assert last_week == 5060 and 70 <= predicted <= 140
 
 
+@pytest.mark.parametrize("weekly_factor", [1.65, 6])
+def test_few_areas_suffice_to_learn_growth_of_any_speed(spark, weekly_factor):
+    series = running(50 * weekly_factor ** (np.arange(36) / 7))
+    for n_areas in (1, 23, 24):
+        snapshots = totals(spark, **{f"area {n}": series for n in range(n_areas)})
+        result = forecast.forecast_growth(snapshots, START + timedelta(28)).first()
+        assert result.forecast == pytest.approx(result.actual, rel=0.01)
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(spark, many_partitions):
+    rng = random.Random(8)
+    scored = [(0.5 + rng.randrange(40) * 1e-12, rng.random() < 0.4) for _ in range(300)]
+    positives, negatives = (np.array([s for s, hit in scored if hit == side]) for side in (1, 0))
+    found = area_under_roc(frame(spark, "score double, hit boolean", scored), "score", "hit")
+    expected = (np.sign(positives[:, None] - negatives).mean() + 1) / 2
+    assert found.first().auc == pytest.approx(expected, abs=1e-12)
+
+
 def test_recovery_estimates_beat_one_worldwide_share(spark, large, store):
     result = models.impute_recovered(spark, large, store=store).toPandas()
     [expected] = run_sql(
@@ -147,7 +166,7 @@ def test_blocking_risk_ranks_those_who_block_higher(spark, large, store):
     blockers, others = (scored.risk[scored.blocked_later == b].to_numpy() for b in (True, False))
     area = (np.sign(blockers[:, None] - others).mean() + 1) / 2
     assert scored.risk.between(0, 1).all() and len(blockers) >= 100 and area >= 0.62
-    assert kept(store, "blocking_quality").first().auc == pytest.approx(area, abs=1e-3)
+    assert kept(store, "blocking_quality").first().auc == pytest.approx(area, abs=1e-12)
 
 
 def test_blocking_risk_ignores_the_future(spark, small):
@@ -186,24 +205,73 @@ def test_fewer_areas_than_clusters(spark):
     assert rows(members) == [("rising", 3, 0)]
 
 
-def test_cleaning_removes_typos_and_revisions_and_spreads_gaps(spark):
+def test_cleaning_spreads_lumps_and_keeps_the_newest_count_and_the_sum(spark):
     series = {
         "typo": [10, 20, 300, 40, 50],
-        "dip": [10, 20, 0, 40, 50],
-        "revised": [10, 30, 30, 20, 20, 25],
-        "gap": [10, None, None, 40],
+        "dip": [10, 20, 0, 0, 50],
+        "revised": [0, 20, 40, 10, 30],
+        "gap": [10, None, 10, 40],
+        "late": [10, 12, *[None] * 28, 418],
+        "backlog": [0, 10, 20, 390, 400],
         "last": [100, 110, 1200],
+        "silent": [5, 8, 8],
     }
-    cleaned = {key: [] for key in series}
-    for key, _, _, new_cases in rows(clean_incidence(totals(spark, **series))):
+    cleaned, flagged = {key: [] for key in series}, []
+    columns = ("combined_key", "report_date", "new_cases", "total", "irregular")
+    for key, day, new_cases, total, irregular in rows(
+        clean_incidence(totals(spark, **series)), *columns
+    ):
         cleaned[key].append(new_cases)
+        flagged += [(key, (day - START).days)] * irregular
+        assert total == series[key][0] + sum(filter(None, cleaned[key]))
     assert cleaned == {
-        "typo": [None, 10, 20, 10, 0],
-        "dip": [None, 0, 10, 20, 10],
-        "revised": [None, 10, 0, 0, 0, 5],
+        "typo": [None, 10, 10, 10, 10],
+        "dip": [None, 10, 10, 10, 10],
+        "revised": [None, 7.5, 7.5, 7.5, 7.5],
         "gap": [None, 10, 10, 10],
-        "last": [None, 10],
+        "late": [None, 2, *[14] * 29],
+        "backlog": [None, 100, 100, 100, 100],
+        "last": [None, 550, 550],
+        "silent": [None, 3, None],
     }
+    assert flagged == [("backlog", 3), ("last", 2), ("revised", 3)]
+
+
+def test_waves_do_not_depend_on_how_often_cases_are_reported(spark):
+    days = np.arange(130)
+
+    def reported_every(step, new_cases):
+        return [running(new_cases)[day - day % step] for day in days]
+
+    waves = detect_waves(
+        totals(
+            spark,
+            flat=reported_every(7, [100] * 130),
+            fortnightly=reported_every(14, 5 + 300 * np.exp(-(((days - 63) / 15) ** 2))),
+            rising=reported_every(7, 5 * 1.04**days),
+        )
+    )
+    found = rows(waves.where("grain = 'area'"), "combined_key", "ongoing", "peak_date")
+    assert [wave[:2] for wave in found] == [("fortnightly", False), ("rising", True)]
+    assert abs((found[0][2] - START).days - 63) <= 3
+
+
+def test_r_stays_at_one_across_days_of_zeros_and_a_backlog(spark):
+    steady = running([100] * 78)
+    zeros = [*steady[:50], 0, 0, *steady[52:]]
+    backlog = [*steady[:50], *(total + 20_000 for total in steady[50:])]
+    estimates = reproduction_number(totals(spark, steady=steady, zeros=zeros, backlog=backlog))
+    assert rows(estimates.groupBy("combined_key").count(), "count") == [(57,)] * 3
+    assert [r for [r] in rows(estimates, "r_mean")] == pytest.approx([1] * 171)
+    assert rows(estimates.where("irregular"), "combined_key") == [("backlog",)] * 7
+
+
+def test_scattered_days_widen_the_interval_of_r(spark):
+    week = [20, 180, 60, 140, 100, 40, 160]
+    series = totals(spark, even=running([100] * 42), scattered=running(week * 6))
+    widths = reproduction_number(series).groupBy("combined_key").agg(F.expr("avg(r_high - r_low)"))
+    (_, even), (_, scattered) = rows(widths)
+    assert scattered > 4 * even
 
 
 def test_waves_are_found_through_noise_weekends_and_a_backlog(spark):
