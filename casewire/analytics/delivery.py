@@ -39,11 +39,14 @@ def attempt_totals(attempts: DataFrame) -> DataFrame:
 
 
 def open_messages(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Each message that is neither delivered nor refused for good, with its `earlier_attempts`."""
+    """Each message that is neither delivered nor refused for good, with its `earlier_attempts`.
+
+    Repeats are merged by the key of the join, so the texts cross the network only once.
+    """
     history = attempt_totals(attempts)
     return (
-        outbox.select(*MESSAGE, "text")
-        .distinct()
+        outbox.groupBy(*MESSAGE)
+        .agg(F.max("text").alias("text"))
         .join(history, MESSAGE, "left")
         .where("attempts IS NULL OR deliveries + refusals = 0")
         .select(*MESSAGE, "text", F.coalesce("attempts", F.lit(0)).alias("earlier_attempts"))

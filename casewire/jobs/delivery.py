@@ -1,27 +1,31 @@
 """Handing queued messages to a sender, and logging how each try went."""
 
 import time
-from collections.abc import Iterator
-from datetime import datetime, timezone
+from collections.abc import Iterable, Iterator
+from datetime import date, datetime, timezone
 from functools import partial
+from itertools import chain, count, groupby
+from operator import attrgetter
+from typing import NamedTuple
+from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewire.analytics.delivery import MESSAGE, open_messages
+from casewire.analytics.delivery import open_messages
 from casewire.functions.text import encode_query
 from casewire.jobs.senders import Message, Sender, SenderFactory
 from casewire.jobs.store import Store
-from casewire.operators.compare import days_in
+from casewire.workspace.folders import Folder
+from casewire.workspace.scratch import scratch_folder
+from casewire.workspace.task_files import TaskFolder
 
-_OUTCOME_COLUMNS = """
-    report_date date, chat_id bigint, sent_at timestamp_ntz, http_status int, latency_ms int,
-    error_text string
-"""
-_OUTCOME_TYPE = pa.struct(
+_OUTCOME = pa.struct(
     {
-        "report_date": pa.date32(),
         "chat_id": pa.int64(),
         "sent_at": pa.timestamp("us"),
         "http_status": pa.int32(),
@@ -31,6 +35,14 @@ _OUTCOME_TYPE = pa.struct(
 )
 
 
+class Batching(NamedTuple):
+    """Outcomes are logged after so many messages or seconds; a task sends at most about a share."""
+
+    chunk_messages: int = 50
+    chunk_seconds: float = 5.0
+    share_messages: int = 200_000
+
+
 def with_request(messages: DataFrame) -> DataFrame:
     """Add `request`, the form-encoded chat and text."""
     params = {"chat_id": F.col("chat_id"), "text": F.col("text")}
@@ -38,35 +50,101 @@ def with_request(messages: DataFrame) -> DataFrame:
 
 
 def deliver(
-    outbox: DataFrame, sender_factory: SenderFactory, store: Store, senders: int | None = None
+    outbox: DataFrame,
+    sender_factory: SenderFactory,
+    store: Store,
+    senders: int | None = None,
+    batching: Batching = Batching(),
 ) -> None:
     """Try once to send each message that `send_attempts` shows as still open, and log the outcome.
 
-    Running it again is how to resume after a stop and to retry passing faults. Delivery is at
-    least once: a task logs its outcomes when it finishes, so one that is lost sends its share
-    again. `senders` tasks work side by side, and a chat gets its reports from one, oldest first.
+    Running it again is how to resume after a stop and to retry passing faults. Delivery is at least
+    once: tasks log their outcomes in small chunks as they go, so a task or an application that is
+    lost repeats at most one chunk per sender. `senders` tasks work side by side, in as many rounds
+    as the outbox needs, and a chat gets its reports from one of them, oldest first.
     """
-    attempts = store.send_attempts.read_days(days_in(outbox))
-    outcomes = (
-        open_messages(outbox, attempts)
-        .repartition(senders or store.spark.sparkContext.defaultParallelism, "chat_id")
-        .sortWithinPartitions("report_date")
-        .transform(with_request)
-        .select(*Message._fields)
-        .mapInArrow(partial(_send_share, sender_factory), _OUTCOME_COLUMNS)
-        .withColumn("attempt_id", F.xxhash64(*MESSAGE, "sent_at"))
-    )
-    store.send_attempts.append(outcomes)
+    senders = senders or store.spark.sparkContext.defaultParallelism
+    queued = dict(outbox.groupBy("report_date").count().collect())
+    waiting = open_messages(outbox, store.send_attempts.read_days(queued))
+    n_rounds = -(-sum(queued.values()) // (senders * batching.share_messages))
+    log_uri = Folder(store.spark, store.send_attempts.path).uri
+    for messages in _rounds(waiting, n_rounds):
+        send_share = partial(_send_share, sender_factory, batching, log_uri, uuid4().hex)
+        (
+            messages.repartition(senders, "chat_id")
+            .sortWithinPartitions("report_date")
+            .transform(with_request)
+            .select(*Message._fields)
+            .mapInArrow(send_share, "nothing int")
+            .collect()
+        )
+
+
+def _rounds(messages: DataFrame, n_rounds: int) -> list[DataFrame]:
+    """The messages dealt out by chat; if there are several parts, they are computed only once."""
+    if n_rounds <= 1:
+        return [messages] * n_rounds
+    folder = scratch_folder(messages.sparkSession, "rounds")
+    dealt = messages.withColumn("round", F.pmod(F.xxhash64("chat_id"), F.lit(n_rounds)))
+    dealt.write.partitionBy("round").parquet(folder)
+    stored = messages.sparkSession.read.schema(dealt.schema).parquet(folder)
+    return [stored.where(F.col("round") == number) for number in range(n_rounds)]
+
+
+class _DayLog:
+    """One share's outcomes for one day, as numbered files of the `send_attempts` table.
+
+    A task that takes over a lost share finds the files by their names, and so the chats in `tried`.
+    """
+
+    def __init__(self, log_uri: str, share: str, day: date):
+        self._folder = TaskFolder(f"{log_uri}/report_date={day.isoformat()}")
+        self._names = (f"{share}-{number}.parquet" for number in count())
+        self.tried: set[int] = set()
+        for name in self._names:
+            if not self._folder.holds(name):
+                self._names = chain([name], self._names)
+                break
+            with self._folder.open(name) as chunk:
+                self.tried.update(parquet.ParquetFile(chunk).read()["chat_id"].to_pylist())
+
+    def commit(self, outcomes: list[tuple]) -> None:
+        ids = np.random.default_rng().integers(2**63, size=len(outcomes))
+        chunk = pa.Table.from_struct_array(pa.array(outcomes, _OUTCOME))
+        with self._folder.create(next(self._names)) as out:
+            parquet.write_table(chunk.append_column("attempt_id", [ids]), out)
 
 
 def _send_share(
-    sender_factory: SenderFactory, batches: Iterator[pa.RecordBatch]
+    sender_factory: SenderFactory,
+    batching: Batching,
+    log_uri: str,
+    round_id: str,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    share = f"{round_id}-{TaskContext.get().partitionId()}"
+    messages = chain.from_iterable(map(Message, *b.to_pydict().values()) for b in batches)
     with sender_factory() as send:
-        for batch in batches:
-            messages = map(Message, *(column.to_pylist() for column in batch.columns))
-            outcomes = [_attempt(send, message) for message in messages]
-            yield pa.RecordBatch.from_struct_array(pa.array(outcomes, _OUTCOME_TYPE))
+        for day, due in groupby(messages, attrgetter("report_date")):
+            log = _DayLog(log_uri, share, day)
+            untried = (message for message in due if message.chat_id not in log.tried)
+            for outcomes in _chunks((_attempt(send, message) for message in untried), batching):
+                if hasattr(send, "flush"):
+                    send.flush()
+                log.commit(outcomes)
+    return iter(())
+
+
+def _chunks(outcomes: Iterable[tuple], batching: Batching) -> Iterator[list[tuple]]:
+    held, since = [], time.monotonic()
+    for outcome in outcomes:
+        held.append(outcome)
+        is_due = time.monotonic() - since >= batching.chunk_seconds
+        if is_due or len(held) >= batching.chunk_messages:
+            yield held
+            held, since = [], time.monotonic()
+    if held:
+        yield held
 
 
 def _attempt(send: Sender, message: Message) -> tuple:
@@ -75,6 +153,5 @@ def _attempt(send: Sender, message: Message) -> tuple:
     try:
         status = send(message)
     except Exception as error:
-        return message.report_date, message.chat_id, sent_at, None, None, type(error).__name__
-    latency_ms = int((time.monotonic() - started) * 1000)
-    return message.report_date, message.chat_id, sent_at, status, latency_ms, None
+        return message.chat_id, sent_at, None, None, type(error).__name__
+    return message.chat_id, sent_at, status, int((time.monotonic() - started) * 1000), None

@@ -2,7 +2,8 @@
 
 A sender factory is a function without arguments that returns a context manager. Each delivery task
 enters it once and calls what it yields with every `Message`; the call returns the HTTP status.
-Endpoint and credential are the sender's own business and never appear in a column.
+A sender that holds messages back offers a `flush` method, which is called before their outcomes are
+logged. Endpoint and credential are the sender's own business and never appear in a column.
 """
 
 import os
@@ -83,30 +84,35 @@ class RecordingSender:
     """Accepts every message and writes it to a shared folder instead of sending it: a dry run."""
 
     SCHEMA = f"{schemas.OUTBOX}, request string, earlier_attempts bigint"
-    MESSAGES_PER_FILE = 20_000
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = Folder(spark, folder).uri
 
     @contextmanager
     def __call__(self) -> Iterator[Sender]:
-        held: list[Message] = []
-
-        def send(message: Message) -> int:
-            held.append(message)
-            if len(held) >= self.MESSAGES_PER_FILE:
-                self._flush(held)
-            return 200
-
-        yield send
-        self._flush(held)
+        recording = _Recording(TaskFolder(self.folder))
+        yield recording
+        recording.flush()
 
     def recorded(self, spark: SparkSession) -> DataFrame:
         """Every hand-over so far; a message handed over again is there twice."""
         return ParquetTable(spark, self.folder, self.SCHEMA).read()
 
-    def _flush(self, held: list[Message]) -> None:
-        if held:
-            with TaskFolder(self.folder).create(f"{uuid4().hex}.parquet") as out:
-                parquet.write_table(pa.table(list(map(list, zip(*held))), Message._fields), out)
-            held.clear()
+
+class _Recording:
+    """The sender of one task of a dry run."""
+
+    def __init__(self, folder: TaskFolder):
+        self._folder = folder
+        self._held: list[Message] = []
+
+    def __call__(self, message: Message) -> int:
+        self._held.append(message)
+        return 200
+
+    def flush(self) -> None:
+        if self._held:
+            columns = list(map(list, zip(*self._held)))
+            with self._folder.create(f"{uuid4().hex}.parquet") as out:
+                parquet.write_table(pa.table(columns, Message._fields), out)
+            self._held.clear()

@@ -7,5 +7,9 @@ folder is never changed.
 
 from datetime import date
 
+from casewire.jobs.delivery import Batching
+
 # The run that the plans describe unless they are given another date.
 DEFAULT_RUN_DATE = date(2021, 3, 5)
+# A sender that only records gets through thousands of messages in the time of one real send.
+DRY_RUN_BATCHING = Batching(chunk_messages=5000)

@@ -9,7 +9,7 @@ from casewire.jobs import publishing
 from casewire.jobs.delivery import deliver
 from casewire.jobs.senders import RecordingSender
 from casewire.jobs.store import Store
-from casewire.plans import DEFAULT_RUN_DATE
+from casewire.plans import DEFAULT_RUN_DATE, DRY_RUN_BATCHING
 from casewire.sources.tables import read_table, read_tables
 
 
@@ -69,5 +69,5 @@ def approx_send_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliver_dry(outbox: DataFrame, store: Store) -> DataFrame:
     sender = RecordingSender(store.spark, store.path("recorded"))
-    deliver(outbox, sender, store)
+    deliver(outbox, sender, store, batching=DRY_RUN_BATCHING)
     return sender.recorded(store.spark)

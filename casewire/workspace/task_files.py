@@ -19,6 +19,9 @@ class TaskFolder:
         else:
             self._system, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
+    def holds(self, name: str) -> bool:
+        return self._system.get_file_info(posixpath.join(self._root, name)).is_file
+
     def open(self, name: str) -> pa.NativeFile:
         """A file for reading at any position."""
         return self._system.open_input_file(posixpath.join(self._root, name))

@@ -3,8 +3,10 @@
 import os
 import sys
 import time
+from collections import Counter
 from contextlib import contextmanager, nullcontext
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
@@ -16,7 +18,7 @@ from pyspark import TaskContext, cloudpickle
 from casewire import schemas
 from casewire.errors import MissingColumnError, MissingDayError
 from casewire.jobs import daily, publishing, senders
-from casewire.jobs.delivery import deliver
+from casewire.jobs.delivery import Batching, deliver
 from casewire.jobs.senders import HttpSender, Message, RecordingSender
 from casewire.operators.ids import fan_out
 from tests import golden
@@ -56,39 +58,78 @@ def test_faults_stop_nothing_and_only_open_messages_are_sent_again(spark, store,
     assert store.send_attempts.read().select("attempt_id").distinct().count() == 9
 
 
-def test_a_worker_lost_while_sending_costs_no_message(spark, store, recorder):
+def dying_after(number, recorder, attempts):
+    """A recording sender whose process is killed in mid-task, on a task's first `attempts`."""
+
     @contextmanager
-    def dying_sender():
-        with recorder() as send:
+    def sender():
+        with recorder() as record:
+            handed = count(1)
+
+            def send(message):
+                attempt = TaskContext.get().attemptNumber()
+                if attempt < attempts and (attempt or next(handed) > number):
+                    os._exit(1)
+                status = record(message)
+                record.flush()
+                return status
+
             yield send
-        if TaskContext.get().attemptNumber() == 0:
-            os._exit(1)
 
-    outbox = frame(spark, schemas.OUTBOX, [(REPORT_DATE, chat, "hi") for chat in range(20)])
-    deliver(outbox, dying_sender, store, senders=2)
-    assert rows(recorder.recorded(spark).groupBy("chat_id").count()) == [(n, 2) for n in range(20)]
-    assert rows(store.send_attempts.read(), "chat_id") == [(n,) for n in range(20)]
+    return sender
+
+
+def hand_overs(spark, recorder):
+    """How many messages were handed over once, twice and so on."""
+    return Counter(Counter(rows(recorder.recorded(spark), "report_date", "chat_id")).values())
+
+
+def test_a_task_that_takes_over_repeats_only_the_unlogged_chunk(spark, store, recorder):
+    outbox = frame(spark, schemas.OUTBOX, [(REPORT_DATE, chat, "hi") for chat in range(80)])
+    deliver(outbox, dying_after(23, recorder, attempts=1), store, 2, Batching(chunk_messages=10))
+    assert hand_overs(spark, recorder) == {1: 74, 2: 6}
+    assert rows(store.send_attempts.read(), "chat_id") == [(n,) for n in range(80)]
+
+
+def test_a_restart_repeats_at_most_one_chunk_for_each_killed_sender(spark, store, recorder):
+    outbox = frame(spark, schemas.OUTBOX, [(REPORT_DATE, chat, "hi") for chat in range(160)])
+    with pytest.raises(Py4JJavaError):
+        deliver(outbox, dying_after(23, recorder, attempts=2), store, 4, Batching(10))
+    while spark.sparkContext.statusTracker().getActiveStageIds():
+        time.sleep(0.1)
+    assert store.send_attempts.read().count() >= 20
+    deliver(outbox, recorder, store)
+    counts = hand_overs(spark, recorder)
+    assert counts[1] + counts[2] == 160 and counts[2] <= 4 * 10
 
 
-def test_a_stopped_delivery_keeps_the_outcomes_of_finished_tasks(spark, store, recorder):
-    log = Path(store.send_attempts.path)
+@pytest.mark.parametrize("batching", [Batching(1, 60), Batching(1000, 0)], ids=["count", "time"])
+def test_a_message_is_recorded_before_its_outcome_is_logged(spark, store, recorder, batching):
+    log, sent = Path(store.send_attempts.path), Path(recorder.folder.removeprefix("file:"))
 
     @contextmanager
-    def stopping_sender():
-        if TaskContext.get().partitionId() == 1:
-            deadline = time.monotonic() + 30
-            while not any(log.glob("report_date=*/*.parquet")) and time.monotonic() < deadline:
-                time.sleep(0.05)
-            raise ConnectionError("stopped")
-        with recorder() as send:
+    def watching_sender():
+        with recorder() as record:
+
+            def send(message):
+                record(message)
+                return 10 * len([*sent.glob("*.parquet")]) + len([*log.glob("*/*.parquet")])
+
+            send.flush = record.flush
             yield send
 
-    outbox = frame(spark, schemas.OUTBOX, [(REPORT_DATE, chat, "hi") for chat in range(20)])
-    with pytest.raises(Exception, match="stopped"):
-        deliver(outbox, stopping_sender, store, senders=2)
-    assert 0 < store.send_attempts.read().count() < 20
-    deliver(outbox, recorder, store)
-    assert rows(recorder.recorded(spark), "chat_id") == [(n,) for n in range(20)]
+    outbox = frame(spark, schemas.OUTBOX, [(REPORT_DATE, chat, "hi") for chat in range(3)])
+    deliver(outbox, watching_sender, store, 1, batching)
+    assert rows(store.send_attempts.read(), "http_status") == [(0,), (11,), (22,)]
+
+
+def test_a_large_outbox_is_sent_in_rounds_with_each_chats_reports_in_order(spark, store, recorder):
+    queued = [(day, chat, "hi") for day in (RUN_DATE, REPORT_DATE) for chat in range(30)]
+    deliver(frame(spark, schemas.OUTBOX, queued), recorder, store, 2, Batching(share_messages=10))
+    assert hand_overs(spark, recorder) == {1: 60}
+    log = rows(store.send_attempts.read(), "chat_id", "sent_at", "report_date")
+    assert [day for _, _, day in log] == [REPORT_DATE, RUN_DATE] * 30
+    assert len({path.name[:32] for path in files_below(store.send_attempts.path)}) == 3
 
 
 def test_http_sender_posts_the_request_with_its_key(monkeypatch):
