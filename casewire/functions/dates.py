@@ -25,6 +25,11 @@ def with_adjacent(days: Iterable[date], step: int) -> set[date]:
     return {day + timedelta(days=offset) for day in days for offset in (0, step)}
 
 
+def file_name(day: date) -> str:
+    """What a day's snapshot files are called."""
+    return f"{day:%m-%d-%Y}.csv"
+
+
 def report_label(day: Column) -> Column:
     """A day as readers of the report see it."""
     return F.date_format(day, LABEL_DATE_FORMAT)
@@ -33,13 +38,13 @@ def report_label(day: Column) -> Column:
 def report_dates(run_date: Column) -> dict[str, Column]:
     """The two file names that a run needs and its label, ready for `withColumns`."""
 
-    def file_name(days_back: int) -> Column:
+    def file_of(days_back: int) -> Column:
         day = F.date_sub(run_date, days_back)
         return F.concat(F.date_format(day, FILE_DATE_FORMAT), F.lit(".csv"))
 
     return {
-        "current_file": file_name(1),
-        "previous_file": file_name(2),
+        "current_file": file_of(1),
+        "previous_file": file_of(2),
         "label": report_label(F.date_sub(run_date, 1)),
     }
 

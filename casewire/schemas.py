@@ -45,4 +45,5 @@ REPORTS = "report_date date, text string"
 DIGESTS = """
     report_date date, chat_id bigint, country string, confirmed_add bigint, deaths_add bigint
 """
-REJECTS = "source string, reason string, payload string"
+REJECTS = "source string, reason string, payload string, copies bigint"
+FEED_FILES = "file string, bytes bigint"

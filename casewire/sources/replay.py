@@ -1,14 +1,15 @@
 """Play archived input back as it once arrived, to rehearse a job or to rebuild its tables.
 
-Rows are neither changed nor left out; they only regain the form of files and batches.
+Rows are never changed; they only regain the form of files and batches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casewire.functions.text import form_encode
+from casewire.functions.dates import file_date, file_name
 from casewire.sources.snapshot_files import LandedFiles, read_files
 from casewire.workspace.folders import Folder
 from casewire.workspace.scratch import scratch_folder
@@ -16,13 +17,21 @@ from casewire.workspace.task_files import TaskFolder
 
 
 def restore_snapshot_files(
-    snapshot_lines: DataFrame, batches: int = 1, lines_per_piece: int = 50_000
+    snapshot_lines: DataFrame,
+    batches: int = 1,
+    lines_per_piece: int = 50_000,
+    days: Collection[date] = (),
 ) -> list[str]:
     """Write archived lines out as CSV files, spread over `batches` folders, and return those.
 
     One task writes one file, so a long file is restored as pieces of the same name, each with the
-    header, in folders of their own. Together they form the day's snapshot as before.
+    header, in folders of their own. Together they form the day's snapshot as before. Folders are
+    named by a digest of the archived path, so any path can be restored. With `days`, only the files
+    named for those are written.
     """
+    if days:
+        name = F.substring_index("file_path", "/", -1)
+        snapshot_lines = snapshot_lines.where(name.isin([file_name(day) for day in days]))
     root = scratch_folder(snapshot_lines.sparkSession, "snapshot-files")
     lines = snapshot_lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     headers = (
@@ -33,7 +42,7 @@ def restore_snapshot_files(
     # Headers have lost their line number, and nulls sort first.
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     batch = F.pmod(F.xxhash64("file_path"), F.lit(batches))
-    name = F.format_string("%d/%d-%s", batch, "piece", _escaped(F.col("file_path")))
+    name = F.format_string("%d/%d-%s/%s", batch, "piece", _digest(), _safe_name())
 
     def write(pieces: Iterator[Row]) -> None:
         target = TaskFolder(root)
@@ -55,8 +64,10 @@ def replay_snapshot_files(snapshot_lines: DataFrame) -> LandedFiles:
     """Restore the files and read them again under their archived paths."""
     [folder] = restore_snapshot_files(snapshot_lines)
     files = read_files(snapshot_lines.sparkSession, folder)
-    archived_path = F.url_decode(F.regexp_replace("file_path", r"\A-?\d+-|/", ""))
-    return files._replace(headers=files.headers.withColumn("file_path", archived_path))
+    paths = snapshot_lines.select("file_path").distinct().withColumn("digest", _digest())
+    digest = F.regexp_extract("file_path", r"([0-9a-f]{64})/", 1).alias("digest")
+    headers = files.headers.select("source", "header", digest).join(paths, "digest").drop("digest")
+    return files._replace(headers=headers)
 
 
 def restore_responses(poll_responses: DataFrame, batches: int = 1) -> list[str]:
@@ -84,7 +95,11 @@ def _batch_folders(spark: SparkSession, prefix: str, batches: int) -> list[str]:
     return folders
 
 
-def _escaped(path: Column) -> Column:
-    """An archived path as one folder and one name, which can neither climb out nor be hidden."""
-    split = F.regexp_replace(form_encode(path), r"\A((?:.*%2F)?)(.+)\z", "$1/$2")
-    return F.replace(F.replace(split, F.lit("/."), F.lit("/%2E")), F.lit("/_"), F.lit("/%5F"))
+def _digest() -> Column:
+    return F.sha2("file_path", 256)
+
+
+def _safe_name() -> Column:
+    """A dated name as it is. Any other might be hidden or too long, and tells nothing anyway."""
+    is_dated = file_date(F.col("file_path")).isNotNull()
+    return F.when(is_dated, F.substring_index("file_path", "/", -1)).otherwise("undated")

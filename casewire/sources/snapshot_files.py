@@ -2,28 +2,34 @@
 
 Publishers reorder, add and rename columns without notice. Spark's CSV reader binds a schema by
 position and would swap figures silently, so the files are read as text, in one splittable scan
-however many there are, and each line is bound to the header of its own file.
+however many there are, and each line is bound to the header of its own file. The files are known
+from a listing, so an empty one is noticed too, and only their first lines are read for the headers.
 """
 
-from collections.abc import Sequence
+import io
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewire.errors import MissingColumnError, MissingDayError
-from casewire.functions.dates import file_date
+from casewire.functions.dates import file_date, file_name
 from casewire.functions.numbers import MISSING_TOKENS, parse_count, parse_double
 from casewire.functions.text import delimited_records
 from casewire.operators.compare import require_days
+from casewire.operators.skew import salted_join
 from casewire.schemas import COUNTS
 from casewire.sources.csv_lines import csv_cells, with_cells
 from casewire.sources.tables import landing_reader
 from casewire.workspace.folders import Folder
 from casewire.workspace.scratch import materialize
+from casewire.workspace.task_files import TaskFolder
 
 # The header names that every snapshot file must have, in their usual order.
 REQUIRED_HEADERS = (
@@ -77,13 +83,14 @@ def read_files(
     """
     reader = spark.read.option("recursiveFileLookup", True)
     if days:
-        names = ",".join(f"{day:%m-%d-%Y}.csv" for day in days)
+        names = ",".join(map(file_name, days))
         reader = reader.option("pathGlobFilter", f"{{{names}}}")
     text = reader.text(root, wholetext=multi_line, lineSep="\n")
+    headers = _read_headers(spark, root, _listed(text))
     if multi_line:
         records = delimited_records(F.concat("value", F.lit("\n")))
         text = text.select("_metadata", F.explode(records).alias("value"))
-    return files_from_text(_with_origin(text), root)
+    return LandedFiles(headers, _with_origin(text).where("line_text <> ''"))
 
 
 def stream_text(spark: SparkSession, root: str) -> DataFrame:
@@ -92,17 +99,17 @@ def stream_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def files_from_text(text: DataFrame, root: str) -> LandedFiles:
-    """Find each file's header, the first line of its first block, in freshly scanned text."""
-    depth = Folder(text.sparkSession, root).depth
-    below_root = F.regexp_replace("source", rf"\A[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    headers = (
-        text.where("block_start = 0")
-        .withColumn("scan_order", F.monotonically_increasing_id())
-        .groupBy("source")
-        .agg(F.min_by("line_text", "scan_order").alias("header"))
-        .withColumn("file_path", F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))))
-    )
-    return LandedFiles(headers, text.where("line_text <> ''").select("source", "line_text"))
+    """The files of a micro-batch of `stream_text`.
+
+    An empty file brings no line to any batch, so those that lie below `root` now are added.
+    """
+    spark = text.sparkSession
+    landed = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    filled = landed.select(F.col("_metadata.file_path"), F.lit(False))
+    seen = text.select("source", F.lit(True)).union(filled).distinct().collect()
+    arrived = {source for source, in_batch in seen if in_batch}
+    empty = _listed(landed).difference(source for source, _ in seen)
+    return LandedFiles(_read_headers(spark, root, arrived | empty), text.where("line_text <> ''"))
 
 
 def files_from_archive(snapshot_lines: DataFrame) -> LandedFiles:
@@ -154,15 +161,44 @@ def parse_files(
     fault = F.when(F.col("report_date").isNull(), "bad_file_name").otherwise(
         F.concat(F.lit("missing_columns:"), "missing_columns")
     )
-    bad_files = checked.where("NOT accepted").select("file_path", fault, "header")
-    bad_lines = parsed.where("reason IS NOT NULL").select("file_path", "reason", "line_text")
-    return ParsedSnapshots(rows, bad_files.union(bad_lines).toDF("source", "reason", "payload"))
+    bad_files = checked.where("NOT accepted").select("file_path", fault, "header", F.lit(1))
+    # The first of a file's header lines is no fault.
+    copies = F.count("*") - (F.col("reason") == "repeated_header").cast("int")
+    bad_lines = parsed.where("reason IS NOT NULL").groupBy("file_path", "reason", "line_text")
+    rejects = bad_files.union(bad_lines.agg(copies)).toDF("source", "reason", "payload", "copies")
+    return ParsedSnapshots(rows, rejects.where("copies > 0"))
+
+
+def _listed(scan: DataFrame) -> set[str]:
+    """The files that Spark has listed for a scan, empty ones too, spelled as in `_metadata`."""
+    return {uri.replace(":///", ":/", 1) for uri in scan.inputFiles()}
+
+
+def _read_headers(spark: SparkSession, root: str, sources: Collection[str]) -> DataFrame:
+    """`source`, `file_path` below `root`, and the first line of each of these files."""
+    folder = Folder(spark, root)
+    uri, depth = folder.uri, folder.depth
+
+    def first_line(files: TaskFolder, path: str) -> str:
+        with io.BufferedReader(files.open(path)) as stored:
+            line = stored.readline().decode(errors="replace")
+        return line.removesuffix("\n").removesuffix("\r")
+
+    def add_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFolder(uri)
+        for batch in batches:
+            headers = [first_line(files, path) for path in batch["file_path"].to_pylist()]
+            yield batch.append_column("header", pa.array(headers, pa.string()))
+
+    paths = [unquote(urlsplit(source).path.split("/", depth + 1)[-1]) for source in sources]
+    columns = [pa.array(values, pa.string()) for values in (list(sources), paths)]
+    listing = spark.createDataFrame(pa.table(columns, ["source", "file_path"]))
+    return listing.mapInArrow(add_headers, "source string, file_path string, header string")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS source",
-        "_metadata.file_block_start AS block_start",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
@@ -191,31 +227,34 @@ def _check_headers(headers: DataFrame) -> DataFrame:
 
 
 def _require_files(checked: DataFrame, days: Sequence[date]) -> None:
-    fault = F.when(~F.col("accepted"), F.concat_ws(" lacks ", "file_path", "missing_columns"))
+    fault = F.when(~F.col("accepted"), F.struct("file_path", "missing_columns", "header"))
     per_day = checked.where(F.col("report_date").isin(*days)).groupBy("report_date")
     faults = dict(per_day.agg(F.min(fault)).collect())
     for day in days:
         if day not in faults:
             raise MissingDayError(f"no snapshot file for {day}")
         if faults[day]:
-            raise MissingColumnError(faults[day])
+            path, columns, header = faults[day]
+            if not header:
+                raise MissingDayError(f"{path} is empty or has no header, and lacks {columns}")
+            raise MissingColumnError(f"{path} lacks {columns}")
 
 
 def _parse_lines(lines: DataFrame, accepted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Typed columns for every data line; a bad one also keeps its text and gets a `reason`."""
+    """Typed columns for every line; a header or bad line keeps its text and gets a `reason`."""
     wanted = [name for name in ALL_COLUMNS if name in columns or name in COUNTS]
     text = {name: F.expr(f"get(cells, positions[{ALL_COLUMNS.index(name)}])") for name in wanted}
     counts = {name: parse_count(text[name]) for name in COUNTS}
     doubles = {name: parse_double(text[name]) for name in _DOUBLES if name in wanted}
     unreadable = (F.col(name).isNull() & ~text[name].isin(*MISSING_TOKENS) for name in COUNTS)
     reason = (
-        F.when(F.col("cells").isNull(), "unclosed_quote")
+        F.when(F.col("line_text") == F.col("header"), "repeated_header")
+        .when(F.col("cells").isNull(), "unclosed_quote")
         .when(F.size("cells") > F.col("width"), "surplus_cells")
         .when(reduce(or_, unreadable), "bad_count")
     )
     return (
-        lines.join(accepted, "source")
-        .where("line_text <> header")
+        salted_join(lines, accepted, "source")
         .transform(with_cells, "line_text")
         .withColumns(text | counts | doubles)
         .withColumn("reason", reason)

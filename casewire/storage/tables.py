@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,8 @@ from casewire import schemas
 from casewire.operators.compare import days_in, not_yet_stored
 from casewire.workspace.folders import Folder
 
+_REJECT = ("source", "reason", "payload")
+
 
 def read_parquet(
     spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str
@@ -48,6 +50,10 @@ class ParquetTable:
         writer = self._writer(rows).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         writer.mode("append").parquet(self.path)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the content. A stop loses the old one, so keep `rows` stored elsewhere."""
+        self._writer(rows).mode("overwrite").parquet(self.path)
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. A rerun completes a stopped one.
 
@@ -83,10 +89,11 @@ class DatedTable(ParquetTable):
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make `rows`, even none, the content of one day. They are written without a shuffle."""
-        if rows.isEmpty():
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        self._swap_in(counted.withColumn("report_date", F.lit(day)))
+        if not written.get["rows"]:
             self._write_empty(day)
-        else:
-            self._swap_in(rows.withColumn("report_date", F.lit(day)))
 
     def _swap_in(self, rows: DataFrame) -> None:
         """The old days give way only once all new rows have been written."""
@@ -105,12 +112,17 @@ class DatedTable(ParquetTable):
 
 
 class Quarantine(ParquetTable):
-    """Input that a job could not use: where it came from, why, and the input itself."""
+    """Input that a job could not use: where it came from, why, the input itself and its copies."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.REJECTS)
 
+    def read(self) -> DataFrame:
+        """Each reject once, with the most copies that one load has met."""
+        return super().read().groupBy(*_REJECT).agg(F.max("copies").alias("copies"))
+
     def add(self, rejects: DataFrame) -> None:
-        """Hold each reject once, however often it is met."""
-        if not rejects.isEmpty():
-            self.append(conform(rejects, self.schema).distinct().subtract(self.read()))
+        """Record the rejects of one load; a row without `copies` is one. A rerun adds nothing."""
+        copies = F.sum("copies") if "copies" in rejects.columns else F.count("*")
+        counted = conform(rejects.groupBy(*_REJECT).agg(copies.alias("copies")), self.schema)
+        self.append(counted.subtract(super().read()))

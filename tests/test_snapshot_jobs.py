@@ -8,10 +8,16 @@ from casewire import schemas
 from casewire.analytics import countries
 from casewire.errors import MissingColumnError, MissingDayError
 from casewire.jobs import snapshots as jobs
-from casewire.sources.replay import restore_snapshot_files
-from casewire.sources.snapshot_files import audit_files, parse_files, read_files, scan_snapshots
+from casewire.sources.replay import replay_snapshot_files, restore_snapshot_files
+from casewire.sources.snapshot_files import (
+    REQUIRED_HEADERS,
+    audit_files,
+    parse_files,
+    read_files,
+    scan_snapshots,
+)
 from tests.golden import HEADER
-from tests.support import files_below, frame, land, rows, session_settings
+from tests.support import files_below, frame, land, physical_plan, rows, session_settings
 
 
 def march(day):
@@ -70,9 +76,31 @@ def test_a_required_day_needs_a_file_and_all_its_files_every_column(spark, tmp_p
         scan_snapshots(spark, str(tmp_path), [march(4)])
 
 
+def test_an_empty_file_beside_a_sound_one_fails_a_required_day(spark, tmp_path):
+    land(tmp_path, "a/03-04-2021.csv", f"{HEADER}\nA,1")
+    land(tmp_path, "b/03-04-2021.csv", "")
+    with pytest.raises(MissingDayError, match="b/03-04-2021.csv is empty"):
+        scan_snapshots(spark, str(tmp_path), [march(4)])
+
+
+def test_finding_the_headers_scans_no_data_line(spark, tmp_path):
+    land(tmp_path, "03-04-2021.csv", f"{HEADER}\nA,1")
+    plan = physical_plan(read_files(spark, str(tmp_path)).headers)
+    assert "Scan text" not in plan and "Sort" not in plan and "Exchange" not in plan
+
+
+def test_archived_paths_of_any_length_and_script_are_restored(spark):
+    paths = [f"{folder}/03-04-2021.csv" for folder in ("../_x", "ежедневные-отчёты/" * 30)]
+    lines = [(path, *line) for path in paths for line in enumerate([HEADER, "A,1"])]
+    files = replay_snapshot_files(frame(spark, schemas.SNAPSHOT_LINES, lines))
+    assert rows(parse_files(files).rows, "file_path", "confirmed") == [(p, 1) for p in paths]
+
+
 def test_ingest_quarantines_with_a_reason_and_can_be_repeated(spark, tmp_path, store):
     surplus = "A" + "," * 14
-    land(tmp_path, "in/03-04-2021.csv", f'{HEADER}\nA,1\nA,1\n\nA,1.5\n"A,1\n{surplus}\n')
+    lines = [HEADER, "A,1", "A,1", "", "A,1.5", HEADER, "A,1.5", '"A,1', surplus, HEADER]
+    land(tmp_path, "in/03-04-2021.csv", "\n".join(lines))
+    land(tmp_path, "in/03-06-2021.csv", "")
     land(tmp_path, "in/03-05-2021.csv", HEADER.replace(",Active", "") + "\nA,1")
     land(tmp_path, "in/notes.txt", "hello")
     for _ in range(2):
@@ -80,11 +108,13 @@ def test_ingest_quarantines_with_a_reason_and_can_be_repeated(spark, tmp_path, s
         stored = store.ingested_snapshots.read()
         assert rows(stored, "report_date", "confirmed") == [(march(4), 1)] * 2
         assert rows(store.quarantine("snapshot_files").read()) == [
-            ("03-04-2021.csv", "bad_count", "A,1.5"),
-            ("03-04-2021.csv", "surplus_cells", surplus),
-            ("03-04-2021.csv", "unclosed_quote", '"A,1'),
-            ("03-05-2021.csv", "missing_columns:Active", HEADER.replace(",Active", "")),
-            ("notes.txt", "bad_file_name", "hello"),
+            ("03-04-2021.csv", "bad_count", "A,1.5", 2),
+            ("03-04-2021.csv", "repeated_header", HEADER, 2),
+            ("03-04-2021.csv", "surplus_cells", surplus, 1),
+            ("03-04-2021.csv", "unclosed_quote", '"A,1', 1),
+            ("03-05-2021.csv", "missing_columns:Active", HEADER.replace(",Active", ""), 1),
+            ("03-06-2021.csv", f"missing_columns:{','.join(REQUIRED_HEADERS)}", "", 1),
+            ("notes.txt", "bad_file_name", "hello", 1),
         ]
 
 
@@ -136,7 +166,8 @@ def test_a_late_or_repeated_batch_never_overwrites_newer_figures(spark, store):
 
 
 def test_rows_without_an_area_are_quarantined(spark, store):
-    jobs.write_clean_history(snapshot_rows(spark, (march(4), "A", None, 9)), store)
-    [(source, reason, payload)] = rows(store.quarantine("unkeyed_rows").read())
-    assert (source, reason) == ("2021-03-04", "no_combined_key") and '"confirmed":9' in payload
+    jobs.write_clean_history(snapshot_rows(spark, *[(march(4), "A", None, 9)] * 3), store)
+    [(source, reason, payload, copies)] = rows(store.quarantine("unkeyed_rows").read())
+    assert (source, reason, copies) == ("2021-03-04", "no_combined_key", 3)
+    assert '"confirmed":9' in payload
     assert rows(store.clean_history.read()) == []

@@ -147,7 +147,7 @@ def test_a_full_replay_of_the_feed_adds_nothing(spark, tmp_path, store):
         stream = chats.SubscriberStream(keeper, store.registry)
         stream.start(stream_updates(spark, feed)).awaitTermination()
         assert rows(stream.read()) == [(chat,) for chat in golden.RECIPIENTS]
-    assert rows(store.quarantine("feed").read()) == [("poll/4", "not_json", "<html>")]
+    assert rows(store.quarantine("feed").read()) == [("poll/4", "not_json", "<html>", 1)]
 
 
 def test_a_file_written_long_ago_is_still_picked_up(spark, tmp_path, store):
@@ -171,10 +171,13 @@ def test_a_running_stream_picks_up_files_and_passes_over_bad_ones(spark, tmp_pat
         land(tmp_path, "next/c/03-04-2021.csv", f"Notes,{golden.HEADER}\n,A,10")
         (tmp_path / "next").rename(tmp_path / "in" / "next")
         query.processAllAvailable()
+        land(root, "d/03-04-2021.csv", "")
+        query.processAllAvailable()
     finally:
         query.stop()
     assert rows(stream.read(), "row_count", "confirmed") == [(2, 11)]
-    assert store.quarantine("snapshot_files").read().count() == 2
+    set_aside = rows(store.quarantine("snapshot_files").read(), "source")
+    assert set_aside == [(f"{folder}/03-04-2021.csv",) for folder in ("a", "d", "next/b")]
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, store, arrive):
