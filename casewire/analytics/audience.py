@@ -4,6 +4,8 @@ The feed redelivers updates, and all copies of one are identical. Each function
 the few columns it needs before it removes copies, so message texts rarely cross the network.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,6 +102,26 @@ def command_usage(update_log: DataFrame) -> DataFrame:
     )
 
 
+def stopped_chats(update_log: DataFrame) -> DataFrame:
+    """The chats whose latest `/start` or `/stop`, by update id, is a `/stop`."""
+    command = bot_command(F.col("text"))
+    return (
+        chat_messages(update_log)
+        .where(F.col("text").startswith("/") & command.isin("start", "stop"))
+        .groupBy("chat_id")
+        .agg(F.max_by(command == "stop", "update_id").alias("stopped"))
+        .where("stopped")
+        .select("chat_id")
+    )
+
+
+def rows_per_chat(**tables: DataFrame) -> DataFrame:
+    """Every chat that any of the tables holds, with a column per table that counts its rows."""
+    tagged = (t.select("chat_id", F.lit(name).alias("table")) for name, t in tables.items())
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in tables)
+    return where_present(reduce(DataFrame.union, tagged), "chat_id").groupBy("chat_id").agg(*counts)
+
+
 def active_chats(update_log: DataFrame) -> DataFrame:
     """Estimated daily, weekly and monthly active chats."""
     activity = chat_messages(update_log).select("chat_id", _activity_date())

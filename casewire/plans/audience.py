@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewire.analytics import audience
+from casewire.jobs import erasure
 from casewire.jobs import subscribers as jobs
 from casewire.jobs.store import Store
 from casewire.operators.ids import mark_added, mark_new
@@ -75,6 +76,22 @@ def readdress_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.registry.read()
 
 
+def erase_stopped_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the chats that asked to stop, and count what each table then holds of the others."""
+    store = Store.scratch(spark)
+    store.registry.replace(read_table(spark, data_dir, "subscribers"))
+    store.update_log.append(read_table(spark, data_dir, "update_log"))
+    store.outbox.replace_days(read_table(spark, data_dir, "outbox"))
+    store.send_attempts.replace_days(read_table(spark, data_dir, "send_attempts"))
+    erasure.erase_stopped_chats(store)
+    return audience.rows_per_chat(
+        registry_rows=store.registry.read(),
+        update_rows=store.update_log.read(),
+        outbox_rows=store.outbox.read(),
+        attempt_rows=store.send_attempts.read(),
+    )
+
+
 def chats_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chats in the feed in order of first appearance, with the unregistered ones marked."""
     responses, subscribers = read_tables(spark, data_dir, "poll_responses", "subscribers")

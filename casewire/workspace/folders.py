@@ -45,12 +45,16 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder below `parent`, gone at the latest when the application ends."""
+    """A new, uniquely named folder below `parent`, gone at the latest when the application ends.
 
-    def __init__(self, spark: SparkSession, parent: str):
+    One that `survives_a_stop` stays until it is discarded.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, survives_a_stop: bool = False):
         super().__init__(spark, f"{parent}/casewire-{uuid4().hex}")
         self.create()
-        self._system.deleteOnExit(self._path)
+        if not survives_a_stop:
+            self._system.deleteOnExit(self._path)
 
     def discard(self) -> None:
         self._system.delete(self._path, True)
