@@ -11,12 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from casewire.errors import InputError
-from casewire.jobs import daily, delivery, publishing, snapshots, subscribers
+from casewire.jobs import daily, delivery, erasure, publishing, snapshots, subscribers
 from casewire.jobs.senders import HttpSender, RecordingSender, SenderFactory
 from casewire.jobs.store import Store
 from casewire.plans.catalog import all_plans
 from casewire.session import build_session
-from casewire.sources.feed import scan_updates, stream_updates
+from casewire.sources.feed import stream_updates
 from casewire.sources.snapshot_files import read_files, stream_text
 from casewire.sources.tables import read_table, stream_table
 from casewire.storage.registry import DatabaseRegistry, Registry
@@ -97,17 +97,24 @@ def _load_snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_feed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge landed JSON responses into the update log and register new chats."""
-    store, responses = Store(spark, args.store), scan_updates(spark, args.feed, args.bundled)
-    subscribers.merge_update_log(responses, store)
-    subscribers.sync_subscribers(responses, store, _registry(spark, args))
+    """Merge newly landed JSON responses into the update log and register new chats."""
+    store = Store(spark, args.store)
+    with subscribers.new_responses(args.feed, store, args.bundled, "update_log") as responses:
+        subscribers.merge_update_log(responses, store)
+    with subscribers.new_responses(args.feed, store, args.bundled) as responses:
+        subscribers.sync_subscribers(responses, store, _registry(spark, args))
 
 
 def _prune(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow moved chats in the store's registry, and remove those that block the bot."""
-    store = Store(spark, args.store)
-    subscribers.readdress_registry(store.update_log.read(), store)
-    subscribers.prune_registry(store.send_attempts.read(), store)
+    """Follow moved chats in the registry, and remove those that block the bot."""
+    store, registry = Store(spark, args.store), _registry(spark, args)
+    subscribers.readdress_registry(store.update_log.read(), store, registry)
+    subscribers.prune_registry(store.send_attempts.read(), store, registry)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the chats that asked to stop from the store's tables."""
+    erasure.erase_stopped_chats(Store(spark, args.store))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -186,7 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     add("deliver", _deliver, "--store", "--days", *_SENDING)
     add("load-snapshots", _load_snapshots, "--snapshots", "--store", "--days")
     add("load-feed", _load_feed, *_FEED)
-    add("prune", _prune, "--store")
+    add("prune", _prune, "--store", "--registry-table")
+    add("erase", _erase, "--store")
     add("backfill", _backfill, "--store")
     add("watch-snapshots", _watch_snapshots, "--snapshots", "--store", "--every")
     add("watch-feed", _watch_feed, *_FEED, "--every")

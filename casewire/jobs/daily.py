@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from casewire.analytics.countries import COUNTRY
 from casewire.analytics.report import daily_report
 from casewire.functions.dates import report_days
-from casewire.jobs.delivery import deliver
+from casewire.jobs.delivery import Batching, deliver
 from casewire.jobs.publishing import queue_report
 from casewire.jobs.senders import SenderFactory
 from casewire.jobs.snapshots import load_files
 from casewire.jobs.store import Store
-from casewire.jobs.subscribers import sync_subscribers
-from casewire.sources.feed import scan_updates
+from casewire.jobs.subscribers import new_responses, sync_subscribers
 from casewire.sources.snapshot_files import read_files
 from casewire.storage.registry import Registry
 from casewire.workspace.scratch import materialize
@@ -35,17 +34,19 @@ def run_daily(
     registry: Registry | None = None,
     senders: int | None = None,
     bundled_feed: bool = False,
+    batching: Batching = Batching(),
 ) -> None:
     """Build the report, register new chats, queue the report for everybody and deliver it.
 
     The report comes first, so bad snapshots stop the run before it has changed anything. Every
     later step starts from what the one before has stored and skips what is already done: after a
     stop, just run it again. The date is an argument and never read from the clock for that reason.
+    Only responses that no earlier run took in are read, so a pruned chat stays out until it writes.
     """
     registry = registry or store.registry
-    responses = scan_updates(store.spark, feed_folder, bundled_feed)
-    report = materialize(report_from_files(snapshot_root, run_date, store))
-    sync_subscribers(responses, store, registry)
+    with new_responses(feed_folder, store, bundled_feed) as responses:
+        report = materialize(report_from_files(snapshot_root, run_date, store))
+        sync_subscribers(responses, store, registry)
     queue_report(report, registry.read(), store)
     day, _ = report_days(run_date)
-    deliver(store.outbox.read_days([day]), sender_factory, store, senders)
+    deliver(store.outbox.read_days([day]), sender_factory, store, senders, batching)

@@ -27,6 +27,10 @@ class Store:
     def quarantine(self, name: str) -> Quarantine:
         return Quarantine(self.spark, self.path(f"quarantine/{name}"))
 
+    def taken_in(self, purpose: str) -> ParquetTable:
+        """The feed files that have been worked off for one purpose."""
+        return ParquetTable(self.spark, self.path(f"taken_in/{purpose}"), schemas.FEED_FILES)
+
     @property
     def ingested_snapshots(self) -> DatedTable:
         return DatedTable(self.spark, self.path("ingested_snapshots"), schemas.INGESTED_SNAPSHOTS)

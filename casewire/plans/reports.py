@@ -1,31 +1,48 @@
 """The daily report and the country figures behind it."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewire.analytics import countries, report
-from casewire.jobs import daily, publishing
+from casewire.functions.dates import report_days
+from casewire.jobs import daily, publishing, subscribers
 from casewire.jobs.senders import RecordingSender
 from casewire.jobs.store import Store
 from casewire.operators.ids import mark_new
-from casewire.plans import DEFAULT_RUN_DATE
+from casewire.plans import DEFAULT_RUN_DATE, DRY_RUN_BATCHING
 from casewire.sources.replay import restore_responses, restore_snapshot_files
 from casewire.sources.tables import read_table, read_tables
+from casewire.workspace.folders import Folder
+
+# The time of day at which a run starts.
+RUN_TIME = time(5, 55)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Run the whole daily job on landed files, and list who was sent what."""
-    subscribers = read_table(spark, data_dir, "subscribers")
     store = Store.scratch(spark)
-    store.registry.replace(subscribers)
-    [snapshot_root] = restore_snapshot_files(read_table(spark, data_dir, "snapshot_lines"))
+    store.registry.replace(read_table(spark, data_dir, "subscribers"))
     [feed_folder] = restore_responses(read_table(spark, data_dir, "poll_responses"))
-    sender = RecordingSender(spark, store.path("recorded"))
+    return _run_dry(run_date, _snapshot_root(spark, data_dir, run_date), feed_folder, store)
+
+
+def successive_daily_runs(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Run the daily job on two days, pruning in between, and list who was sent what."""
+    store, next_date = Store.scratch(spark), run_date + timedelta(days=1)
+    store.registry.replace(read_table(spark, data_dir, "subscribers"))
+    snapshot_root = _snapshot_root(spark, data_dir, run_date, next_date)
+    responses = read_table(spark, data_dir, "poll_responses")
+    in_time = F.expr(f"polled_at <= TIMESTAMP_NTZ '{datetime.combine(run_date, RUN_TIME)}'")
+    [feed_folder], [later] = (restore_responses(responses.where(c)) for c in (in_time, ~in_time))
 
-    daily.run_daily(run_date, snapshot_root, feed_folder, store, sender, bundled_feed=True)
-    sent = sender.recorded(spark).select("report_date", "chat_id", "text").distinct()
-    return mark_new(sent, subscribers).select("report_date", "chat_id", "is_new", "text")
+    first = _run_dry(run_date, snapshot_root, feed_folder, store)
+    subscribers.prune_registry(read_table(spark, data_dir, "send_attempts"), store)
+    Folder(spark, later).move_to(f"{feed_folder}/later")
+    return first.unionByName(_run_dry(next_date, snapshot_root, feed_folder, store))
 
 
 def daily_report(
@@ -39,7 +56,7 @@ def daily_report_from_files(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The daily message, straight from the landed files of its two days."""
-    [snapshot_root] = restore_snapshot_files(read_table(spark, data_dir, "snapshot_lines"))
+    snapshot_root = _snapshot_root(spark, data_dir, run_date)
     return daily.report_from_files(snapshot_root, run_date, Store.scratch(spark))
 
 
@@ -103,3 +120,20 @@ def weekly_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def geography_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cases and deaths for the world and each continent, country and province."""
     return countries.geography_totals(*read_tables(spark, data_dir, "case_snapshots", "countries"))
+
+
+def _snapshot_root(spark: SparkSession, data_dir: str, *run_dates: date) -> str:
+    """A folder with the archived files that these runs need."""
+    days = {day for run_date in run_dates for day in report_days(run_date)}
+    [root] = restore_snapshot_files(read_table(spark, data_dir, "snapshot_lines"), days=days)
+    return root
+
+
+def _run_dry(run_date: date, snapshot_root: str, feed_folder: str, store: Store) -> DataFrame:
+    """The messages of one run, marked `is_new` where that run registered the chat."""
+    registered_before = store.registry.read()
+    sender = RecordingSender(store.spark, store.path(f"recorded/{run_date}"))
+    options = {"bundled_feed": True, "batching": DRY_RUN_BATCHING}
+    daily.run_daily(run_date, snapshot_root, feed_folder, store, sender, **options)
+    sent = sender.recorded(store.spark).select("report_date", "chat_id", "text").distinct()
+    return mark_new(sent, registered_before).select("report_date", "chat_id", "is_new", "text")

@@ -4,6 +4,7 @@ A response is parsed in two steps, first into its entries and then entry by entr
 entry of an unexpected shape cannot spoil its neighbours.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -26,8 +27,9 @@ _CONTENT = """struct<
     date bigint, text string, new_chat_member struct<status string>, migrate_to_chat_id string
 >"""
 _ANY_ENTRY = ", ".join(["update_id bigint", *(f"{kind} {_CONTENT}" for kind in KINDS)])
+_RESPONSE_FILES = "*.json"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_QUOTED_BRACE = r'"(?: |\\[nrt])*+(?:\{|\\u00[027])'
+_QUOTED_BRACE = r'"(?=(?: |\\[nrt])*+(?:\{|\\u00[027]))'
 
 
 class ParsedFeed(NamedTuple):
@@ -37,19 +39,30 @@ class ParsedFeed(NamedTuple):
     rejects: DataFrame  # schemas.REJECTS
 
 
-def scan_updates(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
+def scan_updates(
+    spark: SparkSession, folder: str, bundled: bool = False, only: Collection[str] | None = None
+) -> DataFrame:
     """The responses landed below `folder`, as `poll_id`, `polled_at` and `body`.
 
     Each `.json` file is one response, polled when the file was written. One called `<number>.json`
     has that number as its id, any other a hash of its path. A busy feed should land `bundled`
     instead, to avoid millions of tiny files: a line `{"poll_id", "polled_at", "body"}` per poll.
+    `only` names some of the `feed_files`; the others are then not opened.
     """
-    return _responses(spark.read.option("recursiveFileLookup", True), folder, bundled)
+    chosen = F.lit(True) if only is None else F.col("_metadata.file_path").isin(list(only))
+    return _responses(spark.read.option("recursiveFileLookup", True), folder, bundled, chosen)
+
+
+def feed_files(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
+    """The location (`file`) and size (`bytes`) of what `scan_updates` would read."""
+    pattern = "*" if bundled else _RESPONSE_FILES
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.selectExpr("_metadata.file_path AS file", "length AS bytes")
 
 
 def stream_updates(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
     """`scan_updates` as a stream."""
-    return _responses(landing_reader(spark), folder, bundled)
+    return _responses(landing_reader(spark), folder, bundled, F.lit(True))
 
 
 def extract_chat_ids(responses: DataFrame) -> DataFrame:
@@ -119,7 +132,9 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _responses(reader: DataFrameReader | DataStreamReader, folder: str, bundled: bool) -> DataFrame:
+def _responses(
+    reader: DataFrameReader | DataStreamReader, folder: str, bundled: bool, chosen: Column
+) -> DataFrame:
     if bundled:
         # A damaged line stands in for its body, and so reaches the quarantine.
         records = reader.schema(f"{POLL_RESPONSES}, damaged string").json(
@@ -127,9 +142,9 @@ def _responses(reader: DataFrameReader | DataStreamReader, folder: str, bundled:
         )
         body = F.coalesce("body", "damaged").alias("body")
         poll_id = F.coalesce("poll_id", F.xxhash64(body)).alias("poll_id")
-        return records.select(poll_id, "polled_at", body)
+        return records.where(chosen).select(poll_id, "polled_at", body)
 
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json")
+    files = reader.text(folder, wholetext=True, pathGlobFilter=_RESPONSE_FILES).where(chosen)
     number = parse_id(F.regexp_replace("_metadata.file_name", r"\.json\z", ""))
     return files.select(
         F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("poll_id"),
@@ -174,12 +189,14 @@ def _classify(responses: DataFrame) -> DataFrame:
 def _without_quoted_objects() -> Column:
     """`result` with nulls for strings that hold JSON, which as text would pass for objects.
 
-    Telling them apart takes a second parse, so only bodies with a quoted brace get one.
+    A second parse tells them apart, in which such strings have been given a first letter. Only
+    bodies with a quoted brace need one.
     """
     quoted_brace = F.col("body").contains("\\") & F.col("body").rlike(_QUOTED_BRACE)
-    shapes = F.try_variant_get(F.try_parse_json("body"), "$.result", "array<map<string, variant>>")
-    objects = F.zip_with("result", shapes, lambda entry, shape: F.when(shape.isNotNull(), entry))
-    return F.coalesce(F.when(quoted_brace, objects), "result")
+    lettered = F.regexp_replace("body", _QUOTED_BRACE, '"x')
+    marked = F.from_json(lettered, "result array<string>", _STRICT_JSON)["result"]
+    objects = F.zip_with("result", marked, lambda entry, mark: F.when(mark.startswith("{"), entry))
+    return F.when(quoted_brace, objects).otherwise(F.col("result"))
 
 
 def _split(responses: DataFrame, entry_schema: str) -> DataFrame:

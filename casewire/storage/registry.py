@@ -19,6 +19,13 @@ from casewire.workspace.scratch import materialize, materialize_counting
 
 # SQLSTATE codes for "no such table": PostgreSQL, Derby, Derby without the schema, MySQL and H2.
 _NO_SUCH_TABLE = {"42P01", "42X05", "42Y07", "42S02"}
+# The connection property that makes each kind of server's JDBC library insist on TLS.
+_REQUIRE_TLS = {
+    "postgresql": ("sslmode", "require"),
+    "mysql": ("sslMode", "REQUIRED"),
+    "mariadb": ("sslMode", "verify-full"),
+    "sqlserver": ("encrypt", "true"),
+}
 
 
 class Registry(Protocol):
@@ -30,6 +37,9 @@ class Registry(Protocol):
     def append(self, ids: DataFrame) -> None:
         """Store all of these rows or, on failure, none."""
 
+    def replace(self, ids: DataFrame) -> None:
+        """Make these rows the whole content or, on failure, keep the old one."""
+
 
 def register(registry: Registry, seen: DataFrame) -> int:
     """Append the chats in `seen` that are not registered yet, and return how many there were.
@@ -53,8 +63,9 @@ class FileRegistry(Journal):
 class DatabaseRegistry:
     """A registry in a table reached over JDBC, with at most `connections` open at a time.
 
-    `properties` carries credentials and options such as `sslmode`. The default number of
-    connections is a prime, so that ids which are all multiples of ten still spread over them.
+    `properties` carries credentials and options. A server must offer TLS unless they or the URL say
+    otherwise, such as `sslmode=disable`. The default number of connections is a prime, so that ids
+    which are all multiples of ten still spread over them.
     """
 
     def __init__(
@@ -69,7 +80,7 @@ class DatabaseRegistry:
         self.table = table
         self.connections = connections
         self._url = url
-        self._properties = dict(properties or {})
+        self._properties = connection_properties(url, properties or {})
 
     @classmethod
     def from_environment(cls, spark: SparkSession, table: str) -> "DatabaseRegistry":
@@ -106,7 +117,15 @@ class DatabaseRegistry:
         return rows.selectExpr("CAST(chat_id AS bigint) AS chat_id")
 
     def append(self, ids: DataFrame) -> None:
-        """Insert all of these rows or none.
+        """Insert all of these rows or none."""
+        self._insert(ids)
+
+    def replace(self, ids: DataFrame) -> None:
+        """Exchange the content for these rows in one transaction. They may be computed from it."""
+        self._insert(ids, f"DELETE FROM {self.table}")
+
+    def _insert(self, ids: DataFrame, *first: str) -> None:
+        """Run the `first` statements and insert the rows, all or nothing.
 
         Spark commits each task on its own and repeats failed ones, so the tasks fill a staging
         table, and one transaction then moves its rows across. Rows carry a number by which that
@@ -115,7 +134,7 @@ class DatabaseRegistry:
         numbered, count = materialize_counting(
             ids.selectExpr("monotonically_increasing_id() AS row_no", "chat_id")
         )
-        if not count:
+        if not count and not first:
             return
         if not self._exists():
             self._create()
@@ -125,8 +144,9 @@ class DatabaseRegistry:
             options = {"numPartitions": str(self.connections), "batchsize": "10000"}
             numbered.write.jdbc(self._url, staging, "append", {**options, **self._properties})
             self._execute(
+                *first,
                 f"INSERT INTO {self.table} (chat_id) "
-                f"SELECT chat_id FROM {staging} GROUP BY row_no, chat_id"
+                f"SELECT chat_id FROM {staging} GROUP BY row_no, chat_id",
             )
         finally:
             self._execute(f"DROP TABLE {staging}")
@@ -150,13 +170,30 @@ class DatabaseRegistry:
             cause = cause.getCause()
         return cause and cause.getSQLState()
 
-    def _execute(self, sql: str) -> None:
-        """Run one statement as a transaction of its own."""
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._properties)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
-            connection.createStatement().executeUpdate(sql)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+
+
+def connection_properties(url: str, given: Mapping[str, str]) -> dict[str, str]:
+    """`given`, and the demand for an encrypted connection if neither it nor `url` decides that."""
+    kind = url.removeprefix("jdbc:").partition(":")[0].lower()
+    if kind not in _REQUIRE_TLS:
+        return dict(given)
+    name, value = _REQUIRE_TLS[kind]
+    decided = {key.lower() for key in (*given, *re.findall(r"[?&;](\w+)=", url))}
+    return dict(given) if decided & {name.lower(), "ssl", "usessl"} else {name: value, **given}
 
 
 def embedded_database(spark: SparkSession) -> str:

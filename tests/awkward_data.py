@@ -105,6 +105,7 @@ def _csv_line(cells, quoting):
 def _landed_lines(rng, areas):
     sound = ["a/03-04-2021.csv", "b c+%41/03-04-2021.csv", "../_x/03-03-2021.csv"]
     sound += ["02-02-2021.csv", "a/03-06-2021.csv", "a/02-30-2021.csv", "a/x03-04-2021.csv"]
+    sound += ["данные/министерство-здравоохранения/ежедневные-отчёты/03-05-2021.csv", "я" * 300]
     faulty = ["b/03-06-2021.csv", "b/02-20-2021.csv"]
     counts = ["1", "2", "3", "5", "8", "42.0", "-3", "007", "", "NA", "N/A", "NaN", "null"] * 6
     counts += ["1.5", "1e3", " 4", "+4", "4.", "nan", "9" * 19, "٣"]

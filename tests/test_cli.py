@@ -1,12 +1,14 @@
+from datetime import datetime
+
 import pytest
 
 from casewire.cli import main
 from casewire.jobs.senders import RecordingSender
 from casewire.plans.catalog import all_plans
-from casewire.schemas import AREAS, CASE_SNAPSHOTS, SUBSCRIBERS
+from casewire.schemas import AREAS, CASE_SNAPSHOTS, SEND_ATTEMPTS, SUBSCRIBERS
 from casewire.streaming.cases import CountryTotalsStream
 from tests import golden
-from tests.support import frame, rows
+from tests.support import frame, land, rows
 
 
 @pytest.fixture
@@ -28,6 +30,17 @@ def test_daily_then_deliver_and_prune(spark, tmp_path, store, options):
     assert rows(store.registry.read()) == [(chat,) for chat in golden.RECIPIENTS]
 
 
+def test_a_pruned_chat_stays_out_until_it_writes_again(spark, tmp_path, store, options):
+    daily = ["daily", "--run-date=2021-03-05", *options("snapshots", "feed", "store", "record-to")]
+    assert main(daily) == 0
+    blocks = [(chat, golden.REPORT_DATE, chat, datetime(2999, 1, 1), 403) for chat in (303, 505)]
+    store.send_attempts.append(frame(spark, SEND_ATTEMPTS, blocks))
+    assert main(["prune", *options("store")]) == 0
+    land(tmp_path, "feed/0004.json", '{"result":[{"message":{"chat":{"id":505}}}]}')
+    assert main(daily) == main(["erase", *options("store")]) == 0
+    assert rows(store.registry.read()) == [(-1001234567890,), (101,), (404,), (505,)]
+
+
 def test_a_missing_day_is_reported_without_a_traceback(options, capsys):
     locations = options("snapshots", "feed", "store", "record-to")
     assert main(["daily", "--run-date=2021-03-06", *locations]) == 1

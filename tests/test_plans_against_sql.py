@@ -20,6 +20,7 @@ PLANS = all_plans()
 STATEMENTS = statements()
 NEED_BOTH_DAYS = {
     "daily_run",
+    "successive_daily_runs",
     "daily_report",
     "daily_report_from_files",
     "publish_outbox",

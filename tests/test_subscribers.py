@@ -10,10 +10,10 @@ from pyspark.sql import DataFrameWriter
 
 from casewire import schemas
 from casewire.jobs import subscribers as jobs
-from casewire.sources.feed import audit_responses, scan_updates
-from casewire.storage.registry import DatabaseRegistry, embedded_database
+from casewire.sources.feed import audit_responses, extract_chat_ids, scan_updates
+from casewire.storage.registry import DatabaseRegistry, connection_properties, embedded_database
 from tests import golden
-from tests.support import files_below, frame, land, physical_plan, rows
+from tests.support import Stop, files_below, frame, land, physical_plan, rows
 
 NOON = datetime(2021, 3, 5, 12)
 
@@ -57,11 +57,12 @@ def test_nothing_is_written_without_new_chats(spark, store):
     assert files_below(store.registry.path) == before
 
 
-def test_the_database_takes_all_ids_or_none(spark, database):
+@pytest.mark.parametrize("change", [DatabaseRegistry.append, DatabaseRegistry.replace])
+def test_the_database_takes_all_ids_or_none(spark, database, change):
     database.append(ids(spark, 1))
     database._execute(f"ALTER TABLE {database.table} ADD CHECK (chat_id <> 50)")
     with pytest.raises(Py4JJavaError):
-        database.append(ids(spark, *range(2, 100)).repartition(4))
+        change(database, ids(spark, *range(2, 100)).repartition(4))
     assert rows(database.read()) == [(1,)]
 
 
@@ -81,6 +82,45 @@ def test_connection_settings_come_from_the_environment(spark, database, monkeypa
     assert "made-up" not in physical_plan(stored)
 
 
+@pytest.mark.parametrize(
+    ("url", "given", "expected"),
+    [
+        ("jdbc:postgresql://db.invalid/bots", {"user": "u"}, {"user": "u", "sslmode": "require"}),
+        ("jdbc:postgresql://db.invalid/bots?sslmode=verify-full", {}, {}),
+        ("jdbc:postgresql://db.invalid/bots", {"sslmode": "disable"}, {"sslmode": "disable"}),
+        ("jdbc:mysql://db.invalid/bots?connectTimeout=5", {}, {"sslMode": "REQUIRED"}),
+        ("jdbc:derby:memory:bots;create=true", {}, {}),
+    ],
+)
+def test_a_database_server_must_encrypt_unless_told_otherwise(spark, url, given, expected):
+    assert connection_properties(url, given) == expected
+    assert DatabaseRegistry(spark, url, "chats", given)._properties == expected
+
+
+def test_a_quoted_object_is_no_message_even_in_a_body_with_a_repeated_key(spark):
+    quoted, real = json.dumps(' {"message":{"chat":{"id":1}}}'), '{"message":{"chat":{"id":2}}}'
+    body = f'{{"ok":true,"ok":true,"result":[{quoted},{real}]}}'
+    assert rows(extract_chat_ids(responses(spark, body)), "pos", "chat_id") == [(1, 2)]
+
+
+def test_a_feed_file_is_read_again_only_after_a_stop_or_when_it_has_grown(spark, tmp_path, store):
+    def line(poll_id):
+        return json.dumps({"poll_id": poll_id, "polled_at": NOON.isoformat(), "body": "{}"}) + "\n"
+
+    def take_in():
+        with jobs.new_responses(str(tmp_path / "feed"), store, bundled=True) as polls:
+            return [poll_id for [poll_id] in rows(polls, "poll_id")]
+
+    land(tmp_path, "feed/a é.json", line(1))
+    with pytest.raises(Stop), jobs.new_responses(str(tmp_path / "feed"), store, bundled=True):
+        raise Stop
+    assert [take_in(), take_in()] == [[1], []]
+    land(tmp_path, "feed/b.json", line(2))
+    assert take_in() == [2]
+    land(tmp_path, "feed/b.json", line(2) + line(3))
+    assert take_in() == [2, 3]
+
+
 def test_responses_are_read_one_per_file(spark, tmp_path):
     land(tmp_path, "0012.json", '{\n"result": []\n}')
     land(tmp_path, "later/unnumbered.json", "{")
@@ -112,10 +152,10 @@ def test_ingest_quarantines_with_a_reason_and_can_be_repeated(spark, store):
         jobs.ingest_feed(polls, store)
         assert rows(store.chat_messages.read()) == [(3, NOON, 1, 5, 3, "a\né")]
         assert rows(store.quarantine("feed").read()) == [
-            ("poll/0", "no_body", None),
-            ("poll/1", "not_json", '{"result":['),
-            ("poll/2", "no_result", '{"ok":false}'),
-            ("poll/3/0", "bad_chat_id", bad_id),
+            ("poll/0", "no_body", None, 1),
+            ("poll/1", "not_json", '{"result":[', 1),
+            ("poll/2", "no_result", '{"ok":false}', 1),
+            ("poll/3/0", "bad_chat_id", bad_id, 1),
         ]
 
 
@@ -130,9 +170,9 @@ def test_the_log_gets_every_column_of_an_update_and_gets_it_once(spark, store):
         ]
 
 
-def test_pruning_keeps_each_reachable_chat_once(spark, store):
-    store.registry.append(ids(spark, 1, 1, 2, 3, 4, None))
+def test_pruning_keeps_each_reachable_chat_once(spark, store, registry):
+    registry.append(ids(spark, 1, 1, 2, 3, 4, None))
     log = [(2, 403), (2, 500), (3, 403), (3, 200), (4, 200), (4, 403)]
     attempts = [(n, date(2021, 3, 4), chat, NOON, status) for n, (chat, status) in enumerate(log)]
-    jobs.prune_registry(frame(spark, schemas.SEND_ATTEMPTS, attempts), store)
-    assert rows(store.registry.read()) == [(1,), (3,)]
+    jobs.prune_registry(frame(spark, schemas.SEND_ATTEMPTS, attempts), store, registry)
+    assert rows(registry.read()) == [(1,), (3,)]
