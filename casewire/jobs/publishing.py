@@ -10,6 +10,7 @@ from casewire.functions.dates import report_days
 from casewire.functions.text import delimited_records
 from casewire.jobs.store import Store
 from casewire.operators.ids import distinct_ids, fan_out
+from casewire.operators.skew import salted_join
 from casewire.workspace.scratch import materialize
 
 
@@ -38,12 +39,10 @@ def queue_digests(
     figures = report.day_progress(snapshots, run_date).selectExpr(
         "country_region AS country", "confirmed_add", "deaths_add"
     )
-    store.digest_outbox.replace_day(
-        day,
-        audience.requested_countries(update_log)
-        .join(distinct_ids(recipients), "chat_id", "left_semi")
-        .join(materialize(figures), "country", "left"),
-    )
+    requests = audience.requested_countries(update_log)
+    wanted = requests.join(distinct_ids(recipients), "chat_id", "left_semi")
+    digests = salted_join(wanted, materialize(figures), "country", "left")
+    store.digest_outbox.replace_day(day, digests)
 
 
 def export_rankings(snapshots: DataFrame, folder: str) -> None:

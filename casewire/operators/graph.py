@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewire.operators.skew import salted_join
 from casewire.workspace.scratch import materialize, materialize_counting
 
 
@@ -21,15 +22,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
         ahead = chains.select(
             F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("ahead")
         )
-        extended = (
-            chains.where("NOT ended")
-            .join(ahead, "target", "left")
-            .select(
-                "node",
-                F.coalesce("ahead.target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
-                F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
-            )
+        extended = salted_join(chains.where("NOT ended"), ahead, "target", "left").select(
+            "node",
+            F.coalesce("ahead.target", "target").alias("target"),
+            (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
+            F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
         )
         open_before = open_nodes
         chains, open_nodes = materialize_counting(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewire.operators.compare import where_present
+from casewire.operators.skew import salted_join
 from casewire.workspace.scratch import materialize
 
 
@@ -39,7 +40,7 @@ def mark_new(rows: DataFrame, known: DataFrame, key: str = "chat_id") -> DataFra
 def mark_added(after: DataFrame, before: DataFrame, key: str = "chat_id") -> DataFrame:
     """`mark_new` for the rows of a registry, among which nulls or one id may be very frequent."""
     added = materialize(new_subscribers(after, before, key)).withColumn("is_new", F.lit(True))
-    return after.join(added, key, "left").fillna({"is_new": False})
+    return salted_join(after, added, key, "left").fillna({"is_new": False})
 
 
 def all_recipients(registry: DataFrame, new_ids: DataFrame, key: str = "chat_id") -> DataFrame:

@@ -14,6 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewire.operators.skew import salted_join
 from casewire.workspace.scratch import materialize, materialize_counting
 
 # A bucket with more members than this on both sides is split further instead of being compared.
@@ -39,11 +40,12 @@ def nearest_strings(
         is_crowded = F.least("probes", "segments") > crowded_bucket
         buckets, crowded = materialize_counting(sizes, is_crowded)
         small, large = buckets.where(~is_crowded), buckets.where(is_crowded)
-        settled = materialize(probes.select("bucket", "text").join(small, "bucket", "left_semi"))
+        asking = probes.select("bucket", "text")
+        settled = materialize(salted_join(asking, small, "bucket", "left_semi"))
         compared.append(settled.join(segments, "bucket").select("text", "candidate"))
         if not crowded:
             break
-        members = materialize(segments.join(large, "bucket", "left_semi"))
+        members = materialize(salted_join(segments, large, "bucket", "left_semi"))
         ends = materialize(_shared_ends(members, margin=max_distance))
         known = materialize(_trimmed(members, ends))
         wanted = materialize(_trimmed(probes, ends)).distinct()

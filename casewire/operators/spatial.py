@@ -5,7 +5,7 @@ binned into cubes. Neighbouring cubes are compared by the boxes that enclose the
 dual-tree method of Gray and Moore, 2000). Two boxes wholly within reach are settled in one step,
 however many points they hold, and two wholly out of reach are dropped. Only pairs that the radius
 cuts through need more: sparse ones are checked point by point, crowded ones are halved and compared
-again.
+again. For sums the halving stops early, at cubes that NumPy can compare as one small matrix.
 """
 
 import math
@@ -14,15 +14,19 @@ from functools import reduce
 from operator import add
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewire.operators.graph import connected_components
-from casewire.workspace.scratch import materialize, materialize_counting
+from casewire.workspace.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
 # Two cubes are checked point by point only if that takes no more comparisons than this.
 DIRECT_COMPARISONS = 4096
+# Two cubes are compared as a matrix only if neither holds more points than this.
+TILE_POINTS = 768
 
 _AXES = ("x", "y", "z")
 # Distances that differ by less than a micrometre count as equal, which limits the halving.
@@ -34,6 +38,7 @@ class _Level(NamedTuple):
 
     points: DataFrame
     pairs: DataFrame
+    verdicts: set[str]
 
 
 def sum_within_radius(
@@ -41,14 +46,15 @@ def sum_within_radius(
     key: str,
     measures: Sequence[str],
     radius_km: float,
-    direct_comparisons: int = DIRECT_COMPARISONS,
+    direct_comparisons: int = 256,
+    tile_points: int = TILE_POINTS,
 ) -> DataFrame:
     """Per place (`lat`, `long_`), the measures summed over all places in reach, itself included."""
     reach = _chord(radius_km)
     sums = [F.sum(name).alias(name) for name in measures]
     points = _locate(places, [key, *measures], reach)
     shares = []
-    for level in _descend(points, reach, sums, direct_comparisons):
+    for level in _descend(points, reach, sums, _verdict(reach, direct_comparisons, tile_points)):
         per_cube = materialize(
             level.pairs.where("verdict = 'within'")
             .select("a.cube", *(f"b.{name}" for name in measures))
@@ -57,6 +63,8 @@ def sum_within_radius(
         )
         shares.append(level.points.select("cube", key).join(per_cube, "cube").drop("cube"))
         shares.append(_close_points(level, reach).select(f"p.{key}", *(f"q.{m}" for m in measures)))
+        if "tiled" in level.verdicts:
+            shares.append(_tiled_sums(level, reach, key, measures))
     return reduce(DataFrame.unionByName, shares).groupBy(key).agg(*sums)
 
 
@@ -77,7 +85,7 @@ def cluster_within_radius(
         return _crowded(pairs).join(linked, roots, "left_anti")
 
     links = []
-    for level in _descend(points, reach, [], direct_comparisons, undecided):
+    for level in _descend(points, reach, [], _verdict(reach, direct_comparisons), undecided):
         one_way = level._replace(pairs=level.pairs.where("root_a < root_b"))
         links.append(one_way.pairs.where("verdict = 'within'").select(*roots))
         links.append(_close_points(one_way, reach).select(*roots))
@@ -124,7 +132,7 @@ def _descend(
     points: DataFrame,
     reach: float,
     summaries: Sequence[Column],
-    direct_comparisons: int,
+    verdict: Column,
     to_split: Callable[[DataFrame], DataFrame] = _crowded,
 ) -> Iterator[_Level]:
     """Compare neighbouring cubes, then the halves of the pairs `to_split`, until none is left.
@@ -137,14 +145,14 @@ def _descend(
         *(F.max(f"xyz.{axis}").alias(f"max_{axis}") for axis in _AXES),
         *summaries,
     ]
-    verdict = _verdict(reach, direct_comparisons)
     side = reach / 2
     pairs = _neighbouring(points.groupBy("cube").agg(*outline))
     while True:
         judged = pairs.withColumn("verdict", verdict).where("verdict <> 'apart'")
-        pairs, crowded = materialize_counting(judged, F.col("verdict") == "crowded")
-        yield _Level(points, pairs)
-        if not crowded:
+        pairs = materialize(judged)
+        verdicts = set(pairs.agg(F.collect_set("verdict")).first()[0])
+        yield _Level(points, pairs, verdicts)
+        if "crowded" not in verdicts:
             return
 
         side /= 2
@@ -188,7 +196,7 @@ def _neighbouring(cubes: DataFrame) -> DataFrame:
     )
 
 
-def _verdict(reach: float, direct_comparisons: int) -> Column:
+def _verdict(reach: float, direct_comparisons: int, tile_points: int = 0) -> Column:
     """Whether the points of cubes `a` and `b` are all apart, all within reach, or some of each."""
     gaps, spans = [], []
     for axis in _AXES:
@@ -202,6 +210,7 @@ def _verdict(reach: float, direct_comparisons: int) -> Column:
         F.when(nearest > reach, "apart")
         .when(farthest <= reach + _TOLERANCE_KM, "within")
         .when(comparisons <= direct_comparisons, "sparse")
+        .when(F.greatest("a._points", "b._points") <= tile_points, "tiled")
         .otherwise("crowded")
     )
 
@@ -212,16 +221,55 @@ def _close_points(level: _Level, reach: float) -> DataFrame:
     The joins multiply their rows, which Spark cannot foresee, so the pairs are spread out first.
     """
     members = level.points.select("cube", F.struct("*"))
-    cores = members.sparkSession.sparkContext.defaultParallelism
     return (
         level.pairs.where("verdict = 'sparse'")
         .select("root_a", "root_b", F.col("a.cube").alias("a"), F.col("b.cube").alias("b"))
-        .repartition(cores, "a", "b")
+        .repartition(_shuffle_width(members), "a", "b")
         .join(members.toDF("a", "p"), "a")
         .join(members.toDF("b", "q"), "b")
         .where(_length([F.col(f"p.xyz.{ax}") - F.col(f"q.xyz.{ax}") for ax in _AXES]) <= reach)
     )
 
 
+def _tiled_sums(level: _Level, reach: float, key: str, measures: Sequence[str]) -> DataFrame:
+    """Per place, its share of the sums from the tiled cube pairs, each compared only once."""
+
+    def exchange(one: pa.StructArray, other: pa.StructArray, same: bool) -> Iterator[pa.Table]:
+        offsets = (np.subtract.outer(one.field(axis), other.field(axis)) for axis in _AXES)
+        close = sum(np.square(offset, out=offset) for offset in offsets) <= reach * reach
+        for takers, givers, mask in [(one, other, close), (other, one, close.T)][: 2 - same]:
+            values = (givers.field(name).fill_null(0).to_numpy() for name in measures)
+            wide = (v.astype(np.promote_types(v.dtype, np.int64)) for v in values)
+            sums = (np.einsum("ij,j->i", mask, v) for v in wide)
+            yield pa.table([takers.field(key), *sums], [key, *measures])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = ((p.values, q.values, same.as_py()) for p, q, same in zip(*batch.columns))
+            shares = pa.concat_tables(share for pair in pairs for share in exchange(*pair))
+            per_place = shares.group_by(key, use_threads=False)
+            summed = per_place.aggregate([(name, "sum") for name in measures])
+            yield from summed.rename_columns([key, *measures]).to_batches()
+
+    tiled = level.pairs.where("verdict = 'tiled' AND a.cube <= b.cube")
+    cubes = tiled.select(F.col("a.cube").alias("a"), F.col("b.cube").alias("b"))
+    in_use = cubes.select(F.explode(F.array("a", "b")).alias("cube")).distinct()
+    members = level.points.join(materialize(in_use), "cube", "left_semi")
+    tiles = members.groupBy("cube").agg(F.collect_list(F.struct("xyz.*", key, *measures)))
+    schema = members.groupBy(key).agg(*(F.sum(name).alias(name) for name in measures)).schema
+    return (
+        cubes.join(tiles.toDF("a", "p"), "a")
+        .repartition(_shuffle_width(cubes), "b")
+        .join(tiles.toDF("b", "q"), "b")
+        .select("p", "q", (F.col("a") == F.col("b")).alias("same"))
+        .mapInArrow(compare, schema)
+    )
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _length(components: Sequence[Column]) -> Column:
     return F.sqrt(reduce(add, (component * component for component in components)))

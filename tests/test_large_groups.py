@@ -13,8 +13,9 @@ from casewire.operators import similarity
 from casewire.operators.graph import connected_components, follow_chains
 from casewire.operators.series import daily_series
 from casewire.operators.similarity import nearest_strings
+from casewire.operators.skew import salted_join
 from casewire.operators.spatial import cluster_within_radius, sum_within_radius
-from tests.support import frame, ordered, rows
+from tests.support import frame, ordered, rows, session_settings
 
 EVENTS = "chat int, time int, id int, state boolean"
 PLACES = "id int, lat double, long_ double, weight bigint"
@@ -112,6 +113,17 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark):
     assert groups_of(rows(found)) == components_of(edges)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_hot_and_null_keys_and_changes_no_row(spark, many_partitions, how):
+    facts = spark.range(9000).selectExpr("id", "decode(id % 3, 0, NULL, 1, 7, id) AS key")
+    lookup = spark.range(100).selectExpr("id % 50 AS key", "id AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(facts, lookup, "key", how)
+        assert rows(joined) == rows(facts.join(lookup, "key", how))
+        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) <= sum(sizes) / 3
+
+
 def places():
     """Crowds at a pole, across longitude 180 and on one spot, and a thin chain of villages."""
     rng, spots = random.Random(6), [(40.0, 8.0)] * 40 + [(40.1, 8.1)] * 40
@@ -127,10 +139,10 @@ def kilometres(a, b):
     return 2 * 6371 * math.asin(math.sqrt(math.sin((lat_a - lat_b) / 2) ** 2 + across))
 
 
-@pytest.mark.parametrize("direct_comparisons", [4, 4096])
-def test_radius_sums_are_exact_however_far_cubes_are_halved(spark, direct_comparisons):
+@pytest.mark.parametrize("limits", [(4, 0), (4096, 0), (4, 6), (0, 1000)])
+def test_radius_sums_are_exact_however_far_cubes_are_halved(spark, limits):
     spots = places()
-    sums = sum_within_radius(frame(spark, PLACES, spots), "id", ["weight"], 15, direct_comparisons)
+    sums = sum_within_radius(frame(spark, PLACES, spots), "id", ["weight"], 15, *limits)
     assert rows(sums) == [(a[0], sum(b[3] for b in spots if kilometres(a, b) <= 15)) for a in spots]
 
 
