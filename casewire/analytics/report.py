@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casewire.analytics import countries
 from casewire.functions.dates import report_dates, report_days, report_label, with_adjacent
+from casewire.functions.numbers import total
 from casewire.functions.text import (
     REPORT_COLUMNS,
     REPORT_TITLE,
@@ -24,7 +25,13 @@ from casewire.operators.compare import (
     require_days,
     select_days,
 )
-from casewire.operators.ranking import add_position, assemble_table_text, growth_order, top_k
+from casewire.operators.ranking import (
+    add_position,
+    assemble_table_text,
+    growth_order,
+    top_k,
+    top_k_per_group,
+)
 from casewire.schemas import COUNTS
 from casewire.workspace.scratch import materialize
 
@@ -63,7 +70,8 @@ def leaderboard(snapshots: DataFrame, run_date: date, k: int = 10) -> DataFrame:
 
 def ranking_lines(ranked: DataFrame) -> DataFrame:
     """Ranked countries as `report_date`, `position` and the `line` that the report prints."""
-    line = delimited_line([F.col("country_region"), F.col("confirmed_add")])
+    country = F.col("country_region")
+    line = F.when(country.isNotNull(), delimited_line([country, F.col("confirmed_add")]))
     return ranked.select("report_date", "position", line.alias("line"))
 
 
@@ -79,20 +87,21 @@ def daily_report(snapshots: DataFrame, run_date: date, k: int = 10) -> DataFrame
 
 
 def all_reports(snapshots: DataFrame, k: int = 10) -> DataFrame:
-    """The report of every day whose previous day is stored, in one pass over the history."""
-    # Rows without a country stay for now, since they too show that their day is there.
-    sums = materialize(
-        snapshots.groupBy(*countries.COUNTRY_DAY).agg(*(F.sum(name).alias(name) for name in COUNTS))
-    )
-    days = sums.select("report_date").distinct()
-    followers = days.select(F.date_add("report_date", 1).alias("report_date"))
-    lines = ranking_lines(countries.daily_leaders(countries.totals(sums), k))
-    return (
-        days.join(followers, "report_date", "left_semi")
-        .join(assemble_table_text(lines, HEADER, ["report_date"]), "report_date", "left")
-        .fillna({"body": f"{HEADER}\n"})
-        .select("report_date", _text(k))
+    """The report of every day whose previous day is stored, in one pass over the history.
+
+    Each day's grand total travels along as a nameless country that ranks first. It prints no line,
+    but it shows that a day and the one before it are there, even if they share no country.
+    """
+    country = F.col("country_region")
+    sums = (
+        snapshots.groupingSets([countries.COUNTRY_DAY, ["report_date"]], *countries.COUNTRY_DAY)
+        .agg(F.grouping(country).alias("whole_day"), *(total(name).alias(name) for name in COUNTS))
+        .where(country.isNotNull() | (F.col("whole_day") == 1))
     )
+    order = [country.isNotNull(), *growth_order()]
+    top = top_k_per_group(countries.progress(sums), ["report_date"], order, k + 1)
+    table = assemble_table_text(ranking_lines(top), HEADER, ["report_date"])
+    return table.select("report_date", _text(k))
 
 
 def corrections(stored: DataFrame, landed: DataFrame) -> DataFrame:

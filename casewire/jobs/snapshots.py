@@ -105,17 +105,17 @@ def upsert_area_latest(batch: DataFrame, store: Store) -> None:
     """Fold a batch of snapshot rows into `area_latest`, writing only the areas that it changes.
 
     The merge takes a maximum and a minimum, so neither order nor repetition of batches matters.
+    Of the stored table, only the versions of the batch's areas are shuffled.
     """
     table = store.area_latest
     figures = F.struct("report_date", *COUNTS)
-    arrived = (
+    arrived = materialize(
         where_present(batch, *AREA)
         .groupBy(*AREA)
         .agg(F.min("report_date").alias("first_date"), F.max(figures).alias("figures"))
     )
-    stored = table.read().select(
-        *AREA, F.col("first_date").alias("stored_first"), figures.alias("stored")
-    )
+    known = table.read(narrow=lambda versions: versions.join(arrived, AREA, "left_semi"))
+    stored = known.select(*AREA, F.col("first_date").alias("stored_first"), figures.alias("stored"))
     table.upsert(
         arrived.join(stored, AREA, "left")
         .where("stored IS NULL OR figures > stored OR first_date < stored_first")

@@ -15,7 +15,7 @@ from casewire.jobs.store import Store
 from casewire.operators.compare import days_in, select_days, sum_by_key, where_present
 from casewire.schemas import COUNTS
 from casewire.sources.snapshot_files import files_from_text
-from casewire.storage.journal import UpsertTable
+from casewire.storage.journal import Journal
 from casewire.streaming.base import UpsertStream
 from casewire.workspace.scratch import materialize
 
@@ -42,7 +42,11 @@ class CountryTotalsStream(UpsertStream):
 
 
 class LeaderboardStream(UpsertStream):
-    """Every day's top `k`, from snapshot rows. The state is one sum per day and country."""
+    """Every day's top `k`, from snapshot rows.
+
+    Each batch adds its own sums per day and country to a journal, which is the only state. Sums add
+    up, so a batch never has to look up what it adds to.
+    """
 
     name = "leaderboard"
     inputs = {"case_snapshots": (*COUNTRY_DAY, *COUNTS)}
@@ -52,16 +56,14 @@ class LeaderboardStream(UpsertStream):
     def __init__(self, store: Store, k: int = 10):
         super().__init__(store)
         self.k = k
-        totals_schema = f"report_date date, country_region string, {_SUMS}"
-        self.totals = UpsertTable(self.spark, f"{self.folder}/totals", totals_schema, COUNTRY_DAY)
-
-    def prepare(self, snapshots: DataFrame) -> DataFrame:
-        return countries.totals(snapshots)
+        columns = f"report_date date, country_region string, {_SUMS}"
+        self.sums = Journal(self.spark, f"{self.folder}/sums", columns, countries.totals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A day never loses a country, so a revised ranking overwrites all of its old positions.
-        revised = with_adjacent(days_in(self.totals.upsert(batch, batch_id)), 1)
-        needed = select_days(self.totals.read(), with_adjacent(revised, -1))
+        revised = with_adjacent(days_in(self.sums.append(countries.totals(batch), batch_id)), 1)
+        parts = select_days(self.sums.read(), with_adjacent(revised, -1))
+        needed = countries.totals(parts.repartition(*COUNTRY))
         leaders = select_days(countries.daily_leaders(needed, self.k), revised)
         names = {"country_region": "country", "confirmed_add": "growth"}
         self.result.upsert(leaders.withColumnsRenamed(names), batch_id)

@@ -5,13 +5,15 @@ import re
 import pytest
 
 from casewire.analytics import areas, report
-from casewire.jobs.snapshots import write_area_series
+from casewire.analytics.delivery import open_messages
+from casewire.jobs.snapshots import upsert_area_latest, write_area_series
 from casewire.operators.compare import not_yet_stored
 from casewire.plans import DEFAULT_RUN_DATE
 from casewire.plans.catalog import all_plans
-from casewire.sources.tables import read_table
+from casewire.sources.tables import read_table, read_tables
+from casewire.storage.journal import UpsertTable
 from casewire.workspace.scratch import materialize
-from tests.support import assert_same_table, physical_plan
+from tests.support import assert_same_table, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -62,7 +64,9 @@ def test_a_country_is_cut_to_its_top_areas_before_the_shuffle(plan_of):
 
 
 def test_filters_do_not_make_spark_parse_json_again(plan_of):
-    assert plan_of("extract_chat_ids").count("from_json(") == 2
+    # The body, each entry, and a second look at only those bodies that hold a quoted brace.
+    plan = plan_of("extract_chat_ids")
+    assert plan.count("from_json(") == 3 and plan.count("regexp_replace(body") == 1
 
 
 def test_counting_chats_never_reads_message_texts(plan_of):
@@ -80,3 +84,23 @@ def test_area_analytics_on_the_bucketed_series_need_no_shuffle(snapshots, store)
     for analysis in (areas.filled_series, areas.repaired_totals, areas.spikes):
         assert "Exchange" not in physical_plan(analysis(series))
         assert_same_table(analysis(series), analysis(snapshots).toArrow())
+
+
+def test_a_small_batch_narrows_the_stored_areas_before_they_are_shuffled(
+    snapshots, store, monkeypatch
+):
+    upsert_area_latest(snapshots, store)
+    plans = []
+    monkeypatch.setattr(UpsertTable, "upsert", lambda _, rows: plans.append(physical_plan(rows)))
+    upsert_area_latest(snapshots.limit(1), store)
+    tree = plans[0].split("\n\n")[0]
+    above, below = tree.split("BroadcastHashJoin LeftSemi")
+    assert " Exchange" in above and " Exchange" not in below
+
+
+def test_finding_the_open_messages_shuffles_their_texts_once(spark, data_root):
+    tables = read_tables(spark, str(data_root / "sf0.001"), "outbox", "send_attempts")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(open_messages(*tables))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert sum(bool(re.search(r"\b(text|max)#", columns)) for columns in shuffled) == 1
