@@ -39,9 +39,9 @@ def scan_snapshots(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The typed rows in the CSV files of the run's two days."""
-    [root] = replay.restore_snapshot_files(read_table(spark, data_dir, "snapshot_lines"))
-    parsed = snapshot_files.scan_snapshots(spark, root, dates.report_days(run_date))
-    return parsed.rows.drop("file_path")
+    days = dates.report_days(run_date)
+    [root] = replay.restore_snapshot_files(read_table(spark, data_dir, "snapshot_lines"), days=days)
+    return snapshot_files.scan_snapshots(spark, root, days).rows.drop("file_path")
 
 
 def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +93,16 @@ def ratio_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_growth(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """All countries of the run, in the order of the report."""
+    """All countries of the run in the order of the report, with their position in it."""
     progress = report.day_progress(_snapshots(spark, data_dir), run_date)
-    return ranking.sort_by_growth(progress.select("country_region", *ranking.GROWTH_MEASURES))
+    ranked = ranking.add_position(progress, ranking.growth_order(), ["report_date"])
+    columns = ("position", "country_region", *ranking.GROWTH_MEASURES)
+    return ranking.sort_by_growth(ranked.select(*columns))
 
 
 def top_k(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The ten countries that make the run's report, with all their figures."""
-    progress = report.day_progress(_snapshots(spark, data_dir), run_date)
-    return ranking.top_k(progress, ranking.growth_order())
+    """The ten countries that make the run's report, with their position and all their figures."""
+    return report.leaders(_snapshots(spark, data_dir), run_date)
 
 
 def add_position(spark: SparkSession, data_dir: str) -> DataFrame:
