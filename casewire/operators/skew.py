@@ -1,9 +1,12 @@
 """A lookup join that stays even when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT, _LANES = "_salt", "_lanes"
+from casewire.workspace.scratch import materialize_counting
+
 # A key is hot above one part in this many of the rows, so there are fewer hot keys than this.
 _PARTS = 4096
 
@@ -20,22 +23,23 @@ def salted_join(
     """
     if _fits_broadcast(lookup):
         return rows.join(lookup, key, how)
+    hot_key, lanes, salt = (f"_{stem}_{uuid4().hex[:8]}" for stem in ("key", "lanes", "salt"))
     lane_rows = max(rows.count() // _PARTS + 1, min_lane_rows)
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / lane_rows).alias(_LANES))
-    hot_keys = counts.where(F.col(_LANES) > 1).toDF("_hot_key", _LANES).toArrow()
-    if not hot_keys.num_rows:
+    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / lane_rows)).toDF(hot_key, lanes)
+    hot_keys, n_hot = materialize_counting(counts.where(F.col(lanes) > 1))
+    if not n_hot:
         return rows.join(lookup, key, how)
 
-    def with_lanes(side: DataFrame) -> DataFrame:
-        hot = F.broadcast(side.sparkSession.createDataFrame(hot_keys))
-        marked = side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.fillna({_LANES: 1}).drop("_hot_key")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col(hot_key)), "left")
+        return marked.withColumn(salt, value).drop(hot_key, lanes)
 
-    own_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col(_LANES))
-    every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(_LANES) - 1))
-    salted = with_lanes(rows).withColumn(_SALT, own_lane).drop(_LANES)
-    repeated = with_lanes(lookup).withColumn(_SALT, every_lane).drop(_LANES)
-    return salted.join(repeated, [key, _SALT], how).drop(_SALT)
+    # Maps cannot be hashed, and the partition parts even rows that are equal in every column.
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+    n_lanes = F.coalesce(lanes, F.lit(1))
+    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_lanes))
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
