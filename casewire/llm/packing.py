@@ -34,7 +34,7 @@ def pack_documents(
 
 
 def cut_pieces(docs: DataFrame, tokenizer: ByteBpe, capacity: int) -> DataFrame:
-    """Each document's ids, end id included, in full pieces of `capacity` and a shorter last one.
+    """Each document's ids, end id included, in pieces of `capacity`; the first may be shorter.
 
     Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, `ids_crc32`
     (of the ids as little-endian 32-bit integers) and `ids` (packed as `tokenizer.dtype`). An empty
@@ -46,13 +46,14 @@ def cut_pieces(docs: DataFrame, tokenizer: ByteBpe, capacity: int) -> DataFrame:
             n_pieces = -(-np.diff(offsets) // capacity)
             owner = np.repeat(np.arange(len(rows)), n_pieces)
             piece = np.arange(len(owner)) - offsets_of(n_pieces)[owner]
-            bounds = np.append(offsets[owner] + piece * capacity, len(ids))
+            start = np.maximum(np.diff(offsets)[owner] - (n_pieces[owner] - piece) * capacity, 0)
+            bounds = np.append(offsets[owner] + start, len(ids))
             checksums = map(zlib.crc32, np.split(ids.astype("<u4"), bounds[1:-1]))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(owner),
                     "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
+                    "start": start,
                     "length": np.diff(bounds),
                     "ids_crc32": np.fromiter(checksums, np.int64),
                     "ids": binary_array(ids, bounds * ids.itemsize),
