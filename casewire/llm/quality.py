@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewire.llm.corpus import let, unused_name, verdicts, whole_text, word_windows, words
+from casewire.operators.skew import salted_join
 from casewire.workspace.scratch import materialize
 
 LEVELS = 100
@@ -235,14 +236,11 @@ def _cheapest_level(steps: Column, rejection_cost: float) -> Column:
 
 
 def _with_level(rows: DataFrame, stratum: Column, cutoffs: DataFrame, name: str) -> DataFrame:
-    """Add the level of each row's stratum, or else that of the pool.
-
-    `cutoffs` is stored, so Spark broadcasts it by its true size and otherwise splits hot strata.
-    """
-    pool = cutoffs.where(F.col("stratum").isNull()).first()
-    own = cutoffs.select(F.struct("stratum", "level").alias(name))
-    joined = rows.join(own, stratum == F.col(name).stratum, "left")
-    return joined.withColumn(name, F.coalesce(F.col(name).level, F.lit(pool.level if pool else 0)))
+    """Add the level of each row's stratum, or else that of the pool."""
+    pool, key = cutoffs.where(F.col("stratum").isNull()).first(), unused_name(rows, "stratum")
+    levels = cutoffs.select("stratum", "level").toDF(key, name)
+    joined = salted_join(rows.withColumn(key, stratum), levels, key, "left").drop(key)
+    return joined.withColumn(name, F.coalesce(name, F.lit(pool.level if pool else 0)))
 
 
 def _stratum(control: RiskControl) -> Column:

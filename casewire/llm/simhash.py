@@ -62,17 +62,25 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """Exactly one row of each group: that with the smallest `doc_id`, null counting as largest.
 
-    Ties are broken by a hash of the text, and rows equal in both are interchangeable.
+    Ties are broken by a hash of the text, and rows equal in both are interchangeable. The texts are
+    shuffled only if the list of those that go is too large to broadcast.
     """
     identity = F.struct(
         F.col("doc_id").isNull().alias("unnamed"), doc_id(), F.xxhash64("text").alias("text_hash")
     )
     prints = materialize(simhash(docs.select(identity.alias("doc_id"), "text"), shingle))
     name = unused_name(docs, "identity")
-    leaders = _leaders(prints, radius).where(F.col("first") == F.col("component_id"))
-    survivors = materialize(leaders.select(F.col("first").alias(name)))
-    chosen = docs.withColumn(name, identity).join(survivors, name, "left_semi")
-    return chosen.dropDuplicates([name]).drop(name)
+    leads = (F.col("doc_id") == F.col("component_id")).alias("leads")
+    tallies = group_fingerprints(prints, radius).groupBy(F.col("doc_id").alias(name), leads).count()
+    surplus = tallies.where("count > 1 OR NOT leads")
+    surplus, n_repeated = materialize_counting(surplus, F.col("leads"))
+
+    marked = docs.withColumn(name, identity)
+    kept = marked.join(surplus, name, "left_anti")
+    if n_repeated:
+        repeated = marked.join(surplus.where("leads"), name, "left_semi")
+        kept = kept.unionByName(materialize(repeated).dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def group_fingerprints(prints: DataFrame, radius: int, tile_size: int = 1024) -> DataFrame:
@@ -81,13 +89,6 @@ def group_fingerprints(prints: DataFrame, radius: int, tile_size: int = 1024) ->
     It is the smallest `doc_id` that can be reached in steps of at most `radius` differing bits, and
     null only for a group without any id. `tile_size` does not affect the result.
     """
-    leaders = _leaders(prints, radius, tile_size).drop("first")
-    grouped = salted_join(prints, leaders, "fingerprint")
-    return grouped.select("doc_id", "fingerprint", "component_id")
-
-
-def _leaders(prints: DataFrame, radius: int, tile_size: int = 1024) -> DataFrame:
-    """Each distinct `fingerprint` with its own smallest id, `first`, and its `component_id`."""
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     distinct, n_distinct = materialize_counting(firsts)
     tiles = _tiles(_deal(distinct, n_distinct, radius, tile_size * _TILES_PER_BUCKET), tile_size)
@@ -98,7 +99,8 @@ def _leaders(prints: DataFrame, radius: int, tile_size: int = 1024) -> DataFrame
         )
     )
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    return salted_join(members, smallest, "component").drop("component")
+    leaders = salted_join(members, smallest, "component").select("fingerprint", "component_id")
+    return salted_join(prints, leaders, "fingerprint").select(*prints.columns, "component_id")
 
 
 def bucket_masks(n_prints: int, radius: int, bucket_size: int) -> list[int]:
