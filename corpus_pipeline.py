@@ -4,16 +4,20 @@ Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the data
 holds the labels. All but the last hand on the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casewire.llm import plans
 from casewire.llm.corpus import read_documents, read_labels
-from casewire.llm.packing import pack_documents
+from casewire.llm.packing import assemble_sequences, pack_documents
 from casewire.llm.pii import pseudonymize
 from casewire.llm.quality import drop_low_quality
 from casewire.llm.simhash import drop_near_duplicates
 from casewire.llm.toxicity import drop_toxic
-from casewire.workspace.scratch import materialize
+from casewire.session import build_session
+from casewire.workspace.folders import TemporaryFolder
+from casewire.workspace.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +55,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the documents, writing each result as Parquet and reading it back."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply `STAGES` to the documents, writing each result as Parquet and reading it back.
+
+    The results lie in scratch space, and each is given up as soon as the next one is complete.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        stored = TemporaryFolder(spark, scratch_folder(spark, name))
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.mode("append").parquet(stored.uri)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(stored.uri), stored
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
