@@ -36,6 +36,9 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def landing_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for files that land in any subfolder, however long ago they were written.
 
-    Left to itself, Spark would silently skip a file that is a week older than the newest.
+    Left to itself, Spark would silently skip a file that is a week older than the newest. The price
+    is that a stream remembers every file. Where files are never later than some age, set
+    `spark.casewire.landing.maxFileAge`, such as `30d`, and older ones are forgotten.
     """
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    age = spark.conf.get("spark.casewire.landing.maxFileAge", "36500d")
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=age)

@@ -52,9 +52,12 @@ class Stream(ABC):
             .foreachBatch(self._apply_and_tidy)
             .trigger(**trigger)
         )
-        # State partitions are fixed at the first start and never coalesced, so follow the cores.
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _unless_configured(self.spark, _STATE_ON_DISK | cores):
+        # State partitions are fixed at the first start and never coalesced. One machine's cores
+        # are known for good, but a cluster may grow, so there the session's setting holds.
+        context, defaults = self.spark.sparkContext, dict(_STATE_ON_DISK)
+        if context.master.startswith("local"):
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with _unless_configured(self.spark, defaults):
             return writer.start()
 
     def prepare(self, source: DataFrame) -> DataFrame:
