@@ -60,6 +60,7 @@ ENGLISH: Lexicon = {
 }
 
 _TOKEN = r"""[\p{L}\p{M}\p{N}]++(?:'\p{L}++)?|[.!?;,:"“”„«»\n]"""
+_ABUSIVE = (Symbol.INSULT, Symbol.SLIGHT)
 _STEM_LENGTHS = range(3, 9)
 _MIN_TOXIC_SHARE = 0.8
 # Harmless uses that are assumed of every term, so that rare ones are trusted less.
@@ -85,7 +86,7 @@ def learn_lexicon(
     """Extend `base` by the words and stems, in any language, that mark `labels.toxic` documents.
 
     A term is a candidate if most of its uses are toxic and the likelihood ratio against chance
-    exceeds the number of terms tested. Each toxic text then votes for its three surest candidates,
+    exceeds the number of words tested. Each toxic text then votes for its three surest candidates,
     which keeps the incidental words of a much-copied text out. Those with two votes become insults.
     A slight or insult of `base` is already under suspicion: it is tested only among its kind, and
     needs no votes. A word that passes for an insult but is often harmless, because it shares
@@ -107,9 +108,9 @@ def learn_lexicon(
     if not toxic or toxic == everywhere:
         return dict(base)
 
-    suspects = [term for term, entry in base.items() if entry.strength]
+    suspects = [term for term, entry in base.items() if entry.symbol in _ABUSIVE]
     is_suspect = F.col("term").isin(suspects)
-    n_tested = F.when(is_suspect, len(suspects)).otherwise(n_words * (len(_STEM_LENGTHS) + 1))
+    n_tested = F.when(is_suspect, len(suspects)).otherwise(n_words)
     candidates = materialize(
         word_counts.select(F.explode(_terms(F.col("word"))).alias("term"), "toxic", "all")
         .groupBy("term")
@@ -147,7 +148,7 @@ def _false_alarms(lexicon: Lexicon, word_counts: DataFrame, limit: int) -> Lexic
     return {
         word: _MILD_INSULT if 2 * toxic >= everywhere else _SLIGHT
         for word, toxic, everywhere in alarms.orderBy(F.desc("all"), "word").take(limit)
-        if word not in lexicon or lexicon[word].strength
+        if word not in lexicon or lexicon[word].symbol in _ABUSIVE
     }
 
 

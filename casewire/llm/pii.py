@@ -160,7 +160,7 @@ KINDS = (
         r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,256}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
         _email,
     ),
-    Kind("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3}[A-Z]?)?"), _iban),
+    Kind("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3}[A-Z]?)?"), _iban),
     Kind(
         "card",
         _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
