@@ -125,4 +125,6 @@ class Quarantine(ParquetTable):
         """Record the rejects of one load; a row without `copies` is one. A rerun adds nothing."""
         copies = F.sum("copies") if "copies" in rejects.columns else F.count("*")
         counted = conform(rejects.groupBy(*_REJECT).agg(copies.alias("copies")), self.schema)
-        self.append(counted.subtract(super().read()))
+        unrecorded = counted.subtract(super().read())
+        if not Folder(self.spark, self.path).exists() or not unrecorded.isEmpty():
+            self.append(unrecorded)
