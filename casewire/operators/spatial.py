@@ -235,12 +235,14 @@ def _tiled_sums(level: _Level, reach: float, key: str, measures: Sequence[str])
     """Per place, its share of the sums from the tiled cube pairs, each compared only once."""
 
     def exchange(one: pa.StructArray, other: pa.StructArray, same: bool) -> Iterator[pa.Table]:
-        offsets = (np.subtract.outer(one.field(axis), other.field(axis)) for axis in _AXES)
-        close = sum(np.square(offset, out=offset) for offset in offsets) <= reach * reach
+        p, q = (np.column_stack([tile.field(axis) for axis in _AXES]) for tile in (one, other))
+        # Measured from a nearby point, |p - q|² = |p|² + |q|² - 2pq is as precise as it need be.
+        p, q = p - p[0], q - p[0]
+        excess = (-2 * p) @ q.T
+        excess += (q * q).sum(axis=1)
+        close = (excess <= reach * reach - (p * p).sum(axis=1, keepdims=True)).astype(float)
         for takers, givers, mask in [(one, other, close), (other, one, close.T)][: 2 - same]:
-            values = (givers.field(name).fill_null(0).to_numpy() for name in measures)
-            wide = (v.astype(np.promote_types(v.dtype, np.int64)) for v in values)
-            sums = (np.einsum("ij,j->i", mask, v) for v in wide)
+            sums = (_masked_sums(mask, givers.field(m).fill_null(0).to_numpy()) for m in measures)
             yield pa.table([takers.field(key), *sums], [key, *measures])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,6 +268,13 @@ def _tiled_sums(level: _Level, reach: float, key: str, measures: Sequence[str])
     )
 
 
+def _masked_sums(mask: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """`mask @ values` at the speed of floats. Integers go in two halves, which keeps them exact."""
+    wide = values.astype(np.promote_types(values.dtype, np.int64))
+    low = np.fmod(wide, 2**32)
+    return (mask @ np.column_stack([wide - low, low]).astype(float)).astype(wide.dtype).sum(axis=1)
+
+
 def _shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions. Naming it keeps Spark from merging small ones."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
