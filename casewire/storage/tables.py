@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,10 +89,11 @@ class DatedTable(ParquetTable):
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Make `rows`, even none, the content of one day. They are written without a shuffle."""
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        self._swap_in(counted.withColumn("report_date", F.lit(day)))
-        if not written.get["rows"]:
+        folder = Folder(self.spark, self._folder(day))
+        files_before = set(folder.child_names())
+        self._swap_in(rows.withColumn("report_date", F.lit(day)))
+        # Every write names its files anew, so the same names mean that there were no rows.
+        if set(folder.child_names()) == files_before:
             self._write_empty(day)
 
     def _swap_in(self, rows: DataFrame) -> None:
