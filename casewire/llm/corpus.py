@@ -22,6 +22,14 @@ def verdicts(labels: DataFrame, label: str) -> DataFrame:
     return judged.groupBy("doc_id").agg(F.max(label).alias(label))
 
 
+def broadcast_if_few(stored_ids: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Mark narrow rows for broadcast if there are at most `limit`; beyond that, joins shuffle.
+
+    Spark's own threshold does not know that the other side is whole texts.
+    """
+    return F.broadcast(stored_ids) if stored_ids.count() <= limit else stored_ids
+
+
 def doc_id() -> Column:
     """The `doc_id` column as a long."""
     return F.col("doc_id").cast("bigint").alias("doc_id")

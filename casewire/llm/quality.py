@@ -18,7 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewire.llm.corpus import let, unused_name, verdicts, whole_text, word_windows, words
+from casewire.llm.corpus import (
+    broadcast_if_few,
+    let,
+    unused_name,
+    verdicts,
+    whole_text,
+    word_windows,
+    words,
+)
 from casewire.operators.skew import salted_join
 from casewire.workspace.scratch import materialize
 
@@ -152,7 +160,7 @@ def drop_low_quality(
     level = let(measure(F.col("text")), lambda m: first_rejection(m, control.rules).level)
     # Were the level nullable, Spark would compute it a second time to filter out nulls early.
     level = F.coalesce(level, F.lit(0))
-    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
+    labelled = docs.join(broadcast_if_few(labels.select("doc_id")), "doc_id", "left_semi")
     holdout = materialize(labelled.select("doc_id", _stratum(control), level.alias("level")))
     cutoffs, chosen = calibrate(holdout, labels, control), unused_name(docs, "chosen")
     leveled = _with_level(docs, _stratum(control), cutoffs, chosen)

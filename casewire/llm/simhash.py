@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewire.llm.arrays import bounded_slices, flat_lists, list_array
-from casewire.llm.corpus import doc_id, unused_name, whole_text, word_windows, words
+from casewire.llm.corpus import (
+    broadcast_if_few,
+    doc_id,
+    unused_name,
+    whole_text,
+    word_windows,
+    words,
+)
 from casewire.operators.graph import connected_components
 from casewire.operators.skew import salted_join
 from casewire.workspace.scratch import materialize, materialize_counting
@@ -76,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     surplus, n_repeated = materialize_counting(surplus, F.col("leads"))
 
     marked = docs.withColumn(name, identity)
-    kept = marked.join(surplus, name, "left_anti")
+    kept = marked.join(broadcast_if_few(surplus), name, "left_anti")
     if n_repeated:
         repeated = marked.join(surplus.where("leads"), name, "left_semi")
         kept = kept.unionByName(materialize(repeated).dropDuplicates([name]))
