@@ -34,6 +34,7 @@ class PieceModel:
         self.is_bpe = algorithm == TrainerSpec.BPE
         self.adds_space = proto.normalizer_spec.add_dummy_prefix
         self.unknown_id = proto.trainer_spec.unk_id
+        self.id_dtype = np.dtype(">u2" if len(proto.pieces) <= 2**16 else ">u4")
         numbered = list(enumerate(proto.pieces))
         self._ids = {entry.piece: at for at, entry in numbered if entry.type == _Kind.NORMAL}
         self._scores = {piece: proto.pieces[at].score for piece, at in self._ids.items()}

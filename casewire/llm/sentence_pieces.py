@@ -38,6 +38,7 @@ from casewire.workspace.scratch import materialize, scratch_folder
 from casewire.workspace.task_files import TaskFolder
 
 _IDS = StructField("ids", ArrayType(IntegerType()))
+_NUMBER = np.dtype(">u4")
 _SLICE_BYTES = 1 << 20
 _IDS_PER_SLICE = 1 << 19
 _WORDS_PER_TASK = 100_000
@@ -47,7 +48,7 @@ def encode_pieces(
     docs: DataFrame,
     model: PieceModel,
     decoded_as: str | None = None,
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 64 << 20,
     longest_word: int = 256,
 ) -> DataFrame:
     """Replace `text` by its `ids`, which are those of the `sentencepiece` library.
@@ -62,7 +63,7 @@ def encode_pieces(
     spark = docs.sparkSession
     folder = scratch_folder(spark, "blocks")
     texts = docs.withColumn("text", whole_text()).drop("ids", *{decoded_as} - {None, "text"})
-    word_lists = materialize(_set_blocks_aside(texts, model, folder, block_bytes))
+    word_lists = materialize(_set_blocks_aside(texts, model, folder, block_bytes), "zstd")
     n_uses = word_lists.agg(F.sum(F.size("words"))).first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, n_uses // _WORDS_PER_TASK)
 
@@ -71,8 +72,11 @@ def encode_pieces(
     # Taking each word's first use, in place of `distinct`, lets both sides share one shuffle.
     nth_use = F.row_number().over(Window.partitionBy("word").orderBy("block", "number"))
     segmented = segment_words(uses.withColumn("nth", nth_use).where("nth = 1"), model, longest_word)
-    resolved = uses.join(segmented.hint("shuffle_hash"), "word", "left").withColumn(
-        "word", F.when(F.col("ids").isNull(), F.col("word"))
+    packed = segmented.withColumn("ids", _packed(F.col("ids"), model.id_dtype))
+    # One run of bytes takes far less room in a shuffle than a number and an array do.
+    entry = F.concat(_packed(F.array("number"), _NUMBER), F.coalesce("ids", F.lit(b"")))
+    resolved = uses.join(packed.hint("shuffle_hash"), "word", "left").select(
+        "block", F.when(F.col("ids").isNull(), F.col("word")).alias("word"), entry.alias("entry")
     )
     return _spell_out_blocks(resolved, model, folder, texts.drop("text").schema, decoded_as)
 
@@ -108,6 +112,12 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     return decode
 
 
+def _packed(numbers: Column, dtype: np.dtype) -> Column:
+    """An array of natural numbers as the bytes of a big-endian `dtype`."""
+    digits = F.transform(numbers, lambda number: F.lpad(F.hex(number), 2 * dtype.itemsize, "0"))
+    return F.unhex(F.concat_ws("", digits))
+
+
 def _as_text(decoded: Column) -> Column:
     return F.make_valid_utf8(decoded.cast("string"))
 
@@ -160,14 +170,18 @@ def _spell_out_blocks(
     """Read each block back and replace its word numbers by the ids of the words."""
     shared = resolved.sparkSession.sparkContext.broadcast(model.without_normalizer())
     unknown_id, has_bytes = model.unknown_id, model.first_byte_id is not None
-    decode = _decoder(model) if decoded_as else None
+    id_dtype, decode = model.id_dtype, _decoder(model) if decoded_as else None
 
     def spellings_of(words: pa.Table) -> pa.ListArray:
-        short, long = (words.filter(test(words["ids"])) for test in (pc.is_valid, pc.is_null))
+        entries = words["entry"].combine_chunks()
+        numbers, _ = flat_bytes(pc.binary_slice(entries, 0, _NUMBER.itemsize))
+        ids, offsets = flat_bytes(pc.binary_replace_slice(entries, 0, _NUMBER.itemsize, b""))
+        found = list_array(ids.view(id_dtype).astype(np.int32), offsets // id_dtype.itemsize)
         library = SentencePieceProcessor(model_proto=shared.value)
-        long_ids = pa.array(map(library.encode, long["word"].to_pylist()), words["ids"].type)
-        numbers = np.concatenate([short["number"].to_numpy(), long["number"].to_numpy()])
-        return pa.concat_arrays([*short["ids"].chunks, long_ids]).take(np.argsort(numbers))
+        long = pa.array(map(library.encode, words["word"].drop_null().to_pylist()), found.type)
+        places = np.arange(len(found))
+        places[words["word"].is_valid().to_numpy()] = len(found) + np.arange(len(long))
+        return pa.concat_arrays([found, long]).take(places[np.argsort(numbers.view(_NUMBER))])
 
     def spell_out(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pa.Table.from_batches(parts)
