@@ -1,25 +1,18 @@
 """Encoding a corpus with a SentencePiece model through a relational lattice, and decoding it.
 
 Texts are cut into *words* wherever no piece of the model could span the cut, so words can be
-encoded on their own, and each distinct word of the corpus is segmented once (`lattice`).
-
-Joining that result to every occurrence would shuffle the corpus several times over, most of it
-under a few hot words. Documents are therefore taken in *blocks*. A block is set aside in scratch
-space as numbers into its own list of words, and only those lists go through the join.
+encoded on their own. Each distinct word of the corpus is segmented once (`lattice`), and the
+documents, which have waited meanwhile (`word_blocks`), are put together from the results.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
-from uuid import uuid4
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import parquet
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from casewire.llm.arrays import (
@@ -33,13 +26,11 @@ from casewire.llm.arrays import (
 )
 from casewire.llm.corpus import whole_text
 from casewire.llm.lattice import segment_words
-from casewire.llm.piece_model import SPACE, PieceModel
-from casewire.workspace.scratch import materialize, scratch_folder
-from casewire.workspace.task_files import TaskFolder
+from casewire.llm.piece_model import PieceModel
+from casewire.llm.word_blocks import Cutter, set_aside, spell_out
+from casewire.workspace.scratch import scratch_folder
 
-_IDS = StructField("ids", ArrayType(IntegerType()))
 _NUMBER = np.dtype(">u4")
-_SLICE_BYTES = 1 << 20
 _IDS_PER_SLICE = 1 << 19
 _WORDS_PER_TASK = 100_000
 
@@ -62,13 +53,12 @@ def encode_pieces(
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "blocks")
-    texts = docs.withColumn("text", whole_text()).drop("ids", *{decoded_as} - {None, "text"})
-    word_lists = materialize(_set_blocks_aside(texts, model, folder, block_bytes), "zstd")
-    n_uses = word_lists.agg(F.sum(F.size("words"))).first()[0] or 0
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_uses // _WORDS_PER_TASK)
-
-    uses = word_lists.select("block", F.posexplode("words").alias("number", "word"))
+    replaced = {"ids", decoded_as} - {None, "text"}
+    texts = docs.drop(*replaced).withColumn("text", whole_text())
+    uses = set_aside(texts, folder, _word_cutter(spark, model), block_bytes)
+    n_tasks = max(spark.sparkContext.defaultParallelism, uses.count() // _WORDS_PER_TASK)
     uses = uses.where(F.col("word").isNotNull()).repartition(n_tasks, "word")
+
     # Taking each word's first use, in place of `distinct`, lets both sides share one shuffle.
     nth_use = F.row_number().over(Window.partitionBy("word").orderBy("block", "number"))
     segmented = segment_words(uses.withColumn("nth", nth_use).where("nth = 1"), model, longest_word)
@@ -78,7 +68,7 @@ def encode_pieces(
     resolved = uses.join(packed.hint("shuffle_hash"), "word", "left").select(
         "block", F.when(F.col("ids").isNull(), F.col("word")).alias("word"), entry.alias("entry")
     )
-    return _spell_out_blocks(resolved, model, folder, texts.drop("text").schema, decoded_as)
+    return _assemble(resolved, model, folder, texts.drop("text").schema, decoded_as)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -90,6 +80,65 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     return _as_text(F.arrow_udf(_decoder(model), "binary")(ids))
 
 
+def _word_cutter(spark: SparkSession, model: PieceModel) -> Callable[[], Cutter]:
+    shared, borders = spark.sparkContext.broadcast(model.serialized), model.word_borders().ravel()
+
+    def starts_word(data: np.ndarray) -> np.ndarray:
+        return borders[np.roll(data, 1).astype(np.uint16) << 8 | data]
+
+    def new_cutter() -> Cutter:
+        normalize = SentencePieceProcessor(model_proto=shared.value).normalize
+        return lambda texts: cut_words(pa.array(normalize(texts.to_pylist())), starts_word)
+
+    return new_cutter
+
+
+def _assemble(
+    resolved: DataFrame, model: PieceModel, folder: str, others: StructType, decoded_as: str | None
+) -> DataFrame:
+    """Bring the entries of each block's words together, and spell its documents out with them."""
+    shared = resolved.sparkSession.sparkContext.broadcast(model.without_normalizer())
+    unknown_id, has_bytes = model.unknown_id, model.first_byte_id is not None
+    id_dtype, decode = model.id_dtype, _decoder(model) if decoded_as else None
+
+    def assemble(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.Table.from_batches(parts)
+        spellings = _spellings(words, id_dtype, SentencePieceProcessor(model_proto=shared.value))
+        for batch in spell_out(folder, words["block"][0].as_py(), spellings):
+            if not has_bytes:
+                merged = _merge_runs(batch["ids"], unknown_id)
+                batch = batch.set_column(batch.num_columns - 1, "ids", merged)
+            yield batch.append_column(decoded_as, decode(batch["ids"])) if decoded_as else batch
+
+    blocks = resolved.groupBy("block")
+    schema = StructType([*others]).add("ids", ArrayType(IntegerType()))
+    if not decoded_as:
+        return blocks.applyInArrow(assemble, schema)
+    assembled = blocks.applyInArrow(assemble, schema.add(decoded_as, "binary"))
+    return assembled.withColumn(decoded_as, _as_text(F.col(decoded_as)))
+
+
+def _spellings(words: pa.Table, dtype: np.dtype, library: SentencePieceProcessor) -> pa.ListArray:
+    """The ids of a block's words by number. An `entry` without any has kept its `word`."""
+    entries = words["entry"].combine_chunks()
+    numbers, _ = flat_bytes(pc.binary_slice(entries, 0, _NUMBER.itemsize))
+    ids, offsets = flat_bytes(pc.binary_replace_slice(entries, 0, _NUMBER.itemsize, b""))
+    found = list_array(ids.view(dtype).astype(np.int32), offsets // dtype.itemsize)
+    long = pa.array(map(library.encode, words["word"].drop_null().to_pylist()), found.type)
+    places = np.arange(len(found))
+    places[words["word"].is_valid().to_numpy()] = len(found) + np.arange(len(long))
+    return pa.concat_arrays([found, long]).take(places[np.argsort(numbers.view(_NUMBER))])
+
+
+def _merge_runs(lists: pa.ListArray, repeated_id: int) -> pa.ListArray:
+    """Reduce every run of `repeated_id` within a list to one."""
+    flat, offsets = flat_lists(lists)
+    is_it = flat.to_numpy() == repeated_id
+    kept = ~(is_it & np.roll(is_it, 1))
+    kept[offsets[offsets < len(kept)]] = True
+    return list_array(flat.filter(kept), offsets_of(kept)[offsets])
+
+
 def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces = model.surfaces()
     has_surface = np.array([bool(surface) for surface in surfaces])
@@ -120,123 +169,3 @@ def _packed(numbers: Column, dtype: np.dtype) -> Column:
 
 def _as_text(decoded: Column) -> Column:
     return F.make_valid_utf8(decoded.cast("string"))
-
-
-def _set_blocks_aside(texts: DataFrame, model: PieceModel, folder: str, size: int) -> DataFrame:
-    """Store each block with word numbers in place of `text`; give its id and its `words`.
-
-    Every attempt of a task names its blocks anew, so those of a lost one are never referred to.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(model.serialized)
-    borders = model.word_borders().ravel()
-
-    def starts_word(data: np.ndarray) -> np.ndarray:
-        return borders[np.roll(data, 1).astype(np.uint16) << 8 | data]
-
-    def store(block: Iterable[pa.RecordBatch], name: int) -> pa.Array:
-        normalize = SentencePieceProcessor(model_proto=shared.value).normalize
-        others, words, offsets = [], [], []
-        for rows in block:
-            normalized = pa.array(normalize(rows["text"].to_pylist()), pa.string())
-            found, first_words = cut_words(normalized, starts_word)
-            others.append(pa.concat_batches([rows.drop_columns("text")]))
-            words.append(found.dictionary_encode())
-            offsets.append(first_words)
-        vocabulary, numbers = _number_by_frequency(words)
-        table = pa.Table.from_batches(
-            pa.record_batch([*rows.columns, lists], [*rows.column_names, "ids"])
-            for rows, lists in zip(others, map(list_array, numbers, offsets))
-        )
-        with TaskFolder(folder).create(f"{name}.parquet") as out:
-            # Stored byte by byte, the mostly small numbers shrink to about twelve bits.
-            planes = {"ids.list.element": "BYTE_STREAM_SPLIT"}
-            parquet.write_table(
-                table, out, compression="zstd", use_dictionary=False, column_encoding=planes
-            )
-        return vocabulary
-
-    def set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, size):
-            name = uuid4().int % 2**62
-            words = store(block, name)
-            yield pa.record_batch({"block": [name], "words": list_array(words, [0, len(words)])})
-
-    return texts.mapInArrow(set_aside, "block bigint, words array<string>")
-
-
-def _spell_out_blocks(
-    resolved: DataFrame, model: PieceModel, folder: str, others: StructType, decoded_as: str | None
-) -> DataFrame:
-    """Read each block back and replace its word numbers by the ids of the words."""
-    shared = resolved.sparkSession.sparkContext.broadcast(model.without_normalizer())
-    unknown_id, has_bytes = model.unknown_id, model.first_byte_id is not None
-    id_dtype, decode = model.id_dtype, _decoder(model) if decoded_as else None
-
-    def spellings_of(words: pa.Table) -> pa.ListArray:
-        entries = words["entry"].combine_chunks()
-        numbers, _ = flat_bytes(pc.binary_slice(entries, 0, _NUMBER.itemsize))
-        ids, offsets = flat_bytes(pc.binary_replace_slice(entries, 0, _NUMBER.itemsize, b""))
-        found = list_array(ids.view(id_dtype).astype(np.int32), offsets // id_dtype.itemsize)
-        library = SentencePieceProcessor(model_proto=shared.value)
-        long = pa.array(map(library.encode, words["word"].drop_null().to_pylist()), found.type)
-        places = np.arange(len(found))
-        places[words["word"].is_valid().to_numpy()] = len(found) + np.arange(len(long))
-        return pa.concat_arrays([found, long]).take(places[np.argsort(numbers.view(_NUMBER))])
-
-    def spell_out(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = pa.Table.from_batches(parts)
-        spellings = spellings_of(words)
-        with TaskFolder(folder).open(f"{words['block'][0]}.parquet") as stored:
-            for batch in parquet.ParquetFile(stored).iter_batches(512, use_threads=False):
-                numbers, first_words = flat_lists(batch["ids"])
-                ids, first_ids = flat_lists(spellings.take(numbers))
-                lists = list_array(ids, first_ids[first_words])
-                lists = lists if has_bytes else _merge_runs(lists, unknown_id)
-                batch = batch.set_column(batch.num_columns - 1, "ids", lists)
-                yield batch.append_column(decoded_as, decode(lists)) if decoded_as else batch
-
-    blocks, schema = resolved.groupBy("block"), StructType([*others, _IDS])
-    if not decoded_as:
-        return blocks.applyInArrow(spell_out, schema)
-    spelled = blocks.applyInArrow(spell_out, schema.add(decoded_as, "binary"))
-    return spelled.withColumn(decoded_as, _as_text(F.col(decoded_as)))
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Iterator[pa.RecordBatch]]:
-    """Small runs of rows, grouped into blocks of about `size` bytes without holding any."""
-
-    def placed() -> Iterator[tuple[int, pa.RecordBatch]]:
-        passed = 0
-        for batch in batches:
-            for rows in bounded_slices(batch["text"], min(size, _SLICE_BYTES)):
-                yield passed // size, batch[rows]
-                passed += batch[rows].nbytes
-
-    return ((rows for _, rows in block) for _, block in groupby(placed(), itemgetter(0)))
-
-
-def _number_by_frequency(runs: list[pa.DictionaryArray]) -> tuple[pa.Array, Iterator[np.ndarray]]:
-    """The distinct words of some runs, most frequent first, and each run as places among them.
-
-    The list always holds the space mark, so that a block of empty texts also survives the join.
-    """
-    united = pa.chunked_array([*(run.dictionary for run in runs), [SPACE]]).combine_chunks()
-    coded = united.dictionary_encode()
-    uses = [np.bincount(run.indices.to_numpy(), minlength=len(run.dictionary)) for run in runs]
-    counts = np.bincount(coded.indices.to_numpy(), np.concatenate([*uses, [0]]))
-    # Equally frequent words go in alphabetical order, in which they compress well.
-    listed = pa.table({"rarity": -counts, "word": coded.dictionary})
-    order = pc.sort_indices(listed, [("rarity", "ascending"), ("word", "ascending")]).to_numpy()
-    places = np.argsort(order).astype(np.int32)[coded.indices.to_numpy()]
-    firsts = offsets_of([len(run.dictionary) for run in runs])
-    numbers = (places[first:][run.indices.to_numpy()] for first, run in zip(firsts, runs))
-    return coded.dictionary.take(order), numbers
-
-
-def _merge_runs(lists: pa.ListArray, repeated_id: int) -> pa.ListArray:
-    """Reduce every run of `repeated_id` within a list to one."""
-    flat, offsets = flat_lists(lists)
-    is_it = flat.to_numpy() == repeated_id
-    kept = ~(is_it & np.roll(is_it, 1))
-    kept[offsets[offsets < len(kept)]] = True
-    return list_array(flat.filter(kept), offsets_of(kept)[offsets])
