@@ -40,14 +40,11 @@ _IDS_PER_READ = 1 << 21
 _SPARK_SEED = 42
 
 
-def write_token_files(
-    docs: DataFrame, path: str, tokenizer: ByteBpe, n_shards: int | None = None
-) -> DataFrame:
+def write_token_files(docs: DataFrame, path: str, tokenizer: ByteBpe) -> DataFrame:
     """Write each document's ids and the end id into flat files in a new or empty folder.
 
-    Gives `doc_id`, `shard`, `offset` (in ids) and `n_tokens` per row. Null ids come first, and
-    rows that share an id are ordered by a hash of their text. Spark sizes the shards unless
-    `n_shards` is given.
+    Every partition becomes one file, in the order of its rows, so nothing is shuffled. Gives
+    `doc_id`, `shard`, `offset` (in ids) and `n_tokens` per row.
     """
     folder = Folder(docs.sparkSession, path)
     if folder.child_names():
@@ -67,20 +64,21 @@ def write_token_files(
                 written += len(ids)
 
     texts = docs.select(doc_id(), whole_text().alias("text"))
-    order = ("doc_id", F.xxhash64("text"))
-    ranges = texts.repartitionByRange(*([n_shards] if n_shards else []), *order)
-    return materialize(ranges.sortWithinPartitions(*order).mapInArrow(write, _LOCATIONS))
+    return materialize(texts.mapInArrow(write, _LOCATIONS))
 
 
 def write_token_store(
     docs: DataFrame, path: str, tokenizer: ByteBpe, n_shards: int | None = None
 ) -> "TokenStore":
-    """Write the shards, the index and the manifest.
+    """Write the shards, the index and the manifest. Spark sizes the shards unless told a number.
 
-    Every row is written. A repeated `doc_id` leads to its first record, and a null one to none.
+    Every row is written: null ids first, and rows that share an id by a hash of their text. In the
+    index a repeated `doc_id` leads to its first record, and a null one to none.
     """
     uri = Folder(docs.sparkSession, path).uri
-    records = write_token_files(docs, f"{uri}/tokens", tokenizer, n_shards)
+    order = ("doc_id", F.xxhash64(whole_text()))
+    ranges = docs.select(doc_id(), "text").repartitionByRange(*filter(None, [n_shards]), *order)
+    records = write_token_files(ranges.sortWithinPartitions(*order), f"{uri}/tokens", tokenizer)
     shards = records.groupBy("shard").agg(F.sum("n_tokens"), F.count("doc_id")).collect()
     tokens = {shard: n_tokens for shard, n_tokens, _ in shards}
     n_parts = max(len(shards), 1 + sum(n_keys for _, _, n_keys in shards) // _KEYS_PER_PART)

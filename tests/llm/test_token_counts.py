@@ -57,7 +57,8 @@ def test_an_empty_folder_has_no_documents_and_a_torn_file_is_refused(spark, tmp_
 @pytest.mark.parametrize("records", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_written_documents_are_counted_back(spark, tmp_path, library_ids, records):
     folder, end_of_text = str(tmp_path / "tokens"), 50256
-    write_token_files(corpus(spark, records), folder, training_tokenizer(spark, end_of_text), 3)
+    docs = corpus(spark, records).repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
+    write_token_files(docs, folder, training_tokenizer(spark, end_of_text))
     counts = count_tokens(spark, folder, end_of_text, block_tokens=4096)
     lengths = [len(library_ids(text)) - 1 for _, text in ordered(records)]
     assert rows(counts, "document", "n_tokens") == list(enumerate(lengths))
