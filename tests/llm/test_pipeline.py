@@ -53,3 +53,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, data_folder(tmp_path, [], []))) == []
+
+
+def test_the_command_writes_whole_sequences(spark, tmp_path, monkeypatch):
+    data_dir = data_folder(tmp_path, [(n, prose(n, 20)) for n in range(3)], [])
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, str(tmp_path / "out")])
+    corpus_pipeline.main()
+    [sequence] = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted(sequence.doc_ids) == [0, 1, 2] and len(sequence.ids) == 2 * sum(sequence.lengths)
