@@ -34,7 +34,7 @@ def salted_join(
         marked = side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col(hot_key)), "left")
         return marked.withColumn(salt, value).drop(hot_key, lanes)
 
-    # Maps cannot be hashed, and the partition parts even rows that are equal in every column.
+    # Maps cannot be hashed. The partition id also spreads rows that are equal in every column.
     hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
     n_lanes = F.coalesce(lanes, F.lit(1))
     salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_lanes))
