@@ -5,6 +5,7 @@ every word that begins with it; a whole word outranks a stem, and a longer stem
 """
 
 import math
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,8 +40,12 @@ _BUILT_IN = {
         useless vermin""",
     Entry(Symbol.VIOLENCE, 0.6): """behead choke die exterminate hang hurt kill lynch murder punch
         rape shoot slaughter stab strangle torture""",
+    Entry(Symbol.FATE, 0.6): """beheaded exterminated gassed hanged killed lynched murdered raped
+        shot slaughtered stabbed strangled tortured""",
     Entry(Symbol.INTENT): """deserve deserves go going gonna hope i'll let's must shall should wanna
         want we'll will wish""",
+    Entry(Symbol.JOINER): "and then",
+    Entry(Symbol.SPEAKER): "i i'm i've we we're we've",
     Entry(Symbol.TARGET): """he he's her him she she's them they they're u y'all you you'll you're
         your yourself yourselves""",
     Entry(Symbol.BOOSTER): "absolute bloody damn filthy fucking goddamn utter utterly",
@@ -54,12 +59,25 @@ _BUILT_IN = {
     Entry(Symbol.STOP): ". ! ? ;",
 }
 
+# English phrases that are one token each, because their parts would be taken for other cues.
+_PHRASES = {
+    Symbol.LINK: ("bunch of", "not just", "not only", "nothing but", "piece of", "so-called"),
+    Symbol.INTENT: ("not hesitate", "won't hesitate"),
+    Symbol.STOP: (", but",),
+    Symbol.WORD: ("dr.", "mr.", "mrs.", "ms."),
+}
+
 ENGLISH: Lexicon = {
     "\n": Entry(Symbol.BREAK),
+    **{phrase: Entry(symbol) for symbol, phrases in _PHRASES.items() for phrase in phrases},
     **{term: entry for entry, terms in _BUILT_IN.items() for term in terms.split()},
 }
 
-_TOKEN = r"""[\p{L}\p{M}\p{N}]++(?:'\p{L}++)?|[.!?;,:"“”„«»\n]"""
+_WORD = r"[\p{L}\p{M}\p{N}]++(?:'\p{L}++)?"
+_MARK = r'[.!?;,:"“”„«»\n]'
+_PHRASE = "|".join(re.escape(phrase) for phrases in _PHRASES.values() for phrase in phrases)
+# Ruling out a space first spares the search all the alternatives between two words.
+_TOKEN = f"(?! )(?:(?:{_PHRASE})(?!{_WORD})|{_WORD}|{_MARK})"
 _ABUSIVE = (Symbol.INSULT, Symbol.SLIGHT)
 _STEM_LENGTHS = range(3, 9)
 _MIN_TOXIC_SHARE = 0.8
@@ -71,7 +89,7 @@ _MAX_STRENGTH = 1.2
 
 
 def tokens(text: Column) -> Column:
-    """The lower-cased words and clause punctuation of a text, ending with a line break."""
+    """The lower-cased words, set phrases and clause marks of a text, ending with a line break."""
     plain = F.replace(F.lower(whole_text(text)), F.lit("’"), F.lit("'"))
     return F.regexp_extract_all(F.concat(plain, F.lit("\n")), F.lit(_TOKEN), 0)
 

@@ -8,7 +8,7 @@ strength, and on an arc that ends a clause it scales the whole clause.
 
 from collections.abc import Callable, Hashable
 from enum import IntEnum
-from functools import reduce
+from functools import cache, reduce
 from itertools import accumulate
 from typing import Any, NamedTuple
 
@@ -24,16 +24,19 @@ class Symbol(IntEnum):
     INSULT = 3
     SLIGHT = 4
     VIOLENCE = 5
-    INTENT = 6
-    TARGET = 7
-    NEGATOR = 8
-    REPORTER = 9
-    QUOTE = 10
-    PAUSE = 11
-    STOP = 12
-    BREAK = 13
-    ABUSE = 14
-    MENACE = 15
+    FATE = 6
+    INTENT = 7
+    JOINER = 8
+    TARGET = 9
+    SPEAKER = 10
+    NEGATOR = 11
+    REPORTER = 12
+    QUOTE = 13
+    PAUSE = 14
+    STOP = 15
+    BREAK = 16
+    ABUSE = 17
+    MENACE = 18
 
 
 HITS = (Symbol.ABUSE, Symbol.MENACE)
@@ -63,10 +66,11 @@ class Transducer(NamedTuple):
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
     """The transducer that feeds the output of `first` to `second`."""
+    first_arc, second_arc = cache(first.arc), cache(second.arc)
 
     def arc(states: tuple, symbol: Symbol) -> Arc:
-        one, between, first_weight = first.arc(states[0], symbol)
-        other, output, second_weight = second.arc(states[1], between)
+        one, between, first_weight = first_arc(states[0], symbol)
+        other, output, second_weight = second_arc(states[1], between)
         return (one, other), output, first_weight * second_weight
 
     return Transducer((first.start, second.start), arc)
@@ -85,8 +89,8 @@ class ArcTable:
                     states.append(reached)
                 arcs.append((numbers[reached], output, weight))
         tables = (np.array(column).reshape(len(states), -1) for column in zip(*arcs))
-        next_states, self._outputs, self._weights = tables
-        self._next_states = next_states.tolist()
+        next_states, outputs, self._weights = tables
+        self._next_states, self._outputs = next_states.tolist(), outputs.astype(np.uint8)
 
     def run(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The output and weight of every arc on the path that reads `symbols`."""
@@ -105,23 +109,41 @@ def _insult(boosted: bool, symbol: Symbol) -> Arc:
     return False, symbol, 1.0
 
 
-def _threat(reach: int, symbol: Symbol) -> Arc:
-    """Violence is a menace after a word of intent, or as a command that opens a phrase."""
+class _Intent(NamedTuple):
+    reach: int = 1
+    stated: bool = False
+
+
+def _threat(state: _Intent, symbol: Symbol) -> Arc:
+    """Violence is a menace after a word of intent, or as a command that opens a phrase.
+
+    The intent carries over to a joined verb ("will find you and kill you"). A passive needs it
+    stated ("should be shot"), since it is otherwise news.
+    """
+    if symbol in _PHRASE_ENDS:
+        return _Intent(), symbol, 1.0
     if symbol is Symbol.INTENT:
-        return _REACH, Symbol.LINK, 1.0
-    if symbol is Symbol.VIOLENCE:
-        return 0, Symbol.MENACE, 1.0 if reach else _WITHOUT_INTENT
-    return 1 if symbol in _PHRASE_ENDS else _fade(reach, symbol), symbol, 1.0
+        return _Intent(_REACH, True), Symbol.LINK, 1.0
+    if symbol is Symbol.JOINER and state.stated:
+        return _Intent(1, True), Symbol.WORD, 1.0
+    if symbol is Symbol.VIOLENCE or (symbol is Symbol.FATE and state.reach == _REACH):
+        return state._replace(reach=0), Symbol.MENACE, 1.0 if state.reach else _WITHOUT_INTENT
+    return state._replace(reach=_fade(state.reach, symbol)), symbol, 1.0
 
 
 class _Speech(NamedTuple):
     reported: bool = False
     quoted: bool = False
     opened_by_quote: bool = False
+    after_speaker: bool = False
 
 
 def _reported_speech(state: _Speech, symbol: Symbol) -> Arc:
-    """Words that are attributed to somebody count little. A quotation is kept as one clause."""
+    """Words that are attributed to somebody else count little; "I said" excuses nothing.
+
+    A quotation is kept as one clause.
+    """
+    own_words, state = state.after_speaker, state._replace(after_speaker=symbol is Symbol.SPEAKER)
     if symbol is Symbol.STOP and state.quoted:
         return state, Symbol.PAUSE, 1.0
     if symbol in CLAUSE_ENDS:
@@ -133,17 +155,27 @@ def _reported_speech(state: _Speech, symbol: Symbol) -> Arc:
         opened_by_quote = state.opened_by_quote or not state.reported
         return _Speech(state.reported, True, opened_by_quote), symbol, 1.0
     if symbol is Symbol.REPORTER:
-        return state._replace(reported=True), Symbol.WORD, 1.0
+        return state._replace(reported=state.reported or not own_words), Symbol.WORD, 1.0
     return state, symbol, _REPORTED if state.reported else _QUOTED if state.quoted else 1.0
 
 
-def _negation(reach: int, symbol: Symbol) -> Arc:
-    """A negator takes back what closely follows it in the same phrase."""
+class _Denial(NamedTuple):
+    reach: int = 0
+    after_negator: bool = False
+
+
+def _negation(state: _Denial, symbol: Symbol) -> Arc:
+    """A negator takes back what closely follows it in the same phrase.
+
+    Right before a person it opens a retort or a question ("aren't you"), and denies nothing.
+    """
     if symbol is Symbol.NEGATOR:
-        return _REACH, Symbol.LINK, 1.0
+        return _Denial(_REACH, True), Symbol.LINK, 1.0
+    if symbol is Symbol.TARGET and state.after_negator:
+        return _Denial(), symbol, 1.0
     if symbol in (*HITS, Symbol.SLIGHT):
-        return reach, symbol, _NEGATED if reach else 1.0
-    return _fade(reach, symbol), symbol, 1.0
+        return _Denial(state.reach), symbol, _NEGATED if state.reach else 1.0
+    return _Denial(_fade(state.reach, symbol)), symbol, 1.0
 
 
 class _Aim(NamedTuple):
@@ -176,13 +208,14 @@ def _fade(reach: int, symbol: Symbol) -> int:
 # A line break returns every one of them to its start.
 TRANSDUCERS = (
     Transducer(False, _insult),
-    Transducer(1, _threat),
+    Transducer(_Intent(), _threat),
     Transducer(_Speech(), _reported_speech),
-    Transducer(0, _negation),
+    Transducer(_Denial(), _negation),
     Transducer(_Aim(), _target),
 )
 
 
+@cache
 def abuse_grammar() -> ArcTable:
     """The composition of `TRANSDUCERS`."""
     return ArcTable(reduce(compose, TRANSDUCERS))

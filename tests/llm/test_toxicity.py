@@ -24,6 +24,17 @@ TOXIC = [
     "I am not sure, you moron.",
     "She said hello. You are a loser.",
     "Not today.\nIdiot.",
+    "I told you that you are an idiot.",
+    "As I said, I will kill you.",
+    "He said hello, but you are an idiot.",
+    "You are a so-called expert and an idiot",
+    "You are nothing but trash.",
+    "You piece of shit",
+    "No you idiot",
+    "Aren't you an idiot?",
+    "I will not hesitate to kill you.",
+    "I will find you and kill you.",
+    "They should all be shot.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -39,6 +50,16 @@ HARMLESS = [
     '"You idiot!" she shouted.',
     "Die Katze, die schläft.",
     "The classic assessment of Scunthorpe.",
+    "I was called an idiot.",
+    "He claims I said you are an idiot.",
+    "Mr. Lee said that Dr. Roe is an idiot.",
+    "She said, buttoning her coat, that he was an idiot.",
+    "Nor are you an idiot.",
+    "I will find you and never hurt you.",
+    "He was shot. She was killed. They were murdered. Killed them all, the storm did.",
+    "They should not be killed.",
+    "Police want whoever killed him.",
+    "Pick up that piece of trash.",
 ]
 
 
