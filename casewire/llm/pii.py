@@ -8,13 +8,16 @@ values is kept and nothing is shuffled.
 | Kind | Validation | What stays |
 | --- | --- | --- |
 | `email` | syntax | top-level domain, punctuation, case, and letters beyond ASCII |
-| `iban` | mod 97 | country and letters; the check digits are made valid again |
-| `card` | Luhn | first digit; the check digit is made valid again |
+| `iban` | the country's length, mod 97 | country and letters; check digits are made valid again |
+| `card` | Luhn | the two digits that name the network; the check digit is made valid again |
 | `ssn` | assigned ranges | the ranges |
 | `ipv4` | octets up to 255 | each octet's number of digits |
 | `date` | a real day from 1900 to 2099 | the notation |
 | `phone` | North American or international layout | the country code |
 
+A date such as 03/07/1984 or 03-07-1984 is read month first, unless its first number is above 12.
+Its pseudonym is written so that the same rule reads it back.
+
 Pseudonyms are not anonymous: frequencies show through, and a format with few values can be tried
 out by anybody who can have texts of their choice processed under the same key.
 """
@@ -30,16 +33,45 @@ from casewire.llm.corpus import let, unused_name
 from casewire.llm.feistel import Feistel
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_ABOVE_12 = r"(?:1[3-9]|[23]\d)"
 # Date notations and their patterns. Where two match, the first holds.
 _DATE_NOTATIONS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
     "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
+    "dd/MM/yyyy": rf"{_ABOVE_12}/\d\d/\d{{4}}",
+    "d/M/yyyy": rf"{_ABOVE_12}/\d/\d{{4}}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "dd-MM-yyyy": rf"{_ABOVE_12}-\d\d-\d{{4}}",
+    "MM-dd-yyyy": r"\d\d-\d\d-\d{4}",
     "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
+}
+# The countries that issue IBANs, by the number of characters in one (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
 }
 # The 73,049 days from 1900 to 2099 are 17 times 4,297, so a day is a numeral of two places.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
@@ -97,7 +129,7 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
     def replaced(digits: Column) -> Column:
         body = F.slice(digits, 1, F.size(digits) - 1)
-        pseudonym = let(_permute_digits(body, 1, cipher, "card"), with_check_digit)
+        pseudonym = let(_permute_digits(body, 2, cipher, "card"), with_check_digit)
         return F.when(with_check_digit(body) == digits, _fill(value, r"\d", pseudonym))
 
     return let(_digits(value), replaced)
@@ -136,13 +168,20 @@ def _date(value: Column, cipher: Feistel) -> Column:
         places = F.array(F.floor(number / radix), number % radix)
         permuted = cipher.permute(places, F.lit(list(_DAY_RADICES)), "date")
         new_day = F.date_add(F.lit(_FIRST_DAY), let(permuted, lambda p: p[0] * radix + p[1]))
-        written = F.call_function("date_format", new_day, notation)
+        written = let(new_day, lambda new: _written_date(new, notation))
         return F.when(day.between(_FIRST_DAY, _LAST_DAY), written)
 
     choices = (F.when(value.rlike(f"^{p}$"), notation) for notation, p in _DATE_NOTATIONS.items())
     return let(F.coalesce(*choices), replaced)
 
 
+def _written_date(day: Column, notation: Column) -> Column:
+    """The day in `notation`, or with its month first where it would be read that way."""
+    month_first = F.regexp_replace(notation, "^(d+)([/-])(M+)", "$3$2$1")
+    readable = F.when(F.dayofmonth(day) > 12, notation).otherwise(month_first)
+    return F.call_function("date_format", day, readable)
+
+
 def _phone(value: Column, cipher: Feistel) -> Column:
     # No country code has more than three digits.
     kept = F.when(value.startswith("+1"), 1).when(value.startswith("+"), 3).otherwise(0)
@@ -154,18 +193,26 @@ def _number(*layouts: str) -> str:
     return rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{'|'.join(layouts)})(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
 
 
+def _iban_layout() -> str:
+    """Exactly as many characters as the country uses, so that no following word is swallowed."""
+    layouts = (
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(layouts)})"
+
+
+# No card in groups of four begins below 22. Such a group before four others is, say, a year.
+_GROUPED_CARD = r"(?!(?:[01]\d|2[01])\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}"
+
 KINDS = (
     Kind(
         "email",
         r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,256}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
         _email,
     ),
-    Kind("iban", _number(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3}[A-Z]?)?"), _iban),
-    Kind(
-        "card",
-        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
-        _card,
-    ),
+    Kind("iban", _number(_iban_layout()), _iban),
+    Kind("card", _number(r"\d{13,19}", _GROUPED_CARD, r"\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
     Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
     Kind("ipv4", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     Kind("date", _number(*_DATE_NOTATIONS.values()), _date),
@@ -173,7 +220,7 @@ KINDS = (
         "phone",
         _number(
             r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
-            r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
+            r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}(?:[.-]\d{4}| \d{4}(?! \d{4}))",
             r"\+[2-9](?:[ .()-]{0,2}\d){7,14}",
         ),
         _phone,
@@ -226,7 +273,10 @@ def pseudonymize(docs: DataFrame, key: str, count_as: str | None = None) -> Data
 
 
 def restore(text: Column, key: str) -> Column:
-    """Undo `pseudonymize`. Only leading zeros of a day or month may come back differently."""
+    """Undo `pseudonymize`. Every value comes back, though a date may be spelt differently.
+
+    That concerns its leading zeros, an abbreviated month, and a day that stood before its month.
+    """
     return with_pseudonyms(text, Feistel(key, inverse=True)).text
 
 

@@ -1,6 +1,7 @@
 """Pseudonyms keep their format and can be undone. All people, numbers and keys are made up."""
 
 import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 from itertools import product
@@ -27,7 +28,7 @@ def passes_mod_97(value):
 
 
 VALID = {
-    "4111111111111111": lambda new: new[0] == "4" and passes_luhn(new),
+    "4111111111111111": lambda new: new[:2] == "41" and passes_luhn(new),
     "3782-822463-10005": passes_luhn,
     "DE89 3704 0044 0532 0130 00": passes_mod_97,
     "GB82WEST12345698765432": lambda new: "WEST" in new and passes_mod_97(new),
@@ -35,6 +36,8 @@ VALID = {
     "203.0.113.27": IPv4Address,
     "1984-02-29": date.fromisoformat,
     "29.02.1984": lambda new: datetime.strptime(new, "%d.%m.%Y"),
+    "02-29-1984": lambda new: datetime.strptime(new, "%m-%d-%Y"),
+    "202 555 0143": bool,
     "+1 (202) 555-0143": lambda new: new.startswith("+1 "),
     "+44 20 7946 0958": lambda new: new.startswith("+44 "),
     "Ann.Lee+7@mail3.example.com": lambda new: new.endswith(".com"),
@@ -83,6 +86,38 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
     assert len(set(map(datetime.strptime, found[6:], notations))) == 1
 
 
+def test_a_neighbouring_word_or_number_does_not_hide_a_value(spark):
+    settings = [
+        ("in 2020 {}", "4111 1111 1111 1111"),
+        ("{} 2025", "2221 0000 0000 0009"),
+        ("XY12 {}", "4111 1111 1111 1111"),
+        ("123 456 {}", "4111 1111 1111 1111"),
+        ("{} BANK", "BE68 5390 0754 7034"),
+        ("{} 50 euros", "ES91 2100 0418 4502 0005 1332"),
+        ("{} NOW", "MU17 BOMM 0101 1010 3030 0200 000M UR"),
+    ]
+    values = [value for _, value in settings]
+    found = rewritten(spark, values + [setting.format(value) for setting, value in settings])
+    for (setting, value), alone, in_setting in zip(settings, found, found[len(settings) :]):
+        assert alone != value and in_setting == setting.format(alone)
+
+
+def test_a_day_keeps_one_pseudonym_in_every_notation_and_comes_back(spark):
+    def read(text):
+        for notation in ("%Y-%m-%d", "%m/%d/%Y", "%m-%d-%Y", "%d %B %Y", "%B %d, %Y", *notations):
+            with suppress(ValueError):
+                return datetime.strptime(text, notation).date()
+        raise AssertionError(f"{text} is no date")
+
+    notations = ("%Y-%m-%d", "%d/%m/%Y", "%d-%m-%Y", "%d %b %Y", "%b %d, %Y")
+    days = [date(1984, month, day) for month in range(1, 13) for day in range(13, 29)]
+    texts = [(n, "; ".join(map(day.strftime, notations))) for n, day in enumerate(days)]
+    result = pseudonymize(corpus(spark, texts), KEY)
+    for n, new, back in rows(result, "doc_id", "text", restore(F.col("text"), KEY)):
+        [pseudonym] = set(map(read, new.split("; ")))
+        assert pseudonym != days[n] and set(map(read, back.split("; "))) == {days[n]}
+
+
 def test_all_days_are_permuted_among_themselves(spark):
     days = [str(date(1900, 1, 1) + timedelta(n)) for n in range(73_049)]
     texts = [" ".join(days[at::8]) for at in range(8)]
