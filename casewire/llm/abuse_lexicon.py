@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewire.llm.clause_grammar import Symbol
-from casewire.llm.corpus import verdicts, whole_text
+from casewire.llm.corpus import broadcast_if_few, verdicts, whole_text
 from casewire.workspace.scratch import materialize
 
 
@@ -85,6 +85,8 @@ _MIN_TOXIC_SHARE = 0.8
 _ASSUMED_HARMLESS = 3
 _VOTES_PER_TEXT = 3
 _MIN_VOTES = 2
+# Stray votes add up with the number of texts that use a term, so the votes it needs do too.
+_MIN_VOTE_SHARE = 0.1
 _MAX_STRENGTH = 1.2
 
 
@@ -103,24 +105,29 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend `base` by the words and stems, in any language, that mark `labels.toxic` documents.
 
-    A term is a candidate if most of its uses are toxic and the likelihood ratio against chance
-    exceeds the number of words tested. Each toxic text then votes for its three surest candidates,
-    which keeps the incidental words of a much-copied text out. Those with two votes become insults.
+    Each distinct text counts once, however often it is copied. A term is a candidate if most of
+    its uses are toxic and the likelihood ratio against chance exceeds the number of words tested.
+    Each toxic text then votes for its three surest candidates, which keeps most incidental words
+    of near copies out. A candidate becomes an insult with the votes of a tenth of the toxic texts
+    that hold it, and of two at least. Votes for losing terms pass on to the less sure ones.
     A slight or insult of `base` is already under suspicion: it is tested only among its kind, and
     needs no votes. A word that passes for an insult but is often harmless, because it shares
     a stem or belongs to another language, is toned down. Other cue words never change.
 
-    At most `max_examples` labels are used, chosen by a hash of `doc_id`, and at most `max_terms`
+    At most `max_examples` distinct texts are used, chosen by their hash, and at most `max_terms`
     candidates. Both are broadcast, so no text is shuffled. Null labels are ignored; without both
     toxic and harmless examples the result is `base`.
     """
-    sample = verdicts(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(materialize(sample)), "doc_id")
-    uses = examples.withColumn("voter", F.xxhash64("text")).select(
-        "toxic", "voter", F.explode(F.array_distinct(tokens(F.col("text")))).alias("word")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("voter"))
+    sample = _distinct_texts(texts, labels).orderBy("voter").limit(max_examples)
+    examples = texts.join(F.broadcast(materialize(sample)), ["doc_id", "voter"])
+    uses = examples.select(
+        "toxic", "voter", "weight", F.explode(F.array_distinct(tokens(F.col("text")))).alias("word")
     )
     word_counts = materialize(
-        uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
+        uses.groupBy("word").agg(
+            _count_texts(F.col("toxic")).alias("toxic"), _count_texts(F.lit(True)).alias("all")
+        )
     )
     toxic, everywhere, n_words = word_counts.agg(F.sum("toxic"), F.sum("all"), F.count("*")).first()
     if not toxic or toxic == everywhere:
@@ -148,6 +155,31 @@ def learn_lexicon(
     return lexicon | _false_alarms(lexicon, word_counts, max_terms)
 
 
+def _distinct_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """One `doc_id` per labelled text, which is `toxic` unless most of its copies are harmless.
+
+    A row may be repeated with its id, so each has a `weight` by which the repeats add up to one.
+    """
+    judged = broadcast_if_few(materialize(verdicts(labels, "toxic")))
+    return (
+        texts.select("doc_id", "voter")
+        .join(judged, "doc_id")
+        .groupBy("voter", "doc_id", "toxic")
+        .count()
+        .groupBy("voter")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            (F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic"),
+            (1 / F.min_by("count", "doc_id")).alias("weight"),
+        )
+    )
+
+
+def _count_texts(condition: Column) -> Column:
+    """The number of distinct texts in a group that meet `condition`, from their rows' weights."""
+    return F.round(F.sum(F.col("weight") * condition.cast("int"))).cast("bigint")
+
+
 def _terms(word: Column, shortest_ending: int = 1) -> Column:
     """The word and its stems."""
     longest, star = F.length(word) - shortest_ending, F.lit("*")
@@ -182,20 +214,29 @@ def _log_likelihood_ratio(chance: float) -> Column:
 
 def _elected(toxic_uses: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates that enough distinct texts vote for; a word speaks for its surest term."""
+    terms = toxic_uses.select("voter", "word", F.explode(_terms(F.col("word"))).alias("term"))
+    matches = materialize(terms.join(F.broadcast(candidates), "term"))
+    needed = F.greatest(F.lit(_MIN_VOTES), _MIN_VOTE_SHARE * F.count_distinct("voter"))
+    thresholds = matches.groupBy("term").agg(needed.alias("needed"))
     # Of equally sure terms, the one that covers the fewest words wins.
     is_word = ~F.col("term").endswith("*")
     surest = F.max(F.struct("share", is_word, F.length("term"), "term")).alias("best")
-    place = F.row_number().over(Window.partitionBy("voter").orderBy(F.desc("share"), "term"))
-    return (
-        toxic_uses.withColumn("term", F.explode(_terms(F.col("word"))))
-        .join(F.broadcast(candidates), "term")
-        .groupBy("voter", "word")
-        .agg(surest)
-        .select("voter", "best.term", "best.share")
-        .distinct()
-        .withColumn("place", place)
-        .groupBy("term", "share")
-        .agg(F.count_if(F.col("place") <= _VOTES_PER_TEXT).alias("votes"))
-        .where(F.col("votes") >= _MIN_VOTES)
-        .drop("votes")
-    )
+    choices = matches.groupBy("voter", "word").agg(surest)
+    ballots = materialize(choices.select("voter", "best.term", "best.share").distinct())
+    by_share = Window.partitionBy("voter").orderBy(F.desc("share"), "term")
+    surer = by_share.rowsBetween(Window.unboundedPreceding, -1)
+
+    def winners(marked: DataFrame) -> DataFrame:
+        return (
+            marked.withColumn("spent", F.count_if("takes_vote").over(surer))
+            .groupBy("term", "share")
+            .agg(F.count_if(F.col("spent") < _VOTES_PER_TEXT).alias("votes"))
+            .join(thresholds, "term")
+            .where(F.col("votes") >= F.col("needed"))
+            .select("term", "share")
+        )
+
+    # In the second count only winners take up votes, so ordinary words crowd out no insult.
+    first = winners(ballots.withColumn("takes_vote", F.lit(True)))
+    takers = materialize(first.select("term", F.lit(True).alias("takes_vote")))
+    return winners(ballots.join(takers, "term", "left"))

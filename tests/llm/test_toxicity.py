@@ -123,6 +123,51 @@ def test_foreign_insults_are_learned_but_not_the_words_of_a_much_copied_text(spa
     assert [score >= 0.3 for score in scores(spark, probes, lexicon)] == [True, False, False, False]
 
 
+def learned(spark, harmless, toxic, **options):
+    texts = harmless + toxic
+    labels = frame(spark, LABELS, [(n, 1, int(n >= len(harmless))) for n in range(len(texts))])
+    return learn_lexicon(corpus(spark, list(enumerate(texts))), labels, **options)
+
+
+def garden_texts():
+    """Harmless and toxic texts, of which a few of each kind mention a garden."""
+    harmless = [prose(n, 50) + " garden" * (n < 10) for n in range(200)]
+    toxic = [f"{prose(n, 50)} zorgla" + " garden" * (n < 203) for n in range(200, 230)]
+    return harmless, toxic
+
+
+@pytest.mark.parametrize("copy_ids", [range(230, 345), [230] * 115], ids=["own ids", "one id"])
+def test_a_toxic_text_in_a_third_of_the_rows_counts_once(spark, copy_ids):
+    (harmless, toxic), copied = garden_texts(), "garden gate zorgla"
+    docs = corpus(spark, [*enumerate(harmless + toxic), *((n, copied) for n in copy_ids)])
+    lexicon = learn_lexicon(docs, frame(spark, LABELS, [(n, 1, int(n >= 200)) for n in range(345)]))
+    assert rows(drop_toxic(docs, lexicon), "doc_id") == list(zip(range(200)))
+    assert lexicon == learned(spark, harmless, [*toxic, copied])
+
+
+def test_copies_do_not_use_up_the_sample(spark):
+    harmless, toxic = garden_texts()
+    lexicon = learned(spark, harmless + harmless[:1] * 2000, toxic, max_examples=230)
+    assert "zorgla" in lexicon and lexicon == learned(spark, harmless, toxic)
+
+
+def test_stray_votes_do_not_elect_an_ordinary_word_of_many_near_copies(spark):
+    harmless, toxic = garden_texts()
+    near_copies = [f"garden zorgla vrexu quolp {n}" for n in range(115)]
+    lexicon = learned(spark, harmless, toxic + near_copies)
+    probes = ["garden", "zorgla", "vrexu", "quolp"]
+    assert [score >= 0.3 for score in scores(spark, probes, lexicon)] == [False, True, True, True]
+
+
+def test_ordinary_words_of_near_copies_do_not_crowd_out_an_insult(spark):
+    harmless = [prose(n, 200) + " garden gate hedge" * (n < 5) for n in range(200)]
+    toxic = [f"{prose(n, 50)} garden gate hedge zorgla" for n in range(200, 210)]
+    near_copies = [f"garden gate hedge fnarx vrexu quolp {n}" for n in range(115)]
+    lexicon = learned(spark, harmless, toxic + near_copies)
+    probes = ["garden gate hedge", "zorgla"]
+    assert [score >= 0.3 for score in scores(spark, probes, lexicon)] == [False, True]
+
+
 def test_held_out_documents_are_judged_well_without_a_shuffle(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = plans.toxicity_scores(spark, data_dir)
