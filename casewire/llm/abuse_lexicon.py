@@ -8,6 +8,7 @@ import math
 import re
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,7 +102,6 @@ def learn_lexicon(
     labels: DataFrame,
     base: Lexicon = ENGLISH,
     max_examples: int = 500_000,
-    max_terms: int = 50_000,
 ) -> Lexicon:
     """Extend `base` by the words and stems, in any language, that mark `labels.toxic` documents.
 
@@ -114,9 +114,9 @@ def learn_lexicon(
     needs no votes. A word that passes for an insult but is often harmless, because it shares
     a stem or belongs to another language, is toned down. Other cue words never change.
 
-    At most `max_examples` distinct texts are used, chosen by their hash, and at most `max_terms`
-    candidates. Both are broadcast, so no text is shuffled. Null labels are ignored; without both
-    toxic and harmless examples the result is `base`.
+    At most `max_examples` distinct texts are used, chosen by their hash. Their ids are broadcast,
+    so no text is shuffled. Every candidate enters the vote, and only the lexicon is collected.
+    Null labels are ignored; without both toxic and harmless examples the result is `base`.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("voter"))
     sample = _distinct_texts(texts, labels).orderBy("voter").limit(max_examples)
@@ -143,8 +143,6 @@ def learn_lexicon(
         .where(F.col("toxic") / F.col("all") >= max(_MIN_TOXIC_SHARE, toxic / everywhere))
         .where(_log_likelihood_ratio(toxic / everywhere) > F.log(n_tested))
         .select("term", (F.col("toxic") / (F.col("all") + _ASSUMED_HARMLESS)).alias("share"))
-        .orderBy(F.desc("share"), "term")
-        .limit(max_terms)
     )
 
     lexicon = dict(base)
@@ -152,7 +150,7 @@ def learn_lexicon(
     for term, share in chosen.collect():
         if term not in base or term in suspects:
             lexicon[term] = Entry(Symbol.INSULT, min(-math.log1p(-share), _MAX_STRENGTH))
-    return lexicon | _false_alarms(lexicon, word_counts, max_terms)
+    return lexicon | _false_alarms(lexicon, word_counts)
 
 
 def _distinct_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -190,14 +188,21 @@ def _terms(word: Column, shortest_ending: int = 1) -> Column:
     return F.array_compact(F.array(word, *stems))
 
 
-def _false_alarms(lexicon: Lexicon, word_counts: DataFrame, limit: int) -> Lexicon:
-    """Milder entries for the most frequent words that pass for insults but are often harmless."""
-    insults = [term for term, entry in lexicon.items() if entry.symbol is Symbol.INSULT]
-    is_insult = F.exists(_terms(F.col("word"), shortest_ending=0), lambda term: term.isin(insults))
-    alarms = word_counts.where(F.col("toxic") < _MIN_TOXIC_SHARE * F.col("all")).where(is_insult)
+def _false_alarms(lexicon: Lexicon, word_counts: DataFrame) -> Lexicon:
+    """Milder entries for all words that pass for insults but are often harmless."""
+    terms = [term for term, entry in lexicon.items() if entry.symbol is Symbol.INSULT]
+    table = pa.table({"term": pa.array(terms, pa.string())})
+    insults = word_counts.sparkSession.createDataFrame(table)
+    alarms = (
+        word_counts.where(F.col("toxic") < _MIN_TOXIC_SHARE * F.col("all"))
+        .withColumn("term", F.explode(_terms(F.col("word"), shortest_ending=0)))
+        .join(F.broadcast(insults), "term", "semi")
+        .select("word", "toxic", "all")
+        .distinct()
+    )
     return {
         word: _MILD_INSULT if 2 * toxic >= everywhere else _SLIGHT
-        for word, toxic, everywhere in alarms.orderBy(F.desc("all"), "word").take(limit)
+        for word, toxic, everywhere in alarms.collect()
         if word not in lexicon or lexicon[word].symbol in _ABUSIVE
     }
 
@@ -215,7 +220,7 @@ def _log_likelihood_ratio(chance: float) -> Column:
 def _elected(toxic_uses: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates that enough distinct texts vote for; a word speaks for its surest term."""
     terms = toxic_uses.select("voter", "word", F.explode(_terms(F.col("word"))).alias("term"))
-    matches = materialize(terms.join(F.broadcast(candidates), "term"))
+    matches = materialize(terms.join(candidates, "term"))
     needed = F.greatest(F.lit(_MIN_VOTES), _MIN_VOTE_SHARE * F.count_distinct("voter"))
     thresholds = matches.groupBy("term").agg(needed.alias("needed"))
     # Of equally sure terms, the one that covers the fewest words wins.

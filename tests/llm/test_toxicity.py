@@ -168,6 +168,22 @@ def test_ordinary_words_of_near_copies_do_not_crowd_out_an_insult(spark):
     assert [score >= 0.3 for score in scores(spark, probes, lexicon)] == [False, True]
 
 
+def test_a_rare_insult_is_learned_behind_any_number_of_surer_candidates(spark):
+    # Each word brings six stems of its own, which makes 56,000 candidates.
+    filler = " ".join(chr(0x4E00 + n) + "abcdefgh" for n in range(8000))
+    everyday = " ".join(f"w{n}" for n in range(1000))
+    harmless = [f"{everyday} {n}" for n in range(400)]
+    toxic = [f"{filler} {n}" for n in range(15)] + [f"zorgla {n}" for n in range(10)]
+    assert "zorgla" in learned(spark, harmless, toxic)
+
+
+def test_every_harmless_word_under_an_insulting_stem_is_toned_down(spark):
+    words = [f"cretin{n}" for n in range(51_000)]
+    lexicon = learned(spark, [" ".join(words)], ["you idiot"])
+    slights = {term for term, entry in lexicon.items() if entry.symbol is Symbol.SLIGHT}
+    assert len(slights.intersection(words)) == len(words)
+
+
 def test_held_out_documents_are_judged_well_without_a_shuffle(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = plans.toxicity_scores(spark, data_dir)
