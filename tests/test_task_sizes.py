@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casewire.analytics import areas
 from casewire.jobs.snapshots import write_area_series
 from casewire.models.reproduction import reproduction_number
+from casewire.models.waves import detect_waves
 from tests.support import physical_plan, rows, session_settings
 
 AREAS, DAYS, TASK_ROWS = 400, 50, 1000
@@ -37,3 +38,7 @@ def test_reproduction_numbers_are_estimated_in_small_tasks(history):
 def test_a_bucketed_series_larger_than_a_task_is_not_shuffled_again(history, store):
     series = write_area_series(history, "large_area_series", 4, store)
     assert "Exchange" not in physical_plan(areas.repaired_totals(series))
+
+
+def test_waves_are_found_in_small_tasks(history):
+    assert_all_areas_in_small_tasks(detect_waves(history).where("grain = 'area'"))
