@@ -1,10 +1,13 @@
 """A task's share of the history stays small however many areas there are. All areas are made up."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from casewire.analytics import areas
 from casewire.jobs.snapshots import write_area_series
+from casewire.models.forecast import _weekly_features
 from casewire.models.reproduction import reproduction_number
 from casewire.models.waves import detect_waves
 from tests.support import physical_plan, rows, session_settings
@@ -42,3 +45,7 @@ def test_a_bucketed_series_larger_than_a_task_is_not_shuffled_again(history, sto
 
 def test_waves_are_found_in_small_tasks(history):
     assert_all_areas_in_small_tasks(detect_waves(history).where("grain = 'area'"))
+
+
+def test_the_weeks_of_a_forecast_are_prepared_in_small_tasks(history):
+    assert_all_areas_in_small_tasks(_weekly_features(history, date(2021, 2, 19)))
