@@ -90,4 +90,4 @@ def _among(rows: DataFrame, chats: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, chats: DataFrame) -> DataFrame:
-    return salted_join(rows, chats, "chat_id", "left_anti")
+    return salted_join(rows, chats, "chat_id", "left_anti", hashed=True)

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from casewire import schemas
 from casewire.storage.journal import UpsertTable
 from casewire.storage.registry import FileRegistry
-from casewire.storage.tables import DatedTable, ParquetTable, Quarantine
+from casewire.storage.tables import DatedTable, ParquetTable, Quarantine, RecipientTable
 from casewire.workspace.scratch import scratch_folder
 
 
@@ -70,7 +70,7 @@ class Store:
 
     @property
     def outbox(self) -> DatedTable:
-        return DatedTable(self.spark, self.path("outbox"), schemas.OUTBOX)
+        return RecipientTable(self.spark, self.path("outbox"), schemas.OUTBOX)
 
     @property
     def digest_outbox(self) -> DatedTable:
@@ -78,4 +78,4 @@ class Store:
 
     @property
     def send_attempts(self) -> DatedTable:
-        return DatedTable(self.spark, self.path("send_attempts"), schemas.SEND_ATTEMPTS)
+        return RecipientTable(self.spark, self.path("send_attempts"), schemas.SEND_ATTEMPTS)

@@ -7,8 +7,12 @@ rows are unpacked afterwards or repeat a long text, so these shuffles name their
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _TASK_ROWS = 250_000
+_TASK_BYTES = 128 * 2**20
+# What a sort needs for a row and for each of its fields, apart from the texts.
+_ROW_BYTES, _FIELD_BYTES = 48, 8
 
 
 def gather_keys(packed: DataFrame, keys: Sequence[str], unpacked: DataFrame) -> DataFrame:
@@ -25,6 +29,29 @@ def gather_keys(packed: DataFrame, keys: Sequence[str], unpacked: DataFrame) ->
     return packed.repartition(n_tasks, *keys)
 
 
+def spread_days(rows: DataFrame, day: str = "report_date") -> DataFrame:
+    """Give each day tasks of its own, one for every `spark.casewire.task.bytes` of its rows.
+
+    The days are measured now, uncompressed, so `rows` is read twice. The calendar bounds the list.
+    """
+    spark = rows.sparkSession
+    task_bytes = int(spark.conf.get("spark.casewire.task.bytes", str(_TASK_BYTES)))
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    size = sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)))
+    per_day = rows.groupBy(F.col(day).alias("_day"))
+    days = per_day.agg(F.ceil(F.sum(size) / task_bytes).alias("_lanes")).toArrow()
+    lanes = days["_lanes"].to_numpy()
+    layout = spark.createDataFrame(days.append_column("_first", [lanes.cumsum() - lanes]))
+    # The partition id also spreads rows that are equal in every column.
+    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_lanes")
+    return (
+        rows.join(F.broadcast(layout), F.col(day).eqNullSafe(F.col("_day")), "left")
+        .select(*rows.columns, F.zeroifnull(F.col("_first") + lane).cast("int").alias("_task"))
+        .repartitionById(max(1, int(lanes.sum())), "_task")
+        .drop("_task")
+    )
+
+
 def _is_gathered(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether Spark can group these rows by key without any shuffle."""
     plan = rows.groupBy(*keys).count()._jdf.queryExecution().executedPlan()

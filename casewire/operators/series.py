@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from casewire.operators.partitioning import gather_keys
+
 # Days times measures in one block of `daily_series`. Wider blocks cost more than they save.
 _BLOCK_SLOTS = 16
 
@@ -26,6 +28,7 @@ def daily_series(
     The result is partitioned by key, so windows over it need no further shuffle. The first shuffle
     spreads a hot key's rows and the second gathers its days. For both, a block of days is packed
     into one row, which sends a long key across the network once per block rather than once per day.
+    Every window sorts a task's days anew, so `rows` is counted first to keep those tasks small.
     """
     block_days = max(1, _BLOCK_SLOTS // len(measures))
     in_slot = [F.col("_slot") == slot for slot in range(block_days)]
@@ -34,13 +37,13 @@ def daily_series(
         for name, aggregate in measures.items()
     )
     values = F.arrays_zip(*measures)
-    return (
+    blocks = (
         rows.withColumn("_slot", F.pmod(F.unix_date(day), F.lit(block_days)))
         .groupBy(*keys, F.date_sub(day, "_slot").alias("_start"))
         .agg(*packed)
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("_start", *measures)).alias("_blocks"))
-        .select(*keys, F.inline("_blocks"))
+    )
+    return (
+        gather_keys(blocks, keys, unpacked=rows)
         .select(*keys, "_start", F.posexplode(values).alias("_slot", "_values"))
         .select(*keys, F.date_add("_start", "_slot").alias(day), "_values.*")
         .dropna(how="all", subset=list(measures))

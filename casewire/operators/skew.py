@@ -12,7 +12,12 @@ _PARTS = 4096
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", min_lane_rows: int = 256
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    min_lane_rows: int = 256,
+    hashed: bool = False,
 ) -> DataFrame:
     """`rows.join(lookup, key, how)` for an inner or any left join, whatever the session's settings.
 
@@ -20,7 +25,14 @@ def salted_join(
     known. Otherwise the rows of a hot key are hashed into lanes of an ordinary size, and its lookup
     rows are repeated for each lane. Finding those keys reads the `key` column of `rows` again.
     Null counts as a key, which matches nothing.
+
+    With `hashed`, a task holds its share of a shuffled lookup in a hash table, and `rows` streams
+    past it unsorted. That suits wide rows and a narrow lookup.
     """
+
+    def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        return left.join(right.hint("shuffle_hash") if hashed else right, list(on), how)
+
     if _fits_broadcast(lookup):
         return rows.join(lookup, key, how)
     hot_key, lanes, salt = (f"_{stem}_{uuid4().hex[:8]}" for stem in ("key", "lanes", "salt"))
@@ -28,7 +40,7 @@ def salted_join(
     counts = rows.groupBy(key).agg(F.ceil(F.count("*") / lane_rows)).toDF(hot_key, lanes)
     hot_keys, n_hot = materialize_counting(counts.where(F.col(lanes) > 1))
     if not n_hot:
-        return rows.join(lookup, key, how)
+        return join(rows, lookup, key)
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col(hot_key)), "left")
@@ -39,7 +51,7 @@ def salted_join(
     n_lanes = F.coalesce(lanes, F.lit(1))
     salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_lanes))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1)))
-    return salted.join(repeated, [key, salt], how).drop(salt)
+    return join(salted, repeated, key, salt).drop(salt)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from casewire import schemas
 from casewire.operators.compare import days_in, not_yet_stored
+from casewire.operators.partitioning import spread_days
 from casewire.workspace.folders import Folder
 
 _REJECT = ("source", "reason", "payload")
@@ -81,8 +82,7 @@ class DatedTable(ParquetTable):
 
         A day listed in `days` is replaced even if it has no rows, and so ends up empty.
         """
-        # Rebalancing gathers a small day into one file and spreads a large one over many tasks.
-        self._swap_in(rows.hint("rebalance", "report_date"))
+        self._swap_in(self._spread(rows))
         if days:
             for day in set(days).difference(days_in(rows)):
                 self._write_empty(day)
@@ -96,6 +96,10 @@ class DatedTable(ParquetTable):
         if set(folder.child_names()) == files_before:
             self._write_empty(day)
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Gather a small day into one file and spread a large one over many tasks."""
+        return rows.hint("rebalance", "report_date")
+
     def _swap_in(self, rows: DataFrame) -> None:
         """The old days give way only once all new rows have been written."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -112,6 +116,17 @@ class DatedTable(ParquetTable):
         return super()._writer(rows).partitionBy("report_date")
 
 
+class RecipientTable(DatedTable):
+    """A dated table with rows per recipient, in which the same texts come again and again.
+
+    They shrink to almost nothing in a shuffle, but a task that writes them sorts them at full size.
+    `replace_days` therefore reads its rows once more, to measure the days.
+    """
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return spread_days(conform(rows, self.schema))
+
+
 class Quarantine(ParquetTable):
     """Input that a job could not use: where it came from, why, the input itself and its copies."""
 

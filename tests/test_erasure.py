@@ -7,10 +7,10 @@ import pytest
 from pyarrow import parquet
 
 from casewire import schemas
-from casewire.jobs.erasure import erase_stopped_chats
+from casewire.jobs.erasure import _without, erase_stopped_chats
 from casewire.storage.tables import DatedTable, ParquetTable
 from casewire.workspace.folders import TemporaryFolder
-from tests.support import Stop, files_below, frame, rows, stop_at
+from tests.support import Stop, files_below, frame, physical_plan, rows, session_settings, stop_at
 
 NOON = datetime(2021, 3, 5, 12)
 DAYS = [date(2021, 3, day) for day in (1, 2, 3)]
@@ -83,3 +83,26 @@ def test_rows_that_a_stopped_run_left_behind_are_covered_by_later_erasures(fille
     write(filled, (2, "/stop"), first_id=9)
     erase_stopped_chats(filled)
     assert chats_on_disk(filled) == {3, None}
+
+
+def test_a_day_of_long_texts_is_rewritten_in_small_tasks(spark, store):
+    queued = [(DAYS[0], chat, "long " * 200) for chat in [*range(600)] * 2]
+    queued += [(DAYS[1], chat, "short") for chat in range(600)]
+    write(store, (1, "/stop"))
+    store.outbox.append(frame(spark, schemas.OUTBOX, queued))
+    with session_settings(spark, {"spark.casewire.task.bytes": "100000"}):
+        erase_stopped_chats(store)
+    by_day = (Path(store.outbox.path).glob(f"report_date={day}/*.parquet") for day in DAYS[:2])
+    long, short = ([parquet.read_metadata(file).num_rows for file in files] for files in by_day)
+    assert max(long) <= 200 and short == [599]
+    assert rows(store.outbox.read()) == sorted(row for row in queued if row[1] != 1)
+
+
+@pytest.mark.parametrize("copies", [1, 600])
+def test_texts_are_not_sorted_when_too_many_chats_have_stopped_to_broadcast(spark, copies):
+    kept = [(DAYS[0], None, "text"), *[(DAYS[0], 2, "text")] * copies]
+    queued = frame(spark, schemas.OUTBOX, [*kept, (DAYS[0], 1, "text")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = _without(queued, frame(spark, schemas.SUBSCRIBERS, [(1,)]))
+        assert "SortMergeJoin" not in physical_plan(result)
+        assert rows(result, "report_date", "chat_id", "text") == kept
