@@ -49,3 +49,10 @@ def test_waves_are_found_in_small_tasks(history):
 
 def test_the_weeks_of_a_forecast_are_prepared_in_small_tasks(history):
     assert_all_areas_in_small_tasks(_weekly_features(history, date(2021, 2, 19)))
+
+
+def test_stale_stretches_are_found_in_small_tasks(history):
+    stretches = areas.stale_stretches(history)
+    assert_all_areas_in_small_tasks(stretches)
+    expected = (date(2021, 1, 31), date(2021, 2, 19), 20, 10_000, True)
+    assert rows(stretches.drop("combined_key")) == [expected] * AREAS
