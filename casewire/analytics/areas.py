@@ -1,7 +1,7 @@
 """Daily series of the single reporting areas.
 
 An area may report a day more than once, so its count is the largest it gave. That reduction comes
-first everywhere and absorbs any number of copies before the shuffle.
+first everywhere and absorbs any number of copies before an area's days are gathered in one task.
 """
 
 import math

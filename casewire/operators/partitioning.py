@@ -4,7 +4,7 @@ Spark sizes a shuffle's tasks by compressed bytes. That says little about the me
 rows are unpacked afterwards or repeat a long text, so these shuffles name their number of tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +13,35 @@ _TASK_ROWS = 250_000
 _TASK_BYTES = 128 * 2**20
 # What a sort needs for a row and for each of its fields, apart from the texts.
 _ROW_BYTES, _FIELD_BYTES = 48, 8
+# Rows are counted by the hash of their key, which finds the crowded keys in fixed memory.
+_KEY_BUCKETS = 4096
 
 
-def gather_keys(packed: DataFrame, keys: Sequence[str], unpacked: DataFrame) -> DataFrame:
-    """Partition `packed` by key, into enough tasks for the `unpacked` rows that it stands for.
+def gather_keys(
+    rows: DataFrame, keys: Sequence[str], pack: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `pack`, an aggregation within each key, and partition its result by key.
 
-    Those are counted now, and a task gets about `spark.casewire.task.rows` of them at most. Rows
-    that are partitioned by key already, as in a bucketed table, stay where they are.
+    `rows` is counted now, and a task gets about `spark.casewire.task.rows` of them. More than that
+    are dealt out before they are packed: where they lie in order of time, the task that reads them
+    would hold a group for nearly every row. A key with too many rows for one task is packed in
+    parts first. Rows that are partitioned by key already, as in a bucketed table, stay in place.
     """
-    if _is_gathered(packed, keys):
-        return packed
-    spark = packed.sparkSession
+    if _is_gathered(rows, keys):
+        return pack(rows)
+    spark = rows.sparkSession
     task_rows = int(spark.conf.get("spark.casewire.task.rows", str(_TASK_ROWS)))
-    n_tasks = max(spark.sparkContext.defaultParallelism, unpacked.count() // task_rows + 1)
-    return packed.repartition(n_tasks, *keys)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // task_rows + 1)
+    crowded = [number for number, size in sizes.items() if size > task_rows + n_rows / _KEY_BUCKETS]
+    if crowded:
+        part = F.when(bucket.isin(crowded), F.spark_partition_id())
+        rows = rows.repartition(n_tasks, *keys, part)
+    elif n_rows > task_rows:
+        return pack(rows.repartition(n_tasks, *keys))
+    return pack(rows).repartition(n_tasks, *keys)
 
 
 def spread_days(rows: DataFrame, day: str = "report_date") -> DataFrame:

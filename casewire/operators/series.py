@@ -25,25 +25,27 @@ def daily_series(
 ) -> DataFrame:
     """Aggregate each measure per key and day, leaving out days on which all are null.
 
-    The result is partitioned by key, so windows over it need no further shuffle. The first shuffle
-    spreads a hot key's rows and the second gathers its days. For both, a block of days is packed
-    into one row, which sends a long key across the network once per block rather than once per day.
-    Every window sorts a task's days anew, so `rows` is counted first to keep those tasks small.
+    The result is partitioned by key, so windows over it need no further shuffle. A block of days is
+    aggregated as one row, which holds a long key once per block rather than once per day. Both that
+    and every window take memory by a task's days, so `rows` is counted first to keep tasks small.
     """
     block_days = max(1, _BLOCK_SLOTS // len(measures))
     in_slot = [F.col("_slot") == slot for slot in range(block_days)]
-    packed = (
+    packed = [
         F.array(*(aggregate(F.when(here, F.col(name))) for here in in_slot)).alias(name)
         for name, aggregate in measures.items()
-    )
+    ]
     values = F.arrays_zip(*measures)
-    blocks = (
-        rows.withColumn("_slot", F.pmod(F.unix_date(day), F.lit(block_days)))
-        .groupBy(*keys, F.date_sub(day, "_slot").alias("_start"))
-        .agg(*packed)
-    )
+
+    def pack(days: DataFrame) -> DataFrame:
+        return (
+            days.withColumn("_slot", F.pmod(F.unix_date(day), F.lit(block_days)))
+            .groupBy(*keys, F.date_sub(day, "_slot").alias("_start"))
+            .agg(*packed)
+        )
+
     return (
-        gather_keys(blocks, keys, unpacked=rows)
+        gather_keys(rows, keys, pack)
         .select(*keys, "_start", F.posexplode(values).alias("_slot", "_values"))
         .select(*keys, F.date_add("_start", "_slot").alias(day), "_values.*")
         .dropna(how="all", subset=list(measures))

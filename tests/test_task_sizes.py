@@ -1,5 +1,6 @@
 """A task's share of the history stays small however many areas there are. All areas are made up."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,6 +11,8 @@ from casewire.jobs.snapshots import write_area_series
 from casewire.models.forecast import _weekly_features
 from casewire.models.reproduction import reproduction_number
 from casewire.models.waves import detect_waves
+from casewire.operators.partitioning import gather_keys
+from casewire.operators.series import daily_series
 from tests.support import physical_plan, rows, session_settings
 
 AREAS, DAYS, TASK_ROWS = 400, 50, 1000
@@ -34,6 +37,18 @@ def assert_all_areas_in_small_tasks(result):
     assert max(shares) * DAYS <= 2 * TASK_ROWS
 
 
+def assert_dealt_out_before_any_grouping(result):
+    """No task that reads the history, however much of it, holds a group for each area."""
+    tree = physical_plan(result).split("\n\n")[0]
+    readers = [above.rpartition("Exchange")[2] for above in re.split(r"\bRange\b", tree)[:-1]]
+    assert readers and not any("Aggregate" in steps for steps in readers)
+
+
+def with_copies_of_one_row(history, n_copies):
+    copies = history.sparkSession.range(n_copies, numPartitions=20)
+    return history.union(copies.selectExpr("'0'", "'0'", "DATE '2021-01-02'", "7L"))
+
+
 def test_reproduction_numbers_are_estimated_in_small_tasks(history):
     assert_all_areas_in_small_tasks(reproduction_number(history))
 
@@ -56,3 +71,31 @@ def test_stale_stretches_are_found_in_small_tasks(history):
     assert_all_areas_in_small_tasks(stretches)
     expected = (date(2021, 1, 31), date(2021, 2, 19), 20, 10_000, True)
     assert rows(stretches.drop("combined_key")) == [expected] * AREAS
+
+
+def test_waves_are_found_without_grouping_in_the_tasks_that_read(history):
+    waves = detect_waves(history)
+    assert_dealt_out_before_any_grouping(waves)
+    found = rows(waves.groupBy("grain", "wave_no").count())
+    assert found == [("area", 1, AREAS), ("country", 1, 3)]
+
+
+@pytest.mark.parametrize("n_copies", [0, 10 * TASK_ROWS])
+def test_rows_are_packed_in_small_tasks_even_beside_a_crowded_key(history, n_copies):
+    def pack(days):
+        return days.groupBy("combined_key", F.spark_partition_id().alias("task")).count()
+
+    packed = gather_keys(with_copies_of_one_row(history.coalesce(1), n_copies), areas.AREA, pack)
+    shares = [n_rows for _, n_rows in rows(packed.groupBy("task").sum("count"))]
+    assert sum(shares) == AREAS * DAYS + n_copies
+    assert max(shares) <= 3 * TASK_ROWS
+    assert_all_areas_in_small_tasks(packed)
+
+
+@pytest.mark.parametrize("n_copies", [3, 10 * TASK_ROWS])
+def test_dealing_rows_out_changes_no_figure_even_of_a_null_key(history, n_copies):
+    table = with_copies_of_one_row(history, n_copies).selectExpr(
+        "nullif(combined_key, '0') AS key", "report_date", "confirmed AS some", "confirmed AS other"
+    )
+    plain = table.groupBy("key", "report_date").agg(F.avg("some"), F.sum("other"))
+    assert rows(daily_series(table, ["key"], {"some": F.avg, "other": F.sum})) == rows(plain)
