@@ -61,7 +61,11 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _weekly_features(known: DataFrame, cutoff: date) -> DataFrame:
-    """A row per area and week, the weeks ending on the cut-off's weekday."""
+    """A row per area and week, the weeks ending on the cut-off's weekday.
+
+    The countries are stored first, so that Spark brings them to the small tasks of the series.
+    It would otherwise shuffle all the weeks to the countries, and sort them in larger tasks.
+    """
     days_left = F.datediff(F.lit(cutoff), "report_date") % 7
     weekly = timeline(AREA)
     level, recent = F.col("log_cases"), F.col("log_recent")
@@ -87,7 +91,7 @@ def _weekly_features(known: DataFrame, cutoff: date) -> DataFrame:
                 "next_trend": F.lead("week_trend").over(weekly),
             }
         )
-        .join(home_countries(known), AREA)
+        .join(materialize(home_countries(known)), AREA)
     )
 
 

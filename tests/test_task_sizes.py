@@ -99,3 +99,11 @@ def test_dealing_rows_out_changes_no_figure_even_of_a_null_key(history, n_copies
     )
     plain = table.groupBy("key", "report_date").agg(F.avg("some"), F.sum("other"))
     assert rows(daily_series(table, ["key"], {"some": F.avg, "other": F.sum})) == rows(plain)
+
+
+def test_the_weeks_of_a_forecast_stay_in_small_tasks_without_a_broadcast(spark, history):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "200"}
+    with session_settings(spark, settings):
+        weeks = _weekly_features(history, date(2021, 2, 19))
+        assert_all_areas_in_small_tasks(weeks)
+        assert_dealt_out_before_any_grouping(weeks)
