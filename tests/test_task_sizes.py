@@ -107,3 +107,7 @@ def test_the_weeks_of_a_forecast_stay_in_small_tasks_without_a_broadcast(spark,
         weeks = _weekly_features(history, date(2021, 2, 19))
         assert_all_areas_in_small_tasks(weeks)
         assert_dealt_out_before_any_grouping(weeks)
+
+
+def test_stale_stretches_are_found_without_grouping_in_the_tasks_that_read(history):
+    assert_dealt_out_before_any_grouping(areas.stale_stretches(history))
