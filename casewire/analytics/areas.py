@@ -21,7 +21,6 @@ from casewire.operators.series import (
     fill_gaps,
     holt_smooth,
     previous,
-    streak_id,
     timeline,
     with_growth,
 )
@@ -82,17 +81,29 @@ def repaired_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def stale_stretches(snapshots: DataFrame, min_days: int = 7) -> DataFrame:
-    """Stretches of at least `min_days` in which an area reported the same total every day."""
+    """Stretches of at least `min_days` in which an area reported the same total every day.
+
+    Most totals change daily, so grouping by stretch would hold a group for nearly every row. The
+    first and last day of each are instead paired as they pass in order, which takes a single sort.
+    """
     latest_day = snapshots.select(F.max("report_date")).scalar()
+    day, total = F.col("report_date"), F.col("confirmed")
+    in_order = Window.partitionBy(*AREA).orderBy(day)
+
+    def breaks_off(step: int) -> Column:
+        other_day, other_total = (F.lead(value, step).over(in_order) for value in (day, total))
+        return other_day.isNull() | (F.datediff(other_day, day) != step) | (other_total != total)
+
     return (
         counts(snapshots)
-        .withColumn("streak", streak_id([*AREA, "confirmed"]))
-        .groupBy(*AREA, "confirmed", "streak")
-        .agg(
-            F.min("report_date").alias("first_date"),
-            F.max("report_date").alias("last_date"),
-            F.count("*").alias("day_count"),
+        .withColumns({"is_first": breaks_off(-1), "is_last": breaks_off(1)})
+        .where("is_first OR is_last")
+        .withColumn(
+            "first_date", F.when(F.col("is_first"), day).otherwise(F.lag(day).over(in_order))
         )
+        .where("is_last")
+        .withColumn("last_date", day)
+        .withColumn("day_count", F.datediff(day, "first_date").cast("bigint") + 1)
         .where(F.col("day_count") >= min_days)
         .withColumn("ongoing", F.col("last_date") == latest_day)
         .select(*AREA, "first_date", "last_date", "day_count", "confirmed", "ongoing")

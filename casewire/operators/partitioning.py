@@ -25,7 +25,8 @@ def gather_keys(
     `rows` is counted now, and a task gets about `spark.casewire.task.rows` of them. More than that
     are dealt out before they are packed: where they lie in order of time, the task that reads them
     would hold a group for nearly every row. A key with too many rows for one task is packed in
-    parts first. Rows that are partitioned by key already, as in a bucketed table, stay in place.
+    parts first. Spark sizes the tasks that merge those parts, so the other keys are read separately
+    and stay out of them. Rows partitioned by key already, as in a bucketed table, stay in place.
     """
     if _is_gathered(rows, keys):
         return pack(rows)
@@ -37,9 +38,11 @@ def gather_keys(
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // task_rows + 1)
     crowded = [number for number, size in sizes.items() if size > task_rows + n_rows / _KEY_BUCKETS]
     if crowded:
-        part = F.when(bucket.isin(crowded), F.spark_partition_id())
-        rows = rows.repartition(n_tasks, *keys, part)
-    elif n_rows > task_rows:
+        is_crowded = bucket.isin(crowded)
+        whole = rows.where(~is_crowded).repartition(n_tasks, *keys)
+        in_parts = rows.where(is_crowded).repartition(n_tasks, *keys, F.spark_partition_id())
+        return pack(whole).unionByName(pack(in_parts)).repartition(n_tasks, *keys)
+    if n_rows > task_rows:
         return pack(rows.repartition(n_tasks, *keys))
     return pack(rows).repartition(n_tasks, *keys)
 

@@ -1,6 +1,7 @@
 """A task's share of the history stays small however many areas there are. All areas are made up."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -13,7 +14,7 @@ from casewire.models.reproduction import reproduction_number
 from casewire.models.waves import detect_waves
 from casewire.operators.partitioning import gather_keys
 from casewire.operators.series import daily_series
-from tests.support import physical_plan, rows, session_settings
+from tests.support import frame, physical_plan, rows, session_settings
 
 AREAS, DAYS, TASK_ROWS = 400, 50, 1000
 
@@ -111,3 +112,44 @@ def test_the_weeks_of_a_forecast_stay_in_small_tasks_without_a_broadcast(spark,
 
 def test_stale_stretches_are_found_without_grouping_in_the_tasks_that_read(history):
     assert_dealt_out_before_any_grouping(areas.stale_stretches(history))
+
+
+def test_a_crowded_key_takes_no_other_keys_into_the_tasks_that_merge_its_parts(spark, history):
+    def pack(days):
+        return days.groupBy("combined_key").count().withColumn("task", F.spark_partition_id())
+
+    table = with_copies_of_one_row(history, 10 * TASK_ROWS)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        packed = rows(gather_keys(table, areas.AREA, pack))
+    assert [n_rows for _, n_rows, _ in packed] == [DAYS + 10 * TASK_ROWS] + [DAYS] * (AREAS - 1)
+    assert max(Counter(task for _, _, task in packed).values()) * DAYS <= 2 * TASK_ROWS
+
+
+def test_stale_stretches_take_one_sort_and_no_group_for_each_stretch(history):
+    plan = physical_plan(areas.stale_stretches(history))
+    groupings = re.findall(r"^Keys.*", plan, re.MULTILINE)
+    assert groupings and not any("confirmed" in keys for keys in groupings)
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize("min_days", [1, 2, 3])
+def test_a_stretch_ends_at_another_total_a_day_without_one_or_another_area(spark, min_days):
+    totals = {"a": [0, 0, 0, None, 0, 0, 4, 0, 5, 5], "b": [None] * 10 + [5, 5, 5]}
+    records = [
+        (key, date(2021, 1, day), total)
+        for key, series in totals.items()
+        for day, total in enumerate(series, 1)
+    ]
+    table = frame(spark, "combined_key string, report_date date, confirmed bigint", records * 2)
+    stretches = [
+        ("a", 1, 3, 3, 0, False),
+        ("a", 5, 6, 2, 0, False),
+        ("a", 7, 7, 1, 4, False),
+        ("a", 8, 8, 1, 0, False),
+        ("a", 9, 10, 2, 5, False),
+        ("b", 11, 13, 3, 5, True),
+    ]
+    found = rows(areas.stale_stretches(table, min_days))
+    assert [(key, first.day, last.day, *rest) for key, first, last, *rest in found] == [
+        stretch for stretch in stretches if stretch[3] >= min_days
+    ]
