Toxicity: cut only the lines that can match into tokens

Symptom: The toxicity query took 360 CPU seconds a GB, most of it to score clean text.
Evidence: On 0.51 GB the scoring stage took 116 task seconds (JVM CPU 80). Spark cut every line into tokens and sent them all to Python, which then dropped the lines without a loaded word.
Fix: Search the lines for a loaded word and a trigger first, and cut only those, with the same pattern and in the worker that scores them. Scores are unchanged; a lexicon too large to search for has all its lines cut as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 508 -> 361 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 2264 -> 1077 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 24.30 -> 24.30 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 296 -> 293 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -6,12 +6,17 @@ every word that begins with it; a whole word outranks a stem, and a longer stem
 
 import math
 import re
+import sys
+from collections.abc import Callable, Iterator
+from io import StringIO
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casewire.llm.arrays import bounded_slices
 from casewire.llm.clause_grammar import Symbol
 from casewire.llm.corpus import broadcast_if_few, verdicts, whole_text
 from casewire.workspace.scratch import materialize
@@ -25,6 +30,8 @@ class Entry(NamedTuple):
 
 
 Lexicon = dict[str, Entry]
+# Takes batches of lower-cased texts, and gives the same texts in order with lines left out.
+LineFilter = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
 _MILD_INSULT = Entry(Symbol.INSULT, 0.2)
 _SLIGHT = Entry(Symbol.SLIGHT, 0.2)
@@ -74,11 +81,12 @@ ENGLISH: Lexicon = {
     **{term: entry for entry, terms in _BUILT_IN.items() for term in terms.split()},
 }
 
-_WORD = r"[\p{L}\p{M}\p{N}]++(?:'\p{L}++)?"
+_WORD = r"[\p{L}\p{M}\p{N}]+(?:'[\p{L}]+)?"
 _MARK = r'[.!?;,:"“”„«»\n]'
 _PHRASE = "|".join(re.escape(phrase) for phrases in _PHRASES.values() for phrase in phrases)
 # Ruling out a space first spares the search all the alternatives between two words.
 _TOKEN = f"(?! )(?:(?:{_PHRASE})(?!{_WORD})|{_WORD}|{_MARK})"
+_BYTES_PER_CUT = 1 << 20
 _ABUSIVE = (Symbol.INSULT, Symbol.SLIGHT)
 _STEM_LENGTHS = range(3, 9)
 _MIN_TOXIC_SHARE = 0.8
@@ -91,10 +99,42 @@ _MIN_VOTE_SHARE = 0.1
 _MAX_STRENGTH = 1.2
 
 
-def tokens(text: Column) -> Column:
-    """The lower-cased words, set phrases and clause marks of a text, ending with a line break."""
+def tokens(text: Column, line_filter: LineFilter | None = None) -> Column:
+    """The lower-cased words, set phrases and clause marks of a text, ending with a line break.
+
+    With a `line_filter`, only the lines it keeps are cut. That is done where the filter runs, since
+    going back to Spark in between would cost each task a second Python worker.
+    """
     plain = F.replace(F.lower(whole_text(text)), F.lit("’"), F.lit("'"))
-    return F.regexp_extract_all(F.concat(plain, F.lit("\n")), F.lit(_TOKEN), 0)
+    if line_filter is None:
+        return F.regexp_extract_all(F.concat(plain, F.lit("\n")), F.lit(_TOKEN), 0)
+    token = _compile_like_spark(_TOKEN)
+
+    @F.arrow_udf("array<string>")
+    def cut_kept_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in line_filter(batches):
+            for rows in bounded_slices(texts, _BYTES_PER_CUT):
+                lists = (token.findall(f"{lines}\n") for lines in texts[rows].to_pylist())
+                yield pa.array(lists, pa.list_(pa.string()))
+
+    return cut_kept_lines(plain)
+
+
+def _compile_like_spark(pattern: str) -> re.Pattern:
+    """Compile `pattern` with each `\\p{...}` in a character class spelt out as Spark reads it.
+
+    Python and the JVM know different versions of Unicode, and must agree on what a word is.
+    """
+    all_but_surrogates = chain(range(0xD800), range(0xE000, sys.maxunicode + 1))
+    characters = StringIO()
+    characters.writelines(map(chr, all_but_surrogates))
+    table = pa.table({"characters": [characters.getvalue()]})
+    unicode = SparkSession.active().createDataFrame(table)
+    for category in set(re.findall(r"\\p\{\w+\}", pattern)):
+        runs = unicode.select(F.regexp_extract_all("characters", F.lit(f"{category}+"), 0))
+        ranges = (f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs.first()[0])
+        pattern = pattern.replace(category, "".join(ranges))
+    return re.compile(pattern)
 
 
 def learn_lexicon(

@@ -40,6 +40,8 @@ class Symbol(IntEnum):
 
 
 HITS = (Symbol.ABUSE, Symbol.MENACE)
+# A line without any of these weighs nothing: a menace needs a target, a slight one or a booster.
+TRIGGERS = (Symbol.INSULT, Symbol.ABUSE, Symbol.TARGET, Symbol.BOOSTER)
 CLAUSE_ENDS = (Symbol.STOP, Symbol.BREAK)
 _PHRASE_ENDS = (Symbol.PAUSE, Symbol.QUOTE, *CLAUSE_ENDS)
 

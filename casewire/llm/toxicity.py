@@ -1,10 +1,12 @@
 """Scoring texts for abuse by the clauses that a weighted finite-state grammar matches.
 
-Spark cuts each text into tokens, the lexicon gives each token its class, and the composed grammar
-runs over every line that holds a loaded word. No other line can match. The weights of the matched
-clauses add up to W, and the score is 1 - exp(-W). Nothing is shuffled.
+Each text is searched for the lines that can match, and those are cut into tokens. The lexicon
+gives each token its class, and the composed grammar runs over the lines that hold a loaded word.
+The weights of the matched clauses add up to W, and the score is 1 - exp(-W). Nothing is shuffled.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from casewire.llm.abuse_lexicon import ENGLISH, Lexicon, tokens
 from casewire.llm.arrays import bounded_slices, flat_lists
 from casewire.llm.clause_grammar import CLAUSE_ENDS, HITS, Symbol, abuse_grammar
+from casewire.llm.suspect_lines import suspect_lines
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -24,7 +27,6 @@ def toxicity(text: Column, lexicon: Lexicon = ENGLISH) -> Column:
     """A struct of the `score` from 0 to 1 and `n_clauses` matched; 0 for a null or empty text."""
     scorer = _ClauseScorer(lexicon)
 
-    @F.arrow_udf("struct<score: double, n_clauses: bigint>")
     def score_clauses(lists: pa.Array) -> pa.Array:
         totals, n_clauses = np.zeros(len(lists)), np.zeros(len(lists), np.int64)
         for rows in bounded_slices(lists, _TOKENS_PER_SLICE):
@@ -33,7 +35,12 @@ def toxicity(text: Column, lexicon: Lexicon = ENGLISH) -> Column:
             np.add.at(n_clauses[rows], owners, 1)
         return pa.StructArray.from_arrays([1 - np.exp(-totals), n_clauses], ["score", "n_clauses"])
 
-    return score_clauses(tokens(text))
+    # Being of the same kind as the UDF of `tokens`, this one shares its Python worker.
+    @F.arrow_udf("struct<score: double, n_clauses: bigint>")
+    def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(score_clauses, batches)
+
+    return score_batches(tokens(text, suspect_lines(lexicon)))
 
 
 def score_toxicity(

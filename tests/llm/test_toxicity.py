@@ -1,15 +1,24 @@
 """The clause grammar and its learned lexicon. All abuse here is made up for the tests."""
 
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from casewire.llm import plans
-from casewire.llm.abuse_lexicon import ENGLISH, learn_lexicon
-from casewire.llm.clause_grammar import TRANSDUCERS, Symbol, abuse_grammar
+from casewire.llm.abuse_lexicon import ENGLISH, Entry, learn_lexicon, tokens
+from casewire.llm.clause_grammar import (
+    CLAUSE_ENDS,
+    TRANSDUCERS,
+    TRIGGERS,
+    Symbol,
+    abuse_grammar,
+    compose,
+)
 from casewire.llm.corpus import read_documents, read_labels
+from casewire.llm.suspect_lines import suspect_lines
 from casewire.llm.toxicity import drop_toxic, score_toxicity, toxicity
 from tests.llm.corpora import LABELS, ODD_ROWS, corpus, prose
 from tests.support import evaluate, frame, ordered, physical_plan, rows
@@ -105,6 +114,72 @@ def test_odd_rows_score_zero_and_the_end_of_a_long_text_counts(spark):
     assert rows(kept, "doc_id", "text", "score") == ordered((*row, "own") for row in ODD_ROWS)
 
 
+def test_no_clause_has_weight_without_a_trigger():
+    machine = reduce(compose, TRANSDUCERS)
+    states = [machine.start]
+    for state in states:
+        for symbol in set(Symbol) - set(TRIGGERS):
+            reached, output, weight = machine.arc(state, symbol)
+            assert output not in CLAUSE_ENDS or weight == 0
+            if reached not in states:
+                states.append(reached)
+
+
+def test_only_lines_that_can_match_are_cut_into_tokens(spark):
+    kept = {
+        "Bless you.\nYOU’RE TRASH\nDie Katze schläft.\n\nIdiot!": "you're trash \n idiot ! \n",
+        "You would rather pay a pirate.": "\n",
+        "": "\n",
+        None: "\n",
+    }
+    found = evaluate(spark, lambda text: tokens(text, suspect_lines(ENGLISH)), kept)
+    assert [" ".join(cut) for cut in found] == [*kept.values()]
+
+
+@pytest.mark.parametrize("operator", [score_toxicity, drop_toxic])
+def test_one_python_worker_searches_cuts_and_scores(spark, operator):
+    plan = physical_plan(operator(corpus(spark, ODD_ROWS)))
+    assert plan.count("- ArrowEvalPython") == plan.count("cut_kept_lines(") == 1
+    assert "regexp_extract_all" not in plan
+
+
+def test_every_character_is_cut_alike_with_and_without_a_line_filter(spark):
+    codes = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = [
+        " ".join(f"a{chr(code)} a'{chr(code)}" for code in codes[first : first + 4096])
+        for first in range(0, len(codes), 4096)
+    ]
+    assert all(evaluate(spark, lambda text: tokens(text, iter) == tokens(text), texts))
+
+
+# Terms that may touch letters, or whose letters change in length or by context in lower case.
+ODD_TERMS = ["1d10t", "5x*", "o'af", "i̇tx", "κακος", "дурак*", "笨蛋", "\u0301z", "a+b(*", "!"]
+LEXICONS = {
+    "english": ENGLISH,
+    "odd terms": ENGLISH | dict.fromkeys(ODD_TERMS, Entry(Symbol.INSULT, 0.4)),
+    "nothing loaded": {"\n": Entry(Symbol.BREAK)},
+    "quotes across lines": ENGLISH | {"\n": Entry(Symbol.STOP), "end": Entry(Symbol.BREAK)},
+    "large": ENGLISH | {f"{n}zorglissimo": Entry(Symbol.INSULT, 0.4) for n in range(3000)},
+    "huge": ENGLISH | {f"{n}zorglissimo": Entry(Symbol.INSULT, 0.4) for n in range(100_000)},
+}
+
+
+@pytest.mark.parametrize("lexicon", LEXICONS.values(), ids=LEXICONS)
+def test_leaving_out_lines_changes_no_score(spark, monkeypatch, lexicon):
+    rng = random.Random(2)
+    words = [*ENGLISH, *ODD_TERMS, "İTX", "ΚΑΚΟΣ", "\u212aill", "it's5xy", "7zorglissimo", "tea"]
+    gaps = [*"      \n\n_-'’é7\t\0", "", "\r\n", " you "]
+    texts = (
+        "".join(rng.choice([word, word.upper()]) + rng.choice(gaps) for word in chosen)
+        for chosen in (rng.sample(words, 8) for _ in range(4000))
+    )
+    docs = corpus(spark, [*ODD_ROWS, *((n // 2, f"{text} end") for n, text in enumerate(texts))])
+    columns = "doc_id", "text", "score", "n_clauses"
+    found = rows(score_toxicity(docs, lexicon), *columns)
+    monkeypatch.setattr("casewire.llm.toxicity.suspect_lines", lambda _: None)
+    assert found == rows(score_toxicity(docs, lexicon), *columns)
+
+
 def test_nothing_is_learned_from_an_empty_corpus_or_null_labels(spark):
     nobody, unjudged = corpus(spark, []), frame(spark, LABELS, [(6, 1, None), (None, 1, 1)])
     assert learn_lexicon(nobody, unjudged) == ENGLISH
