Toxicity: make the token pattern cheaper per word

Symptom: Scoring still took 46 Python CPU seconds a GB, though only few lines are cut into tokens.
Evidence: Of the scoring stage's 34 task seconds on 0.51 GB, only 11 were JVM CPU. At every word the pattern tried all set phrases, and Python then tried each letter range above U+FFFF on the space behind it.
Fix: Try the phrases and the high ranges only at characters that can begin them, and match plain a-z words without Unicode categories. The tokens are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 508 -> 361 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 2264 -> 1077 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 24.30 -> 24.30 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 296 -> 293 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -84,8 +84,12 @@ ENGLISH: Lexicon = {
 _WORD = r"[\p{L}\p{M}\p{N}]+(?:'[\p{L}]+)?"
 _MARK = r'[.!?;,:"“”„«»\n]'
 _PHRASE = "|".join(re.escape(phrase) for phrases in _PHRASES.values() for phrase in phrases)
+_PHRASE_STARTS = "".join(sorted({phrase[0] for phrases in _PHRASES.values() for phrase in phrases}))
+_WHOLE_PHRASE = f"(?=[{re.escape(_PHRASE_STARTS)}])(?:{_PHRASE})(?!{_WORD})"
+# The commonest case of `_WORD`, which needs no lookup of Unicode categories.
+_PLAIN_WORD = "[a-z]+(?=[ ,.])"
 # Ruling out a space first spares the search all the alternatives between two words.
-_TOKEN = f"(?! )(?:(?:{_PHRASE})(?!{_WORD})|{_WORD}|{_MARK})"
+_TOKEN = f"(?! )(?:{_WHOLE_PHRASE}|{_PLAIN_WORD}|{_WORD}|{_MARK})"
 _BYTES_PER_CUT = 1 << 20
 _ABUSIVE = (Symbol.INSULT, Symbol.SLIGHT)
 _STEM_LENGTHS = range(3, 9)
@@ -121,7 +125,7 @@ def tokens(text: Column, line_filter: LineFilter | None = None) -> Column:
 
 
 def _compile_like_spark(pattern: str) -> re.Pattern:
-    """Compile `pattern` with each `\\p{...}` in a character class spelt out as Spark reads it.
+    """Compile `pattern` with each `[\\p{...}]+` spelt out as Spark reads it.
 
     Python and the JVM know different versions of Unicode, and must agree on what a word is.
     """
@@ -130,10 +134,12 @@ def _compile_like_spark(pattern: str) -> re.Pattern:
     characters.writelines(map(chr, all_but_surrogates))
     table = pa.table({"characters": [characters.getvalue()]})
     unicode = SparkSession.active().createDataFrame(table)
-    for category in set(re.findall(r"\\p\{\w+\}", pattern)):
-        runs = unicode.select(F.regexp_extract_all("characters", F.lit(f"{category}+"), 0))
-        ranges = (f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs.first()[0])
-        pattern = pattern.replace(category, "".join(ranges))
+    for repeat in set(re.findall(r"\[\\p\{.+?\]\+", pattern)):
+        runs = unicode.select(F.regexp_extract_all("characters", F.lit(repeat), 0)).first()[0]
+        basic = "".join(f"{run[0]}-{run[-1]}" for run in runs if run[0] <= "￿")
+        higher = "".join(f"{run[0]}-{run[-1]}" for run in runs if run[0] > "￿")
+        # Python tries the ranges above U+FFFF one by one, so only such characters get that far.
+        pattern = pattern.replace(repeat, f"(?:[{basic}]+|(?![\0-￿])[{higher}])+")
     return re.compile(pattern)
 
 

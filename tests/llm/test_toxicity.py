@@ -1,6 +1,7 @@
 """The clause grammar and its learned lexicon. All abuse here is made up for the tests."""
 
 import random
+import re
 from functools import reduce
 
 import numpy as np
@@ -152,6 +153,23 @@ def test_every_character_is_cut_alike_with_and_without_a_line_filter(spark):
     assert all(evaluate(spark, lambda text: tokens(text, iter) == tokens(text), texts))
 
 
+@pytest.mark.parametrize("line_filter", [None, iter], ids=["in Spark", "in Python"])
+def test_shortcuts_in_the_token_pattern_change_no_token(spark, line_filter):
+    phrases = [term for term in ENGLISH if re.search(r".[ .-]", term)]
+    word = r"[\p{L}\p{M}\p{N}]++(?:'\p{L}++)?"
+    plain = f"(?:{'|'.join(map(re.escape, phrases))})(?!{word})|{word}|" + '[.!?;,:"“”„«»\n]'
+    pieces = [*phrases, "not", "tea", "mr", "́", *"     ,.'-_\n7éя笨𐐨😀"]
+    rng = random.Random(3)
+    texts = [None, "", "a" * 100_000 + "é𐐨" * 100_000]
+    texts += ["".join(rng.choices(pieces, k=40)) for _ in range(2000)]
+
+    def agrees(text):
+        line = F.concat(F.coalesce(text, F.lit("")), F.lit("\n"))
+        return tokens(text, line_filter) == F.regexp_extract_all(line, F.lit(plain), 0)
+
+    assert all(evaluate(spark, agrees, texts))
+
+
 # Terms that may touch letters, or whose letters change in length or by context in lower case.
 ODD_TERMS = ["1d10t", "5x*", "o'af", "i̇tx", "κακος", "дурак*", "笨蛋", "\u0301z", "a+b(*", "!"]
 LEXICONS = {
