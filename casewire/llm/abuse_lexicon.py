Toxicity: make the stems of words in generated code

Symptom: Learning the lexicon spent much of its CPU on turning words into stems.
Evidence: array_compact is an interpreted lambda, which kept the explode of the stems out of whole-stage code generation. On 0.51 GB the stages that count and match terms took 9 and 13 task seconds.
Fix: Slice the missing stems off the end of the array instead. The terms are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 508 -> 361 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 2264 -> 1077 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 24.30 -> 24.30 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 296 -> 293 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -231,7 +231,9 @@ def _terms(word: Column, shortest_ending: int = 1) -> Column:
         F.when(longest >= length, F.concat(F.left(word, F.lit(length)), star))
         for length in _STEM_LENGTHS
     )
-    return F.array_compact(F.array(word, *stems))
+    # The missing stems come last. Cutting them off is compiled, which `array_compact` is not.
+    n_stems = F.greatest(longest - _STEM_LENGTHS.start + 1, F.lit(0))
+    return F.slice(F.array(word, *stems), 1, 1 + n_stems)
 
 
 def _false_alarms(lexicon: Lexicon, word_counts: DataFrame) -> Lexicon:

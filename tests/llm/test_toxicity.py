@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewire.llm import plans
-from casewire.llm.abuse_lexicon import ENGLISH, Entry, learn_lexicon, tokens
+from casewire.llm.abuse_lexicon import ENGLISH, Entry, _terms, learn_lexicon, tokens
 from casewire.llm.clause_grammar import (
     CLAUSE_ENDS,
     TRANSDUCERS,
@@ -198,6 +198,15 @@ def test_leaving_out_lines_changes_no_score(spark, monkeypatch, lexicon):
     assert found == rows(score_toxicity(docs, lexicon), *columns)
 
 
+@pytest.mark.parametrize("ending", [0, 1])
+def test_words_of_any_length_get_their_stems_without_an_interpreted_lambda(spark, ending):
+    words = ["\n", *("añ笨𐐨efghijk"[:length] for length in range(12))]
+    expected = [[w, *(f"{w[:n]}*" for n in range(3, 9) if n + ending <= len(w))] for w in words]
+    assert evaluate(spark, lambda word: _terms(word, ending), words) == expected
+    terms = corpus(spark, ODD_ROWS).select(F.explode(_terms(F.col("text"), ending)))
+    assert "lambdafunction" not in physical_plan(terms)
+
+
 def test_nothing_is_learned_from_an_empty_corpus_or_null_labels(spark):
     nobody, unjudged = corpus(spark, []), frame(spark, LABELS, [(6, 1, None), (None, 1, 1)])
     assert learn_lexicon(nobody, unjudged) == ENGLISH
